@@ -1,0 +1,61 @@
+"""Answer all saved map forms with one pass over the facts per layer."""
+
+from collections import defaultdict
+from functools import reduce
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.functions.literals import passing_ids
+from tocsin.operators.star import Star, place_filter
+from tocsin.maps.markers import LAYERS, Layer
+from tocsin.schemas import DIM_LOCATION, MAP_REQUESTS
+from tocsin.sources.requests import read_requests, report_refused
+from tocsin.sources.sinks import publish_table
+from tocsin.sources.warehouse import open_star
+from tocsin.workspace import fresh_folder, map_concurrently, output_path
+
+
+def answer_layer(star: Star, layer: Layer, requests: list[Row]) -> DataFrame:
+    """The markers of all requests for one layer, each made from the places that it asks for."""
+    wanted = passing_ids(
+        {
+            request.request_id: place_filter(
+                **{name: request[f"{name}_filter"] for name in layer.filters}
+            )
+            for request in requests
+        }
+    )
+    places = star[DIM_LOCATION].withColumn("request_id", F.explode(wanted))
+    markers = layer.markers(star.replace({DIM_LOCATION: places}), scope=["request_id"])
+    beyond_limit = [
+        f"request_id = {request.request_id} AND marker_no > {request.top_n}"
+        for request in requests
+        if layer.takes_top_n and request.top_n
+    ]
+    return markers.where(f"NOT ({' OR '.join(beyond_limit)})") if beyond_limit else markers
+
+
+def answer_map_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write each valid map form's markers to a partition of its own, and report invalid forms."""
+    output_dir = output_dir or fresh_folder(spark, "output")
+    layers = {layer.name: layer for layer in LAYERS}
+    asked, refused = defaultdict(list), {}
+    for request in read_requests(spark, data_dir, MAP_REQUESTS):
+        layer = layers.get(request.layer)
+        if layer is None:
+            refused[request.request_id] = f"There is no layer {request.layer!r}."
+        elif layer.takes_top_n and (request.top_n or 0) < 0:
+            refused[request.request_id] = f"A limit cannot be negative, but it is {request.top_n}."
+        else:
+            asked[layer].append(request)
+    report_refused(spark, refused, output_path(spark, output_dir, "invalid_map_requests"))
+
+    star = open_star(spark, data_dir)
+    answers = map_concurrently(
+        spark, lambda layer: answer_layer(star, layer, asked[layer]), list(asked) or LAYERS[:1]
+    )
+    markers = reduce(DataFrame.unionByName, answers.values())
+    return publish_table(markers, output_path(spark, output_dir, "map_answers"), ["request_id"])

@@ -1,0 +1,114 @@
+"""Answer all saved event searches with one pass over the facts."""
+
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from tocsin.functions.dates import read_date
+from tocsin.functions.literals import constant, passing_ids, small_table
+from tocsin.functions.text import contains_phrase, fold_case
+from tocsin.operators.ranking import SMALL_LIMIT, ascending, checked_limit, top_per_group
+from tocsin.operators.star import Star
+from tocsin.schemas import DATE, DIM_DATE, DIM_LOCATION, FACT_EVENTS, LOCATION, SEARCH_REQUESTS
+from tocsin.search.events import within_range
+from tocsin.sources.requests import read_requests, report_refused
+from tocsin.sources.sinks import publish_json
+from tocsin.sources.warehouse import open_star
+from tocsin.workspace import fresh_folder, materialize, output_path
+
+EVENT_ENDPOINTS = ("keywords", "historic", "combined")
+
+
+@dataclass(frozen=True)
+class EventSearch:
+    """A valid saved search."""
+
+    request_id: int
+    phrase: str | None
+    limit: int | None = None
+    start: date | None = None
+    end: date | None = None
+
+    @classmethod
+    def from_request(cls, request: Row) -> "EventSearch":
+        """Check a saved request; only the combined search reads its dates."""
+        bounds = (request.start_date, request.end_date) if request.endpoint == "combined" else ()
+        limit = checked_limit(request.max_rows)
+        return cls(request.request_id, request.keywords, limit, *map(read_date, bounds))
+
+    def date_test(self) -> Column:
+        return within_range(self.start, self.end) if self.start and self.end else F.lit(True)
+
+
+def _tagged(rows: DataFrame, searches: list[EventSearch], name: str, *texts: str) -> DataFrame:
+    """Add ``name``, the ids of the searches whose phrase is in one of the row's ``texts``."""
+    folded = {f"_{text}": fold_case(text) for text in texts}
+    columns = [F.col(column) for column in folded]
+    tests = {search.request_id: contains_phrase(columns, search.phrase) for search in searches}
+    return rows.withColumns(folded).withColumn(name, passing_ids(tests)).drop(*folded)
+
+
+def _matches(star: Star, searches: list[EventSearch]) -> DataFrame:
+    """Each fact that is a hit at all, with the ids of the searches that find it."""
+    on_time = passing_ids({search.request_id: search.date_test() for search in searches})
+    star = star.replace(
+        {
+            FACT_EVENTS: _tagged(star.facts, searches, "by_text", "description"),
+            DIM_LOCATION: _tagged(star[DIM_LOCATION], searches, "by_place", "city", "country_txt"),
+            DIM_DATE: star[DIM_DATE].withColumn("by_date", on_time),
+        }
+    )
+    found = "array_intersect(concat(by_text, by_place), by_date) AS request_ids"
+    hits = star.events("event_id", "by_text", inner=[DATE, LOCATION]).selectExpr("event_id", found)
+    return hits.where("size(request_ids) > 0")
+
+
+def answer_searches(star: Star, searches: list[EventSearch]) -> DataFrame:
+    """Each search's hits up to its limit, numbered by event id, with its total before the limit."""
+    spark = star.facts.sparkSession
+    matches = materialize(_matches(star, searches))
+
+    def hits_of(wanted: list[EventSearch]) -> DataFrame:
+        ids = constant([search.request_id for search in wanted], "array<bigint>")
+        found = F.explode(F.array_intersect("request_ids", ids))
+        return matches.select(found.alias("request_id"), "event_id")
+
+    def numbered(wanted: list[EventSearch], limit: int | None) -> DataFrame:
+        return top_per_group(hits_of(wanted), ["request_id"], ascending("event_id"), limit, "hit_no")
+
+    # A search that matches everything but wants a few rows must not cause a sort of everything.
+    brief = [search for search in searches if search.limit and search.limit <= SMALL_LIMIT]
+    lengthy = [search for search in searches if search not in brief]
+    hits = numbered(brief, max((search.limit for search in brief), default=1))
+    hits = hits.unionByName(numbered(lengthy, None))
+    limits = small_table(
+        spark,
+        [{"request_id": search.request_id, "max_rows": search.limit} for search in searches],
+        "request_id bigint, max_rows int",
+    )
+    counts = hits_of(searches).groupBy("request_id").agg(F.count("*").alias("total_hits"))
+    # Both tables have one row per search, and the searches are a list in memory.
+    return (
+        hits.join(F.broadcast(counts.join(limits, "request_id")), "request_id")
+        .where("max_rows IS NULL OR hit_no <= max_rows")
+        .select("request_id", "hit_no", "event_id", "total_hits")
+    )
+
+
+def answer_search_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Answer every valid saved event search as JSON records, and report the void ones."""
+    output_dir = output_dir or fresh_folder(spark, "output")
+    searches, refused = [], {}
+    for request in read_requests(spark, data_dir, SEARCH_REQUESTS):
+        if request.endpoint in EVENT_ENDPOINTS:
+            try:
+                searches.append(EventSearch.from_request(request))
+            except ValueError as error:
+                refused[request.request_id] = str(error)
+    report_refused(spark, refused, output_path(spark, output_dir, "void_search_requests"))
+    answers = answer_searches(open_star(spark, data_dir), searches)
+    return publish_json(answers, output_path(spark, output_dir, "search_answers"))
