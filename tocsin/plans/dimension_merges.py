@@ -62,11 +62,12 @@ def _merged_copies(
 ) -> list[DataFrame]:
     """Merge both feeds into copies of the dimensions; return those with the flag ``is_new``."""
     target_dir = target_dir or fresh_folder(spark, "dimensions")
+    names = [dimension.name for dimension in dimensions]
     values = [name for dimension in dimensions for name in dimension.values]
     with intermediate_scope(spark):
         warehouse, arrivals = concurrently(
             spark,
-            lambda: copy_warehouse(spark, data_dir, target_dir, dimensions),
+            lambda: copy_warehouse(spark, data_dir, target_dir, names),
             lambda: materialize(_arrivals(spark, data_dir, values)),
         )
         merge_dimensions(warehouse, arrivals, *dimensions)

@@ -1,6 +1,6 @@
 """The stored star warehouse."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +23,9 @@ class Warehouse(AppendedTables):
                 "use copy_warehouse to get a warehouse that takes deliveries."
             )
 
+    def __str__(self) -> str:
+        return f"{self.folder}: a warehouse of {len(self.deliveries.names)} deliveries"
+
     def star(self) -> Star:
         """The six tables."""
         return Star(self.read)
@@ -84,9 +87,12 @@ def write_successor(
 
 
 def copy_warehouse(
-    spark: SparkSession, source_dir: str, target_dir: str, tables: Iterable[Table] = STAR_TABLES
+    spark: SparkSession, source_dir: str, target_dir: str, only: Sequence[str] = ()
 ) -> Warehouse:
-    """Copy plain tables, or the many small deliveries of a warehouse, into a new warehouse."""
+    """Copy plain tables, or the many small deliveries of a warehouse, into a new warehouse.
+
+    ``only`` names the tables to copy, if not all six.
+    """
     source = open_star(spark, source_dir)
-    copies = {table: source[table] for table in tables}
+    copies = {table: source[table] for table in STAR_TABLES if not only or table.name in only}
     return write_successor(spark, source_dir, target_dir, "copy", copies)
