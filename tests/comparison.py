@@ -9,6 +9,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tocsin.sql_definitions import sql_definition
+
 
 def run_sql(query: str, data_dir: Path | str) -> pa.Table:
     """The result of a query over the Parquet tables of a folder."""
@@ -19,6 +21,11 @@ def run_sql(query: str, data_dir: Path | str) -> pa.Table:
         return pa.table(connection.sql(query))
 
 
+def query_facts(data_dir: str, query: str) -> list[tuple]:
+    """The sorted rows of a query over ``facts``, the facts with their dimension values."""
+    return sorted_rows(run_sql(f"WITH facts AS ({sql_definition('wide_facts')}) {query}", data_dir))
+
+
 def _plain(value: Any) -> Any:
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))

@@ -1,28 +1,40 @@
 """Every job that has a SQL definition returns exactly the rows of that definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
 from tocsin.jobs import JOBS
 from tocsin.sql_definitions import definition_files, sql_definition
 
-every_defined_job = pytest.mark.parametrize("name", sorted(JOBS.keys() & definition_files().keys()))
+# The fixtures for the session and the data folder of each setting.
+SETTINGS = {
+    "sample": ("spark", "sample_dir"),
+    "awkward": ("as_if_large", "awkward_dir"),
+    "empty": ("spark", "empty_dir"),
+}
 
 
-def check(spark, name, data_dir):
+def compare(spark, data_dir, name):
     assert_same_rows(JOBS[name](spark, data_dir), run_sql(sql_definition(name), data_dir))
 
 
-@every_defined_job
-def test_on_sample_data(spark, sample_dir, name):
-    check(spark, name, sample_dir)
-
-
-@every_defined_job
-def test_on_awkward_rows_without_broadcasts(spark, awkward_dir, as_if_large, name):
-    check(spark, name, awkward_dir)
-
-
-@every_defined_job
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.fixture(scope="module")
+def comparisons(request):
+    """The selected comparisons, run a few at a time since each alone leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["setting"], case["name"]): pool.submit(
+            compare, *map(request.getfixturevalue, SETTINGS[case["setting"]]), case["name"]
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("setting", SETTINGS)
+@pytest.mark.parametrize("name", sorted(JOBS.keys() & definition_files().keys()))
+def test_job_matches_its_definition(comparisons, name, setting):
+    comparisons[setting, name].result()

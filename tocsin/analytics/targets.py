@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tocsin.functions.literals import constant
 from tocsin.functions.measures import centre_from_parts, centre_parts, total
-from tocsin.operators.neighbours import cosine_neighbours
+from tocsin.operators.neighbours import closest_candidates, cosine_neighbours
 from tocsin.operators.star import Star
 from tocsin.schemas import (
     DATE,
@@ -111,34 +111,24 @@ def _directions(profiles: DataFrame) -> DataFrame:
     )
 
 
+def _as_similar_groups(neighbours: DataFrame) -> DataFrame:
+    return neighbours.selectExpr(
+        "name AS group_name", "rank", "neighbour AS similar_group", "similarity"
+    )
+
+
 def similar_target_groups(
     spark: SparkSession, data_dir: str, major_groups: int = 50, limit: int = 3
 ) -> DataFrame:
     """For every group, the most active groups whose choice of targets is most like its own.
 
-    The few major groups become a constant, so each group is scored where it lies.
+    The few major groups are sent to every task, so each group is scored where it lies.
     """
     if not 0 < major_groups <= MAX_MAJOR_GROUPS:
         raise ValueError(f"There can be 1 to {MAX_MAJOR_GROUPS} major groups.")
     groups = materialize(_directions(target_profiles(open_star(spark, data_dir))[1]))
-    majors = constant(
-        [row.asDict() for row in groups.orderBy(F.desc("n_events"), "name").take(major_groups)],
-        "array<struct<name: string, vector: array<double>>>",
-    )
-
-    def compared(major: Column) -> Column:
-        products = F.zip_with("vector", major["vector"], lambda own, other: own * other)
-        similarity = F.aggregate(products, F.lit(0.0), lambda so_far, term: so_far + term)
-        return F.struct(major["name"].alias("similar_group"), similarity.alias("similarity"))
-
-    best_first = """sort_array(transform(
-        filter(scores, s -> s.similar_group != name AND s.similarity > 0),
-        s -> struct(-round(s.similarity, 9) AS precedence, s AS score)))"""
-    return (
-        groups.withColumn("scores", F.transform(majors, compared))
-        .selectExpr("name", f"posexplode(slice({best_first}, 1, {limit}))")
-        .selectExpr("name AS group_name", "pos + 1 AS rank", "col.score.*")
-    )
+    majors = groups.orderBy(F.desc("n_events"), "name").select("name", "vector").take(major_groups)
+    return _as_similar_groups(closest_candidates(groups, dict(majors), limit))
 
 
 def approx_similar_groups(
@@ -147,6 +137,4 @@ def approx_similar_groups(
     """For every active group, roughly its closest neighbours by choice of targets among all."""
     _, profiles = target_profiles(open_star(spark, data_dir))
     active = _directions(profiles.where(F.col("n_events") >= min_events)).drop("n_events")
-    return cosine_neighbours(active, limit).selectExpr(
-        "name AS group_name", "rank", "neighbour AS similar_group", "similarity"
-    )
+    return _as_similar_groups(cosine_neighbours(active, limit))

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tocsin.functions.cells import as_double, as_int, present
+from tocsin.functions.cells import as_double, as_int, tidy
 from tocsin.functions.geo import on_globe
-from tocsin.functions.text import strip
 from tocsin.schemas import (
     COORDINATES,
     COUNTS,
@@ -54,10 +53,8 @@ def fill_measures(records: DataFrame) -> DataFrame:
 
 
 def fill_trim_text(records: DataFrame) -> DataFrame:
-    """Give missing text its default, and only then strip it, so that a blank cell ends empty."""
-    return records.withColumns(
-        {name: strip(present(name, default)) for name, default in TEXT_DEFAULTS.items()}
-    )
+    """Give missing text its default, and strip the rest."""
+    return records.withColumns({name: tidy(name, text) for name, text in TEXT_DEFAULTS.items()})
 
 
 def filter_valid_coordinates(records: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tocsin.functions.text import strip
+
 # Whole cells that mean "no value" in a CSV feed. They are compared untrimmed.
 MISSING_MARKERS = (
     "",
@@ -42,6 +44,11 @@ def present(name: str, default: str | None = None) -> Column:
     return F.when(is_missing(name), default).otherwise(F.col(name))
 
 
+def tidy(name: str, default: str | None = None) -> Column:
+    """The cell stripped, or ``default`` if it is missing as it stands; a blank cell ends empty."""
+    return F.when(is_missing(name), default).otherwise(strip(name))
+
+
 def is_numeral(name: str) -> Column:
     """Whether the cell is ASCII digits with optional sign, point, exponent and edge spaces."""
     return F.col(name).rlike(_NUMERAL)

@@ -30,4 +30,4 @@ def empty_table(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
 def passing_ids(conditions: Mapping[int, Column]) -> Column:
     """The ids whose condition holds for the row, so that one scan serves many requests."""
     ids = [F.when(condition, request_id) for request_id, condition in conditions.items()]
-    return F.array_except(F.array(*ids).cast("array<bigint>"), F.expr("array(bigint(NULL))"))
+    return F.array_compact(F.array(*ids).cast("array<bigint>"))

@@ -18,9 +18,9 @@ WHITE_SPACE = (
 WORD_PATTERN = r"[\p{L}\p{Nd}]+"
 
 
-def strip(text: Column | str) -> Column:
-    """The text without leading and trailing Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def strip(name: str) -> Column:
+    """A text column without leading and trailing Unicode white space."""
+    return F.btrim(name, F.lit(WHITE_SPACE))
 
 
 def is_known(name: str) -> Column:
@@ -28,9 +28,9 @@ def is_known(name: str) -> Column:
     return F.expr(f"`{name}` IS NOT NULL AND `{name}` != '{UNKNOWN}'")
 
 
-def name_key(text: Column | str) -> Column:
+def name_key(name: str) -> Column:
     """A name for loose comparison: stripped, lower-cased, and null if it says nothing."""
-    key = F.lower(strip(text))
+    key = F.lower(strip(name))
     return F.when(~key.isin("", UNKNOWN.lower()), key)
 
 

@@ -24,16 +24,15 @@ from tocsin.workspace import concurrently, materialize, output_path
 
 HELD_OUT_DAYS = (5, 10, 15, 20, 25, 30)
 
-# Each context and the weight of its votes. Periods are four years long and come in two phases.
+# Each context, the weight of its votes and the length of its shortlists. Periods are four years
+# long and come in two phases.
 CONTEXTS = (
-    ("country_txt, city, iyear div 4", 1.0),
-    ("country_txt, city, (iyear + 2) div 4", 1.0),
-    ("country_txt, city", 1.0),
-    ("country_txt, iyear div 4", 0.3),
-    ("iyear div 4", 0.01),
-    ("'everywhere'", 0.001),
+    ("country_txt, city, iyear div 4", 1.0, 3),
+    ("country_txt, city, (iyear + 2) div 4", 1.0, 3),
+    ("country_txt, city", 1.0, 4),
+    ("country_txt, iyear div 4", 0.3, 2),
+    ("'everywhere'", 0.001, 1),
 )
-SHORTLIST_LENGTH = 4
 # Added to a context's number of events, so that a context with few of them has less say.
 CAUTION = 2
 # Each habit, with the number of values over which a group's unseen choices are spread.
@@ -42,8 +41,8 @@ HABITS = {"attacktype_id": 10, "targettype_id": 15, "iyear": 25}
 
 def _in_contexts(events: DataFrame) -> DataFrame:
     contexts = ", ".join(
-        f"struct(xxhash64({number}, {columns}) AS context, {weight}d AS say)"
-        for number, (columns, weight) in enumerate(CONTEXTS)
+        f"struct(xxhash64({number}, {columns}) AS context, {weight}d AS say, {length} AS length)"
+        for number, (columns, weight, length) in enumerate(CONTEXTS)
     )
     return events.selectExpr("*", f"inline(array({contexts}))")
 
@@ -95,10 +94,12 @@ class AttributionModel:
 
 
 def _shortlists(training: DataFrame) -> DataFrame:
-    counts = _in_contexts(training).groupBy("context", "group_name").count()
+    counts = _in_contexts(training).groupBy("context", "length", "group_name").count()
     sizes = counts.groupBy("context").agg(F.sum("count").alias("n_events"))
+    longest = max(length for _, _, length in CONTEXTS)
     return (
-        top_per_group(counts, ["context"], [F.desc("count"), "group_name"], SHORTLIST_LENGTH)
+        top_per_group(counts, ["context"], [F.desc("count"), "group_name"], longest)
+        .where("rank <= length")
         .join(sizes, "context")
         .selectExpr("context", "group_name", f"count / (n_events + {CAUTION}) AS share")
     )

@@ -6,8 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tocsin.functions.cells import as_double, present
-from tocsin.functions.text import strip
+from tocsin.functions.cells import as_double, tidy
 from tocsin.learning.evaluation import HOLD_OUT_EVERY, report_quality, subset
 from tocsin.schemas import INCIDENTS_RAW, UNKNOWN
 from tocsin.sources import files
@@ -32,8 +31,8 @@ def with_features(records: DataFrame) -> DataFrame:
     grade = F.round(F.log1p(_count("nwound")) * INJURY_STEPS).cast("int")
     return records.withColumns(
         {
-            "attack": F.lower(strip(present("attacktype1_txt", UNKNOWN))),
-            "target": F.lower(strip(present("targtype1_txt", UNKNOWN))),
+            "attack": F.lower(tidy("attacktype1_txt", UNKNOWN)),
+            "target": F.lower(tidy("targtype1_txt", UNKNOWN)),
             "injury_grade": F.coalesce(grade, F.lit(-1)),
         }
     ).withColumns(

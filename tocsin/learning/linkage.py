@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tocsin.feeds import main_feed, news_feed, secondary_feed
-from tocsin.functions.cells import present
+from tocsin.functions.cells import is_missing
 from tocsin.functions.dates import real_date
-from tocsin.functions.text import name_key
+from tocsin.functions.text import is_known, name_key
 from tocsin.operators.mentions import find_mentions, phrase_key
 from tocsin.operators.ranking import first_per_key
 from tocsin.operators.skew import lookup
@@ -70,20 +70,24 @@ def _candidates(
 ) -> DataFrame:
     """Per report and gap, the incidents of that day which agree in the most details."""
     place_day = ["phrase", "day"]
-    index = materialize(
-        _by_agreement(incidents.dropna(subset=place_day), details)
-        .groupBy(*place_day, "agreement", "signature")
-        .agg(F.count("*").alias("n_tied"), F.min("master_id").alias("match"))
-    )
-    that_year = F.sum("n_tied").over(Window.partitionBy("phrase", F.year("day")))
-    active_days = index.where("agreement = 0").select(
-        *place_day, F.floor(F.log2(that_year)).alias("busyness")
-    )
     shifted = reports.select("record_id", *place_day, *details, F.explode(F.lit(gaps)).alias("gap"))
-    visits = lookup(shifted.withColumn("day", F.date_sub("day", "gap")), active_days, place_day, "inner")
-    agreeing = lookup(
-        _by_agreement(visits, details), index, [*place_day, "agreement", "signature"], "inner"
+    shifted = shifted.withColumn("day", F.date_sub("day", "gap"))
+    first_year, last_year = shifted.agg(F.year(F.min("day")), F.year(F.max("day"))).first()
+    incidents = incidents.where(F.year("day").between(first_year, last_year))
+
+    that_year = F.sum("count").over(Window.partitionBy("phrase", F.year("day")))
+    active_days = incidents.groupBy(place_day).count()
+    active_days = active_days.select(*place_day, F.floor(F.log2(that_year)).alias("busyness"))
+    visits = materialize(lookup(shifted, active_days, place_day, "inner"))
+
+    key = [*place_day, "agreement", "signature"]
+    visited = lookup(incidents, visits.select(place_day).distinct(), place_day, "left_semi")
+    index = (
+        _by_agreement(visited, details)
+        .groupBy(key)
+        .agg(F.count("*").alias("n_tied"), F.min("master_id").alias("match"))
     )
+    agreeing = lookup(_by_agreement(visits, details), index, key, "inner")
     fullest = [F.bit_count("agreement").desc(), "n_tied", "agreement", "match"]
     return first_per_key(agreeing, ["record_id", "gap"], fullest).select(
         "record_id", "gap", "agreement", "busyness", "n_tied", "match"
@@ -106,30 +110,28 @@ def _content_id(prefix: str, columns: Sequence[str]) -> Column:
     return F.concat(F.lit(prefix), F.md5(F.to_json(F.struct(*columns))))
 
 
-def _main_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    by_publisher = F.concat(F.lit("main:"), "eventid")
-    return main_feed.coerce_numeric(read_feed(spark, data_dir, INCIDENTS_RAW)).select(
+def _comparable(records: DataFrame, master_id: Column, group: str) -> DataFrame:
+    return records.select(
         F.col("src_order").alias("record_id"),
-        F.coalesce(by_publisher, _content_id("main:", INCIDENTS_RAW.values)).alias("master_id"),
-        phrase_key(name_key(present("city"))).alias("phrase"),
+        master_id.alias("master_id"),
+        F.when(~is_missing("city") & is_known("city"), phrase_key("city")).alias("phrase"),
         real_date().alias("day"),
-        name_key(present("gname")).alias("group_key"),
+        F.when(~is_missing(group), name_key(group)).alias("group_key"),
         "nkill",
         "nwound",
     )
 
 
+def _main_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = main_feed.coerce_numeric(read_feed(spark, data_dir, INCIDENTS_RAW))
+    by_publisher = F.concat(F.lit("main:"), "eventid")
+    master_id = F.coalesce(by_publisher, _content_id("main:", INCIDENTS_RAW.values))
+    return _comparable(records, master_id, "gname")
+
+
 def _secondary_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    conformed = secondary_feed.conform_secondary(spark, data_dir)
-    return conformed.select(
-        F.col("src_order").alias("record_id"),
-        _content_id("secondary:", conformed.columns[1:]).alias("master_id"),
-        phrase_key(name_key("city")).alias("phrase"),
-        real_date().alias("day"),
-        name_key("group_name").alias("group_key"),
-        "nkill",
-        "nwound",
-    )
+    records = secondary_feed.conform_secondary(spark, data_dir)
+    return _comparable(records, _content_id("secondary:", records.columns[1:]), "group_name")
 
 
 def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +141,12 @@ def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _incidents(records: DataFrame) -> DataFrame:
+    """The last dated and placed record of each master id."""
+    usable = records.where("phrase != '' AND day IS NOT NULL")
+    return first_per_key(usable, ["master_id"], [F.desc("record_id")])
+
+
 def _resolved(records: DataFrame, links: DataFrame, min_confidence: float) -> DataFrame:
     linked = records.join(links.where(F.col("confidence") >= min_confidence), "record_id", "left")
     return linked.withColumn("master_id", F.coalesce("match", "master_id")).drop("match")
@@ -160,19 +168,15 @@ def resolve_events_across_feeds(
         lambda: materialize(_secondary_records(spark, data_dir)),
         lambda: materialize(_articles(spark, data_dir)),
     )
-
-    def incidents_in(records: DataFrame) -> DataFrame:
-        return first_per_key(records, ["master_id"], [F.desc("record_id")])
-
-    links = link_reports(
-        secondary, incidents_in(main), SECONDARY_GAPS, DETAILS, files.join(folder, "secondary_evidence")
-    )
+    incidents = materialize(_incidents(main))
+    evidence_path = files.join(folder, "secondary_evidence")
+    links = link_reports(secondary, incidents, SECONDARY_GAPS, DETAILS, evidence_path)
     secondary = materialize(_resolved(secondary, links, min_confidence))
-    recorded = main.unionByName(secondary.where("confidence IS NULL").drop("confidence"))
-    mentions = find_mentions(articles.drop("master_id"), "title", recorded)
-    links = link_reports(
-        mentions, incidents_in(recorded), NEWS_GAPS, (), files.join(folder, "news_evidence")
-    )
+
+    unlinked = secondary.where("confidence IS NULL").drop("confidence")
+    incidents = incidents.unionByName(materialize(_incidents(unlinked)))
+    mentions = materialize(find_mentions(articles.drop("master_id"), "title", incidents))
+    links = link_reports(mentions, incidents, NEWS_GAPS, (), files.join(folder, "news_evidence"))
 
     feeds = {
         "main": main.withColumn("confidence", F.lit(None).cast("double")),

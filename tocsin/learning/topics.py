@@ -19,7 +19,6 @@ from tocsin.functions.literals import constant
 from tocsin.functions.text import words
 from tocsin.sources import files
 from tocsin.sources.sinks import publish_table
-from tocsin.sources.tables import spread
 from tocsin.sources.warehouse import open_star
 from tocsin.workspace import concurrently, materialize_counted, output_path
 
@@ -73,9 +72,9 @@ def description_topics(
 ) -> DataFrame:
     """Tag every described event with its theme and that theme's leading words; save the model."""
     folder = output_path(spark, output_dir, "description_topics")
-    described = open_star(spark, data_dir).facts.where("description != ''")
+    described = open_star(spark, data_dir, spread_facts=True).facts.where("description != ''")
     documents, n_documents = materialize_counted(
-        with_terms(spread(described, "description")).select("event_id", "terms")
+        with_terms(described).select("event_id", "terms")
     )
     model = fit_topic_model(documents, n_documents, n_topics)
     if model is None:

@@ -51,14 +51,17 @@ def _move_nodes(links: DataFrame, resolution: float, level: int) -> DataFrame |
     state, graph = materialize_measured(
         degrees.withColumn("community", F.col("node")), volume=F.sum("degree")
     )
-    outward = links.where("node != neighbour")
     hot = HotKeys(links, ["node"])
+    # A weightless link from each node to itself offers it the community that it is in.
+    staying = state.selectExpr("node", "node AS neighbour", "0L AS weight", "degree")
+    outward = lookup(links.where("node != neighbour"), state, "node", "inner", hot=hot)
+    paths = materialize(outward.drop("community").unionByName(staying))
     for step in range(STEPS_PER_LEVEL):
         # Moving only one way along a random order of the communities prevents swaps.
         rank = {name: F.xxhash64(name, F.lit(level), F.lit(step // 2)) for name in ("own", "best")}
         may_move = (rank["best"] < rank["own"]) == (step % 2 == 0)
         choice = F.when((F.col("gain") > 0) & may_move, F.col("best")).otherwise(F.col("own"))
-        options = _best_options(outward, state, resolution / (graph["volume"] or 1), hot)
+        options = _best_options(paths, state, resolution / (graph["volume"] or 1), hot)
         state, offered = materialize_measured(
             options.select("node", "degree", choice.alias("community"), "gain"), gain=F.sum("gain")
         )
@@ -67,23 +70,20 @@ def _move_nodes(links: DataFrame, resolution: float, level: int) -> DataFrame |
     return state
 
 
-def _best_options(links: DataFrame, state: DataFrame, crowding: float, hot: HotKeys) -> DataFrame:
+def _best_options(paths: DataFrame, state: DataFrame, crowding: float, hot: HotKeys) -> DataFrame:
     """Per node, its ``own`` and its ``best`` community and the ``gain`` in weight of moving."""
     volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-    sized = lookup(state.select("node", "degree", "community"), volumes, "community", "inner")
-    offers = lookup(links, sized, "node", "inner", hot=hot).selectExpr(
-        "neighbour AS node", "community", "volume", "weight"
-    )
-    staying = sized.selectExpr("node", "community", "volume", "0L AS weight")
-    ties = offers.union(staying).groupBy("node", "community", "volume").agg(total("weight"))
-    selves = state.selectExpr("node", "degree", "community AS own")
-    others = "(volume - if(community = own, degree, 0))"
+    sized = lookup(state.selectExpr("node AS neighbour", "community"), volumes, "community", "inner")
+    others = "(volume - if(is_own, degree, 0))"
     return (
-        lookup(ties, selves, "node", "inner", hot=hot)
+        lookup(paths, sized, "neighbour", "inner", hot=hot)
+        .groupBy("node", "degree", "community", "volume")
+        .agg(total("weight"), F.expr("min(weight) = 0 AS is_own"))
         .withColumn("worth", F.expr(f"weight - {crowding!r}d * degree * {others}"))
-        .groupBy("node", "degree", "own")
+        .groupBy("node", "degree")
         .agg(
+            F.expr("max(if(is_own, community, NULL)) AS own"),
             F.expr("max_by(community, struct(worth, community)) AS best"),
-            F.expr("max(worth) - max(if(community = own, worth, NULL)) AS gain"),
+            F.expr("max(worth) - max(if(is_own, worth, NULL)) AS gain"),
         )
     )

@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.operators.numbering import largest_id, number_rows
+from tocsin.operators.numbering import number_after, number_rows
 from tocsin.operators.ranking import first_per_key
-from tocsin.operators.skew import HotKeys, lookup
+from tocsin.operators.skew import HotKeys, fits_broadcast, lookup, narrowed
 from tocsin.operators.star import Star
 from tocsin.schemas import (
     ATTACK_TYPE,
@@ -87,14 +87,15 @@ def new_members(
     shape: FeedShape = FULL_RECORDS,
 ) -> DataFrame:
     """The rows that ``stored`` lacks, numbered on from its largest id by first arrival."""
-    unseen = distinct_values(incidents, dimension, shape)
-    last_id = 0
-    if stored is not None:
-        identity = shape.identity(dimension)
-        known = stored.select(identity).distinct()
-        unseen = lookup(unseen, known, identity, "left_anti", null_safe=True, balanced=True)
-        last_id = largest_id(stored, dimension.key)
-    return number_rows(unseen, ["arrival"], dimension.key, last_id).select(dimension.columns)
+    values = distinct_values(incidents, dimension, shape)
+    if stored is None:
+        return number_rows(values, ["arrival"], dimension.key).select(dimension.columns)
+    identity = shape.identity(dimension)
+    known = stored.select(identity)
+    if not fits_broadcast(known):
+        known = known.distinct()
+    unseen = lookup(values, known, identity, "left_anti", null_safe=True, balanced=True)
+    return number_after(unseen, ["arrival"], dimension.key, stored).select(dimension.columns)
 
 
 def new_dimension_rows(
@@ -128,9 +129,10 @@ def resolve_keys(
     keyed = incidents
     for key in shape.keys:
         identity = key.values[: len(shape.identity(key.dimension))]
-        ids = dimensions.dimension(key).groupBy(*identity).agg(F.min(key.column).alias(key.column))
-        hot = HotKeys(incidents, identity)
-        keyed = lookup(keyed, ids, identity, null_safe=len(identity) > 1, hot=hot)
+        null_safe = len(identity) > 1
+        members = narrowed(dimensions.dimension(key), incidents, identity, null_safe)
+        ids = members.groupBy(*identity).agg(F.min(key.column).alias(key.column))
+        keyed = lookup(keyed, ids, identity, null_safe=null_safe, hot=HotKeys(incidents, identity))
         keyed = keyed.drop(*key.values)
     return keyed
 
@@ -142,7 +144,7 @@ def to_facts(incidents: DataFrame, dimensions: Star, shape: FeedShape = FULL_REC
 
 def with_next_event_ids(incidents: DataFrame, facts: DataFrame) -> DataFrame:
     """Give incidents without ids the ones after the largest stored, in order of arrival."""
-    return number_rows(incidents, ["arrival"], "event_id", largest_id(facts, "event_id"))
+    return number_after(incidents, ["arrival"], "event_id", facts)
 
 
 def unseen_events(incidents: DataFrame, facts: DataFrame) -> DataFrame:

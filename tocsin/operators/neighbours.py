@@ -1,12 +1,14 @@
-"""Approximate nearest neighbours by cosine, through an inverted-file index.
+"""Nearest neighbours by cosine: exactly among a few candidates, or approximately among all.
 
-Some of the vectors serve as pivots. Every vector is a member of its nearest pivot's cell and
-searches the few cells nearest to it. A crowded cell is dealt into hands of bounded size, of which
-a search sees one: where vectors lie that densely, any hand holds very close ones. So the work per
-vector is constant, and no task outgrows its memory even if a third of the vectors are equal.
+The approximate search is an inverted-file index. Some of the vectors serve as pivots. Every vector
+is a member of its nearest pivot's cell and searches the few cells nearest to it. A crowded cell is
+dealt into hands of bounded size, of which a search sees one: where vectors lie that densely, any
+hand holds very close ones. So the work per vector is constant, and no task outgrows its memory even
+if a third of the vectors are equal.
 """
 
 import math
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -23,6 +25,37 @@ MEMBERS_PER_TASK = 2000
 SEARCHES_PER_TASK = 5000
 
 
+def closest_candidates(
+    vectors: DataFrame, candidates: Mapping[str, Sequence[float]], k: int
+) -> DataFrame:
+    """For each ``name``, the ``k`` most similar other candidates that are similar to it at all.
+
+    Columns are as in ``cosine_neighbours``. Cosines equal to nine decimals rank by name.
+    """
+    names = np.array(sorted(candidates), dtype=object)
+    matrix = np.array([candidates[name] for name in names])
+
+    def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            asking = batch["name"].to_numpy()
+            scores = (np.stack(batch["vector"]) @ matrix.T) * (asking[:, None] != names)
+            precedence = np.where(scores > 0, -scores.round(9), 1)
+            best = np.argsort(precedence, axis=1, kind="stable")[:, :k]
+            rows, places = np.nonzero(np.take_along_axis(scores, best, axis=1) > 0)
+            chosen = best[rows, places]
+            yield pd.DataFrame(
+                {
+                    "name": asking[rows],
+                    "neighbour": names[chosen],
+                    "similarity": scores[rows, chosen],
+                    "rank": places + 1,
+                }
+            )
+
+    schema = "name string, neighbour string, similarity double, rank int"
+    return vectors.select("name", "vector").mapInPandas(rank, schema)
+
+
 def cosine_neighbours(vectors: DataFrame, k: int, cells_searched: int = 6) -> DataFrame:
     """For each ``name``, up to ``k`` others as ``neighbour``, with true ``similarity`` and ``rank``.
 

@@ -8,16 +8,14 @@ from pyspark.sql import functions as F
 
 from tocsin.functions.literals import constant
 from tocsin.operators.skew import lookup
-from tocsin.workspace import materialize_measured
+from tocsin.workspace import concurrently, materialize_measured
 
 # monotonically_increasing_id holds the partition above this many bits and the row below them.
 _ROW_BITS = 33
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0
-) -> DataFrame:
-    """Add the column ``name``, counting ``after + 1``, ``after + 2`` and so on along ``order``.
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add the column ``name``, counting from 1 along ``order``.
 
     The rows are sorted into ranges and written once, which fixes each row's place in its range.
     A row's number is that place plus the sizes of the earlier ranges.
@@ -31,11 +29,23 @@ def number_rows(
     range_no = F.shiftright("_place", _ROW_BITS).cast("int")
     last_range = (measured["last_place"] or 0) >> _ROW_BITS
     sizes = dict(placed.groupBy(range_no).count().collect()) if last_range else {}
-    starts = accumulate((sizes.get(index, 0) for index in range(last_range)), initial=after + 1)
+    starts = accumulate((sizes.get(index, 0) for index in range(last_range)), initial=1)
     number = constant(list(starts), "array<bigint>")[range_no] + F.col("_place") % (1 << _ROW_BITS)
     return placed.withColumn(name, number).drop("_place")
 
 
+def number_after(
+    rows: DataFrame, order: Sequence[Column | str], name: str, stored: DataFrame
+) -> DataFrame:
+    """``number_rows``, continuing after the largest ``name`` in ``stored``, if it has any."""
+    numbered, largest = concurrently(
+        rows.sparkSession,
+        lambda: number_rows(rows, order, name),
+        lambda: stored.agg(F.max(name)).first()[0],
+    )
+    return numbered.withColumn(name, F.col(name) + (largest or 0))
+
+
 def number_within(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
@@ -49,8 +59,3 @@ def number_within(
         .withColumn(name, F.col(name) - F.col("_first") + 1)
         .drop("_first")
     )
-
-
-def largest_id(rows: DataFrame, name: str) -> int:
-    """The id after which new ones continue: the column's largest value, or 0 without any."""
-    return rows.agg(F.max(name)).first()[0] or 0

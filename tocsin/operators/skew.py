@@ -44,9 +44,16 @@ class HotKeys:
         self._rows = rows
         self._on = on
 
+    @cached_property
+    def is_small(self) -> bool:
+        """Whether the whole table is too small for any key to matter."""
+        return fits_broadcast(self._rows)
+
     @cached_property
     def pieces(self) -> dict[int, int]:
         """Into how many pieces to cut each hot key, by the hash of the key."""
+        if self.is_small:
+            return {}
         counted = (
             self._rows.select(F.xxhash64(*self._on).alias("key"))
             .sample(SAMPLE_FRACTION, seed=1)
@@ -84,14 +91,12 @@ def lookup(
     Pass ``balanced`` when no key repeats among the rows, to spare the search for hot keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
-        return _join(rows, table, keys, how, null_safe)
-    if fits_broadcast(rows):
-        if how != "inner":
-            table = _join(table, rows.select(keys), keys, "left_semi", null_safe)
+    hot = hot or HotKeys(rows, keys)
+    if (how == "inner" and hot.is_small) or fits_broadcast(table):
         return _join(rows, table, keys, how, null_safe)
 
-    hot_pieces = {} if balanced else (hot or HotKeys(rows, keys)).pieces
+    table = narrowed(table, rows, keys, null_safe)
+    hot_pieces = {} if balanced else hot.pieces
     if not hot_pieces:
         return _join(rows, table, keys, how, null_safe)
     by_hash = F.map_from_arrays(
@@ -105,6 +110,15 @@ def lookup(
     return _join(salted, repeated, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
+def narrowed(
+    table: DataFrame, rows: DataFrame, keys: Sequence[str], null_safe: bool = False
+) -> DataFrame:
+    """A large table cut down to the keys of ``rows`` if those are few; otherwise the whole table."""
+    if fits_broadcast(table) or not fits_broadcast(rows):
+        return table
+    return _join(table, rows.select(*keys), list(keys), "left_semi", null_safe)
+
+
 def _join(
     left: DataFrame, right: DataFrame, keys: list[str], how: str, null_safe: bool
 ) -> DataFrame:

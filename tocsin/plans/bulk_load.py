@@ -38,7 +38,7 @@ def load_main_feed(warehouse: Warehouse, records: DataFrame) -> LoadReport:
     """Load raw main-feed records into an empty warehouse. Safe to rerun after a stop."""
     if MAIN_DELIVERY in warehouse.deliveries:
         return LoadReport(MAIN_DELIVERY, already_loaded=True).logged()
-    if warehouse.deliveries.names:
+    if warehouse.deliveries.count:
         raise ValueError(f"{warehouse.folder} is not empty; merge a release into it instead.")
     with intermediate_scope(warehouse.spark):
         validated, n_read = materialize_counted(main_feed.validate(records))

@@ -16,7 +16,7 @@ from tocsin.schemas import (
     Table,
 )
 from tocsin.sources.tables import read_feed, read_table
-from tocsin.sources.warehouse import Warehouse, copy_warehouse
+from tocsin.sources.warehouse import Warehouse, working_copy
 from tocsin.workspace import (
     concurrently,
     fresh_folder,
@@ -34,7 +34,7 @@ def merge_dimensions(warehouse: Warehouse, arrivals: DataFrame, *dimensions: Tab
     def unseen(dimension: Table) -> DataFrame:
         return new_members(arrivals, dimension, warehouse.read(dimension), BRIEF_RECORDS)
 
-    delivery = f"{_MERGE}-after-{len(warehouse.deliveries.names)}"
+    delivery = f"{_MERGE}-after-{warehouse.deliveries.count}"
     with intermediate_scope(warehouse.spark):
         return warehouse.append(delivery, map_concurrently(warehouse.spark, unseen, dimensions))
 
@@ -67,7 +67,7 @@ def _merged_copies(
     with intermediate_scope(spark):
         warehouse, arrivals = concurrently(
             spark,
-            lambda: copy_warehouse(spark, data_dir, target_dir, names),
+            lambda: working_copy(spark, data_dir, target_dir, names),
             lambda: materialize(_arrivals(spark, data_dir, values)),
         )
         merge_dimensions(warehouse, arrivals, *dimensions)

@@ -22,7 +22,7 @@ from tocsin.sources import files
 from tocsin.sources.csv_files import read_secondary_csv
 from tocsin.sources.news_pages import list_articles
 from tocsin.sources.tables import read_feed, read_table
-from tocsin.sources.warehouse import Warehouse, copy_warehouse, open_star
+from tocsin.sources.warehouse import Warehouse, open_star, working_copy
 from tocsin.workspace import (
     concurrently,
     fresh_folder,
@@ -109,7 +109,7 @@ def assign_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insert_new_facts(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load a backlog of news pages into a copy of the warehouse, and return the added facts."""
-    warehouse = copy_warehouse(spark, data_dir, target_dir or fresh_folder(spark, "warehouse"))
+    warehouse = working_copy(spark, data_dir, target_dir or fresh_folder(spark, "warehouse"))
     pages = read_feed(spark, data_dir, NEWS_PAGES)
     load_news_pages(warehouse, pages, read_table(spark, data_dir, GAZETTEER), "news-backlog")
     return warehouse.added_by("news-backlog").facts

@@ -33,7 +33,7 @@ def _summarize(events: DataFrame) -> DataFrame:
 def open_monthly_summary(spark: SparkSession, folder: str, star: Star) -> SummaryTable:
     """The summary kept in ``folder``. Only the first call, which creates it, reads the facts."""
     summary = SummaryTable(spark, folder, MONTHLY_SUMMARY, _KEYS)
-    if not summary.deliveries.names:
+    if not summary.deliveries.count:
         stored = _summarize(star.events(*COUNTS, inner=[DATE, LOCATION]))
         summary.replace("stored-facts", stored.withColumn("n_added", F.lit(0)))
     return summary

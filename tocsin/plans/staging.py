@@ -59,7 +59,7 @@ def load_staged_tables(
     Every finished run appends them again, unless it is given the ``delivery`` of an earlier one.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    delivery = delivery or f"staged-after-{len(warehouse.deliveries.names)}"
+    delivery = delivery or f"staged-after-{warehouse.deliveries.count}"
     if delivery in warehouse.deliveries:
         return LoadReport(delivery, already_loaded=True).logged()
     staged = {table: read_staged(spark, staging_dir, table) for table in STAR_TABLES}

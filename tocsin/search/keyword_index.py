@@ -39,7 +39,7 @@ def build_keyword_index(
     common as "the" fills many files instead of one.
     """
     key = ["term", "event_id"]
-    arranged = postings(open_star(spark, data_dir)).repartitionByRange(*key).sortWithinPartitions(key)
+    arranged = postings(open_star(spark, data_dir, spread_facts=True)).repartitionByRange(*key).sortWithinPartitions(key)
     index = publish_table(arranged, output_path(spark, output_dir, KEYWORD_INDEX.name))
     return index.groupBy("term").agg(
         F.count("*").alias("n_events"),

@@ -110,5 +110,5 @@ def answer_search_requests(
             except ValueError as error:
                 refused[request.request_id] = str(error)
     report_refused(spark, refused, output_path(spark, output_dir, "void_search_requests"))
-    answers = answer_searches(open_star(spark, data_dir), searches)
+    answers = answer_searches(open_star(spark, data_dir, spread_facts=True), searches)
     return publish_json(answers, output_path(spark, output_dir, "search_answers"))

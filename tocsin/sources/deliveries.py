@@ -21,45 +21,66 @@ from tocsin.sources.sinks import save_table
 from tocsin.sources.tables import table_path
 from tocsin.workspace import map_concurrently
 
+_BATCH = ".batch-"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job completed a delivery while this one was being prepared."""
 
 
+def batch_name(stream: str, batch_id: int) -> str:
+    """The delivery name of a stream's micro-batch."""
+    return f"{stream}{_BATCH}{batch_id:010d}"
+
+
 class DeliveryLog:
-    """The names of the deliveries that a folder held when it was opened, plus those added since."""
+    """The markers of a folder's complete deliveries."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._markers = files.join(folder, "_deliveries")
-        self.names = set(files.list_names(spark, self._markers))
+        self._names: set[str] | None = None
+        self.count = files.count_files(spark, self._markers)
 
     def __contains__(self, delivery: str) -> bool:
-        return delivery in self.names
+        return files.exists(self._spark, self._marker(delivery))
+
+    @property
+    def names(self) -> set[str]:
+        """The complete deliveries. They are listed once, so all tables show the same ones."""
+        if self._names is None:
+            self._names = set(files.list_names(self._spark, self._markers))
+        return self._names
+
+    def repeatable_names(self) -> set[str]:
+        """The deliveries that might be offered again. A stream repeats only its last batch."""
+        return set({name.partition(_BATCH)[0]: name for name in sorted(self.names)}.values())
 
     def exists(self) -> bool:
         """Whether a delivery was ever begun here."""
-        return bool(self.names) or files.exists(self._spark, self._markers)
+        return self.count > 0 or files.exists(self._spark, self._markers)
 
     def begin(self, delivery: str) -> None:
-        """Check that the name is usable and new, before any of its rows are written."""
-        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", delivery):
-            raise ValueError(f"{delivery!r} is no delivery name: use letters, digits and . _ -")
+        """Check that the delivery is new, before any of its rows are written."""
+        self._check_unchanged()
         if delivery in self:
             raise ValueError(f"The delivery {delivery!r} is already loaded.")
-        self._check_unchanged()
         files.make_folder(self._spark, self._markers)
 
-    def complete(self, *deliveries: str) -> None:
-        """Make deliveries visible to readers, in the given order."""
+    def complete(self, delivery: str) -> None:
+        """Make a delivery visible to readers."""
         self._check_unchanged()
-        for delivery in deliveries:
-            if delivery not in self:
-                files.create_empty(self._spark, files.join(self._markers, delivery))
-                self.names.add(delivery)
+        files.create_empty(self._spark, self._marker(delivery))
+        self.count += 1
+        self._names = None
+
+    def _marker(self, delivery: str) -> str:
+        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", delivery):
+            raise ValueError(f"{delivery!r} is no delivery name: use letters, digits and . _ -")
+        return files.join(self._markers, delivery)
 
     def _check_unchanged(self) -> None:
-        if set(files.list_names(self._spark, self._markers)) != self.names:
+        if files.count_files(self._spark, self._markers) != self.count:
             raise ConcurrentWriteError(f"Another job wrote to {self._markers}; run this one again.")
 
 
@@ -119,7 +140,7 @@ class SummaryTable:
 
     def read(self) -> DataFrame:
         """The current version."""
-        if not self.deliveries.names:
+        if not self.deliveries.count:
             return empty_table(self._spark, self._table.schema)
         return self._spark.read.schema(self._table.schema).parquet(self._version_path(0))
 
@@ -144,5 +165,5 @@ class SummaryTable:
         self.replace(delivery, both.groupBy(self._keys).agg(*newest))
 
     def _version_path(self, ahead: int) -> str:
-        slot = (len(self.deliveries.names) + ahead) % self.KEPT_VERSIONS
+        slot = (self.deliveries.count + ahead) % self.KEPT_VERSIONS
         return files.join(self._folder, f"version-{slot}")

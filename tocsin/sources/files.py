@@ -1,7 +1,9 @@
 """Path helpers that work on every file system Spark can reach."""
 
 import hashlib
+from contextlib import closing
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +39,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of files below ``folder``; 0 if it is absent."""
+    system, location = locate(spark, folder)
+    return system.getContentSummary(location).getFileCount() if system.exists(location) else 0
+
+
+def count_row_groups(spark: SparkSession, uri: str) -> int:
+    """The row groups of a Parquet file, which is the most tasks that can share its scan."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    system, location = locate(spark, unquote(uri))
+    source = parquet.util.HadoopInputFile.fromPath(location, system.getConf())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        return reader.getRowGroups().size()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents unless they exist."""
     system, location = locate(spark, folder)

@@ -6,10 +6,8 @@ from tocsin.operators.skew import estimated_bytes
 from tocsin.schemas import Table
 from tocsin.sources import files
 
-# Compressed input per task: below the first size a task is not worth starting, and above the
-# second the scan splits well enough by itself.
-_SMALLEST_SHARE = 128 << 10
-_LARGEST_SHARE = 16 << 20
+# Less compressed input than this is not worth a task of its own.
+_SMALLEST_SHARE = 96 << 10
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -28,11 +26,14 @@ def read_feed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share a scan of a few small files among the cores. Larger inputs are left unshuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(scan)
-    tasks = min(cores, size // _SMALLEST_SHARE)
-    if size > cores * _LARGEST_SHARE or tasks <= 2 * len(scan.inputFiles()):
+    """Share a Parquet scan with too few row groups among the cores, ahead of costly row work.
+
+    An input that splits well enough by itself, as any large one does, is left unshuffled.
+    """
+    spark = scan.sparkSession
+    tasks = min(spark.sparkContext.defaultParallelism, estimated_bytes(scan) // _SMALLEST_SHARE)
+    paths = scan.inputFiles()
+    if 2 * len(paths) >= tasks or 2 * sum(files.count_row_groups(spark, p) for p in paths) >= tasks:
         return scan
     return scan.repartition(tasks, key)
 
@@ -52,7 +53,8 @@ def stream_parquet(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if files.is_file(spark, path):
-        # A file stream takes a folder or a pattern, so one file is named by a pattern.
+        # A file stream takes a folder or a pattern, so one file is named by a pattern. It may be
+        # a single row group, so its rows are shared out.
         folder, separator, name = str(path).rpartition("/")
-        return reader.parquet(f"{folder}{separator}{{{name}}}")
+        return reader.parquet(f"{folder}{separator}{{{name}}}").repartition(table.key)
     return reader.option("recursiveFileLookup", True).parquet(str(path))

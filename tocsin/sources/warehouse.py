@@ -1,6 +1,7 @@
 """The stored star warehouse."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,7 @@ from tocsin.schemas import FACT_EVENTS, STAR_TABLES, Table
 from tocsin.sources import files
 from tocsin.sources.deliveries import AppendedTables, DeliveryLog
 from tocsin.sources.sinks import save_table
-from tocsin.sources.tables import read_table, table_path
+from tocsin.sources.tables import read_table, spread, table_path
 
 
 class Warehouse(AppendedTables):
@@ -24,7 +25,7 @@ class Warehouse(AppendedTables):
             )
 
     def __str__(self) -> str:
-        return f"{self.folder}: a warehouse of {len(self.deliveries.names)} deliveries"
+        return f"{self.folder}: a warehouse of {self.deliveries.count} deliveries"
 
     def star(self) -> Star:
         """The six tables."""
@@ -54,12 +55,15 @@ class Warehouse(AppendedTables):
         return files.join(self.folder, "quarantine", feed)
 
 
-def open_star(spark: SparkSession, data_dir: str) -> Star:
-    """Read a star from a ``Warehouse`` or from a folder of plain Parquet tables."""
-    tables = AppendedTables(spark, data_dir)
-    if tables.deliveries.exists():
-        return Star(tables.read)
-    return Star(lambda table: read_table(spark, data_dir, table))
+def open_star(spark: SparkSession, data_dir: str, spread_facts: bool = False) -> Star:
+    """Read a star from a ``Warehouse`` or from a folder of plain Parquet tables.
+
+    Jobs that do much work per fact pass ``spread_facts``; see ``spread``.
+    """
+    delivered = AppendedTables(spark, data_dir)
+    read = delivered.read if delivered.deliveries.exists() else partial(read_table, spark, data_dir)
+    star = Star(read)
+    return star.replace({FACT_EVENTS: spread(star.facts, "event_id")}) if spread_facts else star
 
 
 def write_successor(
@@ -74,14 +78,16 @@ def write_successor(
     Jobs that change stored rows work this way and leave their source alone. The successor knows
     the source's deliveries, so it will not load them again. Rerunning a finished job does nothing.
     """
-    inherited = DeliveryLog(spark, source_dir).names
+    inherited = DeliveryLog(spark, source_dir).repeatable_names()
     delivery = f"{job}-after-{len(inherited)}"
     target = Warehouse(spark, target_dir)
+    foreign = target.deliveries.names - inherited - {delivery}
+    if foreign or files.same_path(spark, source_dir, target_dir):
+        raise ValueError(f"{target_dir} already holds a warehouse; name a new folder.")
     if delivery in target.deliveries:
         return target
-    if files.same_path(spark, source_dir, target_dir) or target.deliveries.names - inherited:
-        raise ValueError(f"{target_dir} already holds a warehouse; name a new folder.")
-    target.deliveries.complete(*sorted(inherited))
+    for earlier in inherited - target.deliveries.names:
+        target.deliveries.complete(earlier)
     target.append(delivery, tables)
     return target
 
@@ -96,3 +102,13 @@ def copy_warehouse(
     source = open_star(spark, source_dir)
     copies = {table: source[table] for table in STAR_TABLES if not only or table.name in only}
     return write_successor(spark, source_dir, target_dir, "copy", copies)
+
+
+def working_copy(
+    spark: SparkSession, source_dir: str, target_dir: str, only: Sequence[str] = ()
+) -> Warehouse:
+    """The warehouse in ``target_dir``, which starts as a copy of the source if it is new."""
+    target = Warehouse(spark, target_dir)
+    if target.deliveries.names - DeliveryLog(spark, source_dir).names:
+        return target
+    return copy_warehouse(spark, source_dir, target_dir, only)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tocsin.sources.deliveries import batch_name
 from tocsin.workspace import intermediate_scope
 
 POLL_SECONDS = 120
@@ -30,7 +31,7 @@ def start_deliveries(
     def deliver_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with intermediate_scope(spark):
-            deliver(batch, f"{label}-{stream_id}-{batch_id:08d}")
+            deliver(batch, batch_name(f"{label}-{stream_id}", batch_id))
 
     writer = stream.writeStream.foreachBatch(deliver_batch).outputMode(output_mode)
     if poll_seconds:
