@@ -1,13 +1,19 @@
 """The Spark session and the data sets that the tests share."""
 
 import os
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.small_case import write_incident_csv
 from tests.tables import awkward_tables, write_tables
+from tocsin.plans.bulk_load import load_incident_csv
 from tocsin.session import build_session
+from tocsin.sources.deliveries import DeliveryLog
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +60,38 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def any_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="session")
+def small_warehouse(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("small")
+    load_incident_csv(spark, write_incident_csv(folder), str(folder / "warehouse"))
+    return str(folder / "warehouse")
+
+
+@contextmanager
+def stopping(completes: bool, name_ending: str) -> Iterator[None]:
+    """Expect the block to die at the marker of the delivery whose name has the given ending."""
+    complete = DeliveryLog.complete
+
+    def die(log: DeliveryLog, delivery: str) -> None:
+        if completes or not delivery.endswith(name_ending):
+            complete(log, delivery)
+        if delivery.endswith(name_ending):
+            raise RuntimeError("The test stops the job here.")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stops the job"):
+        patch.setattr(DeliveryLog, "complete", die)
+        yield
+
+
+@pytest.fixture
+def stop_before_completing() -> Callable:
+    """Stop a job when a delivery's rows are written but its marker is not."""
+    return partial(stopping, False)
+
+
+@pytest.fixture
+def stop_after_completing() -> Callable:
+    """Stop a stream when a delivery is complete but its checkpoint does not know yet."""
+    return partial(stopping, True)

@@ -20,7 +20,7 @@ from tocsin.learning import (
     topics,
     weapons,
 )
-from tocsin.maps import density, markers, points, saved_maps
+from tocsin.maps import density, geojson, markers, points, saved_maps
 from tocsin.plans import (
     bulk_load,
     dimension_merges,
@@ -35,7 +35,7 @@ from tocsin.plans import (
 )
 from tocsin.quality import duplicates, integrity, profiles
 from tocsin.search import events, keyword_index, news, relevance, saved_searches
-from tocsin.sources import csv_files, warehouse
+from tocsin.sources import csv_files, database, warehouse
 from tocsin.streaming import alerts, ingest, leaderboard, monitors
 
 JOBS_BY_TOPIC = {
@@ -73,6 +73,8 @@ JOBS_BY_TOPIC = {
     ),
     "Maintaining the warehouse": (
         warehouse.copy_warehouse,
+        database.import_database,
+        database.export_database,
         layout.cluster_warehouse_tables,
         wide_table.denormalize_events,
         location_repair.backfill_location_gaps,
@@ -132,6 +134,7 @@ JOBS_BY_TOPIC = {
         markers.markers_unique_groups,
         markers.markers_group_diversity,
         saved_maps.answer_map_requests,
+        geojson.export_marker_features,
         density.map_density_grid,
         points.sample_map_points,
     ),

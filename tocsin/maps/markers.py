@@ -1,9 +1,8 @@
 """Six analyses as marker tables of one shape, which any map tool can draw.
 
-A marker has a ``layer``, a ``marker_no``, ``lat`` and ``lon``, a ``kind``, a ``color``, a
-``radius`` if it is a circle, and a ``popup``. Markers are numbered before those without a usable
-position are dropped, so numbers may have gaps. Popups hold names unchanged: a tool that shows them
-as HTML should sanitize them.
+Markers are numbered before those without a usable position are dropped, so numbers may have gaps.
+Only circles have a radius. Popups hold names unchanged: a tool that shows them as HTML should
+sanitize them.
 
 Each layer is a function of a star. Its ``scope`` names location columns that each get their own
 set of markers, and ``keep_zero`` keeps the markers on the equator and the prime meridian.
@@ -28,6 +27,10 @@ from tocsin.sources.sinks import publish_table
 from tocsin.sources.warehouse import open_star
 from tocsin.workspace import output_path
 
+MARKER_SCHEMA = (
+    "layer string, marker_no int, lat double, lon double, "
+    "kind string, color string, radius double, popup string"
+)
 MAX_PINS = 20
 GROUPS_PER_POPUP = 5
 MIN_RADIUS, MAX_RADIUS = 5, 20
@@ -159,7 +162,8 @@ GROUP_DIVERSITY = Layer(
     _diversity_pins("country_txt", "Country", "orange"),
     ("region", "country", "city"),
 )
-LAYERS = (SEVERITY, YEARLY_CHANGE, ACTIVE_GROUPS, GROUP_TARGETS, UNIQUE_GROUPS, GROUP_DIVERSITY)
+_ALL = (SEVERITY, YEARLY_CHANGE, ACTIVE_GROUPS, GROUP_TARGETS, UNIQUE_GROUPS, GROUP_DIVERSITY)
+LAYERS = {layer.name: layer for layer in _ALL}
 
 
 def markers_severity(

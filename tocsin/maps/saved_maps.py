@@ -1,19 +1,21 @@
 """Answer all saved map forms with one pass over the facts per layer."""
 
 from collections import defaultdict
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tocsin.functions.literals import passing_ids
+from tocsin.functions.literals import empty_table, passing_ids
+from tocsin.maps.markers import LAYERS, MARKER_SCHEMA, Layer
+from tocsin.operators.ranking import checked_limit
 from tocsin.operators.star import Star, place_filter
-from tocsin.maps.markers import LAYERS, Layer
 from tocsin.schemas import DIM_LOCATION, MAP_REQUESTS
-from tocsin.sources.requests import read_requests, report_refused
+from tocsin.sources.requests import in_chunks, report_refused
 from tocsin.sources.sinks import publish_table
+from tocsin.sources.tables import read_table
 from tocsin.sources.warehouse import open_star
-from tocsin.workspace import fresh_folder, map_concurrently, output_path
+from tocsin.workspace import concurrently, fresh_folder, output_path
 
 
 def answer_layer(star: Star, layer: Layer, requests: list[Row]) -> DataFrame:
@@ -36,26 +38,31 @@ def answer_layer(star: Star, layer: Layer, requests: list[Row]) -> DataFrame:
     return markers.where(f"NOT ({' OR '.join(beyond_limit)})") if beyond_limit else markers
 
 
+def requested_layer(request: Row) -> Layer:
+    """The layer that a map form asks for; fails if the form is invalid."""
+    layer = LAYERS.get(request.layer)
+    if layer is None:
+        raise ValueError(f"There is no layer {request.layer!r}.")
+    if layer.takes_top_n:
+        checked_limit(request.top_n)
+    return layer
+
+
 def answer_map_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write each valid map form's markers to a partition of its own, and report invalid forms."""
     output_dir = output_dir or fresh_folder(spark, "output")
-    layers = {layer.name: layer for layer in LAYERS}
-    asked, refused = defaultdict(list), {}
-    for request in read_requests(spark, data_dir, MAP_REQUESTS):
-        layer = layers.get(request.layer)
-        if layer is None:
-            refused[request.request_id] = f"There is no layer {request.layer!r}."
-        elif layer.takes_top_n and (request.top_n or 0) < 0:
-            refused[request.request_id] = f"A limit cannot be negative, but it is {request.top_n}."
-        else:
-            asked[layer].append(request)
-    report_refused(spark, refused, output_path(spark, output_dir, "invalid_map_requests"))
-
     star = open_star(spark, data_dir)
-    answers = map_concurrently(
-        spark, lambda layer: answer_layer(star, layer, asked[layer]), list(asked) or LAYERS[:1]
-    )
-    markers = reduce(DataFrame.unionByName, answers.values())
+    answers, refused = [empty_table(spark, f"request_id bigint, {MARKER_SCHEMA}")], {}
+    for chunk in in_chunks(read_table(spark, data_dir, MAP_REQUESTS)):
+        asked = defaultdict(list)
+        for request in chunk:
+            try:
+                asked[requested_layer(request)].append(request)
+            except ValueError as error:
+                refused[request.request_id] = str(error)
+        answers += concurrently(spark, *(partial(answer_layer, star, *ask) for ask in asked.items()))
+    report_refused(spark, refused, output_path(spark, output_dir, "invalid_map_requests"))
+    markers = reduce(DataFrame.unionByName, answers)
     return publish_table(markers, output_path(spark, output_dir, "map_answers"), ["request_id"])

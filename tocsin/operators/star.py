@@ -17,6 +17,7 @@ from tocsin.schemas import (
     DIM_LOCATION,
     FACT_EVENTS,
     PLACE_NAMES,
+    STAR_TABLES,
     ForeignKey,
     Table,
 )
@@ -51,6 +52,10 @@ class Star:
     def facts(self) -> DataFrame:
         return self[FACT_EVENTS]
 
+    def tables(self) -> dict[Table, DataFrame]:
+        """All six tables."""
+        return {table: self[table] for table in STAR_TABLES}
+
     def replace(self, tables: Mapping[Table, DataFrame]) -> Self:
         """This star with some tables swapped."""
         return type(self)(lambda table: tables[table] if table in tables else self[table])

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tocsin.operators.skew import scatter
-from tocsin.schemas import DIM_LOCATION, FACT_EVENTS, LOCATION, STAR_TABLES
+from tocsin.schemas import DIM_LOCATION, FACT_EVENTS, LOCATION
 from tocsin.sources.warehouse import open_star, write_successor
 from tocsin.workspace import fresh_folder
 
@@ -33,7 +33,7 @@ def cluster_warehouse_tables(
 ) -> DataFrame:
     """Write a successor of the warehouse laid out for lookups; return its facts with regions."""
     source = open_star(spark, data_dir)
-    tables = {table: source[table] for table in STAR_TABLES}
+    tables = source.tables()
     tables[FACT_EVENTS] = cluster_by(source.facts, fact_columns)
     tables[DIM_LOCATION] = cluster_by(source[DIM_LOCATION], location_columns)
     target_dir = target_dir or fresh_folder(spark, "warehouse")

@@ -8,15 +8,7 @@ from tocsin.functions.text import is_known, strip
 from tocsin.operators.proximity import nearest_within
 from tocsin.operators.skew import HotKeys, lookup
 from tocsin.operators.star import Star
-from tocsin.schemas import (
-    COORDINATES,
-    DIM_LOCATION,
-    FACT_EVENTS,
-    GAZETTEER,
-    PLACE_NAMES,
-    STAR_TABLES,
-    Table,
-)
+from tocsin.schemas import COORDINATES, DIM_LOCATION, FACT_EVENTS, GAZETTEER, PLACE_NAMES, Table
 from tocsin.sources import files
 from tocsin.sources.sinks import publish_table
 from tocsin.sources.tables import read_table
@@ -57,12 +49,18 @@ def fill_gaps(locations: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
 
 def backfill_location_gaps(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, target_dir: str | None = None
 ) -> DataFrame:
-    """Write the location dimension with its gaps filled, so that more events show on maps."""
-    locations = open_star(spark, data_dir)[DIM_LOCATION]
-    repaired = fill_gaps(locations, read_table(spark, data_dir, GAZETTEER))
+    """Write the location dimension with its gaps filled, so that more events show on maps.
+
+    With ``target_dir``, also write a successor of the warehouse that has the repaired dimension.
+    """
+    star = open_star(spark, data_dir)
+    repaired = fill_gaps(star[DIM_LOCATION], read_table(spark, data_dir, GAZETTEER))
     stored = publish_table(repaired, output_path(spark, output_dir, "dim_location_repaired"))
+    if target_dir:
+        tables = {**star.tables(), DIM_LOCATION: stored}
+        write_successor(spark, data_dir, target_dir, "backfill", tables)
     return stored.drop("country_txt", "city")
 
 
@@ -98,7 +96,7 @@ def merge_locations(star: Star, id_map: DataFrame) -> dict[Table, DataFrame]:
         "location_id", F.coalesce("surviving_id", "location_id")
     )
     return {
-        **{table: star[table] for table in STAR_TABLES},
+        **star.tables(),
         DIM_LOCATION: star[DIM_LOCATION].join(merged_away, "location_id", "left_anti"),
         FACT_EVENTS: repointed.select(FACT_EVENTS.columns),
     }

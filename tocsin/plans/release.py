@@ -9,7 +9,7 @@ from tocsin.operators.ranking import first_per_key
 from tocsin.operators.skew import HotKeys, lookup
 from tocsin.operators.star import Star
 from tocsin.plans.wide_table import with_dimension_values
-from tocsin.schemas import DIMENSIONS, FACT_EVENTS, INCIDENTS_RAW, Table
+from tocsin.schemas import FACT_EVENTS, INCIDENTS_RAW, Table
 from tocsin.sources.tables import read_feed
 from tocsin.sources.warehouse import open_star, write_successor
 from tocsin.workspace import fresh_folder, intermediate_scope, materialize
@@ -29,7 +29,7 @@ def merge_release(stored: Star, release: DataFrame) -> dict[Table, DataFrame]:
     dimensions = extended(stored, new_dimension_rows(release, stored))
     kept = lookup(stored.facts, release.select("event_id"), "event_id", "left_anti")
     facts = kept.unionByName(to_facts(release, dimensions))
-    return {**{table: dimensions[table] for table in DIMENSIONS}, FACT_EVENTS: facts}
+    return {**dimensions.tables(), FACT_EVENTS: facts}
 
 
 def upsert_incident_release(

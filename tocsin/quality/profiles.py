@@ -11,22 +11,28 @@ from tocsin.functions.literals import small_table
 from tocsin.functions.measures import total, totals
 from tocsin.functions.text import strip
 from tocsin.operators.star import Star
-from tocsin.schemas import INCIDENTS_RAW, NEWS_PAGES, SECONDARY_RAW, STAR_TABLES
+from tocsin.schemas import DOUBLE, INCIDENTS_RAW, NEWS_PAGES, SECONDARY_RAW, STAR_TABLES, STRING
 from tocsin.sources.news_pages import list_articles
 from tocsin.sources.tables import read_feed, read_table
 from tocsin.sources.warehouse import open_star
 
+_NO_VALUE = {"value": "string(NULL)", "whole": "bigint(NULL)", "real": "double(NULL)"}
+
 
 def _cells(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per cell, as text, with ``n`` = 1; and one per column with 0, in case of no rows."""
-    texts = rows.selectExpr(*(f"string(`{name}`) AS `{name}`" for name in columns))
-    listed = small_table(
-        rows.sparkSession,
-        [{"column_name": name, "n": 0} for name in columns],
-        "column_name string, value string, n int",
-    )
-    cells = texts.unpivot([], columns, "column_name", "value").withColumn("n", F.lit(1))
-    return cells.unionByName(listed)
+    """One row per cell with ``n`` = 1, and one per column with 0 so that an empty table shows.
+
+    The cell is in ``value`` if it is text, and otherwise in ``whole`` or ``real``.
+    """
+
+    def cell(name: str) -> str:
+        slot = {STRING: "value", DOUBLE: "real"}.get(rows.schema[name].dataType, "whole")
+        fields = (f"{source} AS {field}" for field, source in {**_NO_VALUE, slot: name}.items())
+        return f"struct('{name}' AS column_name, {', '.join(fields)})"
+
+    cells = rows.selectExpr(f"inline(array({', '.join(map(cell, columns))}))", "1 AS n")
+    listed = [{"column_name": name, "n": 0} for name in columns]
+    return cells.union(small_table(rows.sparkSession, listed, cells.schema))
 
 
 def _cells_where(condition: Column) -> Column:
@@ -64,13 +70,14 @@ def profile_star(star: Star) -> DataFrame:
     ]
     return (
         reduce(DataFrame.union, cells)
-        .groupBy("table_name", "column_name", "value")
+        .groupBy("table_name", "column_name", *_NO_VALUE)
         .agg(total("n"))
+        .withColumn("is_null", F.expr("value IS NULL AND whole IS NULL AND real IS NULL"))
         .groupBy("table_name", "column_name")
         .agg(
             F.sum("n").alias("n_rows"),
-            _cells_where(F.isnull("value")).alias("n_null"),
-            F.count("value").alias("n_distinct"),
+            _cells_where(F.col("is_null")).alias("n_null"),
+            F.count_if(~F.col("is_null")).alias("n_distinct"),
         )
     )
 

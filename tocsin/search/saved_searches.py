@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from tocsin.operators.ranking import SMALL_LIMIT, ascending, checked_limit, top_
 from tocsin.operators.star import Star
 from tocsin.schemas import DATE, DIM_DATE, DIM_LOCATION, FACT_EVENTS, LOCATION, SEARCH_REQUESTS
 from tocsin.search.events import within_range
-from tocsin.sources.requests import read_requests, report_refused
+from tocsin.sources.requests import in_chunks, report_refused
 from tocsin.sources.sinks import publish_json
+from tocsin.sources.tables import read_table
 from tocsin.sources.warehouse import open_star
 from tocsin.workspace import fresh_folder, materialize, output_path
 
@@ -102,13 +104,17 @@ def answer_search_requests(
 ) -> DataFrame:
     """Answer every valid saved event search as JSON records, and report the void ones."""
     output_dir = output_dir or fresh_folder(spark, "output")
-    searches, refused = [], {}
-    for request in read_requests(spark, data_dir, SEARCH_REQUESTS):
-        if request.endpoint in EVENT_ENDPOINTS:
+    star = open_star(spark, data_dir, spread_facts=True)
+    requests = read_table(spark, data_dir, SEARCH_REQUESTS)
+    answers, refused = [], {}
+    for chunk in in_chunks(requests.where(F.col("endpoint").isin(*EVENT_ENDPOINTS))):
+        searches = []
+        for request in chunk:
             try:
                 searches.append(EventSearch.from_request(request))
             except ValueError as error:
                 refused[request.request_id] = str(error)
+        answers.append(answer_searches(star, searches))
     report_refused(spark, refused, output_path(spark, output_dir, "void_search_requests"))
-    answers = answer_searches(open_star(spark, data_dir, spread_facts=True), searches)
-    return publish_json(answers, output_path(spark, output_dir, "search_answers"))
+    hits = reduce(DataFrame.union, answers)
+    return publish_json(hits, output_path(spark, output_dir, "search_answers"))

@@ -15,7 +15,7 @@ from tocsin.operators.numbering import number_rows
 from tocsin.schemas import INCIDENTS_RAW, SECONDARY_RAW, STRING, Table
 from tocsin.sources import files
 from tocsin.sources.sinks import save_table, write_counted
-from tocsin.sources.tables import read_table, table_path
+from tocsin.sources.tables import file_stream, read_table, table_path
 from tocsin.workspace import fresh_folder
 
 log = logging.getLogger(__name__)
@@ -95,9 +95,7 @@ def stream_secondary_csv(
 
     Pass each batch through ``secondary_records``.
     """
-    reader = spark.readStream.options(**_READ_OPTIONS, recursiveFileLookup=True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).options(**_READ_OPTIONS)
     schema = ", ".join(f"`{header}` string" for header in headers)
     return _with_position(reader.csv(str(folder), schema=schema, encoding=FEED_ENCODING))
 

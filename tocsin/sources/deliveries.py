@@ -1,7 +1,7 @@
 """Parquet tables that take each delivery exactly once.
 
 A *delivery* is a named unit of loading: a file, a feed or a micro-batch. Its rows are written
-first and an empty marker file last, and readers pass over whatever has no marker. So a job that
+first and a marker file last, and readers pass over whatever has no marker. So a job that
 stops midway shows nothing, and its rerun simply writes the same folders again. Each folder takes
 one writer at a time.
 """
@@ -18,7 +18,7 @@ from tocsin.functions.measures import totals
 from tocsin.schemas import STRING, Table
 from tocsin.sources import files
 from tocsin.sources.sinks import save_table
-from tocsin.sources.tables import table_path
+from tocsin.sources.tables import file_stream, table_path
 from tocsin.workspace import map_concurrently
 
 _BATCH = ".batch-"
@@ -38,6 +38,7 @@ class DeliveryLog:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
+        self._folder = folder
         self._markers = files.join(folder, "_deliveries")
         self._names: set[str] | None = None
         self.count = files.count_files(spark, self._markers)
@@ -70,10 +71,14 @@ class DeliveryLog:
     def complete(self, delivery: str) -> None:
         """Make a delivery visible to readers."""
         self._check_unchanged()
-        files.create_empty(self._spark, self._marker(delivery))
+        files.publish_text(self._spark, self._marker(delivery), delivery, self._folder)
         self.count += 1
         self._names = None
 
+    def follow(self, per_batch: int | None = None) -> DataFrame:
+        """A stream with one row, ``delivery``, for each delivery as it is completed."""
+        return file_stream(self._spark, per_batch).text(self._markers).toDF("delivery")
+
     def _marker(self, delivery: str) -> str:
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", delivery):
             raise ValueError(f"{delivery!r} is no delivery name: use letters, digits and . _ -")

@@ -1,6 +1,7 @@
 """Path helpers that work on every file system Spark can reach."""
 
 import hashlib
+import uuid
 from contextlib import closing
 from typing import Any
 from urllib.parse import unquote
@@ -60,10 +61,15 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
-def create_empty(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fails if the path is taken."""
+def publish_text(spark: SparkSession, path: str, text: str, draft_dir: str) -> None:
+    """Make a small file appear at ``path`` whole, by writing it in ``draft_dir`` and moving it."""
     system, location = locate(spark, path)
-    system.create(location, False).close()
+    _, draft = locate(spark, join(draft_dir, f"_draft-{uuid.uuid4().hex}"))
+    with closing(system.create(draft)) as output:
+        output.write(text.encode())
+    system.mkdirs(location.getParent())
+    if not system.rename(draft, location):
+        raise FileExistsError(path)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.schemas import NEWS_PAGES
-from tocsin.sources.tables import stream_parquet
+from tocsin.sources.tables import file_stream, stream_parquet
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _TEXT_FIELDS = ("title", "body")
@@ -76,10 +76,7 @@ def stream_pages(
         return stream_parquet(spark, path, NEWS_PAGES, files_per_batch)
     if page_format != "json":
         raise ValueError(f"Pages land as 'parquet' or 'json', not as {page_format!r}.")
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _files_as_pages(reader.text(str(path), wholetext=True, recursiveFileLookup=True))
+    return _files_as_pages(file_stream(spark, files_per_batch).text(str(path), wholetext=True))
 
 
 def _files_as_pages(texts: DataFrame) -> DataFrame:

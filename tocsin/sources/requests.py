@@ -1,25 +1,29 @@
-"""Saved searches and map forms. They are parameters of a run, and become part of its plan."""
+"""Saved searches and map forms.
+
+Requests become expressions in a plan, so that one pass over the data serves many of them and needs
+no join with them.
+"""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import islice
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tocsin.functions.literals import small_table
-from tocsin.schemas import Table
 from tocsin.sources.sinks import publish_json
-from tocsin.sources.tables import read_table
-from tocsin.workspace import collect_at_most
 
 log = logging.getLogger(__name__)
 
-MAX_REQUESTS_PER_RUN = 2000
+REQUESTS_PER_PASS = 200
 
 
-def read_requests(spark: SparkSession, data_dir: str, table: Table) -> list[Row]:
-    """All saved requests in id order; fails if there are too many for one run."""
-    requests = collect_at_most(read_table(spark, data_dir, table), MAX_REQUESTS_PER_RUN, table.name)
-    return sorted(requests, key=lambda request: request.request_id)
+def in_chunks(requests: DataFrame) -> Iterator[list[Row]]:
+    """All requests, as many at a time as one pass serves; without any, one empty chunk."""
+    rows = requests.toLocalIterator()
+    yield list(islice(rows, REQUESTS_PER_PASS))
+    while chunk := list(islice(rows, REQUESTS_PER_PASS)):
+        yield chunk
 
 
 def report_refused(spark: SparkSession, reasons: Mapping[int, str], path: str) -> None:

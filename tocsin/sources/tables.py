@@ -1,6 +1,7 @@
 """Parquet tables in a data folder, one ``<name>.parquet`` file or folder each."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tocsin.operators.skew import estimated_bytes
 from tocsin.schemas import Table
@@ -38,6 +39,12 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(tasks, key)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader for the files that land anywhere below a folder, all at once or so many a time."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -49,12 +56,10 @@ def stream_parquet(
     spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a Parquet file, or the files that land in a folder, oldest first."""
-    reader = spark.readStream.schema(table.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(table.schema)
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so one file is named by a pattern. It may be
         # a single row group, so its rows are shared out.
         folder, separator, name = str(path).rpartition("/")
         return reader.parquet(f"{folder}{separator}{{{name}}}").repartition(table.key)
-    return reader.option("recursiveFileLookup", True).parquet(str(path))
+    return reader.parquet(str(path))

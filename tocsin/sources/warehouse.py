@@ -10,7 +10,7 @@ from tocsin.schemas import FACT_EVENTS, STAR_TABLES, Table
 from tocsin.sources import files
 from tocsin.sources.deliveries import AppendedTables, DeliveryLog
 from tocsin.sources.sinks import save_table
-from tocsin.sources.tables import read_table, spread, table_path
+from tocsin.sources.tables import read_table, spread, stream_table, table_path
 
 
 class Warehouse(AppendedTables):
@@ -66,6 +66,26 @@ def open_star(spark: SparkSession, data_dir: str, spread_facts: bool = False) ->
     return star.replace({FACT_EVENTS: spread(star.facts, "event_id")}) if spread_facts else star
 
 
+def stream_arrivals(spark: SparkSession, data_dir: str, per_batch: int | None = None) -> DataFrame:
+    """Follow the facts that a star gains. Pass each batch through ``arrived_star``.
+
+    A ``Warehouse`` is followed by its deliveries, since the files of an unfinished one do not count.
+    """
+    deliveries = DeliveryLog(spark, data_dir)
+    if deliveries.exists():
+        return deliveries.follow(per_batch)
+    return stream_table(spark, data_dir, FACT_EVENTS, per_batch)
+
+
+def arrived_star(batch: DataFrame, data_dir: str) -> Star:
+    """The current dimensions with only the facts of one batch of ``stream_arrivals``."""
+    spark, facts = batch.sparkSession, batch
+    if batch.columns == ["delivery"]:
+        stored = AppendedTables(spark, data_dir).read(FACT_EVENTS, with_delivery=True)
+        facts = stored.where(stored["delivery"].isin([row.delivery for row in batch.collect()]))
+    return open_star(spark, data_dir).replace({FACT_EVENTS: facts.select(FACT_EVENTS.columns)})
+
+
 def write_successor(
     spark: SparkSession,
     source_dir: str,

@@ -1,8 +1,9 @@
 """Alerts for the saved news searches."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.feeds.news_feed import ARRIVAL_ORDER, accepted_articles
@@ -13,9 +14,9 @@ from tocsin.operators.skew import lookup
 from tocsin.schemas import BIGINT, DAY, NEWS_PAGES, SEARCH_REQUESTS, STRING, declare
 from tocsin.sources import files
 from tocsin.sources.deliveries import AppendedTables
-from tocsin.sources.requests import read_requests
-from tocsin.sources.tables import stream_table
-from tocsin.streaming.runner import start_deliveries
+from tocsin.sources.requests import in_chunks
+from tocsin.sources.tables import read_table, stream_table
+from tocsin.streaming.runner import run_deliveries
 from tocsin.workspace import fresh_folder, materialize
 
 ALERTS = declare(
@@ -24,15 +25,17 @@ ALERTS = declare(
 _ALERT_KEY = ["request_id", "event_id"]
 
 
-def first_matches(pages: DataFrame, watches: Mapping[int, str]) -> DataFrame:
-    """For each watched phrase, by request id, the first arrival of each article that holds it."""
-    texts = [F.col("folded_title"), F.col("folded_body")]
-    matched = passing_ids({key: contains_phrase(texts, phrase) for key, phrase in watches.items()})
-    matches = (
-        accepted_articles(pages, with_text=True)
-        .withColumns({"folded_title": fold_case("title"), "folded_body": fold_case("body")})
-        .withColumn("request_id", F.explode(matched))
-    )
+def first_matches(pages: DataFrame, watches: DataFrame) -> DataFrame:
+    """For each watch, the first arrival of each article whose title or body has its keywords."""
+    folded = {f"folded_{name}": fold_case(name) for name in ("title", "body")}
+    articles = accepted_articles(pages, with_text=True).withColumns(folded)
+    texts = [F.col(name) for name in folded]
+
+    def matching(chunk: Iterable[Row]) -> DataFrame:
+        tests = {watch.request_id: contains_phrase(texts, watch.keywords) for watch in chunk}
+        return articles.withColumn("request_id", F.explode(passing_ids(tests)))
+
+    matches = reduce(DataFrame.union, map(matching, in_chunks(watches)))
     return first_per_key(matches, _ALERT_KEY, ARRIVAL_ORDER).select(ALERTS.columns)
 
 
@@ -45,25 +48,21 @@ def stream_keyword_alerts(
 ) -> DataFrame:
     """Follow the news pages and append one alert per saved news search and matching article.
 
-    The alerts raised so far are the memory, so a repeat raises nothing however late it comes. Call
-    again with the same ``output_dir`` to resume.
+    The alerts raised so far are the memory, so a repeat raises nothing however late it comes. Each
+    batch reads the saved searches anew. Call again with the same ``output_dir`` to resume.
     """
     folder = files.join(output_dir or fresh_folder(spark, "output"), ALERTS.name)
-    watches = {
-        request.request_id: request.keywords
-        for request in read_requests(spark, data_dir, SEARCH_REQUESTS)
-        if request.endpoint == "news" and request.keywords
-    }
 
     def raise_alerts(pages: DataFrame, delivery: str) -> None:
         store = AppendedTables(pages.sparkSession, folder)
         if delivery not in store.deliveries:
+            requests = read_table(pages.sparkSession, data_dir, SEARCH_REQUESTS)
+            watches = requests.where("endpoint = 'news' AND keywords != ''")
             matches = materialize(first_matches(pages, watches))
             raised = store.read(ALERTS).select(_ALERT_KEY)
             fresh = lookup(matches, raised, _ALERT_KEY, "left_anti", balanced=True)
             store.append(delivery, {ALERTS: fresh})
 
     pages = stream_table(spark, data_dir, NEWS_PAGES, files_per_batch)
-    checkpoint_dir = files.join(folder, "_checkpoints")
-    start_deliveries(pages, checkpoint_dir, ALERTS.name, raise_alerts, poll_seconds).awaitTermination()
+    run_deliveries(pages, folder, ALERTS.name, raise_alerts, poll_seconds)
     return AppendedTables(spark, folder).read(ALERTS)

@@ -10,12 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tocsin.plans.incremental import load_news_pages, load_secondary_feed
 from tocsin.schemas import GAZETTEER
-from tocsin.sources import files
 from tocsin.sources.csv_files import SECONDARY_HEADERS, secondary_records, stream_secondary_csv
 from tocsin.sources.news_pages import stream_pages
 from tocsin.sources.tables import read_table
 from tocsin.sources.warehouse import Warehouse
-from tocsin.streaming.runner import POLL_SECONDS, start_deliveries
+from tocsin.streaming.runner import POLL_SECONDS, checkpoint_path, start_deliveries
 
 NEWS_STREAM = "news-stream"
 SECONDARY_STREAM = "secondary-stream"
@@ -56,7 +55,7 @@ def start_news_ingest(
         stream_pages(spark, landing_dir, page_format, files_per_batch),
         lambda session: Warehouse(session, warehouse_dir),
         gazetteer_dir,
-        checkpoint_dir or files.join(warehouse_dir, "_checkpoints", NEWS_STREAM),
+        checkpoint_dir or checkpoint_path(warehouse_dir, NEWS_STREAM),
         poll_seconds,
     )
 
@@ -81,5 +80,5 @@ def start_secondary_ingest(
         load_secondary_feed(warehouse, secondary_records(cells), delivery)
 
     cells = stream_secondary_csv(spark, landing_dir, headers, files_per_batch)
-    checkpoint_dir = checkpoint_dir or files.join(warehouse_dir, "_checkpoints", SECONDARY_STREAM)
+    checkpoint_dir = checkpoint_dir or checkpoint_path(warehouse_dir, SECONDARY_STREAM)
     return start_deliveries(cells, checkpoint_dir, SECONDARY_STREAM, load, poll_seconds)

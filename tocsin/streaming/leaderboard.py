@@ -6,21 +6,10 @@ from pyspark.sql import functions as F
 from tocsin.functions.measures import severity, totals
 from tocsin.operators.ranking import ascending, top_per_group
 from tocsin.operators.star import Star
-from tocsin.schemas import (
-    BIGINT,
-    COUNTS,
-    FACT_EVENTS,
-    INT,
-    LOCATION,
-    PRIMARY_GROUP,
-    STRING,
-    declare,
-)
-from tocsin.sources import files
+from tocsin.schemas import BIGINT, COUNTS, INT, LOCATION, PRIMARY_GROUP, STRING, declare
 from tocsin.sources.deliveries import SummaryTable
-from tocsin.sources.tables import stream_table
-from tocsin.sources.warehouse import open_star
-from tocsin.streaming.runner import start_deliveries
+from tocsin.sources.warehouse import arrived_star, stream_arrivals
+from tocsin.streaming.runner import run_deliveries
 from tocsin.workspace import fresh_folder
 
 GROUP_HARM = declare(
@@ -62,13 +51,12 @@ def stream_severity_leaderboard(
     def board(session: SparkSession) -> SummaryTable:
         return SummaryTable(session, folder, LEADERBOARD, ["region_txt", "rank"])
 
-    def update(facts: DataFrame, delivery: str) -> None:
-        session = facts.sparkSession
+    def update(batch: DataFrame, delivery: str) -> None:
+        session = batch.sparkSession
         harm = SummaryTable(session, folder, GROUP_HARM, ["region_txt", "group_name"])
-        harm.add(delivery, group_harm(open_star(session, data_dir).replace({FACT_EVENTS: facts})))
+        harm.add(delivery, group_harm(arrived_star(batch, data_dir)))
         board(session).replace(delivery, top_per_group(harm.read(), ["region_txt"], order, limit))
 
-    facts = stream_table(spark, data_dir, FACT_EVENTS, files_per_batch)
-    checkpoint_dir = files.join(folder, "_checkpoints", LEADERBOARD.name)
-    start_deliveries(facts, checkpoint_dir, LEADERBOARD.name, update, poll_seconds).awaitTermination()
+    arrivals = stream_arrivals(spark, data_dir, files_per_batch)
+    run_deliveries(arrivals, folder, LEADERBOARD.name, update, poll_seconds)
     return board(spark).read()

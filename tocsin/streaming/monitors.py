@@ -14,11 +14,10 @@ from tocsin.feeds import news_feed, secondary_feed
 from tocsin.functions.dates import real_date, utc_date, utc_hour
 from tocsin.functions.measures import total, totals
 from tocsin.schemas import NEWS_PAGES, SECONDARY_RAW, Table
-from tocsin.sources import files
 from tocsin.sources.deliveries import SummaryTable
 from tocsin.sources.news_pages import list_articles
 from tocsin.sources.tables import stream_table
-from tocsin.streaming.runner import start_deliveries
+from tocsin.streaming.runner import run_deliveries
 from tocsin.workspace import fresh_folder
 
 LATE_AFTER_DAYS = 2
@@ -45,8 +44,7 @@ def keep_current(
         else:
             summary.upsert(delivery, changed)
 
-    checkpoint_dir = files.join(folder, "_checkpoints", name)
-    start_deliveries(running, checkpoint_dir, name, upsert, poll_seconds, "update").awaitTermination()
+    run_deliveries(running, folder, name, upsert, poll_seconds, output_mode="update")
     return SummaryTable(spark, folder, table, keys).read()
 
 

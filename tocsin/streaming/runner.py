@@ -5,12 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tocsin.sources import files
 from tocsin.sources.deliveries import batch_name
 from tocsin.workspace import intermediate_scope
 
 POLL_SECONDS = 120
 
 
+def checkpoint_path(folder: str, label: str) -> str:
+    """Where a stream keeps its progress: beside the tables that it writes."""
+    return files.join(folder, "_checkpoints", label)
+
+
 def start_deliveries(
     stream: DataFrame,
     checkpoint_dir: str,
@@ -39,3 +45,17 @@ def start_deliveries(
     else:
         writer = writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=checkpoint_dir)
+
+
+def run_deliveries(
+    stream: DataFrame,
+    folder: str,
+    label: str,
+    deliver: Callable[[DataFrame, str], object],
+    poll_seconds: int | None = None,
+    output_mode: str = "append",
+) -> None:
+    """``start_deliveries`` with the checkpoint in ``folder``, waiting until the stream ends."""
+    checkpoint_dir = checkpoint_path(folder, label)
+    query = start_deliveries(stream, checkpoint_dir, label, deliver, poll_seconds, output_mode)
+    query.awaitTermination()
