@@ -38,7 +38,9 @@ def write_file(path: Path, table: Table, records: Iterable[Record]) -> None:
 def write_tables(folder: Path, **records: Iterable[Record]) -> str:
     """Write a data folder with all input tables, empty unless given, and return its path."""
     for table in INPUT_TABLES:
-        write_file(folder / f"{table.name}.parquet" / "0.parquet", table, records.pop(table.name, []))
+        write_file(
+            folder / f"{table.name}.parquet" / "0.parquet", table, records.pop(table.name, [])
+        )
     assert not records, f"no such tables: {sorted(records)}"
     return str(folder)
 
@@ -84,7 +86,17 @@ _CITIES = [
     "",
     None,
 ]
-_GROUPS = ["Red Front", "red-front", "Red Fronts", "Réd Front", "Unknown", "None", " None ", "", None]
+_GROUPS = [
+    "Red Front",
+    "red-front",
+    "Red Fronts",
+    "Réd Front",
+    "Unknown",
+    "None",
+    " None ",
+    "",
+    None,
+]
 _TEXTS = [
     "Fire at the night market, fire near the old BRIDGE.",
     "A CAFÉ terrace in Kelmorath; cafe terrace too",
@@ -97,7 +109,21 @@ _TEXTS = [
     None,
 ]
 _WIDE_TEXTS = [*_TEXTS, "市場 market 🔥 fire", "Листок: curfew in KELMORATH"]
-_COUNTS = ["0", "1", "1", " 2 ", "+3", "-2.9", "1e1", ".5", "2147483647", "2147483648", "1d", "NA", None]
+_COUNTS = [
+    "0",
+    "1",
+    "1",
+    " 2 ",
+    "+3",
+    "-2.9",
+    "1e1",
+    ".5",
+    "2147483647",
+    "2147483648",
+    "1d",
+    "NA",
+    None,
+]
 _POINTS = [
     (10.0, 20.0),
     (10.0, 20.0),
@@ -152,7 +178,11 @@ def _awkward_feeds(draw: random.Random) -> dict[str, list[Record]]:
     short_dates = [*short_dates * 3, "29-Feb-01", "1-Foo-20", " 2-Dec-22", "2-Dec-22\n", "", None]
     weapons = ["Arson", "Blade", "blade", "Unknown", "n/a", None]
     secondary = [
-        tuple(map(pick, (short_dates, _CITIES, _COUNTRIES, _GROUPS, weapons, _COUNTS, _COUNTS, _TEXTS)))
+        tuple(
+            map(
+                pick, (short_dates, _CITIES, _COUNTRIES, _GROUPS, weapons, _COUNTS, _COUNTS, _TEXTS)
+            )
+        )
         for _ in range(200)
     ]
 
@@ -174,7 +204,9 @@ def _awkward_feeds(draw: random.Random) -> dict[str, list[Record]]:
 
     def numbered(records: list[tuple]) -> list[Record]:
         records = records + records[:10]
-        return [(order, *row) for order, row in zip(draw.sample(range(-5, 900), len(records)), records)]
+        return [
+            (order, *row) for order, row in zip(draw.sample(range(-5, 900), len(records)), records)
+        ]
 
     named = [name for name in outlets[2:] if name is not None]
     return {
@@ -214,12 +246,27 @@ def _awkward_star(draw: random.Random) -> dict[str, list[Record]]:
         )
         for _ in range(400)
     ]
-    return {**tables, "fact_events": [*facts, *facts[:20], (None,), (5, 1, 1, 1, 1, 1, 19, 3, 1, 1)]}
+    return {
+        **tables,
+        "fact_events": [*facts, *facts[:20], (None,), (5, 1, 1, 1, 1, 1, 19, 3, 1, 1)],
+    }
 
 
 def _awkward_requests(draw: random.Random) -> dict[str, list[Record]]:
     pick = draw.choice
-    phrases = ["bridge", "CAFÉ t_rrace", "fire%fire", "B\\1", "%", "_", "🔥 _ire", " ", "(", "", None]
+    phrases = [
+        "bridge",
+        "CAFÉ t_rrace",
+        "fire%fire",
+        "B\\1",
+        "%",
+        "_",
+        "🔥 _ire",
+        " ",
+        "(",
+        "",
+        None,
+    ]
     bounds = ["2010-6-15", "2022-12-03", "2022-12-03", "2019-02-30", "never", "", None]
     endpoints = ["keywords", "historic", "combined", "combined", "news", "other"]
     limits = [None, None, 0, 3, 2000, -1]
@@ -236,9 +283,13 @@ def _awkward_requests(draw: random.Random) -> dict[str, list[Record]]:
     filters = ([None, "", "N_RTH", "SÜ", "%", "a\\b"], [None, "land"], [None, None, "o", "\\"])
     return {
         "search_requests": [
-            (number, *map(pick, (endpoints, phrases, limits, bounds, bounds))) for number in range(40)
+            (number, *map(pick, (endpoints, phrases, limits, bounds, bounds))) for number in range(
+                40
+            )
         ],
         "map_requests": [
-            (number, layer, *map(pick, filters), pick(limits)) for number, layer in enumerate(layers * 4)
+            (number, layer, *map(pick, filters), pick(limits)) for number, layer in enumerate(
+                layers * 4
+            )
         ],
     }

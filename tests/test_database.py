@@ -12,7 +12,9 @@ from tocsin.sources.warehouse import open_star
 URL = "jdbc:example:incidents"
 
 
-def test_an_import_reads_key_ranges_and_widens_the_tables(spark, small_warehouse, tmp_path, monkeypatch):
+def test_an_import_reads_key_ranges_and_widens_the_tables(
+    spark, small_warehouse, tmp_path, monkeypatch
+):
     session = spark.newSession()
     session.conf.set("spark.tocsin.jdbc.user", "someone")
     source = open_star(session, small_warehouse)

@@ -34,7 +34,9 @@ def test_all_short_strings(spark, monkeypatch, block):
 
 def test_edits_anywhere_in_a_long_string(spark):
     base = "".join(map(str, range(1500)))
-    edited = [base[:at] + new + base[at + 1 :] for at in (0, 255, 256, len(base) - 1) for new in ("", "x")]
+    edited = [
+        base[:at] + new + base[at + 1 :] for at in (0, 255, 256, len(base) - 1) for new in ("", "x")
+    ]
     texts = list(dict.fromkeys([base, base + "x", *edited]))
     expected = [pair for pair in combinations(texts, 2) if are_one_apart(*pair)]
     assert_same_rows(pairs_among(spark, texts), expected)

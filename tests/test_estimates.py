@@ -31,7 +31,8 @@ def test_severity_percentiles(spark, any_dir):
     for row, (*_, values) in zip(estimated, exact):
         for share, estimate in zip((0.5, 0.9, 0.99), row[3:]):
             places = [place for place, value in enumerate(values, 1) if value == estimate]
-            assert min(abs(place - share * len(values)) for place in places) <= 0.002 * len(values) + 1
+            error = min(abs(place - share * len(values)) for place in places)
+            assert error <= 0.002 * len(values) + 1
 
 
 def test_group_diversity(spark, any_dir):
@@ -57,7 +58,9 @@ def assert_mostly_nearest(found, names, vectors, k):
     assert len({(name, other) for name, _, other, _ in found}) == len(found)
     for name, _, other, similarity in found:
         assert similarity == pytest.approx(cosines[index[name], index[other]])
-    close = sum(similarity >= best[index[name], rank - 1] - 0.02 for name, rank, _, similarity in found)
+    close = sum(
+        similarity >= best[index[name], rank - 1] - 0.02 for name, rank, _, similarity in found
+    )
     assert close >= 0.9 * best.size
 
 
@@ -71,7 +74,9 @@ def test_similar_groups(spark, any_dir):
     profiles = table.pivot(index="group", columns="target", values="n").astype(float).fillna(0)
     profiles = profiles[profiles.sum(axis=1) >= 10]
     vectors = profiles.to_numpy() / np.linalg.norm(profiles, axis=1, keepdims=True)
-    assert_mostly_nearest(approx_similar_groups(spark, any_dir).collect(), profiles.index, vectors, 5)
+    assert_mostly_nearest(
+        approx_similar_groups(spark, any_dir).collect(), profiles.index, vectors, 5
+    )
 
 
 def test_neighbours_among_many_vectors_of_which_a_third_are_equal(as_if_large, monkeypatch):

@@ -37,8 +37,29 @@ def test_white_space_is_that_of_unicode():
 
 
 def test_integers_truncate_and_reject_junk(spark):
-    good = {"3": 3, " +03.9 ": 3, "-2.9": -2, "1e2": 100, ".5": 0, "7.": 7, "2147483647.5": 2**31 - 1}
-    bad = ["1d", "2f", "inf", "nan", "1,200", "10+", "0x1p3", "3\n", "٣", ".", "2147483648", "1e999"]
+    good = {
+        "3": 3,
+        " +03.9 ": 3,
+        "-2.9": -2,
+        "1e2": 100,
+        ".5": 0,
+        "7.": 7,
+        "2147483647.5": 2**31 - 1,
+    }
+    bad = [
+        "1d",
+        "2f",
+        "inf",
+        "nan",
+        "1,200",
+        "10+",
+        "0x1p3",
+        "3\n",
+        "٣",
+        ".",
+        "2147483648",
+        "1e999",
+    ]
     check(spark, cells.as_int("cell"), good | dict.fromkeys(bad))
 
 
@@ -49,10 +70,26 @@ def test_ids_keep_all_digits(spark):
 
 def test_short_dates(spark):
     day = datetime.date
-    good = {"9-Feb-68": day(2068, 2, 9), "01-JAN-69": day(1969, 1, 1), "29-feb-00": day(2000, 2, 29)}
-    bad = ["31-Feb-01", "0-Jan-01", "1-June-01", "1-Jan-2001", "1-anF-01", " 1-Jan-01", "1-Jan-01\n"]
+    good = {
+        "9-Feb-68": day(2068, 2, 9),
+        "01-JAN-69": day(1969, 1, 1),
+        "29-feb-00": day(2000, 2, 29),
+    }
+    bad = [
+        "31-Feb-01",
+        "0-Jan-01",
+        "1-June-01",
+        "1-Jan-2001",
+        "1-anF-01",
+        " 1-Jan-01",
+        "1-Jan-01\n",
+    ]
     check(spark, dates.parse_short_date("cell"), good | dict.fromkeys(bad))
-    check(spark, dates.parse_short_date("cell", 1900), {"9-Feb-68": day(1968, 2, 9), "29-Feb-00": None})
+    check(
+        spark,
+        dates.parse_short_date("cell", 1900),
+        {"9-Feb-68": day(1968, 2, 9), "29-Feb-00": None},
+    )
 
 
 def test_iso_dates(spark):
@@ -94,11 +131,14 @@ def test_phrases(spark, phrase, match, other):
 
 
 @settings(max_examples=20, deadline=None, database=None)
-@given(st.text("aB%_.", min_size=1, max_size=5), st.lists(st.text("Ab.\n", max_size=8), max_size=20))
+@given(
+    st.text("aB%_.", min_size=1, max_size=5), st.lists(st.text("Ab.\n", max_size=8), max_size=20)
+)
 def test_phrases_agree_with_backtracking(spark, phrase, texts):
     pattern = "".join({"%": ".*", "_": "."}.get(char, re.escape(char)) for char in phrase)
     expected = [bool(re.search(pattern, value, re.I | re.S)) for value in texts]
-    assert evaluate(spark, text.contains_phrase([text.fold_case("cell")], phrase), texts) == expected
+    column = text.contains_phrase([text.fold_case("cell")], phrase)
+    assert evaluate(spark, column, texts) == expected
 
 
 def test_many_wildcards_stay_fast_on_a_long_text(spark):
@@ -108,7 +148,9 @@ def test_many_wildcards_stay_fast_on_a_long_text(spark):
 
 def test_two_decimals_print_as_python_does(spark):
     numbers = [0.125, 0.375, 2.675, 12345.678, -0.001, 7.0]
-    check(spark, text.two_decimals("cell"), {number: f"{number:.2f}" for number in numbers}, "double")
+    check(
+        spark, text.two_decimals("cell"), {number: f"{number:.2f}" for number in numbers}, "double"
+    )
 
 
 def test_passing_ids(spark):

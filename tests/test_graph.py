@@ -17,7 +17,9 @@ from tocsin.sql_definitions import sql_definition
 
 def as_links(spark, edges):
     records = [dict(zip(("a", "b", "weight"), (*edge, 1))) for edge in edges]
-    return both_ways(small_table(spark, records, "a bigint, b bigint, weight bigint"), "a", "b", "weight")
+    return both_ways(
+        small_table(spark, records, "a bigint, b bigint, weight bigint"), "a", "b", "weight"
+    )
 
 
 def as_sets(members):
@@ -107,9 +109,13 @@ def test_communities_are_the_cliques_of_a_ring(as_if_large):
 def test_group_influence_rank(spark, any_dir):
     links = sorted_rows(run_sql(sql_definition("alliance_links"), any_dir))
     ranks = group_influence_rank(spark, any_dir).collect()
-    assert {row.group_name: row.score for row in ranks} == pytest.approx(exact_page_rank(links), rel=0.01)
+    assert {row.group_name: row.score for row in ranks} == pytest.approx(
+        exact_page_rank(links), rel=0.01
+    )
     for row in ranks:
-        assert row.total_weight == sum(weight for node, _, weight in links if node == row.group_name)
+        assert row.total_weight == sum(
+            weight for node, _, weight in links if node == row.group_name
+        )
 
 
 def test_coalitions_are_connected_and_tighter_than_networks(spark, any_dir):

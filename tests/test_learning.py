@@ -77,7 +77,9 @@ def test_attribution_beats_each_countrys_usual_group(spark, sample_dir, tmp_path
 
     saved = AttributionModel.load(spark, str(tmp_path / "attribution" / "model"))
     again = saved.predict(labelled_events(open_star(spark, sample_dir)))
-    assert_same_rows(again.join(predictions, "event_id", "left_semi"), predictions.select(again.columns))
+    assert_same_rows(
+        again.join(predictions, "event_id", "left_semi"), predictions.select(again.columns)
+    )
 
 
 def test_weapons_are_told_from_descriptions(spark, sample_dir, tmp_path):
@@ -88,7 +90,9 @@ def test_weapons_are_told_from_descriptions(spark, sample_dir, tmp_path):
     assert right >= quality["baseline_accuracy"] + 0.3
 
     saved = PipelineModel.load(str(tmp_path / "weapon_classifier" / "model"))
-    records = read_table(spark, sample_dir, SECONDARY_RAW).join(predictions, "src_order", "left_semi")
+    records = read_table(spark, sample_dir, SECONDARY_RAW).join(
+        predictions, "src_order", "left_semi"
+    )
     shouted = saved.transform(records.selectExpr("src_order", "upper(description) AS description"))
     compared = ["src_order", "predicted_weapon"]
     assert_same_rows(shouted.select(compared), predictions.select(compared))
@@ -103,7 +107,9 @@ def test_imputed_deaths_beat_the_best_constant(spark, sample_dir, tmp_path):
     assert error <= 0.75 * actual.std()
 
     saved = PipelineModel.load(str(tmp_path / "fatality_model" / "model"))
-    records = read_table(spark, sample_dir, INCIDENTS_RAW).join(predictions, "src_order", "left_semi")
+    records = read_table(spark, sample_dir, INCIDENTS_RAW).join(
+        predictions, "src_order", "left_semi"
+    )
     compared = ["src_order", "predicted_nkill"]
     again = predict_fatalities(saved, with_features(records))
     assert_same_rows(again.select(compared), predictions.select(compared))
@@ -114,7 +120,9 @@ def test_the_forecast_beats_repeating_last_year(spark, sample_dir, tmp_path):
     counts = Counter(query_facts(sample_dir, "SELECT region_txt, iyear, imonth FROM facts"))
     assert set(Counter(row.region_txt for row in rows).values()) == {12}
     assert all(row.actual_events == counts[row[:3]] for row in rows)
-    naive = sum(abs(actual - counts[region, year - 1, month]) for region, year, month, actual, _ in rows)
+    naive = sum(
+        abs(actual - counts[region, year - 1, month]) for region, year, month, actual, _ in rows
+    )
     assert reported_quality(tmp_path)["baseline_absolute_error"] == naive
     assert sum(abs(row.forecast_events - row.actual_events) for row in rows) <= naive
 
@@ -132,7 +140,9 @@ def with_held_out_labels(folder: Path, label: int) -> str:
             {"src_order": i, "weapon": f"kind {answer(i)}", "description": f"word{i % 2}"}
             for i in numbers
         ],
-        incidents_raw=[{"src_order": i, "nkill": str(answer(i)), "nwound": str(i % 2)} for i in numbers],
+        incidents_raw=[
+            {"src_order": i, "nkill": str(answer(i)), "nwound": str(i % 2)} for i in numbers
+        ],
         dim_date=[(i, 2021 if i % 5 == 0 else 2020, i % 12 + 1, i) for i in numbers],
         dim_location=[(0, "North", "Aland", "Alpha"), (1, "South", "Bland", "Beta")],
         dim_group=[(1, "Red"), (2, "Blue"), (3, "Green")],

@@ -18,7 +18,7 @@ from tocsin.plans.release import upsert_incident_release
 from tocsin.plans.staging import load_staged_tables, stage_incident_csv
 from tocsin.plans.wide_table import with_dimension_values
 from tocsin.quality.integrity import IntegrityError, audit, require_no_orphans
-from tocsin.schemas import DIM_GROUP, DIMENSIONS, STAR_TABLES
+from tocsin.schemas import DIMENSIONS, DIM_GROUP, STAR_TABLES
 from tocsin.sources.warehouse import Warehouse, copy_warehouse, open_star
 from tocsin.sql_definitions import sql_definition
 
@@ -121,8 +121,9 @@ def test_orphans_fail_the_check(spark, awkward_dir):
 def test_a_release_keeps_stored_ids_and_merges_only_once(spark, awkward_dir, tmp_path):
     once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
     upsert_incident_release(spark, awkward_dir, target_dir=once)
+    before, after = open_star(spark, awkward_dir), open_star(spark, once)
     for table in DIMENSIONS:
-        assert open_star(spark, awkward_dir)[table].exceptAll(open_star(spark, once)[table]).isEmpty()
+        assert before[table].exceptAll(after[table]).isEmpty()
     again = upsert_incident_release(spark, awkward_dir, warehouse_dir=once, target_dir=twice)
     assert again.where("action = 'inserted'").isEmpty()
     assert_same_tables(spark, once, twice)
@@ -134,20 +135,30 @@ def test_rewriting_again_changes_no_row(spark, awkward_dir, tmp_path, job):
     job(spark, awkward_dir, once)
     job(spark, once, twice)
     assert_same_tables(spark, once, twice)
-    assert_same_rows(*(open_star(spark, at).facts.drop("location_id") for at in (once, awkward_dir)))
+    assert_same_rows(
+        *(open_star(spark, at).facts.drop("location_id") for at in (once, awkward_dir))
+    )
 
 
 def test_the_layout_follows_the_given_columns(as_if_large, awkward_dir, tmp_path):
     cluster_warehouse_tables(as_if_large, awkward_dir, str(tmp_path), fact_columns=["date_id"])
     parts = sorted(stored_files(tmp_path / "fact_events.parquet"))
-    stored = [row.date_id or 0 for part in parts for row in as_if_large.read.parquet(str(part)).collect()]
+    stored = [
+        row.date_id or 0 for part in parts for row in as_if_large.read.parquet(str(part)).collect()
+    ]
     assert len(parts) > 1
     assert stored == sorted(stored)
 
 
 @pytest.mark.parametrize(
     "job",
-    [merge_dim_date, merge_dim_location, merge_name_dimensions, insert_new_facts, refresh_monthly_summary],
+    [
+        merge_dim_date,
+        merge_dim_location,
+        merge_name_dimensions,
+        insert_new_facts,
+        refresh_monthly_summary,
+    ],
 )
 def test_merging_again_adds_nothing(spark, awkward_dir, tmp_path, job):
     first = job(spark, awkward_dir, str(tmp_path)).toArrow()
@@ -157,7 +168,9 @@ def test_merging_again_adds_nothing(spark, awkward_dir, tmp_path, job):
 def test_the_clean_table_is_overwritten(spark, awkward_dir, tmp_path):
     for _ in range(2):
         cleaned = clean_incidents(spark, awkward_dir, str(tmp_path))
-    written = spark.read.csv(str(tmp_path / "clean_incidents"), header=True, multiLine=True, escape='"')
+    written = spark.read.csv(
+        str(tmp_path / "clean_incidents"), header=True, multiLine=True, escape='"'
+    )
     assert (written.columns, written.count()) == (cleaned.columns, cleaned.count())
 
 

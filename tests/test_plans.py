@@ -59,4 +59,6 @@ def test_each_page_is_parsed_once(spark, sample_dir):
 
 def test_word_lookups_reach_the_index_files(spark, awkward_dir, tmp_path):
     build_keyword_index(spark, awkward_dir, str(tmp_path))
-    assert "PushedFilters: [In(term" in plan_of(events_with_words(spark, str(tmp_path), "old bridge"))
+    assert "PushedFilters: [In(term" in plan_of(
+        events_with_words(spark, str(tmp_path), "old bridge")
+    )

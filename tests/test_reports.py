@@ -47,7 +47,10 @@ def test_a_fact_without_injuries_counts_only_where_deaths_are_summed_alone(spark
         tmp_path,
         dim_attack_type=[(1, "Arson")],
         dim_group=[(1, "Red")],
-        fact_events=[(1, 1, 1, 1, 1, 1, None, None, 10, None), (2, 1, 1, 1, 1, 1, None, None, 1, 1)],
+        fact_events=[
+            (1, 1, 1, 1, 1, 1, None, None, 10, None),
+            (2, 1, 1, 1, 1, 1, None, None, 1, 1),
+        ],
     )
     assert casualties.most_lethal_attack_types(spark, data_dir).collect() == [("Arson", 23)]
     assert casualties.top_5_groups_casualties(spark, data_dir).collect() == [("Red", 2)]
@@ -63,7 +66,9 @@ def test_trends(spark, small_warehouse):
 
 def test_most_active_groups(spark, small_warehouse):
     found = groups.most_active_groups_by_region(spark, small_warehouse, "north", limit=2)
-    assert_same_rows(found.select("rank", "group_name", "event_count"), [(1, "G1", 3), (2, "G2", 2)])
+    assert_same_rows(
+        found.select("rank", "group_name", "event_count"), [(1, "G1", 3), (2, "G2", 2)]
+    )
     assert groups.most_active_groups_by_region(spark, small_warehouse, limit=None).count() == 4
 
 
@@ -84,7 +89,8 @@ def test_diversity_filters_before_counting_and_breaks_ties_by_name(spark, small_
     def ranking(job, **options):
         return [row[1:4] for row in job(spark, small_warehouse, **options).collect()]
 
-    by_type, by_country = diversity.regions_with_most_unique_groups, diversity.regions_with_high_group_diversity
+    by_type = diversity.regions_with_most_unique_groups
+    by_country = diversity.regions_with_high_group_diversity
     assert ranking(by_type, limit=1) == [("Assault", 2, ["G2", "Unknown"])]
     assert ranking(by_type, city="alpha") == [("Bombing", 2, ["G1", "G2"]), ("Assault", 1, ["G2"])]
     assert ranking(by_country, country="bl", limit=0) == [("Bland", 2, ["G1", "Unknown"])]
@@ -99,7 +105,10 @@ def test_markers_on_the_equator_are_dropped_unless_wanted(spark, small_warehouse
     assert drawn(keep_zero=True).count() == 3
     assert_same_rows(
         drawn(keep_zero=False),
-        [(1, 5, "Region: Bland, Avg Casualties: 5.33"), (3, 5, "Region: Aland, Avg Casualties: 2.67")],
+        [
+            (1, 5, "Region: Bland, Avg Casualties: 5.33"),
+            (3, 5, "Region: Aland, Avg Casualties: 2.67"),
+        ],
     )
     assert others.where("lat = 0").first().popup == (
         "Region: South<br>Top Group: G3 (1 events)<br><b>Top 5 Groups:</b><br>G3: 1 events"
@@ -112,7 +121,12 @@ def test_each_map_form_is_answered_in_its_own_folder_or_reported(spark, tmp_path
         tmp_path,
         dim_location=[(1, "North", "Aland", "Alpha", 1.0, 2.0)],
         fact_events=[{"location_id": 1, "nkill": 900, "nwound": 0}],
-        map_requests=[(1, layer), (2, "heat"), (3, layer, None, None, None, -1), (4, layer, "south")],
+        map_requests=[
+            (1, layer),
+            (2, "heat"),
+            (3, layer, None, None, None, -1),
+            (4, layer, "south"),
+        ],
     )
     answer_map_requests(spark, data_dir, str(tmp_path))
     (folder,) = (tmp_path / "map_answers").glob("request_id=*")

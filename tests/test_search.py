@@ -70,13 +70,17 @@ def test_void_searches_are_reported(spark, tmp_path):
     assert_same_rows(void.select("request_id"), [(2,), (3,)])
 
 
-@pytest.mark.parametrize("job", [answer_search_requests, answer_map_requests, stream_keyword_alerts])
+@pytest.mark.parametrize(
+    "job", [answer_search_requests, answer_map_requests, stream_keyword_alerts]
+)
 def test_more_requests_than_one_pass_serves(spark, tmp_path, monkeypatch, job):
     monkeypatch.setattr(requests, "REQUESTS_PER_PASS", 2)
     searches = product(["keywords", "news"], ["bridge", "fire", "caf_"])
     saved = {
         "search_requests": [(number, *search) for number, search in enumerate(searches)],
-        "map_requests": [(number, "avg_casualties_per_region", "o" * number) for number in range(3)],
+        "map_requests": [
+            (number, "avg_casualties_per_region", "o" * number) for number in range(3)
+        ],
     }
     data_dir = write_tables(tmp_path, **awkward_tables() | saved)
     assert_same_rows(job(spark, data_dir), run_sql(sql_definition(job.__name__), data_dir))

@@ -89,7 +89,9 @@ def test_equal_rows_get_different_numbers(as_if_large):
 @pytest.mark.parametrize(("stored", "first"), [([], 1), ([None], 1), ([1, 3], 4), ([-9], -8)])
 def test_numbers_continue_after_the_largest_stored(spark, stored, first):
     table = small_table(spark, [{"number": number} for number in stored], "number bigint")
-    assert_same_rows(number_after(spark.range(2), ["id"], "number", table), [(0, first), (1, first + 1)])
+    assert_same_rows(
+        number_after(spark.range(2), ["id"], "number", table), [(0, first), (1, first + 1)]
+    )
 
 
 def test_numbers_restart_in_each_group(as_if_large):
@@ -98,7 +100,9 @@ def test_numbers_restart_in_each_group(as_if_large):
     assert_same_rows(numbered.select("id", "number"), expected)
 
 
-@pytest.mark.parametrize(("limit", "kept"), [(2, 2), (SMALL_LIMIT + 1,) * 2, (0, 1500), (None, 1500)])
+@pytest.mark.parametrize(
+    ("limit", "kept"), [(2, 2), (SMALL_LIMIT + 1,) * 2, (0, 1500), (None, 1500)]
+)
 def test_limits(spark, limit, kept):
     rows = spark.range(3000).withColumn("key", F.expr("nullif(id % 2, 0)"))
     evens = top_rows(rows.where("key IS NULL"), [F.col("id")], limit)

@@ -2,11 +2,13 @@
 
 import json
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same_rows
 from tests.tables import article, page, write_feed_csv, write_tables
-from tocsin.feeds.main_feed import clean
+from tocsin.feeds.main_feed import clean, clean_incidents
 from tocsin.feeds.news_feed import scan_news_pages
 from tocsin.plans.staging import stage_tables
 from tocsin.schemas import DIM_GROUP, DIM_LOCATION, INCIDENTS_RAW
@@ -28,7 +30,9 @@ def test_incident_cells_survive_and_columns_go_by_name(spark, tmp_path):
     others = [name for name in reversed(INCIDENTS_RAW.values) if name != "city"]
     cities = [*HARD_CELLS, "NA", "", "#N/A"]
     rows = [(city, "long\nstory", *["7"] * len(others)) for city in cities]
-    records = read_incident_csv(spark, write_feed_csv(tmp_path / "a.csv", ["city", "summary", *others], rows))
+    records = read_incident_csv(
+        spark, write_feed_csv(tmp_path / "a.csv", ["city", "summary", *others], rows)
+    )
     assert records.schema.simpleString() == INCIDENTS_RAW.schema.simpleString()
     assert_same_rows(
         records.select("src_order", "city"), list(enumerate([*HARD_CELLS, None, None, None], 1))
@@ -36,7 +40,8 @@ def test_incident_cells_survive_and_columns_go_by_name(spark, tmp_path):
 
 
 def test_unnumbered_records_are_numbered_by_file_name_and_line(as_if_large, tmp_path, caplog):
-    for name, ids in {"b.csv": range(3, 400), "a.csv": range(1, 3), "c.csv": range(400, 450)}.items():
+    event_ids = {"b.csv": range(3, 400), "a.csv": range(1, 3), "c.csv": range(400, 450)}
+    for name, ids in event_ids.items():
         write_feed_csv(tmp_path / "feed" / name, INCIDENTS_RAW.values, [[number] for number in ids])
     caplog.set_level("INFO", "tocsin")
     records = extract_incidents(as_if_large, str(tmp_path / "feed"), str(tmp_path / "data"))
@@ -52,6 +57,9 @@ def test_absent_columns_are_named(spark, tmp_path):
         read_secondary_csv(spark, path)
     with pytest.raises(MissingColumnsError, match="latitude"):
         clean(spark.range(1))
+    spark.range(1).toDF("src_order").write.parquet(str(tmp_path / "incidents_raw.parquet"))
+    with pytest.raises(MissingColumnsError, match="eventid"):
+        clean_incidents(spark, str(tmp_path))
 
 
 def test_files_with_differing_headers_fail_rather_than_mix_columns(spark, tmp_path):
@@ -62,7 +70,9 @@ def test_files_with_differing_headers_fail_rather_than_mix_columns(spark, tmp_pa
 
 
 def test_staged_tables_keep_their_values(spark, tmp_path):
-    rows = [(2**53 + i, cell, "日报", "a\r\nb\rc", 0.1 + 0.2, 5e-324) for i, cell in enumerate(HARD_CELLS)]
+    rows = [
+        (2**53 + i, cell, "日报", "a\r\nb\rc", 0.1 + 0.2, 5e-324) for i, cell in enumerate(HARD_CELLS)
+    ]
     data_dir = write_tables(tmp_path, dim_location=[*rows, (1, "", "None", None, None, None)])
     staging_dir = str(tmp_path / "staging")
     stage_tables(spark, {DIM_LOCATION: read_table(spark, data_dir, DIM_LOCATION)}, staging_dir)
@@ -76,6 +86,15 @@ def test_a_bad_number_in_a_staged_table_fails(spark, tmp_path):
         read_staged(spark, str(tmp_path), DIM_GROUP).collect()
 
 
+@pytest.mark.parametrize(("rows_per_group", "is_shuffled"), [(100_000, True), (1000, False)])
+def test_only_an_unsplittable_scan_is_spread(spark, tmp_path, rows_per_group, is_shuffled):
+    path = tmp_path / "with space.parquet"
+    pq.write_table(pa.table({"id": range(100_000)}), path, row_group_size=rows_per_group)
+    scan = spark.read.parquet(str(path))
+    has_spare_cores = spark.sparkContext.defaultParallelism > 2
+    assert (spread(scan, "id") is not scan) == (is_shuffled and has_spare_cores)
+
+
 def test_json_records_spell_out_nulls(spark, tmp_path):
     rows = spark.sql("SELECT int(NULL) AS a, struct('é' AS b, string(NULL) AS c) AS inner")
     assert_same_rows(publish_json(rows, str(tmp_path / "out")), rows)

@@ -23,7 +23,9 @@ def compare(spark, data_dir, name):
 @pytest.fixture(scope="module")
 def comparisons(request):
     """The selected comparisons, run a few at a time since each alone leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {
         (case["setting"], case["name"]): pool.submit(

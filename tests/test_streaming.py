@@ -52,7 +52,9 @@ def test_running_results_survive_stops(
     with stop_after_completing("1"):
         job(spark, data_dir, output_dir)
     write_file(landing / "2.parquet", table, third)
-    assert_same_rows(job(spark, data_dir, output_dir), run_sql(sql_definition(job.__name__), data_dir))
+    assert_same_rows(
+        job(spark, data_dir, output_dir), run_sql(sql_definition(job.__name__), data_dir)
+    )
 
 
 def test_the_leaderboard_follows_a_warehouse_but_not_its_unfinished_deliveries(
@@ -133,7 +135,9 @@ def test_dropped_files_load_once_and_as_in_one_batch(
     batch, streamed = (copy_warehouse(spark, awkward_dir, str(tmp_path / name)) for name in "ab")
 
     def drain():
-        stream = start_secondary_ingest(spark, str(landing), streamed.folder, None, files_per_batch=1)
+        stream = start_secondary_ingest(
+            spark, str(landing), streamed.folder, None, files_per_batch=1
+        )
         stream.awaitTermination()
 
     with stop_after_completing("1"):

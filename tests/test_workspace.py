@@ -29,7 +29,10 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
 def test_a_scope_removes_only_the_tables_made_inside_it(spark):
     outside = folder_of(materialize(spark.range(1)))
     with intermediate_scope(spark):
-        inside = [materialize(spark.range(1)), *concurrently(spark, lambda: materialize(spark.range(1)))]
+        inside = [
+            materialize(spark.range(1)),
+            *concurrently(spark, lambda: materialize(spark.range(1))),
+        ]
         folders = list(map(folder_of, inside))
         assert all(folder.exists() for folder in folders)
     assert outside.exists()

@@ -14,7 +14,7 @@ from tocsin.operators.graph import both_ways, connected_components, hops_from, p
 from tocsin.operators.ranking import top_rows
 from tocsin.operators.skew import HotKeys, lookup
 from tocsin.operators.star import Star
-from tocsin.schemas import DATE, FACT_EVENTS, GROUP_ROLES, PRIMARY_GROUP, ROLE_IDS, ROLE_NAMES
+from tocsin.schemas import DATE, FACT_EVENTS, GROUP_ROLES, PRIMARY_GROUP, ROLE_NAMES
 from tocsin.sources.warehouse import open_star
 from tocsin.workspace import materialize
 
@@ -51,7 +51,9 @@ def co_perpetrator_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def _named_after_first_member(members: DataFrame, label: str, name: str) -> DataFrame:
     """Replace an arbitrary ``label`` by the first node that has it, and add how many do."""
     members = materialize(members)
-    names = members.groupBy(label).agg(F.min("node").alias(name), F.count("*").alias(f"{name}_size"))
+    names = members.groupBy(label).agg(
+        F.min("node").alias(name), F.count("*").alias(f"{name}_size")
+    )
     return lookup(members, names, label, "inner").drop(label)
 
 
@@ -88,9 +90,8 @@ def alliance_communities(spark: SparkSession, data_dir: str, resolution: float =
     group's joint events that stay inside it. A higher ``resolution`` gives smaller coalitions.
     """
     links = materialize(alliance_links(open_star(spark, data_dir)))
-    members = materialize(
-        _named_after_first_member(modularity_communities(links, resolution), "community", "coalition")
-    )
+    communities = modularity_communities(links, resolution)
+    members = materialize(_named_after_first_member(communities, "community", "coalition"))
     theirs = members.selectExpr("node AS neighbour", "coalition AS their_coalition")
     by_coalition = (
         lookup(links, theirs, "neighbour", "inner")

@@ -96,7 +96,11 @@ def casualty_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         open_star(spark, data_dir)
         .events("primary_group_id", *COUNTS, inner=[DATE, LOCATION])
         .groupBy(*levels, "primary_group_id")
-        .agg(F.count("*").alias("n_events"), F.expr("count_if(nkill > 0) AS n_fatal"), *totals(*COUNTS))
+        .agg(
+            F.count("*").alias("n_events"),
+            F.expr("count_if(nkill > 0) AS n_fatal"),
+            *totals(*COUNTS),
+        )
         .rollup(levels)
         .agg(
             depth.alias("depth"),

@@ -18,7 +18,9 @@ from tocsin.workspace import materialize, output_path
 SKETCH_PRECISION = 13
 
 
-def most_diverse(star: Star, second: str, limit: int | None, scope: Sequence[str] = ()) -> DataFrame:
+def most_diverse(
+    star: Star, second: str, limit: int | None, scope: Sequence[str] = ()
+) -> DataFrame:
     """The pairs of region and ``second`` with the most primary group ids, with their ``rank``.
 
     ``second`` is "attacktype_name" or a location column. Names are gathered only for the winners.

@@ -36,8 +36,8 @@ def most_active_groups(star: Star, limit: int | None, scope: Sequence[str] = ())
         .groupBy(*region, "group_name")
         .agg(total("event_count"), *centre_from_parts())
     )
-    ranked = top_per_group(by_name, region, [F.desc("event_count"), *ascending("group_name")], limit)
-    return ranked.selectExpr(
+    order = [F.desc("event_count"), *ascending("group_name")]
+    return top_per_group(by_name, region, order, limit).selectExpr(
         *region, "int(rank) AS rank", "group_name", "event_count", "avg_lat", "avg_lon"
     )
 

@@ -29,7 +29,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tocsin", epilog=listing, formatter_class=as_written)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
-        command = commands.add_parser(name, description=inspect.getdoc(job), formatter_class=as_written)
+        command = commands.add_parser(
+            name, description=inspect.getdoc(job), formatter_class=as_written
+        )
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             _add_argument(command, parameter)

@@ -21,5 +21,6 @@ def geocode(rows: DataFrame, gazetteer: DataFrame, name: str, balanced: bool = F
 
     ``balanced`` is as for ``lookup``.
     """
-    found = lookup(rows.drop(*COORDINATES), best_candidates(gazetteer, name), name, balanced=balanced)
+    candidates = best_candidates(gazetteer, name)
+    found = lookup(rows.drop(*COORDINATES), candidates, name, balanced=balanced)
     return found.withColumnsRenamed({"lat": "latitude", "lng": "longitude"})

@@ -15,7 +15,7 @@ from tocsin.schemas import (
     UNKNOWN,
 )
 from tocsin.sources.csv_files import require_columns, write_csv
-from tocsin.sources.tables import read_feed
+from tocsin.sources.tables import read_feed, table_path
 from tocsin.workspace import output_path
 
 NO_GROUP = "None"
@@ -35,6 +35,12 @@ TEXT_DEFAULTS = {
 }
 
 
+def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's raw table. A declared schema would read an absent column as null; this fails."""
+    require_columns(spark.read.parquet(table_path(data_dir, INCIDENTS_RAW)), INCIDENTS_RAW.columns)
+    return read_feed(spark, data_dir, INCIDENTS_RAW)
+
+
 def project_columns(records: DataFrame) -> DataFrame:
     """Keep the columns that the warehouse needs; fail if one is absent."""
     require_columns(records, INCIDENTS_RAW.columns)
@@ -103,6 +109,6 @@ def as_incidents(cleaned: DataFrame) -> DataFrame:
 
 def clean_incidents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the main feed and write the result as headed CSV."""
-    cleaned = clean(read_feed(spark, data_dir, INCIDENTS_RAW))
+    cleaned = clean(read_records(spark, data_dir))
     write_csv(cleaned, output_path(spark, output_dir, "clean_incidents"))
     return cleaned

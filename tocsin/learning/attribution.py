@@ -67,10 +67,11 @@ class AttributionModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "AttributionModel":
         """Open a model that ``fit`` saved."""
-        return cls(*(spark.read.parquet(files.join(folder, name)) for name in ("shortlists", "habits")))
+        paths = (files.join(folder, name) for name in ("shortlists", "habits"))
+        return cls(*map(spark.read.parquet, paths))
 
     def predict(self, events: DataFrame) -> DataFrame:
-        """Per ``event_id``, the ``predicted_group`` and its share of the votes as ``confidence``."""
+        """Per ``event_id``, the ``predicted_group`` and its vote share as ``confidence``."""
         asking = _in_contexts(events).select("event_id", *HABITS, "context", "say")
         votes = (
             lookup(asking, self.shortlists, "context", "inner")

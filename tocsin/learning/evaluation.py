@@ -19,6 +19,11 @@ def subset(label: Column, held_out: Column) -> Column:
     return F.when(label.isNull(), "unknown").when(held_out, "test").otherwise("train")
 
 
+def subset_by_position(label: str) -> Column:
+    """``subset`` for a feed's records, which are held out by their position in the feed."""
+    return subset(F.col(label), F.col("src_order") % HOLD_OUT_EVERY == 0)
+
+
 def accuracy(predicted: Column, actual: str) -> Column:
     """The share of rows predicted right; a missing prediction is wrong."""
     return F.avg(predicted.eqNullSafe(F.col(actual)).cast("double"))

@@ -6,12 +6,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tocsin.feeds import main_feed
 from tocsin.functions.cells import as_double, tidy
-from tocsin.learning.evaluation import HOLD_OUT_EVERY, report_quality, subset
-from tocsin.schemas import INCIDENTS_RAW, UNKNOWN
+from tocsin.learning.evaluation import report_quality, subset_by_position
+from tocsin.schemas import UNKNOWN
 from tocsin.sources import files
 from tocsin.sources.sinks import publish_table
-from tocsin.sources.tables import read_feed
 from tocsin.workspace import concurrently, materialize, materialize_counted, output_path
 
 FEATURE_BUCKETS = 1 << 9
@@ -79,9 +79,9 @@ def impute_missing_fatalities(
     folder = output_path(spark, output_dir, "fatality_model")
     known = ["src_order", "subset", "actual_nkill"]
     records = materialize(
-        with_features(read_feed(spark, data_dir, INCIDENTS_RAW))
+        with_features(main_feed.read_records(spark, data_dir))
         .withColumn("actual_nkill", _count("nkill"))
-        .withColumn("subset", subset(F.col("actual_nkill"), F.col("src_order") % HOLD_OUT_EVERY == 0))
+        .withColumn("subset", subset_by_position("actual_nkill"))
         .select(*known, *_FEATURES)
     )
     asked = records.where("subset != 'train'")

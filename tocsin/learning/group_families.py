@@ -37,9 +37,10 @@ def cluster_groups_by_targets(
         clustered = groups.withColumn("cluster_id", F.lit(0))
 
     mean_shares = F.array(*(F.avg(F.col("shares")[index]) for index in range(len(targets))))
-    by_target = F.map_from_arrays(constant(targets, "array<string>"), mean_shares.cast("array<double>"))
+    names = constant(targets, "array<string>")
+    profile = F.map_from_arrays(names, mean_shares.cast("array<double>")).alias("profile")
     centres = publish_table(
-        clustered.groupBy("cluster_id").agg(F.count("*").alias("n_groups"), by_target.alias("profile")),
+        clustered.groupBy("cluster_id").agg(F.count("*").alias("n_groups"), profile),
         output_path(spark, output_dir, "cluster_profiles"),
     )
     squares = "zip_with(shares, map_values(profile), (own, mean) -> (own - mean) * (own - mean))"

@@ -102,7 +102,8 @@ def _by_agreement(rows: DataFrame, details: Sequence[str]) -> DataFrame:
         known = " AND ".join(["true", *(f"{name} IS NOT NULL" for name in chosen)])
         signature = f"if({known}, xxhash64({', '.join(['0', *chosen])}), NULL)"
         subsets.append(f"struct({mask} AS agreement, {signature} AS signature)")
-    return rows.selectExpr("*", f"inline(array({', '.join(subsets)}))").where("signature IS NOT NULL")
+    expanded = rows.selectExpr("*", f"inline(array({', '.join(subsets)}))")
+    return expanded.where("signature IS NOT NULL")
 
 
 def _content_id(prefix: str, columns: Sequence[str]) -> Column:
@@ -123,7 +124,7 @@ def _comparable(records: DataFrame, master_id: Column, group: str) -> DataFrame:
 
 
 def _main_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = main_feed.coerce_numeric(read_feed(spark, data_dir, INCIDENTS_RAW))
+    records = main_feed.coerce_numeric(main_feed.read_records(spark, data_dir))
     by_publisher = F.concat(F.lit("main:"), "eventid")
     master_id = F.coalesce(by_publisher, _content_id("main:", INCIDENTS_RAW.values))
     return _comparable(records, master_id, "gname")
@@ -137,7 +138,10 @@ def _secondary_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = news_feed.accepted_articles(read_feed(spark, data_dir, NEWS_PAGES), with_text=True)
     return news_feed.first_arrivals(arrivals).selectExpr(
-        "event_id AS record_id", "concat('news:', event_id) AS master_id", "article_date AS day", "title"
+        "event_id AS record_id",
+        "concat('news:', event_id) AS master_id",
+        "article_date AS day",
+        "title",
     )
 
 
@@ -158,7 +162,7 @@ def resolve_events_across_feeds(
     """Give every main-feed record, accepted second-feed record and article a ``master_id``.
 
     Records with one publisher id or equal contents share it outright. Second-feed records are then
-    linked to main-feed incidents, and articles to the incidents of both, by the city in their title.
+    linked to main-feed incidents, and articles, by the city in their title, to those of both.
     ``record_id`` is a ``src_order`` or an article id; ``confidence`` is null without such a link.
     """
     folder = output_path(spark, output_dir, "event_resolution")

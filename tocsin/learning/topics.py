@@ -37,7 +37,8 @@ def with_terms(facts: DataFrame) -> DataFrame:
 
 def fit_topic_model(documents: DataFrame, n_documents: int, n_topics: int) -> PipelineModel | None:
     """A model from ``terms`` to ``topic_id``; None if no word recurs enough to mark a theme."""
-    usable = F.col("count").between(max(2, RAREST_SHARE * n_documents), COMMONEST_SHARE * n_documents)
+    fewest = max(2, RAREST_SHARE * n_documents)
+    usable = F.col("count").between(fewest, COMMONEST_SHARE * n_documents)
     counted = documents.select(F.explode("terms").alias("term")).groupBy("term").count()
     vocabulary = dict(counted.where(usable).orderBy(F.desc("count"), "term").take(MAX_VOCABULARY))
     if not vocabulary:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tocsin.functions.cells import is_missing, present
 from tocsin.functions.literals import constant
 from tocsin.functions.text import WORD_PATTERN
-from tocsin.learning.evaluation import HOLD_OUT_EVERY, accuracy, report_quality, subset
+from tocsin.learning.evaluation import accuracy, report_quality, subset_by_position
 from tocsin.schemas import SECONDARY_RAW, UNKNOWN
 from tocsin.sources import files
 from tocsin.sources.sinks import publish_table
@@ -20,6 +20,8 @@ from tocsin.workspace import concurrently, output_path
 # the commonest are stray spellings, which it would not predict anyway.
 MAX_CLASSES = 100
 WORD_BUCKETS = 1 << 12
+# Most buckets stay empty, so the usual count of 1 in each would swamp the smaller classes.
+SMOOTHING = 0.05
 
 
 def fit_weapon_model(training: DataFrame) -> PipelineModel | None:
@@ -37,7 +39,7 @@ def fit_weapon_model(training: DataFrame) -> PipelineModel | None:
     ]
     label = F.array_position(constant(weapons, "array<string>"), F.col("actual_weapon")) - 1
     examples = training.withColumn("label", label).where("label >= 0")
-    classifier = NaiveBayes().fit(PipelineModel(features).transform(examples))
+    classifier = NaiveBayes(smoothing=SMOOTHING).fit(PipelineModel(features).transform(examples))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_weapon", labels=weapons)
     return PipelineModel([*features, classifier, naming])
 
@@ -51,7 +53,7 @@ def classify_weapon_from_description(
         read_feed(spark, data_dir, SECONDARY_RAW)
         .where(~is_missing("description"))
         .withColumn("actual_weapon", F.nullif(present("weapon"), F.lit(UNKNOWN)))
-        .withColumn("subset", subset(F.col("actual_weapon"), F.col("src_order") % HOLD_OUT_EVERY == 0))
+        .withColumn("subset", subset_by_position("actual_weapon"))
     )
     asked = records.where("subset != 'train'")
     known = ["src_order", "subset", "actual_weapon"]

@@ -46,7 +46,9 @@ def _numbered(places: DataFrame, scope: Sequence[str], order: Sequence[Column])
 def _severity_circles(star: Star, scope: Sequence[str]) -> DataFrame:
     countries = country_severity(star, scope).where("avg_severity IS NOT NULL")
     radius = f"greatest({MIN_RADIUS}, least({MAX_RADIUS}, avg_severity / {SEVERITY_PER_RADIUS}))"
-    popup = fill_template("Region: %s, Avg Casualties: %s", "country_txt", two_decimals("avg_severity"))
+    popup = fill_template(
+        "Region: %s, Avg Casualties: %s", "country_txt", two_decimals("avg_severity")
+    )
     return _numbered(countries, scope, by_severity()).withColumns(
         {"kind": F.lit("circle"), "color": F.lit("red"), "radius": F.expr(radius), "popup": popup}
     )
@@ -92,11 +94,14 @@ def _active_group_pins(star: Star, scope: Sequence[str]) -> DataFrame:
 
 def _target_pins(star: Star, scope: Sequence[str]) -> DataFrame:
     names = ("region_txt", "targettype_name", "group_name")
-    first = top_per_group(regional_targets(star, scope), scope, ascending(*names), MAX_PINS, "marker_no")
+    combinations = regional_targets(star, scope)
+    first = top_per_group(combinations, scope, ascending(*names), MAX_PINS, "marker_no")
     return _pins(first, "blue", fill_template("Region: %s<br>Target: %s<br>Group: %s", *names))
 
 
-def _diversity_pins(column: str, label: str, color: str) -> Callable[[Star, Sequence[str]], DataFrame]:
+def _diversity_pins(column: str, label: str, color: str) -> Callable[
+    [Star, Sequence[str]], DataFrame
+]:
     def draw(star: Star, scope: Sequence[str]) -> DataFrame:
         popup = fill_template(
             f"Region: %s<br>{label}: %s<br>Unique Groups: %s<br><b>Groups:</b><br>%s",

@@ -62,7 +62,8 @@ def answer_map_requests(
                 asked[requested_layer(request)].append(request)
             except ValueError as error:
                 refused[request.request_id] = str(error)
-        answers += concurrently(spark, *(partial(answer_layer, star, *ask) for ask in asked.items()))
+        jobs = [partial(answer_layer, star, layer, requests) for layer, requests in asked.items()]
+        answers += concurrently(spark, *jobs)
     report_refused(spark, refused, output_path(spark, output_dir, "invalid_map_requests"))
     markers = reduce(DataFrame.unionByName, answers)
     return publish_table(markers, output_path(spark, output_dir, "map_answers"), ["request_id"])

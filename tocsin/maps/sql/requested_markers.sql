@@ -19,7 +19,7 @@ facts AS MATERIALIZED (
     HAVING severity IS NOT NULL
 ), years AS (
     SELECT request_id, region_txt, iyear, count(event_id) AS n,
-           lag(count(event_id)) OVER (PARTITION BY request_id, region_txt ORDER BY iyear) AS previous,
+           lag(n) OVER (PARTITION BY request_id, region_txt ORDER BY iyear) AS previous,
            avg(latitude) AS lat, avg(longitude) AS lon
     FROM facts
     WHERE layer = 'yearly_change_per_region' AND iyear IS NOT NULL
@@ -52,12 +52,15 @@ facts AS MATERIALIZED (
     SELECT request_id,
            row_number() OVER (PARTITION BY request_id
                               ORDER BY severity DESC, country_txt NULLS LAST) AS marker_no,
-           lat, lon, 'circle' AS kind, 'red' AS color, greatest(5, least(20, severity / 10)) AS radius,
-           printf('Region: %s, Avg Casualties: %.2f', coalesce(country_txt, 'None'), severity) AS popup
+           lat, lon, 'circle' AS kind, 'red' AS color,
+           greatest(5, least(20, severity / 10)) AS radius,
+           printf('Region: %s, Avg Casualties: %.2f',
+                  coalesce(country_txt, 'None'), severity) AS popup
     FROM countries
     UNION ALL
     SELECT request_id,
-           row_number() OVER (PARTITION BY request_id ORDER BY abs(change) DESC, region_txt NULLS LAST),
+           row_number() OVER (PARTITION BY request_id
+                              ORDER BY abs(change) DESC, region_txt NULLS LAST),
            lat, lon, 'pin', if(change > 0, 'green', 'blue'), NULL,
            printf('Region: %s<br>Avg change: %.2f%%', coalesce(region_txt, 'None'), change)
     FROM changes

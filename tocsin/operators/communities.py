@@ -8,9 +8,8 @@ from tocsin.operators.graph import connected_components
 from tocsin.operators.skew import HotKeys, lookup
 from tocsin.workspace import materialize, materialize_measured
 
-# The search ends when all the moves on offer would add less modularity than this.
-MIN_GAIN = 0.01
-STEPS_PER_LEVEL = 4
+# The search ends with the first level whose moves could add less modularity than this.
+MIN_GAIN = 0.02
 MAX_LEVELS = 20
 
 
@@ -23,13 +22,14 @@ def modularity_communities(links: DataFrame, resolution: float = 1.0) -> DataFra
     members = links.select("node").distinct().withColumn("community", F.col("node"))
     graph = links
     for level in range(MAX_LEVELS):
-        moved = _move_nodes(graph, resolution, level)
-        if moved is None:
-            break
+        moved, on_offer = _move_nodes(graph, resolution, level)
         renamed = moved.selectExpr("node AS community", "community AS merged")
         members = lookup(members, renamed, "community").selectExpr("node", "merged AS community")
+        if on_offer < MIN_GAIN:
+            break
         ends = _with_communities(graph, moved)
-        graph = materialize(ends.groupBy("own", "other").agg(total("weight")).toDF(*links.columns))
+        between = ends.groupBy("own", "other").agg(total("weight"))
+        graph = materialize(between.toDF("node", "neighbour", "weight"))
 
     inside = _with_communities(links, materialize(members)).selectExpr(
         "node", "if(own = other, neighbour, node) AS neighbour"
@@ -45,8 +45,8 @@ def _with_communities(links: DataFrame, members: DataFrame) -> DataFrame:
     return links
 
 
-def _move_nodes(links: DataFrame, resolution: float, level: int) -> DataFrame | None:
-    """Each node's ``community`` after a few steps; None if no move is worth making."""
+def _move_nodes(links: DataFrame, resolution: float, level: int) -> tuple[DataFrame, float]:
+    """Each node's ``community`` after it may have moved, and the modularity that was on offer."""
     degrees = links.groupBy("node").agg(F.sum("weight").alias("degree"))
     state, graph = materialize_measured(
         degrees.withColumn("community", F.col("node")), volume=F.sum("degree")
@@ -56,24 +56,25 @@ def _move_nodes(links: DataFrame, resolution: float, level: int) -> DataFrame |
     staying = state.selectExpr("node", "node AS neighbour", "0L AS weight", "degree")
     outward = lookup(links.where("node != neighbour"), state, "node", "inner", hot=hot)
     paths = materialize(outward.drop("community").unionByName(staying))
-    for step in range(STEPS_PER_LEVEL):
-        # Moving only one way along a random order of the communities prevents swaps.
-        rank = {name: F.xxhash64(name, F.lit(level), F.lit(step // 2)) for name in ("own", "best")}
-        may_move = (rank["best"] < rank["own"]) == (step % 2 == 0)
+
+    # Moving only down a random order of the communities, and then only up, prevents swaps.
+    is_down = F.xxhash64("best", F.lit(level)) < F.xxhash64("own", F.lit(level))
+    volume, gains = graph["volume"] or 1, []
+    for may_move in (is_down, ~is_down):
         choice = F.when((F.col("gain") > 0) & may_move, F.col("best")).otherwise(F.col("own"))
-        options = _best_options(paths, state, resolution / (graph["volume"] or 1), hot)
+        options = _best_options(paths, state, resolution / volume, hot)
         state, offered = materialize_measured(
             options.select("node", "degree", choice.alias("community"), "gain"), gain=F.sum("gain")
         )
-        if 2 * (offered["gain"] or 0) <= MIN_GAIN * (graph["volume"] or 0):
-            return state if step else None
-    return state
+        gains.append(offered["gain"] or 0)
+    return state, 2 * max(gains) / volume
 
 
 def _best_options(paths: DataFrame, state: DataFrame, crowding: float, hot: HotKeys) -> DataFrame:
     """Per node, its ``own`` and its ``best`` community and the ``gain`` in weight of moving."""
     volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-    sized = lookup(state.selectExpr("node AS neighbour", "community"), volumes, "community", "inner")
+    neighbours = state.selectExpr("node AS neighbour", "community")
+    sized = lookup(neighbours, volumes, "community", "inner")
     others = "(volume - if(is_own, degree, 0))"
     return (
         lookup(paths, sized, "neighbour", "inner", hot=hot)

@@ -20,12 +20,14 @@ from tocsin.workspace import materialize, materialize_counted, materialize_measu
 
 _BATCHES_PER_PIECE = 100
 _RANK_STEPS_PER_CHECK = 6
+_RANK_STATE = ("total_weight", "score", "previous")
 
 
 def both_ways(edges: DataFrame, first: str, second: str, *carried: str) -> DataFrame:
     """The links of a table that holds each edge in one direction."""
-    ends = f"array(struct({first} AS node, {second} AS neighbour), struct({second} AS node, {first} AS neighbour))"
-    return edges.selectExpr(f"inline({ends})", *carried)
+    there = f"struct({first} AS node, {second} AS neighbour)"
+    back = f"struct({second} AS node, {first} AS neighbour)"
+    return edges.selectExpr(f"inline(array({there}, {back}))", *carried)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -146,9 +148,6 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
         )
 
 
-_RANK_STATE = ("total_weight", "score", "previous")
-
-
 def _chebyshev_boosts(radius: float) -> Iterator[float]:
     yield 1.0
     boost = 2.0

@@ -47,7 +47,8 @@ def weighted_medians(
         share = weights / np.repeat(np.add.reduceat(weights, firsts), sizes)
         offset = points - np.repeat(centres[open_sets], sizes)
         distance = np.abs(offset)
-        closest = np.flatnonzero(distance == np.repeat(np.minimum.reduceat(distance, firsts), sizes))
+        least = np.minimum.reduceat(distance, firsts)
+        closest = np.flatnonzero(distance == np.repeat(least, sizes))
         nearest = points[closest[np.searchsorted(closest, firsts)]]
         at_nearest = points == np.repeat(nearest, sizes)
 

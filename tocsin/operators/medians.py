@@ -13,9 +13,10 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.functions.measures import total
 from tocsin.operators.kernels import weighted_medians
 from tocsin.operators.skew import HotKeys, lookup
 from tocsin.workspace import materialize, materialize_measured
@@ -33,9 +34,7 @@ def geometric_medians(points: DataFrame, key: str, tolerance: float = 0.009) ->
     """
     points = materialize(points)
     hot = HotKeys(points, [key])
-    centres = points.groupBy(key).agg(
-        *(F.expr(f"sum({axis} * weight) / sum(weight) AS centre_{axis}") for axis in "xy")
-    )
+    centres = points.groupBy(key).agg(_mean("x").alias("centre_x"), _mean("y").alias("centre_y"))
     proven = F.col("mean_distance") <= F.col("lower_bound") * (1 + tolerance) + RESOLUTION
     done = []
     for _ in range(_MAX_PASSES):
@@ -50,6 +49,10 @@ def geometric_medians(points: DataFrame, key: str, tolerance: float = 0.009) ->
     raise RuntimeError(f"{progress['n_open']} medians did not reach the tolerance {tolerance}.")
 
 
+def _mean(name: str) -> Column:
+    return F.expr(f"sum({name} * weight) / sum(weight)")
+
+
 def _merge_into_cells(points: DataFrame, key: str, tolerance: float) -> DataFrame:
     # A sector of this angle shortens distances from the centre by an eighth of the tolerance.
     width = math.sqrt(tolerance)
@@ -59,14 +62,11 @@ def _merge_into_cells(points: DataFrame, key: str, tolerance: float) -> DataFram
     return (
         points.withColumn("distance", F.hypot(across, along))
         .groupBy(key, "centre_x", "centre_y", ring, sector)
-        .agg(
-            F.sum("weight").alias("weight"),
-            *(F.expr(f"sum({name} * weight) / sum(weight) AS {name}") for name in ("x", "y", "distance")),
-        )
+        .agg(total("weight"), *(_mean(name).alias(name) for name in ("x", "y", "distance")))
         .groupBy(key, "centre_x", "centre_y")
         .agg(
-            F.sum("weight").alias("weight"),
-            F.expr("sum(distance * weight) / sum(weight) AS mean_distance"),
+            total("weight"),
+            _mean("distance").alias("mean_distance"),
             F.expr("flatten(collect_list(array(x, y, double(weight)))) AS cells"),
         )
     )

@@ -57,7 +57,7 @@ def closest_candidates(
 
 
 def cosine_neighbours(vectors: DataFrame, k: int, cells_searched: int = 6) -> DataFrame:
-    """For each ``name``, up to ``k`` others as ``neighbour``, with true ``similarity`` and ``rank``.
+    """For each ``name``, up to ``k`` others as ``neighbour``, with ``similarity`` and ``rank``.
 
     ``vectors`` has one row per ``name``, a string, and a ``vector`` of length 1. Searching more
     cells brings the answer closer to the exact one.

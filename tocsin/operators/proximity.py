@@ -24,8 +24,8 @@ _SPACE = ("x", "y", "z")
 _SPLIT = 4
 # Cells of the last level are millimetres wide, and so hold few distinct points.
 _LAST_LEVEL = 12
-# Distances that agree to this many decimals of a kilometre differ only by arithmetic noise.
-_DISTANCE_DECIMALS = 8
+# Distances are compared in steps of this many kilometres; smaller differences are arithmetic noise.
+_PRECISION = 1e-8
 
 
 def count_recent_within(places: DataFrame, radius_km: float, days: int, name: str) -> DataFrame:
@@ -79,7 +79,8 @@ def nearest_within(queries: DataFrame, candidates: DataFrame, radius_km: float)
     )
 
     # Some point of an entry is at most as far as its farthest corner; for a point this is exact.
-    offer = F.struct(F.round(_farthest_corner(), _DISTANCE_DECIMALS).alias("chord"), "payload")
+    chord = F.rint(_farthest_corner() / _PRECISION) * _PRECISION
+    offer = F.struct(chord.alias("chord"), "payload")
     best_so_far = F.min("offer.chord").over(Window.partitionBy(identity))
     offers = []
     probes = _probes(queries, _ball(reach), sides)
@@ -96,7 +97,7 @@ def nearest_within(queries: DataFrame, candidates: DataFrame, radius_km: float)
         if not unfinished:
             break
         probes = (
-            met.withColumn("limit", best_so_far + 10.0**-_DISTANCE_DECIMALS)
+            met.withColumn("limit", best_so_far + _PRECISION)
             .where("cell IS NOT NULL AND gap <= limit")
             .select(*queries.columns, "cell")
         )

@@ -30,8 +30,9 @@ def sample_per_group(
 
     firsts = distinct.withColumn("_taken", F.lit(0).cast("bigint")).withColumn("_time", wait)
     contenders = top_per_group(firsts, by, ["_time", *columns], size)
-    copies = contenders.withColumn("_taken", F.expr(f"explode(sequence(0L, least(_copies, {size}) - 1))"))
-    timed = copies.withColumn("_time", F.sum(wait).over(Window.partitionBy(columns).orderBy("_taken")))
+    each_copy = F.expr(f"explode(sequence(0L, least(_copies, {size}) - 1))")
+    elapsed = F.sum(wait).over(Window.partitionBy(columns).orderBy("_taken"))
+    timed = contenders.withColumn("_taken", each_copy).withColumn("_time", elapsed)
     drawn = top_per_group(timed, by, ["_time", *columns], size)
     sizes = distinct.groupBy(*by).agg(F.sum("_copies").alias(population))
     return lookup(drawn, sizes, by, null_safe=True, balanced=True).select(*columns, population)

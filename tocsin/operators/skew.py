@@ -113,10 +113,10 @@ def lookup(
 def narrowed(
     table: DataFrame, rows: DataFrame, keys: Sequence[str], null_safe: bool = False
 ) -> DataFrame:
-    """A large table cut down to the keys of ``rows`` if those are few; otherwise the whole table."""
+    """A large table cut down to the keys of ``rows`` if those are few, or else whole."""
     if fits_broadcast(table) or not fits_broadcast(rows):
         return table
-    return _join(table, rows.select(*keys), list(keys), "left_semi", null_safe)
+    return _join(table, rows.select(*keys).distinct(), list(keys), "left_semi", null_safe)
 
 
 def _join(

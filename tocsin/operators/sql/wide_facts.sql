@@ -1,6 +1,7 @@
 -- Every fact with its dimension values, and whether each dimension has a row for it.
 SELECT f.*, iyear, imonth, iday,
-       CASE WHEN iyear BETWEEN 1 AND 9999 THEN try(make_date(iyear, imonth, iday)) END AS event_date,
+       CASE WHEN iyear BETWEEN 1 AND 9999
+            THEN try(make_date(iyear, imonth, iday)) END AS event_date,
        region_txt, country_txt, city, latitude, longitude, attacktype_name, targettype_name,
        g1.group_name, g2.group_name AS secondary_group, g3.group_name AS tertiary_group,
        d.date_id IS NOT NULL AS has_date,

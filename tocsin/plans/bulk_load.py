@@ -12,11 +12,9 @@ from tocsin.schemas import (
     DIM_LOCATION,
     DIM_TARGET_TYPE,
     FACT_EVENTS,
-    INCIDENTS_RAW,
     Table,
 )
 from tocsin.sources.csv_files import read_incident_csv
-from tocsin.sources.tables import read_feed
 from tocsin.sources.warehouse import Warehouse
 from tocsin.workspace import concurrently, intermediate_scope, materialize, materialize_counted
 
@@ -57,7 +55,7 @@ def load_incident_csv(spark: SparkSession, csv_path: str, warehouse_dir: str) ->
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return main_feed.clean(read_feed(spark, data_dir, INCIDENTS_RAW))
+    return main_feed.clean(main_feed.read_records(spark, data_dir))
 
 
 def _dimension(spark: SparkSession, data_dir: str, dimension: Table) -> DataFrame:

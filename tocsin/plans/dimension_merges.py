@@ -28,7 +28,9 @@ from tocsin.workspace import (
 _MERGE = "dimension-merge"
 
 
-def merge_dimensions(warehouse: Warehouse, arrivals: DataFrame, *dimensions: Table) -> dict[str, int]:
+def merge_dimensions(warehouse: Warehouse, arrivals: DataFrame, *dimensions: Table) -> dict[
+    str, int
+]:
     """Append the unseen values of ``arrivals`` to the dimensions, and count the new rows."""
 
     def unseen(dimension: Table) -> DataFrame:

@@ -107,7 +107,9 @@ def assign_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.withColumnRenamed("arrival", "src_order")
 
 
-def insert_new_facts(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+def insert_new_facts(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """Load a backlog of news pages into a copy of the warehouse, and return the added facts."""
     warehouse = working_copy(spark, data_dir, target_dir or fresh_folder(spark, "warehouse"))
     pages = read_feed(spark, data_dir, NEWS_PAGES)

@@ -1,6 +1,6 @@
 """Repair the location dimension: fill its gaps and merge its duplicates."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.feeds.geocoding import best_candidates
@@ -16,6 +16,10 @@ from tocsin.sources.warehouse import open_star, write_successor
 from tocsin.workspace import fresh_folder, output_path
 
 
+def _replaced(name: str, replacement: str, condition: Column) -> Column:
+    return F.when(condition, F.col(replacement)).otherwise(F.col(name)).alias(name)
+
+
 def fill_gaps(locations: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Locations with unknown regions and absent coordinates filled where that can be done.
 
@@ -38,11 +42,11 @@ def fill_gaps(locations: DataFrame, gazetteer: DataFrame) -> DataFrame:
     fill_point = unplaced & is_known("city") & F.isnotnull("lat")
     return offers.select(
         "location_id",
-        F.when(fill_region, F.col("usual_region")).otherwise(F.col("region_txt")).alias("region_txt"),
+        _replaced("region_txt", "usual_region", fill_region),
         "country_txt",
         "city",
-        F.when(fill_point, F.col("lat")).otherwise(F.col("latitude")).alias("latitude"),
-        F.when(fill_point, F.col("lng")).otherwise(F.col("longitude")).alias("longitude"),
+        _replaced("latitude", "lat", fill_point),
+        _replaced("longitude", "lng", fill_point),
         fill_region.alias("region_filled"),
         fill_point.alias("coordinates_filled"),
     )

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tocsin.feeds import main_feed
 from tocsin.plans.bulk_load import load_main_feed
 from tocsin.plans.incremental import load_news_pages, load_secondary_feed
 from tocsin.plans.report import LoadReport
 from tocsin.plans.wide_table import with_dimension_values
 from tocsin.quality.integrity import require_no_orphans
-from tocsin.schemas import FACT_EVENTS, GAZETTEER, INCIDENTS_RAW, NEWS_PAGES, SECONDARY_RAW
+from tocsin.schemas import FACT_EVENTS, GAZETTEER, NEWS_PAGES, SECONDARY_RAW
 from tocsin.sources.tables import read_feed, read_table
 from tocsin.sources.warehouse import Warehouse
 from tocsin.workspace import fresh_folder
@@ -37,7 +38,7 @@ def refresh_all_feeds(
     warehouse = Warehouse(spark, warehouse_dir or fresh_folder(spark, "warehouse"))
     load_all_feeds(
         warehouse,
-        read_feed(spark, data_dir, INCIDENTS_RAW),
+        main_feed.read_records(spark, data_dir),
         read_table(spark, data_dir, SECONDARY_RAW),
         read_feed(spark, data_dir, NEWS_PAGES),
         read_table(spark, data_dir, GAZETTEER),

@@ -9,8 +9,7 @@ from tocsin.operators.ranking import first_per_key
 from tocsin.operators.skew import HotKeys, lookup
 from tocsin.operators.star import Star
 from tocsin.plans.wide_table import with_dimension_values
-from tocsin.schemas import FACT_EVENTS, INCIDENTS_RAW, Table
-from tocsin.sources.tables import read_feed
+from tocsin.schemas import FACT_EVENTS, Table
 from tocsin.sources.warehouse import open_star, write_successor
 from tocsin.workspace import fresh_folder, intermediate_scope, materialize
 
@@ -45,7 +44,7 @@ def upsert_incident_release(
     source_dir = warehouse_dir or data_dir
     target_dir = target_dir or fresh_folder(spark, "warehouse")
     stored = open_star(spark, source_dir)
-    release = materialize(latest_statements(read_feed(spark, data_dir, INCIDENTS_RAW)))
+    release = materialize(latest_statements(main_feed.read_records(spark, data_dir)))
     with intermediate_scope(spark):
         tables = merge_release(stored, release)
         merged = write_successor(spark, source_dir, target_dir, "release", tables).star()

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tocsin.feeds import main_feed
 from tocsin.plans.bulk_load import build_star
 from tocsin.plans.report import LoadReport
-from tocsin.schemas import FACT_EVENTS, INCIDENTS_RAW, STAR_TABLES, Table
+from tocsin.schemas import FACT_EVENTS, STAR_TABLES, Table
 from tocsin.sources import files
 from tocsin.sources.csv_files import read_incident_csv, read_staged, write_csv
-from tocsin.sources.tables import read_feed
 from tocsin.sources.warehouse import Warehouse
 from tocsin.workspace import (
     concurrently,
@@ -72,5 +71,5 @@ def transform_incidents_to_star(
 ) -> DataFrame:
     """Stage the main feed as a star of CSV tables, and return the staged facts."""
     staging_dir = staging_dir or fresh_folder(spark, "staging")
-    stage_main_feed(read_feed(spark, data_dir, INCIDENTS_RAW), staging_dir)
+    stage_main_feed(main_feed.read_records(spark, data_dir), staging_dir)
     return read_staged(spark, staging_dir, FACT_EVENTS).drop("description")

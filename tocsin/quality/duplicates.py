@@ -51,24 +51,24 @@ def match_secondary_to_stored(
 
 
 def name_variants(groups: DataFrame) -> DataFrame:
-    """The pairs of groups whose names, as lower-case letters and digits, are at most an edit apart."""
+    """The groups whose names, as lower-case letters and digits, are at most one edit apart."""
     folded = materialize(
         groups.withColumn("text", F.array_join(words("group_name"), "")).where("text != ''")
     )
     spellings = materialize(
         folded.groupBy("text").agg(F.min("group_id").alias("text_id"), F.count("*").alias("n_ids"))
     )
-    equal = spellings.where("n_ids > 1").selectExpr("text AS text_a", "text AS text_b", "0 AS distance")
-    related = materialize(equal.unionByName(one_edit_apart(spellings).withColumn("distance", F.lit(1))))
+    equal = spellings.where("n_ids > 1").selectExpr("text AS text_a", "text AS text_b")
+    related = materialize(equal.unionByName(one_edit_apart(spellings)))
 
     one, other = (
-        folded.select(F.col("text").alias(f"text_{side}"), F.struct("group_id", "group_name").alias(side))
+        folded.selectExpr(f"text AS text_{side}", f"struct(group_id, group_name) AS {side}")
         for side in "ab"
     )
     return (
         lookup(other, lookup(one, related, "text_a", "inner"), "text_b", "inner")
-        .where("distance = 1 OR a.group_id < b.group_id")
-        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "distance")
+        .where("text_a != text_b OR a.group_id < b.group_id")
+        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "int(text_a != text_b) AS distance")
         .selectExpr(
             "a.group_id AS group_id_a",
             "b.group_id AS group_id_b",

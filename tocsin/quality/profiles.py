@@ -59,7 +59,7 @@ def profile_records(records: DataFrame) -> DataFrame:
 
 def profile_raw_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, padded and non-numeric cells per column of the main feed, before loading it."""
-    return profile_records(read_feed(spark, data_dir, INCIDENTS_RAW))
+    return profile_records(main_feed.read_records(spark, data_dir))
 
 
 def profile_star(star: Star) -> DataFrame:
@@ -110,11 +110,14 @@ def reconcile_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every record of the three feeds as rejected, repeated or loadable."""
     main = _account(
         "main",
-        main_feed.validate(read_feed(spark, data_dir, INCIDENTS_RAW)),
+        main_feed.validate(main_feed.read_records(spark, data_dir)),
         F.when(F.isnull("rejected"), F.struct(*INCIDENTS_RAW.values)),
     )
     secondary = secondary_feed.validate(read_table(spark, data_dir, SECONDARY_RAW)).selectExpr(
-        "'secondary' AS feed", "count(*) AS n_read", "count(reason) AS n_rejected", "0 AS n_repeated"
+        "'secondary' AS feed",
+        "count(*) AS n_read",
+        "count(reason) AS n_rejected",
+        "0 AS n_repeated",
     )
     news = _account(
         "news",
@@ -133,7 +136,7 @@ def reject_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``position`` is the record's ``src_order``, or the ``fetch_id`` of an article's page.
     """
-    main = main_feed.validate(read_feed(spark, data_dir, INCIDENTS_RAW))
+    main = main_feed.validate(main_feed.read_records(spark, data_dir))
     secondary = secondary_feed.validate(read_table(spark, data_dir, SECONDARY_RAW))
     news = news_feed.validate(list_articles(read_feed(spark, data_dir, NEWS_PAGES)))
     rejects = [

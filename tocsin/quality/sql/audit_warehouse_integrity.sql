@@ -25,7 +25,8 @@ SELECT table_name, column_name, 'null_key' AS rule,
        coalesce(len(ids) - list_count(ids), 0) AS violations
 FROM keys
 UNION ALL
-SELECT table_name, column_name, 'repeated_key', coalesce(list_count(ids) - len(list_distinct(ids)), 0)
+SELECT table_name, column_name, 'repeated_key',
+       coalesce(list_count(ids) - len(list_distinct(ids)), 0)
 FROM keys
 UNION ALL
 SELECT 'fact_events', name, 'orphan', value FROM (UNPIVOT orphans ON COLUMNS(*))

@@ -96,7 +96,10 @@ def event_documents(star: Star) -> DataFrame:
         }
     )
     events = star.events(
-        "event_id", *COUNTS, "description", inner=[DATE, LOCATION], left=[ATTACK_TYPE, PRIMARY_GROUP]
+        "event_id", *COUNTS, "description", inner=[DATE, LOCATION], left=[
+            ATTACK_TYPE,
+            PRIMARY_GROUP,
+        ]
     )
     return events.selectExpr(
         "event_id",

@@ -39,7 +39,8 @@ def build_keyword_index(
     common as "the" fills many files instead of one.
     """
     key = ["term", "event_id"]
-    arranged = postings(open_star(spark, data_dir, spread_facts=True)).repartitionByRange(*key).sortWithinPartitions(key)
+    star = open_star(spark, data_dir, spread_facts=True)
+    arranged = postings(star).repartitionByRange(*key).sortWithinPartitions(key)
     index = publish_table(arranged, output_path(spark, output_dir, KEYWORD_INDEX.name))
     return index.groupBy("term").agg(
         F.count("*").alias("n_events"),
@@ -55,9 +56,10 @@ def events_with_words(spark: SparkSession, index_dir: str, query: str) -> DataFr
     ``index_dir`` is the output folder of ``build_keyword_index``.
     """
     terms = query_words(query)
-    index = spark.read.schema(KEYWORD_INDEX.schema).parquet(files.join(index_dir, KEYWORD_INDEX.name))
     return (
-        index.where(F.col("term").isin(terms))
+        spark.read.schema(KEYWORD_INDEX.schema)
+        .parquet(files.join(index_dir, KEYWORD_INDEX.name))
+        .where(F.col("term").isin(terms))
         .groupBy("event_id")
         .agg(F.count("*").alias("n_terms"), total("n_occurrences"))
         .where(F.col("n_terms") == len(terms))

@@ -10,7 +10,7 @@ from tocsin.operators.ranking import ascending, top_per_group
 from tocsin.sources.warehouse import open_star
 from tocsin.workspace import materialize_measured
 
-# BM25's k1 and b: how soon repeats of a word stop counting, and how much a long text is marked down.
+# BM25's k1 and b: how soon repeats of a word stop counting, and how much length counts against.
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 

@@ -49,7 +49,10 @@ def _tagged(rows: DataFrame, searches: list[EventSearch], name: str, *texts: str
     folded = {f"_{text}": fold_case(text) for text in texts}
     columns = [F.col(column) for column in folded]
     tests = {search.request_id: contains_phrase(columns, search.phrase) for search in searches}
-    return rows.withColumns(folded).withColumn(name, passing_ids(tests)).drop(*folded)
+    match_all = [search.request_id for search in searches if not search.phrase]
+    ids = F.when(F.coalesce(*texts).isNull(), constant(match_all, "array<bigint>"))
+    tagged = rows.withColumns(folded).withColumn(name, ids.otherwise(passing_ids(tests)))
+    return tagged.drop(*folded)
 
 
 def _matches(star: Star, searches: list[EventSearch]) -> DataFrame:
@@ -78,7 +81,8 @@ def answer_searches(star: Star, searches: list[EventSearch]) -> DataFrame:
         return matches.select(found.alias("request_id"), "event_id")
 
     def numbered(wanted: list[EventSearch], limit: int | None) -> DataFrame:
-        return top_per_group(hits_of(wanted), ["request_id"], ascending("event_id"), limit, "hit_no")
+        order = ascending("event_id")
+        return top_per_group(hits_of(wanted), ["request_id"], order, limit, "hit_no")
 
     # A search that matches everything but wants a few rows must not cause a sort of everything.
     brief = [search for search in searches if search.limit and search.limit <= SMALL_LIMIT]

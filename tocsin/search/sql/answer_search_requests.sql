@@ -1,9 +1,11 @@
 -- The numbered hits of every valid saved event search.
 WITH bounded AS (
-    SELECT *, if(endpoint = 'combined', [nullif(start_date, ''), nullif(end_date, '')], []) AS written,
+    SELECT *,
+           if(endpoint = 'combined', [nullif(start_date, ''), nullif(end_date, '')], []) AS written,
            [if(regexp_full_match(bound, '[0-9]{1,4}-[0-9]{1,2}-[0-9]{1,2}'),
                try(make_date(split_part(bound, '-', 1)::INT, split_part(bound, '-', 2)::INT,
-                             split_part(bound, '-', 3)::INT)), NULL) FOR bound IN written] AS bounds,
+                             split_part(bound, '-', 3)::INT)), NULL)
+            FOR bound IN written] AS bounds,
            '%' || keywords || '%' AS phrase
     FROM search_requests
     WHERE endpoint IN ('keywords', 'historic', 'combined') AND coalesce(max_rows, 0) >= 0

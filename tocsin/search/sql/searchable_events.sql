@@ -3,7 +3,8 @@ SELECT *,
        struct_pack(
            event_id,
            event_date := concat_ws('-', coalesce(iyear::VARCHAR, 'None'),
-                                   coalesce(imonth::VARCHAR, 'None'), coalesce(iday::VARCHAR, 'None')),
+                                   coalesce(imonth::VARCHAR, 'None'),
+                                   coalesce(iday::VARCHAR, 'None')),
            city, country := country_txt, latitude, longitude,
            attack_type := if(has_attack_type, attacktype_name, 'Unknown'),
            group_name := if(has_group, group_name, 'Unknown'),

@@ -12,7 +12,9 @@ from tocsin.sources.warehouse import Warehouse, open_star
 
 
 def _credentials(spark: SparkSession) -> dict[str, str]:
-    given = {name: spark.conf.get(f"spark.tocsin.jdbc.{name}", None) for name in ("user", "password")}
+    given = {
+        name: spark.conf.get(f"spark.tocsin.jdbc.{name}", None) for name in ("user", "password")
+    }
     return {name: value for name, value in given.items() if value is not None}
 
 

@@ -69,7 +69,7 @@ def open_star(spark: SparkSession, data_dir: str, spread_facts: bool = False) ->
 def stream_arrivals(spark: SparkSession, data_dir: str, per_batch: int | None = None) -> DataFrame:
     """Follow the facts that a star gains. Pass each batch through ``arrived_star``.
 
-    A ``Warehouse`` is followed by its deliveries, since the files of an unfinished one do not count.
+    A ``Warehouse`` is followed by its deliveries, since unfinished ones' files do not count.
     """
     deliveries = DeliveryLog(spark, data_dir)
     if deliveries.exists():

@@ -1,8 +1,8 @@
 """The plain SQL definitions of the jobs' results.
 
 Beside each job that has an exact answer lies a ``.sql`` file that states it in DuckDB's dialect, as
-simply as possible and with no regard for scale. The tests hold the Spark jobs to these files. Inside
-a file, ``{{name}}`` stands for the text of another file in parentheses.
+simply as possible and with no regard for scale. The tests hold the Spark jobs to these files.
+Inside a file, ``{{name}}`` stands for the text of another file in parentheses.
 """
 
 import re

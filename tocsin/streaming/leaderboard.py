@@ -43,7 +43,8 @@ def stream_severity_leaderboard(
     """Follow the fact table and keep each region's most harmful groups in a table.
 
     Each batch is joined to the dimensions as they are then, so new places and groups count. Totals
-    are kept for all groups, since any may yet rise. Call again with the same ``output_dir`` to resume.
+    are kept for all groups, since any may yet rise. Call again with the same ``output_dir`` to
+    resume.
     """
     folder = output_dir or fresh_folder(spark, "output")
     order = [F.desc("severity"), *ascending("group_name")]

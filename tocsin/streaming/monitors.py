@@ -53,10 +53,11 @@ def daily_outlet_counts(pages: DataFrame) -> DataFrame:
     keys = ["article_date", "outlet"]
     articles = news_feed.accepted_articles(pages)
     is_late = F.datediff(utc_date("fetched_at"), "article_date") > LATE_AFTER_DAYS
-    arrivals = articles.select(*keys, F.lit(1).alias("n_arrivals"), is_late.cast("int").alias("n_late"))
-    novelties = articles.select(*keys, "event_id").dropDuplicates().selectExpr(*keys, "1 AS n_articles")
+    arrivals = articles.withColumns({"n_arrivals": F.lit(1), "n_late": is_late.cast("int")})
+    # A stream cannot count distinct values, so each id's first sighting joins in as a row.
+    sightings = articles.select(*keys, "event_id").distinct().withColumn("n_articles", F.lit(1))
     return (
-        arrivals.unionByName(novelties, allowMissingColumns=True)
+        arrivals.unionByName(sightings, allowMissingColumns=True)
         .groupBy(keys)
         .agg(*totals("n_arrivals", "n_articles", "n_late"))
     )
