@@ -1,6 +1,7 @@
 """Readers and writers, through real files. All records are made up, some corrupt on purpose."""
 
 import json
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -116,6 +117,33 @@ def test_unreadable_pages_are_reported_and_the_rest_listed(spark, tmp_path):
     assert_same_rows(reported.select("fetch_id", "payload"), list(enumerate(unreadable, 3)))
 
 
+def test_a_stray_entry_does_not_spoil_its_page(spark, tmp_path):
+    pages = [page(1, 5, article("1", None), "text", [], article("2", None))]
+    articles = scan_news_pages(spark, write_tables(tmp_path, news_pages=pages))
+    expected = list(enumerate([None, "1", None, None, "2"]))
+    assert_same_rows(articles.select("article_pos", "uri"), expected)
+
+
+def test_damaged_pages_are_readable_exactly_if_they_are_still_json(spark, tmp_path):
+    def uris(payload):
+        try:
+            return [entry.get("uri") for entry in json.loads(payload)["articles"]["results"]]
+        except (ValueError, KeyError):
+            return []
+
+    whole = page(0, article("1", "é", "a"), article("2", None, title="t"))["payload"]
+    draw = random.Random(1)
+    payloads = [
+        whole[:at] + damage + whole[at + draw.randrange(2) :]
+        for at in range(len(whole) + 1)
+        for damage in ["", *'{}[],:"\\\n0x ']
+    ]
+    pages = [page(number, payload=payload) for number, payload in enumerate(payloads)]
+    articles = scan_news_pages(spark, write_tables(tmp_path, news_pages=pages))
+    expected = [(number, uri) for number, payload in enumerate(payloads) for uri in uris(payload)]
+    assert_same_rows(articles.select("fetch_id", "uri"), expected)
+
+
 def test_raw_page_files_take_their_order_from_their_names(spark, tmp_path):
     for number in (9, 10):
         answer = {"articles": {"page": 2, "results": [article(str(number), None)]}}

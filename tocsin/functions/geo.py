@@ -33,11 +33,12 @@ def grid_cell(cells_per_degree: int) -> list[Column]:
 
 def cartesian() -> dict[str, Column]:
     """``x``, ``y`` and ``z`` in km from the Earth's centre; poles and date line need no care."""
-    latitude, longitude = F.radians("latitude"), F.radians("longitude")
+    # Unlike the cosine of the latitude, this is exactly 0 at a pole, which so becomes one point.
+    from_axis = F.expr("sin(radians(90 - abs(latitude)))") * EARTH_RADIUS_KM
     return {
-        "x": F.cos(latitude) * F.cos(longitude) * EARTH_RADIUS_KM,
-        "y": F.cos(latitude) * F.sin(longitude) * EARTH_RADIUS_KM,
-        "z": F.sin(latitude) * EARTH_RADIUS_KM,
+        "x": from_axis * F.cos(F.radians("longitude")),
+        "y": from_axis * F.sin(F.radians("longitude")),
+        "z": F.sin(F.radians("latitude")) * EARTH_RADIUS_KM,
     }
 
 

@@ -98,48 +98,49 @@ def new_members(
     return number_after(unseen, ["arrival"], dimension.key, stored).select(dimension.columns)
 
 
-def new_dimension_rows(
-    incidents: DataFrame, stored: Star | None = None, shape: FeedShape = FULL_RECORDS
-) -> dict[Table, DataFrame]:
-    """``new_members`` of every dimension that the feed fills. Reads ``incidents`` once for each."""
-
-    def members(dimension: Table) -> DataFrame:
-        return new_members(incidents, dimension, stored[dimension] if stored else None, shape)
-
-    return map_concurrently(incidents.sparkSession, members, shape.dimensions)
-
-
-def extended(stored: Star | None, additions: dict[Table, DataFrame]) -> Star:
-    """A star with rows added to some of its tables."""
-    if stored is None:
-        return Star(additions.__getitem__)
-    return stored.replace(
-        {table: stored[table].unionByName(rows) for table, rows in additions.items()}
-    )
-
-
-def resolve_keys(
-    incidents: DataFrame, dimensions: Star, shape: FeedShape = FULL_RECORDS
-) -> DataFrame:
-    """Replace the incidents' values by foreign keys; among equal members the lowest id wins.
-
-    Null equals null in a date or a place, so a date without a month has an id. An absent name
-    gives a null key.
-    """
-    keyed = incidents
-    for key in shape.keys:
-        identity = key.values[: len(shape.identity(key.dimension))]
-        null_safe = len(identity) > 1
-        members = narrowed(dimensions.dimension(key), incidents, identity, null_safe)
-        ids = members.groupBy(*identity).agg(F.min(key.column).alias(key.column))
-        keyed = lookup(keyed, ids, identity, null_safe=null_safe, hot=HotKeys(incidents, identity))
-        keyed = keyed.drop(*key.values)
-    return keyed
-
-
-def to_facts(incidents: DataFrame, dimensions: Star, shape: FeedShape = FULL_RECORDS) -> DataFrame:
-    """One fact per incident, with null in the columns that the feed does not fill."""
-    return resolve_keys(incidents, dimensions, shape).to(FACT_EVENTS.schema)
+@dataclass(frozen=True)
+class DimensionUpdate:
+    """The members that some incidents add to the stored dimensions, or to none in a first load."""
+
+    additions: dict[Table, DataFrame]
+    stored: Star | None
+    shape: FeedShape
+
+    @classmethod
+    def of(
+        cls, incidents: DataFrame, stored: Star | None = None, shape: FeedShape = FULL_RECORDS
+    ) -> "DimensionUpdate":
+        """Find the ``new_members`` of each dimension, reading ``incidents`` once for each."""
+
+        def members(dimension: Table) -> DataFrame:
+            return new_members(incidents, dimension, stored[dimension] if stored else None, shape)
+
+        additions = map_concurrently(incidents.sparkSession, members, shape.dimensions)
+        return cls(additions, stored, shape)
+
+    def facts(self, incidents: DataFrame) -> DataFrame:
+        """One fact per incident, with null in the columns that the feed does not fill.
+
+        Null equals null in a date or a place, so a date without a month has an id. An absent name
+        gives a null key.
+        """
+        keyed = incidents
+        for key in self.shape.keys:
+            names = dict(zip(key.dimension.values, key.values))
+            identity = [names[name] for name in self.shape.identity(key.dimension)]
+            ids = self._ids(key, identity, incidents)
+            hot = HotKeys(incidents, identity)
+            keyed = lookup(keyed, ids, identity, null_safe=len(identity) > 1, hot=hot)
+            keyed = keyed.drop(*key.values)
+        return keyed.to(FACT_EVENTS.schema)
+
+    def _ids(self, key: ForeignKey, identity: list[str], incidents: DataFrame) -> DataFrame:
+        """One id per identity: a new member's, or the lowest among equal stored members."""
+        added = Star(self.additions.__getitem__).dimension(key).select(*identity, key.column)
+        if self.stored is None:
+            return added
+        known = narrowed(self.stored.dimension(key), incidents, identity, null_safe=True)
+        return added.union(known.groupBy(identity).agg(F.min(key.column)))
 
 
 def with_next_event_ids(incidents: DataFrame, facts: DataFrame) -> DataFrame:

@@ -34,7 +34,8 @@ def geometric_medians(points: DataFrame, key: str, tolerance: float = 0.009) ->
     """
     points = materialize(points)
     hot = HotKeys(points, [key])
-    centres = points.groupBy(key).agg(_mean("x").alias("centre_x"), _mean("y").alias("centre_y"))
+    means = [_mean(axis).alias(f"centre_{axis}") for axis in "xy"]
+    centres = materialize(points.groupBy(key).agg(*means))
     proven = F.col("mean_distance") <= F.col("lower_bound") * (1 + tolerance) + RESOLUTION
     done = []
     for _ in range(_MAX_PASSES):

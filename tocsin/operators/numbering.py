@@ -26,8 +26,10 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
         .withColumn("_place", F.monotonically_increasing_id()),
         last_place=F.max("_place"),
     )
+    if measured["last_place"] is None:
+        return placed.withColumnRenamed("_place", name).limit(0)
     range_no = F.shiftright("_place", _ROW_BITS).cast("int")
-    last_range = (measured["last_place"] or 0) >> _ROW_BITS
+    last_range = measured["last_place"] >> _ROW_BITS
     sizes = dict(placed.groupBy(range_no).count().collect()) if last_range else {}
     starts = accumulate((sizes.get(index, 0) for index in range(last_range)), initial=1)
     number = constant(list(starts), "array<bigint>")[range_no] + F.col("_place") % (1 << _ROW_BITS)

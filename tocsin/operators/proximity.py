@@ -80,7 +80,7 @@ def nearest_within(queries: DataFrame, candidates: DataFrame, radius_km: float)
 
     # Some point of an entry is at most as far as its farthest corner; for a point this is exact.
     chord = F.rint(_farthest_corner() / _PRECISION) * _PRECISION
-    offer = F.struct(chord.alias("chord"), "payload")
+    offer = F.struct(chord.alias("chord"), "payload", F.col("gap").alias("exact"))
     best_so_far = F.min("offer.chord").over(Window.partitionBy(identity))
     offers = []
     probes = _probes(queries, _ball(reach), sides)
@@ -106,7 +106,7 @@ def nearest_within(queries: DataFrame, candidates: DataFrame, radius_km: float)
         .unionByName(queries.select(identity), allowMissingColumns=True)
         .groupBy(identity)
         .agg(F.min("offer").alias("offer"))
-        .select(*identity, "offer.payload.*", arc_km(F.col("offer.chord")).alias("distance_km"))
+        .select(*identity, "offer.payload.*", arc_km(F.col("offer.exact")).alias("distance_km"))
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tocsin.feeds import main_feed
-from tocsin.operators.dimensions import extended, new_dimension_rows, new_members, to_facts
+from tocsin.operators.dimensions import DimensionUpdate, new_members
 from tocsin.plans.report import LoadReport
 from tocsin.schemas import (
     DIM_ATTACK_TYPE,
@@ -27,9 +27,8 @@ def build_star(cleaned: DataFrame) -> dict[Table, DataFrame]:
     ``cleaned`` is read once per table, so it should be a stored table.
     """
     incidents = main_feed.as_incidents(cleaned)
-    dimensions = new_dimension_rows(incidents)
-    facts = to_facts(incidents, extended(None, dimensions)).distinct()
-    return {**dimensions, FACT_EVENTS: facts}
+    update = DimensionUpdate.of(incidents)
+    return {**update.additions, FACT_EVENTS: update.facts(incidents).distinct()}
 
 
 def load_main_feed(warehouse: Warehouse, records: DataFrame) -> LoadReport:

@@ -10,9 +10,7 @@ from tocsin.feeds import news_feed, secondary_feed
 from tocsin.feeds.geocoding import geocode
 from tocsin.operators.dimensions import (
     BRIEF_RECORDS,
-    extended,
-    new_dimension_rows,
-    to_facts,
+    DimensionUpdate,
     unseen_events,
     with_next_event_ids,
 )
@@ -40,14 +38,14 @@ def load_secondary_feed(warehouse: Warehouse, records: DataFrame, delivery: str)
     with intermediate_scope(warehouse.spark):
         validated, n_read = materialize_counted(secondary_feed.validate(records))
         incidents = secondary_feed.as_incidents(secondary_feed.accepted(validated))
-        n_rejected, members, numbered = concurrently(
+        n_rejected, update, numbered = concurrently(
             warehouse.spark,
             lambda: warehouse.quarantine("secondary", delivery, secondary_feed.rejected(validated)),
-            lambda: new_dimension_rows(incidents, stored, BRIEF_RECORDS),
+            lambda: DimensionUpdate.of(incidents, stored, BRIEF_RECORDS),
             lambda: with_next_event_ids(incidents, stored.facts),
         )
-        facts = to_facts(numbered, extended(stored, members), BRIEF_RECORDS)
-        loaded = warehouse.append(delivery, {**members, FACT_EVENTS: facts})
+        tables = {**update.additions, FACT_EVENTS: update.facts(numbered)}
+        loaded = warehouse.append(delivery, tables)
     return LoadReport(delivery, n_read, n_rejected, loaded).logged()
 
 
@@ -85,18 +83,17 @@ def load_news_pages(
             highest_id=F.max("event_id"),
         )
         incidents = news_feed.as_incidents(news_feed.accepted(validated))
-        _, members = concurrently(
+        # The id range lets the scan skip nearly all files of a large fact table.
+        in_range = F.col("event_id").between(batch["lowest_id"], batch["highest_id"])
+        _, update, (unseen, _) = concurrently(
             warehouse.spark,
             lambda: warehouse.quarantine("news", delivery, news_feed.rejected(validated)),
-            lambda: new_dimension_rows(incidents, stored, BRIEF_RECORDS),
-        )
-        # The id range lets the scan skip nearly all files of a large fact table.
-        rivals = stored.facts.where(
-            F.col("event_id").between(batch["lowest_id"], batch["highest_id"])
+            lambda: DimensionUpdate.of(incidents, stored, BRIEF_RECORDS),
+            lambda: materialize_counted(unseen_events(incidents, stored.facts.where(in_range))),
         )
-        facts = to_facts(unseen_events(incidents, rivals), extended(stored, members), BRIEF_RECORDS)
-        places = geocode(members[DIM_LOCATION], gazetteer, "city", balanced=True)
-        loaded = warehouse.append(delivery, {**members, DIM_LOCATION: places, FACT_EVENTS: facts})
+        tables = {**update.additions, FACT_EVENTS: update.facts(unseen)}
+        tables[DIM_LOCATION] = geocode(tables[DIM_LOCATION], gazetteer, "city", balanced=True)
+        loaded = warehouse.append(delivery, tables)
     return LoadReport(delivery, batch["n_read"], batch["n_rejected"], loaded).logged()
 
 

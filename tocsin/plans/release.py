@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.feeds import main_feed
-from tocsin.operators.dimensions import extended, new_dimension_rows, to_facts
+from tocsin.operators.dimensions import DimensionUpdate
 from tocsin.operators.ranking import first_per_key
 from tocsin.operators.skew import HotKeys, lookup
 from tocsin.operators.star import Star
@@ -25,10 +25,10 @@ def merge_release(stored: Star, release: DataFrame) -> dict[Table, DataFrame]:
 
     Stored dimension rows keep their ids, so merging the same release again changes nothing.
     """
-    dimensions = extended(stored, new_dimension_rows(release, stored))
+    update = DimensionUpdate.of(release, stored)
+    dimensions = {table: stored[table].unionByName(new) for table, new in update.additions.items()}
     kept = lookup(stored.facts, release.select("event_id"), "event_id", "left_anti")
-    facts = kept.unionByName(to_facts(release, dimensions))
-    return {**dimensions.tables(), FACT_EVENTS: facts}
+    return {**dimensions, FACT_EVENTS: kept.unionByName(update.facts(release))}
 
 
 def upsert_incident_release(

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tocsin.functions.literals import empty_table
 from tocsin.functions.measures import totals
+from tocsin.operators.skew import estimated_bytes
 from tocsin.schemas import STRING, Table
 from tocsin.sources import files
 from tocsin.sources.sinks import save_table
@@ -114,7 +115,11 @@ class AppendedTables:
 
         def write_one(table: Table) -> int:
             partition = files.join(table_path(self.folder, table), f"delivery={delivery}")
-            return save_table(tables[table].select(table.columns), partition)
+            rows = tables[table].select(table.columns)
+            # Most batches add nothing to most dimensions; that is not worth a folder each time.
+            if estimated_bytes(rows) == 0 and not files.exists(self.spark, partition):
+                return 0
+            return save_table(rows, partition)
 
         counts = map_concurrently(self.spark, write_one, tables)
         return {table.name: count for table, count in counts.items()}

@@ -1,12 +1,16 @@
 """Landed answers of the news service, and the articles inside them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.schemas import NEWS_PAGES
 from tocsin.sources.tables import file_stream, stream_parquet
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
 _TEXT_FIELDS = ("title", "body")
 
 
@@ -17,15 +21,28 @@ def parse_pages(pages: DataFrame, with_text: bool = False) -> DataFrame:
     """
     texts = "".join(f"{name}: string, " for name in _TEXT_FIELDS if with_text)
     article = f"struct<uri: string, date: string, {texts}source: struct<title: string>>"
-    schema = f"page struct<articles: struct<results: array<{article}>>>, whole boolean"
-    # The JSON reader stops after the first value. Inside an envelope, anything that trails the
-    # page keeps it from reaching the closing field.
+    # The reader skips over errors, which may be bad syntax or just an entry of another type. Such
+    # a page is checked for syntax alone, and then read entry by entry.
+    entries = _parsed(_page_field("string"))["page"]["articles"]["results"]
+    articles = F.when(
+        F.expr("_parsed.whole AND _parsed.error IS NULL"), F.col("_parsed.page.articles.results")
+    ).when(_parsed()["whole"], F.transform(entries, lambda entry: F.from_json(entry, article)))
+    parsed = pages.withColumn("_parsed", _parsed(_page_field(article), "error string"))
+    return parsed.withColumn("articles", articles).drop("_parsed")
+
+
+def _page_field(entry_type: str) -> str:
+    return f"page struct<articles: struct<results: array<{entry_type}>>>"
+
+
+def _parsed(*fields: str) -> Column:
+    """The payload read inside an envelope, in which it is the field ``page``.
+
+    The JSON reader stops after the first value. Here anything that trails the page keeps it from
+    reaching the closing field ``whole``.
+    """
     envelope = F.concat(F.lit('{"page":'), "payload", F.lit(',"whole":true}'))
-    return (
-        pages.withColumn("_parsed", F.from_json(envelope, schema, _STRICT_JSON))
-        .withColumn("articles", F.expr("if(_parsed.whole, _parsed.page.articles.results, NULL)"))
-        .drop("_parsed")
-    )
+    return F.from_json(envelope, ", ".join([*fields, "whole boolean"]), _JSON_OPTIONS)
 
 
 def list_articles(

@@ -73,9 +73,9 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, counting the rows in the same pass."""
+    """``materialize``, counting the rows in the same pass. Later plans know if there are none."""
     table, measured = materialize_measured(rows, n_rows=F.count("*"))
-    return table, measured["n_rows"]
+    return table if measured["n_rows"] else table.limit(0), measured["n_rows"]
 
 
 @contextmanager
