@@ -57,6 +57,17 @@ def test_a_successor_remembers_what_might_be_delivered_again(spark, tmp_path):
     assert copy.deliveries.names & source.deliveries.names == {"file", batch_name("news", 10)}
 
 
+def test_a_successor_does_not_claim_a_delivery_that_came_too_late_for_it(spark, tmp_path):
+    source = Warehouse(spark, tmp_path / "source")
+    source.append("early", groups(spark, 1))
+    star = open_star(spark, source.folder)
+    tables = star.tables()
+    source.append("late", groups(spark, 2))
+    successor = star.write_successor(str(tmp_path / "next"), "job", tables)
+    assert stored_ids(spark, successor.folder) == [1]
+    assert "late" not in successor.deliveries
+
+
 def test_a_successor_never_replaces_a_warehouse(spark, tmp_path):
     for name in ("source", "other"):
         Warehouse(spark, tmp_path / name).append(name, groups(spark, 1))

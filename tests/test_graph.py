@@ -78,9 +78,11 @@ def test_components_of_a_long_chain_a_hub_and_scraps(as_if_large):
     assert as_sets(found) == components(edges)
 
 
-def test_hops_follow_a_chain_to_its_end_and_break_ties_by_origin(spark):
-    edges = [*zip(range(20), range(1, 21)), (2, 30), (30, 3), (50, 51)]
-    origins = [0, 4, 99]
+@pytest.mark.parametrize(("session", "length"), [("as_if_large", 20), ("spark", 2000)])
+def test_hops_follow_a_chain_to_its_end_and_break_ties_by_origin(request, session, length):
+    spark = request.getfixturevalue(session)
+    edges = [*((node, node + 1) for node in range(length)), (2, -30), (-30, 3), (-50, -51)]
+    origins = [0, 4, -99]
     reach = {origin: distances_from(origin, edges) for origin in origins}
     expected = [
         (node, *min((hops[node], origin) for origin, hops in reach.items() if node in hops))

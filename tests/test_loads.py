@@ -11,14 +11,14 @@ from tocsin.plans.bulk_load import load_incident_csv
 from tocsin.plans.dimension_merges import merge_dim_date, merge_dim_location, merge_name_dimensions
 from tocsin.plans.incremental import insert_new_facts, load_secondary_csv
 from tocsin.plans.layout import cluster_warehouse_tables
-from tocsin.plans.location_repair import compact_duplicate_locations
+from tocsin.plans.location_repair import backfill_location_gaps, compact_duplicate_locations
 from tocsin.plans.monthly_summary import refresh_monthly_summary
 from tocsin.plans.refresh import refresh_all_feeds
 from tocsin.plans.release import upsert_incident_release
 from tocsin.plans.staging import load_staged_tables, stage_incident_csv
 from tocsin.plans.wide_table import with_dimension_values
 from tocsin.quality.integrity import IntegrityError, audit, require_no_orphans
-from tocsin.schemas import DIMENSIONS, DIM_GROUP, STAR_TABLES
+from tocsin.schemas import DIMENSIONS, DIM_GROUP, DIM_LOCATION, STAR_TABLES
 from tocsin.sources.warehouse import Warehouse, copy_warehouse, open_star
 from tocsin.sql_definitions import sql_definition
 
@@ -140,6 +140,13 @@ def test_rewriting_again_changes_no_row(spark, awkward_dir, tmp_path, job):
     )
 
 
+def test_backfilled_locations_can_become_a_warehouse(spark, awkward_dir, tmp_path):
+    repaired = backfill_location_gaps(spark, awkward_dir, target_dir=str(tmp_path))
+    successor, compared = open_star(spark, str(tmp_path)), repaired.columns[:4]
+    assert_same_rows(successor[DIM_LOCATION].select(compared), repaired.select(compared))
+    assert_same_rows(successor.facts, open_star(spark, awkward_dir).facts)
+
+
 def test_the_layout_follows_the_given_columns(as_if_large, awkward_dir, tmp_path):
     cluster_warehouse_tables(as_if_large, awkward_dir, str(tmp_path), fact_columns=["date_id"])
     parts = sorted(stored_files(tmp_path / "fact_events.parquet"))

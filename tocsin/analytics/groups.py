@@ -53,7 +53,7 @@ def groups_in_same_attack(
     spark: SparkSession, data_dir: str, event_id: int | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """The groups involved, in any role, in one event or in each; also written as JSON."""
-    star = open_star(spark, data_dir, spread_facts=True)
+    star = open_star(spark, data_dir).with_spread_facts()
     wanted = F.isnotnull("event_id") if event_id is None else F.col("event_id") == event_id
     # The primary role is kept even when empty, so that an event without groups keeps a row.
     roles = (

@@ -27,6 +27,12 @@ def empty_table(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     return small_table(spark, [], schema).limit(0)
 
 
+def is_known_empty(rows: DataFrame) -> bool:
+    """Whether the optimizer can prove, without running a job, that there are no rows."""
+    most = rows._jdf.queryExecution().optimizedPlan().maxRows()
+    return most.isDefined() and most.get() == 0
+
+
 def passing_ids(conditions: Mapping[int, Column]) -> Column:
     """The ids whose condition holds for the row, so that one scan serves many requests."""
     ids = [F.when(condition, request_id) for request_id, condition in conditions.items()]

@@ -73,7 +73,7 @@ def description_topics(
 ) -> DataFrame:
     """Tag every described event with its theme and that theme's leading words; save the model."""
     folder = output_path(spark, output_dir, "description_topics")
-    described = open_star(spark, data_dir, spread_facts=True).facts.where("description != ''")
+    described = open_star(spark, data_dir).with_spread_facts().facts.where("description != ''")
     documents, n_documents = materialize_counted(
         with_terms(described).select("event_id", "terms")
     )

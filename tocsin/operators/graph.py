@@ -14,11 +14,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.operators.kernels import lowest_connected
+from tocsin.operators.kernels import lowest_connected, relaxed
 from tocsin.operators.skew import HotKeys, lookup
-from tocsin.workspace import materialize, materialize_counted, materialize_measured
+from tocsin.workspace import concurrently, materialize, materialize_measured
 
 _BATCHES_PER_PIECE = 100
+_UNREACHED = 1 << 62
 _RANK_STEPS_PER_CHECK = 6
 _RANK_STATE = ("total_weight", "score", "previous")
 
@@ -30,6 +31,12 @@ def both_ways(edges: DataFrame, first: str, second: str, *carried: str) -> DataF
     return edges.selectExpr(f"inline(array({there}, {back}))", *carried)
 
 
+def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A partition's links in pieces that are large, but small enough for a task's memory."""
+    while parts := list(islice(batches, _BATCHES_PER_PIECE)):
+        yield pd.concat(parts)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, which is one of that component's nodes.
 
@@ -65,8 +72,7 @@ def _local_roots(links: DataFrame, seed: int) -> DataFrame:
     """Each node once per piece that it occurs in; ``is_home`` where its own links lie."""
 
     def shrink(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        while parts := list(islice(batches, _BATCHES_PER_PIECE)):
-            piece = pd.concat(parts)
+        for piece in _pieces(batches):
             nodes = pd.unique(piece.to_numpy().ravel())
             lots = pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed))
             nodes = pd.Index(nodes[np.argsort(lots, kind="stable")])
@@ -87,24 +93,53 @@ def _local_roots(links: DataFrame, seed: int) -> DataFrame:
 def hops_from(links: DataFrame, origins: DataFrame) -> DataFrame:
     """Each reachable ``node`` with its fewest ``hops`` and the lowest ``origin`` that near.
 
-    A breadth-first search from all the ``node`` values of ``origins`` at once. In an undirected
-    graph a step can only lead back into the last two layers, so only those are consulted.
+    A search from all the ``node`` values of ``origins`` at once. A pass advances at least one hop
+    everywhere, and within each piece of the links as far as that piece leads.
     """
-    links = materialize(links.select("node", "neighbour"))
+    links, best = concurrently(
+        links.sparkSession,
+        lambda: materialize(links.select("node", "neighbour")),
+        lambda: materialize(origins.selectExpr("node", "0 AS hops", "node AS origin")),
+    )
     hot = HotKeys(links, ["node"])
-    layers = [materialize(origins.selectExpr("node", "0 AS hops", "node AS origin"))]
-    for hops in count(1):
-        reached = lookup(links, layers[-1], "node", "inner", hot=hot)
-        offers = reached.selectExpr("neighbour AS node", f"{hops} AS hops", "origin")
-        layer, size = materialize_counted(
-            reduce(DataFrame.union, layers[-2:], offers)
+    for settled_hops in count():
+        unsettled = (
+            lookup(links, best, "node", hot=hot)
+            .where(f"hops IS NULL OR hops >= {settled_hops}")
+            .withColumn("origin", F.coalesce("origin", "node"))
+        )
+        offers = unsettled.mapInPandas(_walk, best.schema.toNullable())
+        best, progress = materialize_measured(
+            best.withColumn("is_new", F.lit(False))
+            .union(offers.withColumn("is_new", F.lit(True)))
             .groupBy("node")
-            .agg(F.min("hops").alias("hops"), F.min("origin").alias("origin"))
-            .where(F.col("hops") == hops)
+            .agg(F.min(F.struct("hops", "origin", "is_new")).alias("route"))
+            .select("node", "route.*"),
+            n_improved=F.count_if("is_new"),
         )
-        if not size:
-            return reduce(DataFrame.union, layers)
-        layers.append(layer)
+        best = best.drop("is_new")
+        if not progress["n_improved"]:
+            return best
+
+
+def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The best routes that each piece offers, given those known for its links' first nodes."""
+    for piece in _pieces(batches):
+        known = piece["hops"].notna().to_numpy()
+        if not known.any():
+            continue
+        ends, nodes = pd.factorize(piece[["node", "neighbour"]].to_numpy().ravel())
+        sources, targets = ends.reshape(-1, 2).T
+        # One number orders routes by their hops and then by their origin.
+        ranks, origins = pd.factorize(piece["origin"].to_numpy()[known], sort=True)
+        costs = np.full(len(nodes), _UNREACHED)
+        costs[sources[known]] = piece["hops"].to_numpy()[known].astype(np.int64) * len(
+            origins
+        ) + ranks
+        lowered = relaxed(costs, sources, targets, len(origins))
+        improved = lowered < costs
+        hops, ranks = np.divmod(lowered[improved], len(origins))
+        yield pd.DataFrame({"node": nodes[improved], "hops": hops, "origin": origins[ranks]})
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:

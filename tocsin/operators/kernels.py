@@ -23,6 +23,14 @@ def lowest_connected(n_nodes: int, first: np.ndarray, second: np.ndarray) -> np.
     return root
 
 
+def relaxed(costs: np.ndarray, sources: np.ndarray, targets: np.ndarray, step: int) -> np.ndarray:
+    """The nodes' costs, lowered until no edge of cost ``step`` leads anywhere more cheaply."""
+    costs = costs.copy()
+    while (cheaper := costs[sources] + step < costs[targets]).any():
+        np.minimum.at(costs, targets[cheaper], costs[sources[cheaper]] + step)
+    return costs
+
+
 def best_matches(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and column indexes of the ``k`` highest scores in each row, in no particular order."""
     k = min(k, scores.shape[1])

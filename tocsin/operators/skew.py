@@ -28,7 +28,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def scatter(rows: DataFrame) -> Column:
-    """A hash that tells rows apart, even copies, and that a retried task computes alike."""
+    """A hash of a row's partition and whole numbers. Unlike a random salt, a retry repeats it."""
     numbers = [field.name for field in rows.schema if isinstance(field.dataType, T.IntegralType)]
     return F.xxhash64(F.spark_partition_id(), *numbers)
 

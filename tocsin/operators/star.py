@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import cache
-from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,30 +55,30 @@ class Star:
         """All six tables."""
         return {table: self[table] for table in STAR_TABLES}
 
-    def replace(self, tables: Mapping[Table, DataFrame]) -> Self:
+    def replace(self, tables: Mapping[Table, DataFrame]) -> "Star":
         """This star with some tables swapped."""
-        return type(self)(lambda table: tables[table] if table in tables else self[table])
+        return Star(lambda table: tables[table] if table in tables else self[table])
 
-    def where(self, table: Table, condition: Column | str) -> Self:
+    def where(self, table: Table, condition: Column | str) -> "Star":
         """This star with one table filtered."""
         return self.replace({table: self[table].where(condition)})
 
     def in_places(
         self, region: str | None = None, country: str | None = None, city: str | None = None
-    ) -> Self:
+    ) -> "Star":
         """Only the locations that pass ``place_filter``."""
         return self.where(DIM_LOCATION, place_filter(region, country, city))
 
-    def with_real_dates(self) -> Self:
+    def with_real_dates(self) -> "Star":
         """Only the dates that exist in the calendar, with the further value ``event_date``."""
         dates = self[DIM_DATE].withColumn("event_date", real_date())
         return self.replace({DIM_DATE: dates.where("event_date IS NOT NULL")})
 
-    def with_located_places(self) -> Self:
+    def with_located_places(self) -> "Star":
         """Only the locations with a usable position."""
         return self.where(DIM_LOCATION, is_located())
 
-    def with_named_groups(self) -> Self:
+    def with_named_groups(self) -> "Star":
         """Only the groups that have been identified."""
         return self.where(DIM_GROUP, is_known("group_name"))
 

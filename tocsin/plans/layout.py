@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tocsin.operators.skew import scatter
 from tocsin.schemas import DIM_LOCATION, FACT_EVENTS, LOCATION
-from tocsin.sources.warehouse import open_star, write_successor
+from tocsin.sources.warehouse import open_star
 from tocsin.workspace import fresh_folder
 
 
@@ -37,5 +37,5 @@ def cluster_warehouse_tables(
     tables[FACT_EVENTS] = cluster_by(source.facts, fact_columns)
     tables[DIM_LOCATION] = cluster_by(source[DIM_LOCATION], location_columns)
     target_dir = target_dir or fresh_folder(spark, "warehouse")
-    star = write_successor(spark, data_dir, target_dir, "layout", tables).star()
+    star = source.write_successor(target_dir, "layout", tables).star()
     return star.attach(star.facts, LOCATION, how="left").select(*FACT_EVENTS.columns, "region_txt")

@@ -12,7 +12,7 @@ from tocsin.schemas import COORDINATES, DIM_LOCATION, FACT_EVENTS, GAZETTEER, PL
 from tocsin.sources import files
 from tocsin.sources.sinks import publish_table
 from tocsin.sources.tables import read_table
-from tocsin.sources.warehouse import open_star, write_successor
+from tocsin.sources.warehouse import open_star
 from tocsin.workspace import fresh_folder, output_path
 
 
@@ -64,7 +64,7 @@ def backfill_location_gaps(
     stored = publish_table(repaired, output_path(spark, output_dir, "dim_location_repaired"))
     if target_dir:
         tables = {**star.tables(), DIM_LOCATION: stored}
-        write_successor(spark, data_dir, target_dir, "backfill", tables)
+        star.write_successor(target_dir, "backfill", tables)
     return stored.drop("country_txt", "city")
 
 
@@ -119,7 +119,7 @@ def compact_duplicate_locations(
         surviving_ids(source[DIM_LOCATION]), files.join(target_dir, "location_id_map")
     )
     tables = merge_locations(source, id_map)
-    star = write_successor(spark, data_dir, target_dir, "compaction", tables).star()
+    star = source.write_successor(target_dir, "compaction", tables).star()
     merged = id_map.groupBy(F.col("surviving_id").alias("location_id")).agg(
         F.count("*").alias("n_merged")
     )

@@ -10,7 +10,7 @@ from tocsin.operators.skew import HotKeys, lookup
 from tocsin.operators.star import Star
 from tocsin.plans.wide_table import with_dimension_values
 from tocsin.schemas import FACT_EVENTS, Table
-from tocsin.sources.warehouse import open_star, write_successor
+from tocsin.sources.warehouse import open_star
 from tocsin.workspace import fresh_folder, intermediate_scope, materialize
 
 
@@ -41,13 +41,12 @@ def upsert_incident_release(
 
     The warehouse is read from ``warehouse_dir``, or else from beside the feed.
     """
-    source_dir = warehouse_dir or data_dir
     target_dir = target_dir or fresh_folder(spark, "warehouse")
-    stored = open_star(spark, source_dir)
+    stored = open_star(spark, warehouse_dir or data_dir)
     release = materialize(latest_statements(main_feed.read_records(spark, data_dir)))
     with intermediate_scope(spark):
         tables = merge_release(stored, release)
-        merged = write_successor(spark, source_dir, target_dir, "release", tables).star()
+        merged = stored.write_successor(target_dir, "release", tables).star()
 
     stored_ids = stored.facts.select("event_id").distinct().withColumn("action", F.lit("replaced"))
     actions = lookup(release.select("event_id"), stored_ids, "event_id", balanced=True)

@@ -39,7 +39,7 @@ def denormalize_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish one wide table of all facts, for analysis without joins."""
-    wide = with_dimension_values(open_star(spark, data_dir, spread_facts=True), FOREIGN_KEYS)
+    wide = with_dimension_values(open_star(spark, data_dir).with_spread_facts(), FOREIGN_KEYS)
     first = ["event_id", *DATE_PARTS]
     dated = wide.select(*first, real_date().alias("event_date"), *wide.drop(*first).columns)
     return publish_table(

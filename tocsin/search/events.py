@@ -126,7 +126,7 @@ def export_event_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write every event as a nested JSON document, and return the documents as read back."""
-    documents = event_documents(open_star(spark, data_dir, spread_facts=True))
+    documents = event_documents(open_star(spark, data_dir).with_spread_facts())
     return _as_table(publish_json(documents, output_path(spark, output_dir, "event_documents")))
 
 

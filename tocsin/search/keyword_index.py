@@ -39,7 +39,7 @@ def build_keyword_index(
     common as "the" fills many files instead of one.
     """
     key = ["term", "event_id"]
-    star = open_star(spark, data_dir, spread_facts=True)
+    star = open_star(spark, data_dir).with_spread_facts()
     arranged = postings(star).repartitionByRange(*key).sortWithinPartitions(key)
     index = publish_table(arranged, output_path(spark, output_dir, KEYWORD_INDEX.name))
     return index.groupBy("term").agg(

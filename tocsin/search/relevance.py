@@ -50,6 +50,6 @@ def rank_search_results(
     limit: int | None = 100,
 ) -> DataFrame:
     """The event descriptions most relevant to the words of a query."""
-    scores = bm25_scores(open_star(spark, data_dir, spread_facts=True).facts, query_words(query))
+    scores = bm25_scores(open_star(spark, data_dir).with_spread_facts().facts, query_words(query))
     ranked = top_per_group(scores, [], [F.round("score", 6).desc(), *ascending("event_id")], limit)
     return ranked.selectExpr("int(rank) AS rank", "event_id", "score")

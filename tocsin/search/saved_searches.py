@@ -108,7 +108,7 @@ def answer_search_requests(
 ) -> DataFrame:
     """Answer every valid saved event search as JSON records, and report the void ones."""
     output_dir = output_dir or fresh_folder(spark, "output")
-    star = open_star(spark, data_dir, spread_facts=True)
+    star = open_star(spark, data_dir).with_spread_facts()
     requests = read_table(spark, data_dir, SEARCH_REQUESTS)
     answers, refused = [], {}
     for chunk in in_chunks(requests.where(F.col("endpoint").isin(*EVENT_ENDPOINTS))):

@@ -1,9 +1,9 @@
 """Parquet tables that take each delivery exactly once.
 
 A *delivery* is a named unit of loading: a file, a feed or a micro-batch. Its rows are written
-first and a marker file last, and readers pass over whatever has no marker. So a job that
-stops midway shows nothing, and its rerun simply writes the same folders again. Each folder takes
-one writer at a time.
+first and a marker file last, and readers pass over whatever has no marker. So a job that stops
+midway shows nothing, and its rerun simply writes the same folders again. Each folder takes one
+writer at a time.
 """
 
 import re
@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tocsin.functions.literals import empty_table
+from tocsin.functions.literals import empty_table, is_known_empty
 from tocsin.functions.measures import totals
-from tocsin.operators.skew import estimated_bytes
 from tocsin.schemas import STRING, Table
 from tocsin.sources import files
 from tocsin.sources.sinks import save_table
@@ -117,7 +116,7 @@ class AppendedTables:
             partition = files.join(table_path(self.folder, table), f"delivery={delivery}")
             rows = tables[table].select(table.columns)
             # Most batches add nothing to most dimensions; that is not worth a folder each time.
-            if estimated_bytes(rows) == 0 and not files.exists(self.spark, partition):
+            if is_known_empty(rows) and not files.exists(self.spark, partition):
                 return 0
             return save_table(rows, partition)
 

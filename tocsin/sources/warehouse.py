@@ -55,15 +55,44 @@ class Warehouse(AppendedTables):
         return files.join(self.folder, "quarantine", feed)
 
 
-def open_star(spark: SparkSession, data_dir: str, spread_facts: bool = False) -> Star:
-    """Read a star from a ``Warehouse`` or from a folder of plain Parquet tables.
+class StoredStar(Star):
+    """A star as it was when opened, from a ``Warehouse`` or a folder of plain Parquet tables."""
 
-    Jobs that do much work per fact pass ``spread_facts``; see ``spread``.
-    """
-    delivered = AppendedTables(spark, data_dir)
-    read = delivered.read if delivered.deliveries.exists() else partial(read_table, spark, data_dir)
-    star = Star(read)
-    return star.replace({FACT_EVENTS: spread(star.facts, "event_id")}) if spread_facts else star
+    def __init__(self, spark: SparkSession, folder: str):
+        delivered = AppendedTables(spark, folder)
+        is_warehouse = delivered.deliveries.exists()
+        super().__init__(delivered.read if is_warehouse else partial(read_table, spark, folder))
+        self._source = delivered
+
+    def with_spread_facts(self) -> Star:
+        """This star for a job that does much work per fact; see ``spread``."""
+        return self.replace({FACT_EVENTS: spread(self.facts, "event_id")})
+
+    def write_successor(
+        self, target_dir: str, job: str, tables: Mapping[Table, DataFrame]
+    ) -> Warehouse:
+        """Store ``tables``, made from this star, as a new warehouse.
+
+        Jobs that change stored rows work this way and leave their source alone. The successor knows
+        this star's deliveries, so it will not load them again. A finished job's rerun does nothing.
+        """
+        spark = self._source.spark
+        inherited = self._source.deliveries.repeatable_names()
+        delivery = f"{job}-after-{len(inherited)}"
+        target = Warehouse(spark, target_dir)
+        foreign = target.deliveries.names - inherited - {delivery}
+        if foreign or files.same_path(spark, self._source.folder, target_dir):
+            raise ValueError(f"{target_dir} already holds a warehouse; name a new folder.")
+        if delivery not in target.deliveries:
+            for earlier in inherited - target.deliveries.names:
+                target.deliveries.complete(earlier)
+            target.append(delivery, tables)
+        return target
+
+
+def open_star(spark: SparkSession, data_dir: str) -> StoredStar:
+    """Open the star in a data folder for reading."""
+    return StoredStar(spark, data_dir)
 
 
 def stream_arrivals(spark: SparkSession, data_dir: str, per_batch: int | None = None) -> DataFrame:
@@ -86,32 +115,6 @@ def arrived_star(batch: DataFrame, data_dir: str) -> Star:
     return open_star(spark, data_dir).replace({FACT_EVENTS: facts.select(FACT_EVENTS.columns)})
 
 
-def write_successor(
-    spark: SparkSession,
-    source_dir: str,
-    target_dir: str,
-    job: str,
-    tables: Mapping[Table, DataFrame],
-) -> Warehouse:
-    """Store ``tables``, made from the warehouse in ``source_dir``, as a new warehouse.
-
-    Jobs that change stored rows work this way and leave their source alone. The successor knows
-    the source's deliveries, so it will not load them again. Rerunning a finished job does nothing.
-    """
-    inherited = DeliveryLog(spark, source_dir).repeatable_names()
-    delivery = f"{job}-after-{len(inherited)}"
-    target = Warehouse(spark, target_dir)
-    foreign = target.deliveries.names - inherited - {delivery}
-    if foreign or files.same_path(spark, source_dir, target_dir):
-        raise ValueError(f"{target_dir} already holds a warehouse; name a new folder.")
-    if delivery in target.deliveries:
-        return target
-    for earlier in inherited - target.deliveries.names:
-        target.deliveries.complete(earlier)
-    target.append(delivery, tables)
-    return target
-
-
 def copy_warehouse(
     spark: SparkSession, source_dir: str, target_dir: str, only: Sequence[str] = ()
 ) -> Warehouse:
@@ -121,7 +124,7 @@ def copy_warehouse(
     """
     source = open_star(spark, source_dir)
     copies = {table: source[table] for table in STAR_TABLES if not only or table.name in only}
-    return write_successor(spark, source_dir, target_dir, "copy", copies)
+    return source.write_successor(target_dir, "copy", copies)
 
 
 def working_copy(
