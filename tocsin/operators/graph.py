@@ -6,15 +6,13 @@ than for a fixed number of steps, and store their state as they go.
 """
 
 from collections.abc import Iterator
-from functools import reduce
-from itertools import count, islice
+from functools import partial, reduce
+from itertools import count
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.operators.kernels import lowest_connected, relaxed
+from tocsin.operators.kernels import local_roots, local_routes
 from tocsin.operators.skew import HotKeys, lookup
 from tocsin.workspace import concurrently, materialize, materialize_measured
 
@@ -31,12 +29,6 @@ def both_ways(edges: DataFrame, first: str, second: str, *carried: str) -> DataF
     return edges.selectExpr(f"inline(array({there}, {back}))", *carried)
 
 
-def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A partition's links in pieces that are large, but small enough for a task's memory."""
-    while parts := list(islice(batches, _BATCHES_PER_PIECE)):
-        yield pd.concat(parts)
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, which is one of that component's nodes.
 
@@ -47,7 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     passes = []
     for seed in count():
         homes, progress = materialize_measured(
-            _local_roots(links, seed)
+            _shrunk(links, seed)
             .groupBy("node")
             .agg(
                 F.min(F.when(F.col("is_home"), F.col("root"))).alias("component"),
@@ -68,25 +60,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     return reduce(refine, reversed(passes))
 
 
-def _local_roots(links: DataFrame, seed: int) -> DataFrame:
-    """Each node once per piece that it occurs in; ``is_home`` where its own links lie."""
-
-    def shrink(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for piece in _pieces(batches):
-            nodes = pd.unique(piece.to_numpy().ravel())
-            lots = pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed))
-            nodes = pd.Index(nodes[np.argsort(lots, kind="stable")])
-            sources, targets = (nodes.get_indexer(piece[end]) for end in ("node", "neighbour"))
-            roots = nodes[lowest_connected(len(nodes), sources, targets)]
-            is_home = np.bincount(sources, minlength=len(nodes)) > 0
-            yield pd.DataFrame({"node": nodes, "root": roots, "is_home": is_home})
-
+def _shrunk(links: DataFrame, seed: int) -> DataFrame:
     kind = links.schema["node"].dataType.simpleString()
     return (
         links.select("node", "neighbour")
         .repartitionByRange("node", "neighbour")
         .sortWithinPartitions("node", "neighbour")
-        .mapInPandas(shrink, f"node {kind}, root {kind}, is_home boolean")
+        .mapInPandas(partial(local_roots, seed=seed), f"node {kind}, root {kind}, is_home boolean")
     )
 
 
@@ -108,7 +88,7 @@ def hops_from(links: DataFrame, origins: DataFrame) -> DataFrame:
             .where(f"hops IS NULL OR hops >= {settled_hops}")
             .withColumn("origin", F.coalesce("origin", "node"))
         )
-        offers = unsettled.mapInPandas(_walk, best.schema.toNullable())
+        offers = unsettled.mapInPandas(local_routes, best.schema.toNullable())
         best, progress = materialize_measured(
             best.withColumn("is_new", F.lit(False))
             .union(offers.withColumn("is_new", F.lit(True)))
@@ -122,26 +102,6 @@ def hops_from(links: DataFrame, origins: DataFrame) -> DataFrame:
             return best
 
 
-def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The best routes that each piece offers, given those known for its links' first nodes."""
-    for piece in _pieces(batches):
-        known = piece["hops"].notna().to_numpy()
-        if not known.any():
-            continue
-        ends, nodes = pd.factorize(piece[["node", "neighbour"]].to_numpy().ravel())
-        sources, targets = ends.reshape(-1, 2).T
-        # One number orders routes by their hops and then by their origin.
-        ranks, origins = pd.factorize(piece["origin"].to_numpy()[known], sort=True)
-        costs = np.full(len(nodes), _UNREACHED)
-        costs[sources[known]] = piece["hops"].to_numpy()[known].astype(np.int64) * len(
-            origins
-        ) + ranks
-        lowered = relaxed(costs, sources, targets, len(origins))
-        improved = lowered < costs
-        hops, ranks = np.divmod(lowered[improved], len(origins))
-        yield pd.DataFrame({"node": nodes[improved], "hops": hops, "origin": origins[ranks]})
-
-
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
     """Each ``node`` with its ``total_weight`` and weighted PageRank ``score``; scores sum to 1.
 

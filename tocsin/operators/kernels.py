@@ -5,30 +5,71 @@ NumPy and pandas but not the package itself.
 """
 
 import sys
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_BATCHES_PER_PIECE = 100
+_UNREACHED = 1 << 62
 
-def lowest_connected(n_nodes: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For each node from 0 to ``n_nodes`` - 1, the lowest node that the edges connect it to."""
-    root = np.arange(n_nodes)
-    while (root[first] != root[second]).any():
-        ends = np.sort([root[first], root[second]], axis=0)
-        np.minimum.at(root, ends[1], ends[0])
-        while (root[root] != root).any():
-            root = root[root]
-    return root
 
+def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A partition's links in pieces that are large, but small enough for a task's memory."""
+    while parts := list(islice(batches, _BATCHES_PER_PIECE)):
+        yield pd.concat(parts)
 
-def relaxed(costs: np.ndarray, sources: np.ndarray, targets: np.ndarray, step: int) -> np.ndarray:
-    """The nodes' costs, lowered until no edge of cost ``step`` leads anywhere more cheaply."""
-    costs = costs.copy()
-    while (cheaper := costs[sources] + step < costs[targets]).any():
-        np.minimum.at(costs, targets[cheaper], costs[sources[cheaper]] + step)
-    return costs
+
+def _numbered_ends(piece: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A piece's distinct nodes, and the two ends of each link as positions among them."""
+    ends, nodes = pd.factorize(piece[["node", "neighbour"]].to_numpy().ravel())
+    return nodes, ends[0::2], ends[1::2]
+
+
+def local_roots(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
+    """Each node of each piece with the ``root`` of all that the piece connects it to.
+
+    The root is the node that draws the lowest lot, and a node draws the same lot in every piece.
+    ``is_home`` says that the node's own links lie in this piece.
+    """
+    for piece in _pieces(batches):
+        nodes, sources, targets = _numbered_ends(piece)
+        by_lot = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)))
+        sources, targets = np.argsort(by_lot)[np.stack([sources, targets])]
+        nodes, root = nodes[by_lot], np.arange(len(nodes))
+        while (root[sources] != root[targets]).any():
+            lower, higher = np.sort([root[sources], root[targets]], axis=0)
+            np.minimum.at(root, higher, lower)
+            while (root[root] != root).any():
+                root = root[root]
+        is_home = np.bincount(sources, minlength=len(nodes)) > 0
+        yield pd.DataFrame({"node": nodes, "root": nodes[root], "is_home": is_home})
+
+
+def local_routes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The best ``hops`` and ``origin`` that each piece offers its nodes.
+
+    A link carries the route known so far to its first node, with null hops if there is none.
+    """
+    for piece in _pieces(batches):
+        known = piece["hops"].notna().to_numpy()
+        if not known.any():
+            continue
+        nodes, sources, targets = _numbered_ends(piece)
+        # One number orders routes by their hops and then by their origin.
+        ranks, origins = pd.factorize(piece["origin"].to_numpy()[known], sort=True)
+        hop = len(origins)
+        given = np.full(len(nodes), _UNREACHED)
+        given[sources[known]] = piece["hops"].to_numpy()[known].astype(np.int64) * hop + ranks
+        costs = given.copy()
+        while (cheaper := costs[sources] + hop < costs[targets]).any():
+            np.minimum.at(costs, targets[cheaper], costs[sources[cheaper]] + hop)
+        hops, ranks = np.divmod(costs[costs < given], hop)
+        yield pd.DataFrame({"node": nodes[costs < given], "hops": hops, "origin": origins[ranks]})
 
 
 def best_matches(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
