@@ -2,6 +2,7 @@
 
 import datetime
 import re
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,7 +38,8 @@ def real_date(
 def parse_short_date(name: str, first_year: int = FIRST_YEAR) -> Column:
     """A date written exactly like 9-Feb-70, the month in any case; null for anything else."""
     day = F.substring_index(name, "-", 1).try_cast("int")
-    month = F.find_in_set(F.lower(F.substring(name, -6, 3)), F.lit(",".join(MONTHS)))
+    month_name = F.translate(F.substring(name, -6, 3), ascii_uppercase, ascii_lowercase)
+    month = F.find_in_set(month_name, F.lit(",".join(MONTHS)))
     year = F.pmod(F.substring(name, -2, 2).try_cast("int") - first_year, 100) + first_year
     well_formed = F.col(name).rlike(r"\A[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}\z")
     return F.when(well_formed, real_date(year, month, day))

@@ -16,8 +16,6 @@ from tocsin.operators.kernels import local_roots, local_routes
 from tocsin.operators.skew import HotKeys, lookup
 from tocsin.workspace import concurrently, materialize, materialize_measured
 
-_BATCHES_PER_PIECE = 100
-_UNREACHED = 1 << 62
 _RANK_STEPS_PER_CHECK = 6
 _RANK_STATE = ("total_weight", "score", "previous")
 
@@ -109,6 +107,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
     needs a third of the steps of power iteration. It stops when no node's residual exceeds
     ``tolerance`` times the teleport term, which bounds every score's relative error by the same.
     """
+    if not 0 <= damping < 1:
+        raise ValueError(f"The damping must be at least 0 and below 1, not {damping}.")
     links = materialize(links)
     totals = links.groupBy("node").agg(F.sum("weight").alias("total_weight"))
     # A weightless link from each node to itself carries the node's own state through a step, so

@@ -31,8 +31,8 @@ _PRECISION = 1e-8
 def count_recent_within(places: DataFrame, radius_km: float, days: int, name: str) -> DataFrame:
     """Add ``name``: the ``n_events`` of all rows within the radius and 1 to ``days`` days earlier.
 
-    ``places`` has ``latitude``, ``longitude``, ``event_date`` and ``n_events``; together with its
-    other columns, the last two identify a row. The coordinates are left out of the result.
+    ``places`` has ``latitude``, ``longitude``, ``event_date`` and ``n_events``. The result leaves
+    out the coordinates, so the remaining columns must identify a row.
     """
     identity = [column for column in places.columns if column not in COORDINATES]
     reach = chord_km(radius_km)

@@ -1,5 +1,6 @@
 """Declared schemas of the feeds, the star warehouse and the saved requests."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
@@ -33,6 +34,10 @@ class Table:
     def values(self) -> list[str]:
         return self.columns[1:]
 
+    def with_only(self, columns: Sequence[str]) -> "Table":
+        """The same table, declared with just these columns."""
+        return Table(self.name, T.StructType([self.schema[name] for name in columns]))
+
 
 def declare(name: str, /, **columns: T.DataType) -> Table:
     """Declare a table whose columns may all be null."""

@@ -31,12 +31,19 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
 
     An input that splits well enough by itself, as any large one does, is left unshuffled.
     """
+    tasks = _tasks_to_spread_over(scan)
+    return scan.repartition(tasks, key) if tasks else scan
+
+
+def _tasks_to_spread_over(scan: DataFrame) -> int | None:
+    """How many tasks the scan's rows could keep busy, if that is over twice what it has."""
     spark = scan.sparkSession
     tasks = min(spark.sparkContext.defaultParallelism, estimated_bytes(scan) // _SMALLEST_SHARE)
     paths = scan.inputFiles()
-    if 2 * len(paths) >= tasks or 2 * sum(files.count_row_groups(spark, p) for p in paths) >= tasks:
-        return scan
-    return scan.repartition(tasks, key)
+    if 2 * len(paths) >= tasks:
+        return None
+    row_groups = sum(files.count_row_groups(spark, path) for path in paths)
+    return tasks if 2 * row_groups < tasks else None
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -57,9 +64,10 @@ def stream_parquet(
 ) -> DataFrame:
     """Follow a Parquet file, or the files that land in a folder, oldest first."""
     reader = file_stream(spark, files_per_batch).schema(table.schema)
-    if files.is_file(spark, path):
-        # A file stream takes a folder or a pattern, so one file is named by a pattern. It may be
-        # a single row group, so its rows are shared out.
-        folder, separator, name = str(path).rpartition("/")
-        return reader.parquet(f"{folder}{separator}{{{name}}}").repartition(table.key)
-    return reader.parquet(str(path))
+    if not files.is_file(spark, path):
+        return reader.parquet(str(path))
+    # A file stream takes a folder or a pattern, so one file is named by a pattern.
+    folder, separator, name = str(path).rpartition("/")
+    rows = reader.parquet(f"{folder}{separator}{{{name}}}")
+    tasks = _tasks_to_spread_over(spark.read.schema(table.schema).parquet(str(path)))
+    return rows.repartition(tasks, table.key) if tasks else rows

@@ -95,15 +95,17 @@ def open_star(spark: SparkSession, data_dir: str) -> StoredStar:
     return StoredStar(spark, data_dir)
 
 
-def stream_arrivals(spark: SparkSession, data_dir: str, per_batch: int | None = None) -> DataFrame:
-    """Follow the facts that a star gains. Pass each batch through ``arrived_star``.
+def stream_arrivals(
+    spark: SparkSession, data_dir: str, columns: Sequence[str], per_batch: int | None = None
+) -> DataFrame:
+    """Follow some columns of the facts that a star gains. Pass each batch to ``arrived_star``.
 
     A ``Warehouse`` is followed by its deliveries, since unfinished ones' files do not count.
     """
     deliveries = DeliveryLog(spark, data_dir)
     if deliveries.exists():
         return deliveries.follow(per_batch)
-    return stream_table(spark, data_dir, FACT_EVENTS, per_batch)
+    return stream_table(spark, data_dir, FACT_EVENTS.with_only(columns), per_batch)
 
 
 def arrived_star(batch: DataFrame, data_dir: str) -> Star:
@@ -112,7 +114,7 @@ def arrived_star(batch: DataFrame, data_dir: str) -> Star:
     if batch.columns == ["delivery"]:
         stored = AppendedTables(spark, data_dir).read(FACT_EVENTS, with_delivery=True)
         facts = stored.where(stored["delivery"].isin([row.delivery for row in batch.collect()]))
-    return open_star(spark, data_dir).replace({FACT_EVENTS: facts.select(FACT_EVENTS.columns)})
+    return open_star(spark, data_dir).replace({FACT_EVENTS: facts})
 
 
 def copy_warehouse(

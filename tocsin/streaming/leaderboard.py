@@ -58,6 +58,7 @@ def stream_severity_leaderboard(
         harm.add(delivery, group_harm(arrived_star(batch, data_dir)))
         board(session).replace(delivery, top_per_group(harm.read(), ["region_txt"], order, limit))
 
-    arrivals = stream_arrivals(spark, data_dir, files_per_batch)
+    needed = ["event_id", LOCATION.column, PRIMARY_GROUP.column, *COUNTS]
+    arrivals = stream_arrivals(spark, data_dir, needed, files_per_batch)
     run_deliveries(arrivals, folder, LEADERBOARD.name, update, poll_seconds)
     return board(spark).read()
