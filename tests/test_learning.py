@@ -1,4 +1,7 @@
-"""Models beat their baselines on held-out rows, never see those rows, and can be reused."""
+"""Models beat their baselines on held-out rows, never see those rows, and can be reused.
+
+The incidents and articles that the tests plant are made up.
+"""
 
 import datetime
 import json

@@ -53,18 +53,25 @@ def fit_topic_model(documents: DataFrame, n_documents: int, n_topics: int) -> Pi
     return PipelineModel([*features, means.fit(PipelineModel(features).transform(documents))])
 
 
-def tag_topics(model: PipelineModel, documents: DataFrame) -> DataFrame:
-    """Add ``topic_id`` and its ``topic_terms``; both are null without any word of the model."""
+def topic_terms(model: PipelineModel) -> list[list[str]]:
+    """For each topic, the words that weigh most in it compared with the other topics."""
     vocabulary = model.stages[0].vocabulary
-    labels = [
-        [vocabulary[index] for index in np.argsort(-centre)[:TERMS_PER_TOPIC] if centre[index] > 0]
-        for centre in model.stages[-1].clusterCenters()
+    centres = np.array(model.stages[-1].clusterCenters())
+    elsewhere = (centres.sum(axis=0) - centres) / max(len(centres) - 1, 1)
+    return [
+        [vocabulary[index] for index in np.argsort(-lead)[:TERMS_PER_TOPIC] if lead[index] > 0]
+        for lead in centres - elsewhere
     ]
+
+
+def tag_topics(model: PipelineModel, documents: DataFrame) -> DataFrame:
+    """Add ``topic_id`` and its ``topic_terms``; both are null without any word of the model."""
+    labels = constant(topic_terms(model), "array<array<string>>")
     has_words = F.size(F.unwrap_udt("counts")["values"]) > 0
     return (
         model.transform(documents)
         .withColumn("topic_id", F.when(has_words, F.col("topic_id")))
-        .withColumn("topic_terms", constant(labels, "array<array<string>>")[F.col("topic_id")])
+        .withColumn("topic_terms", labels[F.col("topic_id")])
     )
 
 
