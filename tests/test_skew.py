@@ -7,7 +7,7 @@ from tests.comparison import assert_same_rows
 from tocsin.functions.literals import small_table
 from tocsin.operators.numbering import number_after, number_rows, number_within
 from tocsin.operators.ranking import SMALL_LIMIT, top_per_group, top_rows
-from tocsin.operators.skew import HotKeys, estimated_bytes, lookup
+from tocsin.operators.skew import HotKeys, estimated_bytes, lookup, scatter
 from tocsin.plans.layout import cluster_by
 
 N_ROWS = 30_000
@@ -71,6 +71,21 @@ def test_few_rows_narrow_a_large_table_before_it_is_shuffled(spark):
     assert_same_rows(unseen, [(key,) for key in range(5000, 5010)])
 
 
+def test_exploded_rows_are_not_mistaken_for_few(spark):
+    session = spark.newSession()
+    rows = session.range(100).selectExpr("explode(sequence(id, id + 999)) AS key")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 2 * estimated_bytes(rows))
+    found = lookup(rows, names(session), "key", "inner", fan_out=1000)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 100 * 1000 - 1
+
+
+def test_salts_do_not_depend_on_the_order_in_which_a_task_gets_its_rows(spark):
+    rows = skewed(spark)
+    reordered = rows.sortWithinPartitions(F.desc("id"))
+    assert_same_rows(*(table.withColumn("salt", scatter(table)) for table in (rows, reordered)))
+
+
 def test_clustering_spreads_hot_values(many_partitions):
     assert largest_partition_share(cluster_by(skewed(many_partitions), ["key"])) < 0.15
 

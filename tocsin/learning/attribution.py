@@ -74,7 +74,7 @@ class AttributionModel:
         """Per ``event_id``, the ``predicted_group`` and its vote share as ``confidence``."""
         asking = _in_contexts(events).select("event_id", *HABITS, "context", "say")
         votes = (
-            lookup(asking, self.shortlists, "context", "inner")
+            lookup(asking, self.shortlists, "context", "inner", fan_out=len(CONTEXTS))
             .groupBy("event_id", *HABITS, "group_name")
             .agg(F.expr("sum(say * share) AS votes"))
         )

@@ -78,7 +78,7 @@ def _candidates(
     that_year = F.sum("count").over(Window.partitionBy("phrase", F.year("day")))
     active_days = incidents.groupBy(place_day).count()
     active_days = active_days.select(*place_day, F.floor(F.log2(that_year)).alias("busyness"))
-    visits = materialize(lookup(shifted, active_days, place_day, "inner"))
+    visits = materialize(lookup(shifted, active_days, place_day, "inner", fan_out=len(gaps)))
 
     key = [*place_day, "agreement", "signature"]
     visited = lookup(incidents, visits.select(place_day).distinct(), place_day, "left_semi")
@@ -87,7 +87,8 @@ def _candidates(
         .groupBy(key)
         .agg(F.count("*").alias("n_tied"), F.min("master_id").alias("match"))
     )
-    agreeing = lookup(_by_agreement(visits, details), index, key, "inner")
+    asking = _by_agreement(visits, details)
+    agreeing = lookup(asking, index, key, "inner", fan_out=2 ** len(details))
     fullest = [F.bit_count("agreement").desc(), "n_tied", "agreement", "match"]
     return first_per_key(agreeing, ["record_id", "gap"], fullest).select(
         "record_id", "gap", "agreement", "busyness", "n_tied", "match"

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from tocsin.functions.literals import empty_table, passing_ids
 from tocsin.maps.markers import LAYERS, MARKER_SCHEMA, Layer
 from tocsin.operators.ranking import checked_limit
+from tocsin.operators.skew import fits_broadcast
 from tocsin.operators.star import Star, place_filter
 from tocsin.schemas import DIM_LOCATION, MAP_REQUESTS
 from tocsin.sources.requests import in_chunks, report_refused
 from tocsin.sources.sinks import publish_table
 from tocsin.sources.tables import read_table
 from tocsin.sources.warehouse import open_star
-from tocsin.workspace import concurrently, fresh_folder, output_path
+from tocsin.workspace import concurrently, fresh_folder, materialize, output_path
 
 
 def answer_layer(star: Star, layer: Layer, requests: list[Row]) -> DataFrame:
@@ -29,6 +30,9 @@ def answer_layer(star: Star, layer: Layer, requests: list[Row]) -> DataFrame:
         }
     )
     places = star[DIM_LOCATION].withColumn("request_id", F.explode(wanted))
+    if not fits_broadcast(places, fan_out=len(requests)):
+        # Requests may repeat every place or want hardly any; the join should know which.
+        places = materialize(places.drop("city"))
     markers = layer.markers(star.replace({DIM_LOCATION: places}), scope=["request_id"])
     beyond_limit = [
         f"request_id = {request.request_id} AND marker_no > {request.top_n}"

@@ -48,7 +48,7 @@ def count_recent_within(places: DataFrame, radius_km: float, days: int, name: st
     probes = _probes(queries, spans, sides)
     for entries, is_last in _levels(points, sides, F.sum("payload")):
         met = (
-            lookup(probes, entries, "cell", "inner")
+            lookup(probes, entries, "cell", "inner", fan_out=2 ** len(sides))
             .where(touches)
             .groupBy(*queries.columns, F.when(~covered, F.col("child")).alias("cell"))
             .agg(F.sum("payload").alias(name))
@@ -86,7 +86,7 @@ def nearest_within(queries: DataFrame, candidates: DataFrame, radius_km: float)
     probes = _probes(queries, _ball(reach), sides)
     for entries, is_last in _levels(points, sides, F.min("payload")):
         met = (
-            lookup(probes, entries, "cell", "inner")
+            lookup(probes, entries, "cell", "inner", fan_out=2 ** len(sides))
             .withColumn("gap", _nearest_corner())
             .where(F.col("gap") <= reach)
             .groupBy(*queries.columns, F.col("child").alias("cell"))

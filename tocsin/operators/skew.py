@@ -21,10 +21,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is known to be within ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(rows: DataFrame, fan_out: int = 1) -> bool:
+    """Whether ``rows`` is known to be within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The optimizer sizes an explode like its input; ``fan_out`` says how much larger it may be.
+    """
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) * fan_out <= settings.autoBroadcastJoinThreshold()
 
 
 def scatter(rows: DataFrame) -> Column:
@@ -40,14 +43,15 @@ class HotKeys:
     decides only how rows are spread, never which rows are joined.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str]):
+    def __init__(self, rows: DataFrame, on: Sequence[str], fan_out: int = 1):
         self._rows = rows
         self._on = on
+        self._fan_out = fan_out
 
     @cached_property
     def is_small(self) -> bool:
         """Whether the whole table is too small for any key to matter."""
-        return fits_broadcast(self._rows)
+        return fits_broadcast(self._rows, self._fan_out)
 
     @cached_property
     def pieces(self) -> dict[int, int]:
@@ -79,6 +83,7 @@ def lookup(
     null_safe: bool = False,
     hot: HotKeys | None = None,
     balanced: bool = False,
+    fan_out: int = 1,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 
@@ -88,14 +93,19 @@ def lookup(
     * if only the rows fit, their keys narrow the table during its scan, so it is never shuffled;
     * otherwise the hot keys, null included, are salted and their table rows repeated to match.
 
-    Pass ``balanced`` when no key repeats among the rows, to spare the search for hot keys.
+    Pass ``balanced`` when no key repeats among the rows, to spare the search for hot keys, and
+    ``fan_out`` as for ``fits_broadcast`` when the rows come from an explode.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    hot = hot or HotKeys(rows, keys)
-    if (how == "inner" and hot.is_small) or fits_broadcast(table):
+    hot = hot or HotKeys(rows, keys, fan_out)
+    if how == "inner" and hot.is_small:
         return _join(rows, table, keys, how, null_safe)
+    # Left to itself, the optimizer might broadcast exploded rows, which it takes for few.
+    is_exploded = fan_out > 1
+    if fits_broadcast(table):
+        return _join(rows, F.broadcast(table) if is_exploded else table, keys, how, null_safe)
 
-    table = narrowed(table, rows, keys, null_safe)
+    table = table.hint("merge") if is_exploded else narrowed(table, rows, keys, null_safe)
     hot_pieces = {} if balanced else hot.pieces
     if not hot_pieces:
         return _join(rows, table, keys, how, null_safe)

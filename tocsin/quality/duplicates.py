@@ -43,7 +43,7 @@ def match_secondary_to_stored(
         .withColumn("event_date", F.date_add("day", "shift"))
     )
     return (
-        lookup(wanted, stored, key, "inner")
+        lookup(wanted, stored, key, "inner", fan_out=2 * max_gap_days + 1)
         .groupBy("src_order")
         .agg(total("n_candidates"), F.expr("min(struct(abs(shift) AS day_gap, event_id)) AS best"))
         .select("src_order", "n_candidates", "best.event_id", "best.day_gap")
