@@ -16,6 +16,7 @@ from tocsin.operators.kernels import local_roots, local_routes
 from tocsin.operators.skew import HotKeys, lookup
 from tocsin.workspace import concurrently, materialize, materialize_measured
 
+_LINKS_PER_PIECE = 1_000_000
 _RANK_STEPS_PER_CHECK = 6
 _RANK_STATE = ("total_weight", "score", "previous")
 
@@ -27,17 +28,19 @@ def both_ways(edges: DataFrame, first: str, second: str, *carried: str) -> DataF
     return edges.selectExpr(f"inline(array({there}, {back}))", *carried)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, n_links: int | None = None) -> DataFrame:
     """Each ``node`` with its ``component``, which is one of that component's nodes.
 
     A pass cuts the sorted links into pieces, of which a hub's links may fill many, and shrinks all
     that is connected within a piece to one root. Roots that share a node are linked in the next
     pass. Roots are drawn at random, so even a long chain shrinks by a constant factor each time.
+    If ``n_links`` is given and they fit into one piece, they need no sorting.
     """
+    is_one_piece = n_links is not None and n_links <= _LINKS_PER_PIECE
     passes = []
     for seed in count():
         homes, progress = materialize_measured(
-            _shrunk(links, seed)
+            _shrunk(links, seed, is_one_piece)
             .groupBy("node")
             .agg(
                 F.min(F.when(F.col("is_home"), F.col("root"))).alias("component"),
@@ -58,13 +61,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     return reduce(refine, reversed(passes))
 
 
-def _shrunk(links: DataFrame, seed: int) -> DataFrame:
+def _shrunk(links: DataFrame, seed: int, is_one_piece: bool) -> DataFrame:
     kind = links.schema["node"].dataType.simpleString()
-    return (
-        links.select("node", "neighbour")
-        .repartitionByRange("node", "neighbour")
-        .sortWithinPartitions("node", "neighbour")
-        .mapInPandas(partial(local_roots, seed=seed), f"node {kind}, root {kind}, is_home boolean")
+    ends = ("node", "neighbour")
+    links = links.select(*ends)
+    if is_one_piece:
+        pieces = links.coalesce(1)
+    else:
+        pieces = links.repartitionByRange(*ends).sortWithinPartitions(*ends)
+    return pieces.mapInPandas(
+        partial(local_roots, seed=seed), f"node {kind}, root {kind}, is_home boolean"
     )
 
 

@@ -47,22 +47,28 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return files.join(output_dir or fresh_folder(spark, "output"), name)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into an intermediate table and return a scan of it.
-
-    This cuts the lineage, and gives later joins the true size of the table to plan with. The
-    table lasts until the enclosing ``intermediate_scope`` or else the application ends.
-    """
-    spark = rows.sparkSession
-    path = fresh_folder(spark, "intermediate")
-    rows.write.parquet(path)
+def intermediate_folder(spark: SparkSession) -> str:
+    """A new, empty folder. It lasts until the ``intermediate_scope`` or the application ends."""
+    folder = fresh_folder(spark, "intermediate")
+    system, location = files.locate(spark, folder)
+    system.mkdirs(location)
     scope = _scoped_tables.get()
     if scope is None:
-        system, location = files.locate(spark, path)
         system.deleteOnExit(location)
     else:
-        scope.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        scope.append(folder)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into an ``intermediate_folder`` and return a scan of it.
+
+    This cuts the lineage, and gives later joins the true size of the table to plan with.
+    """
+    spark = rows.sparkSession
+    folder = intermediate_folder(spark)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
