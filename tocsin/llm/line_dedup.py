@@ -18,7 +18,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tocsin.functions.literals import empty_table
 from tocsin.llm.buckets import read_buckets, shuffle_partitions, write_buckets
 from tocsin.llm.rows import boxed, digest, document_key, lot, text_or_empty, unboxed
 from tocsin.operators.skew import HotKeys, lookup
@@ -145,11 +144,19 @@ class LineIndex:
         )
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        rows = reduce(DataFrame.union, map(self.read, runs), empty_table(self.spark, _RUN_SCHEMA))
-        if len(runs) == 1:
-            return rows
-        holders = F.sort_array(F.array_distinct(F.flatten(F.collect_list("holders"))), asc=False)
-        return rows.groupBy("hash").agg(F.slice(holders, 1, self.min_docs).alias("holders"))
+        """One row per hash of all the runs.
+
+        These are joins and not a grouped union: Spark 4.1 takes a union of bucketed scans to be
+        partitioned, but then reads them without their buckets, and the groups come out split.
+        """
+        both = F.array_union(*(F.coalesce(name, F.array()) for name in ("holders", "others")))
+        largest = F.slice(F.sort_array(both, asc=False), 1, self.min_docs).alias("holders")
+
+        def merge(newer: DataFrame, older: DataFrame) -> DataFrame:
+            older = older.toDF("hash", "others").hint("merge")
+            return newer.join(older, "hash", "full").select("hash", largest)
+
+        return reduce(merge, map(self.read, reversed(runs)))
 
     def _add(self, lines: DataFrame) -> None:
         runs = self.runs()
