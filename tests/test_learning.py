@@ -27,7 +27,7 @@ from tocsin.learning.forecast import forecast_monthly_events
 from tocsin.learning.group_families import cluster_groups_by_targets
 from tocsin.learning.linkage import resolve_events_across_feeds
 from tocsin.learning.topics import description_topics
-from tocsin.learning.weapons import classify_weapon_from_description
+from tocsin.learning.weapons import WeaponModel, classify_weapon_from_description
 from tocsin.schemas import INCIDENTS_RAW, SECONDARY_RAW
 from tocsin.sources.tables import read_table
 from tocsin.sources.warehouse import open_star
@@ -92,11 +92,11 @@ def test_weapons_are_told_from_descriptions(spark, sample_dir, tmp_path):
     assert quality["accuracy"] == pytest.approx(right)
     assert right >= quality["baseline_accuracy"] + 0.3
 
-    saved = PipelineModel.load(str(tmp_path / "weapon_classifier" / "model"))
+    saved = WeaponModel.load(spark, str(tmp_path / "weapon_classifier" / "model"))
     records = read_table(spark, sample_dir, SECONDARY_RAW).join(
         predictions, "src_order", "left_semi"
     )
-    shouted = saved.transform(records.selectExpr("src_order", "upper(description) AS description"))
+    shouted = saved.predict(records.selectExpr("src_order", "upper(description) AS description"))
     compared = ["src_order", "predicted_weapon"]
     assert_same_rows(shouted.select(compared), predictions.select(compared))
 
@@ -265,3 +265,47 @@ def test_linkage_keeps_every_record(spark, sample_dir):
     assert_same_rows(resolved.select("feed", "record_id"), run_sql(records, sample_dir))
     assert resolved.where("master_id IS NULL").isEmpty()
     assert not resolved.where("confidence >= 0.5").isEmpty()
+
+
+def test_any_of_a_hundred_groups_in_one_city_can_be_predicted(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        dim_date=[(day, 2020, 1, day) for day in range(1, 11)],
+        dim_location=[(1, "North", "Aland", "Alpha")],
+        dim_group=[(group, f"Group {group}") for group in range(100)],
+        fact_events=[(i, i // 100 + 1, 1, i % 10, i // 10 % 10, i % 100) for i in range(1000)],
+    )
+    rows = held_out(attribute_unknown_perpetrators(spark, data_dir))
+    assert [row.predicted_group for row in rows] == [row.actual_group for row in rows]
+    assert len(rows) == 200
+
+
+def test_any_of_six_hundred_weapons_can_be_predicted(spark, tmp_path):
+    records = [
+        {"src_order": i, "weapon": f"kind {i // 5}", "description": f"hit with tool{i // 5}"}
+        for i in range(3000)
+    ]
+    data_dir = write_tables(tmp_path, secondary_raw=records)
+    rows = held_out(classify_weapon_from_description(spark, data_dir))
+    assert [row.predicted_weapon for row in rows] == [row.actual_weapon for row in rows]
+    assert len(rows) == 600
+
+
+def test_a_theme_of_one_description_in_a_thousand_is_found(spark, tmp_path):
+    texts = ["blaze smoke", "hostage ransom"] * 5000 + ["poisoned well"] * 10
+    data_dir = write_tables(tmp_path, fact_events=[{"description": text} for text in texts])
+    found = description_topics(spark, data_dir, n_topics=3).collect()
+    assert Counter(" ".join(row.topic_terms) for row in found) == Counter(texts)
+
+
+def test_namesake_cities_of_different_countries_stay_apart(spark, tmp_path):
+    main = [
+        {"src_order": i, "eventid": i, "city": f"Port {i}", "country_txt": "Aland" if i else None}
+        | {"iyear": "2020", "imonth": "3", "iday": "9"}
+        for i in range(30)
+    ]
+    countries = ["Bland", "Bland", None, "Unknown", *[" ALAND"] * 26]
+    secondary = [(i, "9-Mar-20", f"Port {i}", country) for i, country in enumerate(countries)]
+    data_dir = write_tables(tmp_path, incidents_raw=main, secondary_raw=secondary)
+    resolved = resolve_events_across_feeds(spark, data_dir)
+    assert_same_rows(resolved.where("master_id NOT LIKE 'main:%'").select("record_id"), [(1,)])

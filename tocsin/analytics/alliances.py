@@ -83,14 +83,17 @@ def alliance_hops(spark: SparkSession, data_dir: str, n_origins: int = 5) -> Dat
     return hops_from(alliance_links(star), origins).toDF("group_name", "hops", "nearest_origin")
 
 
-def alliance_communities(spark: SparkSession, data_dir: str, resolution: float = 1.0) -> DataFrame:
+def alliance_communities(
+    spark: SparkSession, data_dir: str, resolution: float = 1.0, tolerance: float = 0.001
+) -> DataFrame:
     """Split the networks into coalitions whose members mostly act with each other.
 
     A coalition is connected and is named after its first member. ``loyalty`` is the share of a
     group's joint events that stay inside it. A higher ``resolution`` gives smaller coalitions.
+    The search goes on for as long as it adds more modularity than ``tolerance``.
     """
     links = materialize(alliance_links(open_star(spark, data_dir)))
-    communities = modularity_communities(links, resolution)
+    communities = modularity_communities(links, resolution, tolerance)
     members = materialize(_named_after_first_member(communities, "community", "coalition"))
     theirs = members.selectExpr("node AS neighbour", "coalition AS their_coalition")
     by_coalition = (

@@ -1,10 +1,10 @@
 """Suggest the group behind an unattributed event.
 
 There are far too many groups for a classifier with one weight vector per class, so the model is two
-tables. *Shortlists* hold the most active groups in each context of place and period; an event's
-contexts, from its city in those years to the whole world, vote for their groups. *Habits* hold how
-each group divides its events among attack types, targets and years, and reweigh the votes as in
-naive Bayes.
+tables of counts. *Presence* holds how active each group is in each place, overall and in each
+context of period and method. An event is weighed against all groups of the narrowest place that the
+model knows: its city, its country or the world. *Habits* hold how each group divides its events
+among attack types, targets and years, and reweigh the groups as in naive Bayes.
 """
 
 from dataclasses import dataclass
@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.learning.evaluation import accuracy, report_quality, subset
-from tocsin.operators.ranking import first_per_key, top_per_group
-from tocsin.operators.skew import lookup
+from tocsin.operators.ranking import first_per_key
+from tocsin.operators.skew import HotKeys, lookup
 from tocsin.operators.star import Star
 from tocsin.schemas import DATE, LOCATION, PRIMARY_GROUP
 from tocsin.sources import files
@@ -24,34 +24,30 @@ from tocsin.workspace import concurrently, materialize, output_path
 
 HELD_OUT_DAYS = (5, 10, 15, 20, 25, 30)
 
-# Each context, the weight of its votes and the length of its shortlists. Periods are four years
-# long and come in two phases.
-CONTEXTS = (
-    ("country_txt, city, iyear div 4", 1.0, 3),
-    ("country_txt, city, (iyear + 2) div 4", 1.0, 3),
-    ("country_txt, city", 1.0, 4),
-    ("country_txt, iyear div 4", 0.3, 2),
-    ("'everywhere'", 0.001, 1),
-)
-# Added to a context's number of events, so that a context with few of them has less say.
-CAUTION = 2
+# The places of an event, narrowest first.
+PLACES = {
+    "in_city": "xxhash64('city', struct(country_txt, city))",
+    "in_country": "xxhash64('country', country_txt)",
+    "anywhere": "0L",
+}
+# Each context within a place, and its weight. Periods are four years long and come in two phases.
+CONTEXTS = {
+    "iyear div 4": 1.0,
+    "(iyear + 2) div 4": 1.0,
+    "attacktype_id, '-', targettype_id": 0.3,
+    "'always'": 0.3,
+}
 # Each habit, with the number of values over which a group's unseen choices are spread.
 HABITS = {"attacktype_id": 10, "targettype_id": 15, "iyear": 25}
 
-
-def _in_contexts(events: DataFrame) -> DataFrame:
-    contexts = ", ".join(
-        f"struct(xxhash64({number}, {columns}) AS context, {weight}d AS say, {length} AS length)"
-        for number, (columns, weight, length) in enumerate(CONTEXTS)
-    )
-    return events.selectExpr("*", f"inline(array({contexts}))")
+_CONTEXT_KEYS = [f"xxhash64({number}, {columns})" for number, columns in enumerate(CONTEXTS)]
 
 
 @dataclass(frozen=True)
 class AttributionModel:
-    """The shortlists and habits learned from attributed events."""
+    """The presence and habits learned from attributed events."""
 
-    shortlists: DataFrame
+    presence: DataFrame
     habits: DataFrame
 
     @classmethod
@@ -59,7 +55,7 @@ class AttributionModel:
         """Learn from ``labelled_events`` that have a group, and save the model in ``folder``."""
         tables = concurrently(
             training.sparkSession,
-            lambda: publish_table(_shortlists(training), files.join(folder, "shortlists")),
+            lambda: publish_table(_presence(training), files.join(folder, "presence")),
             lambda: publish_table(_habits(training), files.join(folder, "habits")),
         )
         return cls(*tables)
@@ -67,42 +63,58 @@ class AttributionModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "AttributionModel":
         """Open a model that ``fit`` saved."""
-        paths = (files.join(folder, name) for name in ("shortlists", "habits"))
+        paths = (files.join(folder, name) for name in ("presence", "habits"))
         return cls(*map(spark.read.parquet, paths))
 
     def predict(self, events: DataFrame) -> DataFrame:
-        """Per ``event_id``, the ``predicted_group`` and its vote share as ``confidence``."""
-        asking = _in_contexts(events).select("event_id", *HABITS, "context", "say")
-        votes = (
-            lookup(asking, self.shortlists, "context", "inner", fan_out=len(CONTEXTS))
-            .groupBy("event_id", *HABITS, "group_name")
-            .agg(F.expr("sum(say * share) AS votes"))
+        """Per ``event_id``, the ``predicted_group`` and its share of the score as ``confidence``.
+
+        Events are scored once per *question*: place, year, attack type and target. However busy a
+        place is, it has a bounded number of those.
+        """
+        asking = materialize(self._questions(events))
+        questions = materialize(asking.drop("event_id").distinct())
+        activity = " + ".join(
+            f"{weight}d * coalesce(counts[{key}], 0)"
+            for key, weight in zip(_CONTEXT_KEYS, CONTEXTS.values())
         )
         likelihood = " * ".join(
             f"if({name} IS NULL, 1, (coalesce({name}_counts[{name}], 0) + 0.5d)"
             f" / (n_events + {n_values} * 0.5d))"
             for name, n_values in HABITS.items()
         )
-        return (
-            lookup(votes, self.habits, "group_name", "inner")
-            .withColumn("score", F.expr(f"votes * {likelihood}"))
-            .groupBy("event_id")
+        candidates = lookup(self.presence, self.habits, "group_name", "inner")
+        answers = (
+            lookup(candidates, questions, "place", "inner", hot=HotKeys(self.presence, ["place"]))
+            .withColumn("score", F.expr(f"({activity}) * {likelihood}"))
+            .groupBy("question")
             .agg(
                 F.expr("max_by(group_name, struct(score, group_name)) AS predicted_group"),
                 F.expr("max(score) / sum(score) AS confidence"),
             )
         )
+        answered = lookup(asking, answers, "question", "inner")
+        return answered.select("event_id", "predicted_group", "confidence")
 
+    def _questions(self, events: DataFrame) -> DataFrame:
+        known = self.presence.select("place").distinct()
+        placed = located = events.withColumns({name: F.expr(key) for name, key in PLACES.items()})
+        for name in ("in_city", "in_country"):
+            marks = known.selectExpr(f"place AS {name}", f"place AS known_{name}")
+            placed = lookup(placed, marks, name, hot=HotKeys(located, [name]))
+        place = F.coalesce("known_in_city", "known_in_country", "anywhere").alias("place")
+        question = F.to_json(F.struct(place, *HABITS)).alias("question")
+        return placed.select("event_id", place, *HABITS, question)
 
-def _shortlists(training: DataFrame) -> DataFrame:
-    counts = _in_contexts(training).groupBy("context", "length", "group_name").count()
-    sizes = counts.groupBy("context").agg(F.sum("count").alias("n_events"))
-    longest = max(length for _, _, length in CONTEXTS)
+
+def _presence(training: DataFrame) -> DataFrame:
     return (
-        top_per_group(counts, ["context"], [F.desc("count"), "group_name"], longest)
-        .where("rank <= length")
-        .join(sizes, "context")
-        .selectExpr("context", "group_name", f"count / (n_events + {CAUTION}) AS share")
+        training.selectExpr("*", f"explode(array({', '.join(PLACES.values())})) AS place")
+        .selectExpr("place", "group_name", f"explode(array({', '.join(_CONTEXT_KEYS)})) AS context")
+        .groupBy("place", "group_name", "context")
+        .count()
+        .groupBy("place", "group_name")
+        .agg(F.expr("map_from_entries(collect_list(struct(context, count))) AS counts"))
     )
 
 

@@ -31,7 +31,7 @@ def cluster_groups_by_targets(
     )
     if n_groups:
         vectors = groups.withColumn("features", array_to_vector("shares"))
-        means = KMeans(predictionCol="cluster_id", k=n_clusters, seed=1)
+        means = KMeans(predictionCol="cluster_id", k=n_clusters, seed=1, solver="row")
         clustered = means.fit(vectors).transform(vectors)
     else:
         clustered = groups.withColumn("cluster_id", F.lit(0))

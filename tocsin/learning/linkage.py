@@ -43,8 +43,9 @@ def link_reports(
 ) -> DataFrame:
     """Per ``record_id`` with a candidate, the likeliest ``match`` and the ``confidence`` in it.
 
-    Both inputs have a city as ``phrase``, a ``day`` and the ``details``; incidents have a
-    ``master_id``. The learned worth of each kind of evidence is written to ``evidence_path``.
+    Both inputs have a city as ``phrase``, a ``country``, a ``day`` and the ``details``; incidents
+    have a ``master_id``. Two known countries that differ rule out a link. The learned worth of each
+    kind of evidence is written to ``evidence_path``.
     """
     candidates = materialize(_candidates(reports, incidents, [*gaps, *DECOY_GAPS], details))
     evidence = ["agreement", "busyness", "gap"]
@@ -70,7 +71,8 @@ def _candidates(
 ) -> DataFrame:
     """Per report and gap, the incidents of that day which agree in the most details."""
     place_day = ["phrase", "day"]
-    shifted = reports.select("record_id", *place_day, *details, F.explode(F.lit(gaps)).alias("gap"))
+    gap = F.explode(F.lit(gaps)).alias("gap")
+    shifted = reports.select("record_id", "country", *place_day, *details, gap)
     shifted = shifted.withColumn("day", F.date_sub("day", "gap"))
     first_year, last_year = shifted.agg(F.year(F.min("day")), F.year(F.max("day"))).first()
     incidents = incidents.where(F.year("day").between(first_year, last_year))
@@ -80,15 +82,18 @@ def _candidates(
     active_days = active_days.select(*place_day, F.floor(F.log2(that_year)).alias("busyness"))
     visits = materialize(lookup(shifted, active_days, place_day, "inner", fan_out=len(gaps)))
 
-    key = [*place_day, "agreement", "signature"]
+    # An incident is filed under its country, or "" without one, and under "*" for any country.
+    filed = F.expr("explode(array(coalesce(country, ''), '*'))")
+    sought = F.expr("explode(if(country IS NULL, array('*'), array(country, '')))")
+    key = [*place_day, "country", "agreement", "signature"]
     visited = lookup(incidents, visits.select(place_day).distinct(), place_day, "left_semi")
     index = (
-        _by_agreement(visited, details)
+        _by_agreement(visited.withColumn("country", filed), details)
         .groupBy(key)
         .agg(F.count("*").alias("n_tied"), F.min("master_id").alias("match"))
     )
-    asking = _by_agreement(visits, details)
-    agreeing = lookup(asking, index, key, "inner", fan_out=2 ** len(details))
+    asking = _by_agreement(visits.withColumn("country", sought), details)
+    agreeing = lookup(asking, index, key, "inner", fan_out=2 << len(details))
     fullest = [F.bit_count("agreement").desc(), "n_tied", "agreement", "match"]
     return first_per_key(agreeing, ["record_id", "gap"], fullest).select(
         "record_id", "gap", "agreement", "busyness", "n_tied", "match"
@@ -113,10 +118,12 @@ def _content_id(prefix: str, columns: Sequence[str]) -> Column:
 
 
 def _comparable(records: DataFrame, master_id: Column, group: str) -> DataFrame:
+    country = F.nullif(phrase_key(name_key("country_txt")), F.lit(""))
     return records.select(
         F.col("src_order").alias("record_id"),
         master_id.alias("master_id"),
         F.when(~is_missing("city") & is_known("city"), phrase_key("city")).alias("phrase"),
+        F.when(~is_missing("country_txt"), country).alias("country"),
         real_date().alias("day"),
         F.when(~is_missing(group), name_key(group)).alias("group_key"),
         "nkill",
@@ -141,6 +148,7 @@ def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return news_feed.first_arrivals(arrivals).selectExpr(
         "event_id AS record_id",
         "concat('news:', event_id) AS master_id",
+        "string(NULL) AS country",
         "article_date AS day",
         "title",
     )

@@ -1,30 +1,21 @@
 """Discover recurring themes in event descriptions, by k-means on their TF-IDF vectors."""
 
-import math
-
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (
-    CountVectorizerModel,
-    ElementwiseProduct,
-    Normalizer,
-    StopWordsRemover,
-)
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, Normalizer, StopWordsRemover
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tocsin.functions.literals import constant
 from tocsin.functions.text import words
+from tocsin.operators.ranking import top_per_group
 from tocsin.sources import files
 from tocsin.sources.sinks import publish_table
 from tocsin.sources.warehouse import open_star
-from tocsin.workspace import concurrently, materialize_counted, output_path
+from tocsin.workspace import concurrently, materialize, materialize_counted, output_path
 
-MAX_VOCABULARY = 20_000
-# A word that marks a theme occurs in between these shares of the descriptions.
-RAREST_SHARE, COMMONEST_SHARE = 0.002, 0.6
 TERMS_PER_TOPIC = 6
 
 
@@ -35,44 +26,56 @@ def with_terms(facts: DataFrame) -> DataFrame:
     return facts.withColumn("terms", F.array_except(words(without_digits), stop_words))
 
 
-def fit_topic_model(documents: DataFrame, n_documents: int, n_topics: int) -> PipelineModel | None:
-    """A model from ``terms`` to ``topic_id``; None if no word recurs enough to mark a theme."""
-    fewest = max(2, RAREST_SHARE * n_documents)
-    usable = F.col("count").between(fewest, COMMONEST_SHARE * n_documents)
-    counted = documents.select(F.explode("terms").alias("term")).groupBy("term").count()
-    vocabulary = dict(counted.where(usable).orderBy(F.desc("count"), "term").take(MAX_VOCABULARY))
-    if not vocabulary:
+def fit_topic_model(
+    documents: DataFrame, n_documents: int, n_topics: int, n_buckets: int = 1 << 15
+) -> PipelineModel | None:
+    """A model from ``terms`` to ``topic_id``; None if no word could mark a theme.
+
+    All terms are hashed into ``n_buckets``. A bucket weighs more the rarer it is, but nothing if
+    just one description has it, since that ties no two together.
+    """
+    hashing = HashingTF(inputCol="terms", outputCol="counts", numFeatures=n_buckets, binary=True)
+    buckets = hashing.transform(documents).select(F.explode(F.unwrap_udt("counts")["indices"]))
+    weights = np.zeros(n_buckets)
+    for bucket, count in buckets.groupBy("col").count().collect():
+        weights[bucket] = np.log(n_documents / count) * (1 - 1 / count)
+    if not weights.any():
         return None
-    rarity = Vectors.dense([math.log(n_documents / count) for count in vocabulary.values()])
+    scaling = Vectors.dense(weights)
     features = [
-        CountVectorizerModel.from_vocabulary(list(vocabulary), "terms", "counts"),
-        ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="weights"),
+        hashing,
+        ElementwiseProduct(scalingVec=scaling, inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
     ]
-    means = KMeans(k=n_topics, predictionCol="topic_id", tol=0.01, seed=1)
+    # The block solver fails if there are fewer distinct points than clusters.
+    means = KMeans(k=n_topics, predictionCol="topic_id", tol=0.01, seed=1, solver="row")
     return PipelineModel([*features, means.fit(PipelineModel(features).transform(documents))])
 
 
-def topic_terms(model: PipelineModel) -> list[list[str]]:
-    """For each topic, the words that weigh most in it compared with the other topics."""
-    vocabulary = model.stages[0].vocabulary
-    centres = np.array(model.stages[-1].clusterCenters())
-    elsewhere = (centres.sum(axis=0) - centres) / max(len(centres) - 1, 1)
-    return [
-        [vocabulary[index] for index in np.argsort(-lead)[:TERMS_PER_TOPIC] if lead[index] > 0]
-        for lead in centres - elsewhere
-    ]
+def tag_topics(model: PipelineModel, documents: DataFrame) -> DataFrame:
+    """Add ``topic_id``, which is null without any word that has weight."""
+    has_words = F.array_max(F.unwrap_udt("weights")["values"]) > 0
+    topic_id = F.when(has_words, F.col("topic_id")).alias("topic_id")
+    return model.transform(documents).select(*documents.columns, topic_id)
 
 
-def tag_topics(model: PipelineModel, documents: DataFrame) -> DataFrame:
-    """Add ``topic_id`` and its ``topic_terms``; both are null without any word of the model."""
-    labels = constant(topic_terms(model), "array<array<string>>")
-    has_words = F.size(F.unwrap_udt("counts")["values"]) > 0
-    return (
-        model.transform(documents)
-        .withColumn("topic_id", F.when(has_words, F.col("topic_id")))
-        .withColumn("topic_terms", labels[F.col("topic_id")])
+def topic_terms(tagged: DataFrame, n_topics: int) -> list[list[str]]:
+    """For each topic, the words that its descriptions use most compared with all the others."""
+    tagged = tagged.where("topic_id IS NOT NULL")
+    sizes = dict(tagged.groupBy("topic_id").count().collect())
+    size = F.lit([sizes.get(topic, 0) for topic in range(n_topics)])[F.col("topic_id")]
+    uses_elsewhere = F.sum("count").over(Window.partitionBy("term")) - F.col("count")
+    lead = F.col("count") / size - uses_elsewhere / F.greatest(sum(sizes.values()) - size, F.lit(1))
+    leads = (
+        tagged.select("topic_id", F.explode("terms").alias("term"))
+        .groupBy("topic_id", "term")
+        .count()
+        .withColumn("lead", lead)
+        .where("lead > 0")
     )
+    leading = top_per_group(leads, ["topic_id"], [F.desc("lead"), "term"], TERMS_PER_TOPIC)
+    ranked = sorted(leading.select("rank", "topic_id", "term").collect())
+    return [[row.term for row in ranked if row.topic_id == topic] for topic in range(n_topics)]
 
 
 def description_topics(
@@ -89,7 +92,9 @@ def description_topics(
         return documents.selectExpr(
             "event_id", "int(NULL) AS topic_id", "cast(NULL AS array<string>) AS topic_terms"
         )
-    tagged = tag_topics(model, documents).select("event_id", "topic_id", "topic_terms")
+    tagged = materialize(tag_topics(model, documents))
+    names = constant(topic_terms(tagged, n_topics), "array<array<string>>")[F.col("topic_id")]
+    tagged = tagged.select("event_id", "topic_id", names.alias("topic_terms"))
     topics, _ = concurrently(
         spark,
         lambda: publish_table(tagged, files.join(folder, "event_topics")),

@@ -1,47 +1,88 @@
 """Tell a second-feed record's weapon from its description, with naive Bayes on its words."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tocsin.functions.cells import is_missing, present
-from tocsin.functions.literals import constant
-from tocsin.functions.text import WORD_PATTERN
+from tocsin.functions.text import words
 from tocsin.learning.evaluation import accuracy, report_quality, subset_by_position
+from tocsin.operators.ranking import first_per_key
+from tocsin.operators.skew import lookup
 from tocsin.schemas import SECONDARY_RAW, UNKNOWN
 from tocsin.sources import files
 from tocsin.sources.sinks import publish_table
 from tocsin.sources.tables import read_feed
-from tocsin.workspace import concurrently, output_path
+from tocsin.workspace import materialize, output_path
 
-# The model has one weight per class and hashed word, so these two bound its size. Labels beyond
-# the commonest are stray spellings, which it would not predict anyway.
-MAX_CLASSES = 100
-WORD_BUCKETS = 1 << 12
-# Most buckets stay empty, so the usual count of 1 in each would swamp the smaller classes.
+# Most words never occur with most weapons, so the usual count of 1 would swamp the rarer weapons.
 SMOOTHING = 0.05
 
 
-def fit_weapon_model(training: DataFrame) -> PipelineModel | None:
-    """A model from ``description`` to ``predicted_weapon``; None without training rows.
+def _terms() -> Column:
+    return F.array_distinct(words("description"))
+
 
-    The labels of its last stage run from the commonest to the rarest.
+@dataclass(frozen=True)
+class WeaponModel:
+    """Naive Bayes as two tables, so that neither the words nor the weapons are limited in number.
+
+    ``weights`` has a row for each word and weapon that occur together. ``weapons`` has each one's
+    numbers of records and words.
     """
-    counted = training.groupBy("actual_weapon").count().orderBy(F.desc("count"), "actual_weapon")
-    weapons = [row.actual_weapon for row in counted.take(MAX_CLASSES)]
-    if not weapons:
-        return None
-    features = [
-        RegexTokenizer(inputCol="description", outputCol="words", pattern=WORD_PATTERN, gaps=False),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True),
-    ]
-    label = F.array_position(constant(weapons, "array<string>"), F.col("actual_weapon")) - 1
-    examples = training.withColumn("label", label).where("label >= 0")
-    classifier = NaiveBayes(smoothing=SMOOTHING).fit(PipelineModel(features).transform(examples))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_weapon", labels=weapons)
-    return PipelineModel([*features, classifier, naming])
+
+    weights: DataFrame
+    weapons: DataFrame
+
+    @classmethod
+    def fit(cls, training: DataFrame, folder: str) -> "WeaponModel":
+        """Learn from each ``description`` and ``actual_weapon``; save the model in ``folder``."""
+        examples = training.select(F.col("actual_weapon").alias("weapon"), _terms().alias("terms"))
+        weapons = publish_table(
+            examples.groupBy("weapon").agg(
+                F.count("*").alias("n_records"), F.sum(F.size("terms")).alias("n_terms")
+            ),
+            files.join(folder, "weapons"),
+        )
+        together = examples.select("weapon", F.explode("terms").alias("term"))
+        counts = materialize(together.groupBy("term", "weapon").count())
+        unseen_mass = counts.select("term").distinct().count() * SMOOTHING
+        weights = lookup(counts, weapons, "weapon", "inner").select(
+            "term",
+            "weapon",
+            F.log1p(F.col("count") / SMOOTHING).alias("lift"),
+            F.log("n_records").alias("prior"),
+            F.log(SMOOTHING / (F.col("n_terms") + unseen_mass)).alias("floor"),
+            # Summed over a record's matches, these shares count its known words.
+            (1 / F.count("*").over(Window.partitionBy("term"))).alias("share"),
+        )
+        return cls(publish_table(weights, files.join(folder, "weights")), weapons)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "WeaponModel":
+        """Open a model that ``fit`` saved."""
+        paths = (files.join(folder, name) for name in ("weights", "weapons"))
+        return cls(*map(spark.read.parquet, paths))
+
+    def commonest(self) -> Column:
+        """The weapon with the most training records, or null without any."""
+        first = self.weapons.orderBy(F.desc("n_records"), "weapon").first()
+        return F.lit(first and first.weapon).cast("string")
+
+    def predict(self, records: DataFrame) -> DataFrame:
+        """Per ``src_order``, the likeliest weapon that shares a word, or else the commonest."""
+        terms = materialize(records.select("src_order", F.explode_outer(_terms()).alias("term")))
+        n_known = F.sum("share").over(Window.partitionBy("src_order"))
+        scored = (
+            lookup(terms, self.weights, "term")
+            .groupBy("src_order", "weapon", "prior", "floor")
+            .agg(F.sum("lift").alias("lift"), F.sum("share").alias("share"))
+            .withColumn("score", F.round(F.expr("prior + lift") + F.col("floor") * n_known, 9))
+        )
+        best = first_per_key(scored, ["src_order"], [F.desc("score"), "weapon"])
+        predicted = F.coalesce("weapon", self.commonest()).alias("predicted_weapon")
+        return best.select("src_order", predicted)
 
 
 def classify_weapon_from_description(
@@ -56,21 +97,15 @@ def classify_weapon_from_description(
         .withColumn("subset", subset_by_position("actual_weapon"))
     )
     asked = records.where("subset != 'train'")
-    known = ["src_order", "subset", "actual_weapon"]
-    model = fit_weapon_model(records.where("subset = 'train'"))
-    if model is None:
-        return asked.selectExpr(*known, "string(NULL) AS predicted_weapon")
-
-    predicted = model.transform(asked).select(*known, "predicted_weapon")
-    predictions, _ = concurrently(
-        spark,
-        lambda: publish_table(predicted, files.join(folder, "predictions")),
-        lambda: model.write().overwrite().save(files.join(folder, "model")),
+    model = WeaponModel.fit(records.where("subset = 'train'"), files.join(folder, "model"))
+    known = asked.select("src_order", "subset", "actual_weapon")
+    predictions = publish_table(
+        known.join(model.predict(asked), "src_order"), files.join(folder, "predictions")
     )
     report_quality(
         predictions.where("subset = 'test'"),
         folder,
         accuracy=accuracy(F.col("predicted_weapon"), "actual_weapon"),
-        baseline_accuracy=accuracy(F.lit(model.stages[-1].getLabels()[0]), "actual_weapon"),
+        baseline_accuracy=accuracy(model.commonest(), "actual_weapon"),
     )
     return predictions

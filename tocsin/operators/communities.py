@@ -1,5 +1,7 @@
 """Communities of an undirected graph by the Louvain method, with all nodes moving at once."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,30 +10,28 @@ from tocsin.operators.graph import connected_components
 from tocsin.operators.skew import HotKeys, lookup
 from tocsin.workspace import materialize, materialize_measured
 
-# The search ends with the first level whose moves could add less modularity than this.
-MIN_GAIN = 0.02
-MAX_LEVELS = 20
-
 
-def modularity_communities(links: DataFrame, resolution: float = 1.0) -> DataFrame:
+def modularity_communities(
+    links: DataFrame, resolution: float = 1.0, tolerance: float = 0.001
+) -> DataFrame:
     """Each ``node`` of the stored, weighted ``links`` with its ``community``, a connected set.
 
     On each level nodes move to the neighbouring community that adds the most modularity, and the
-    communities then become the nodes of the next level.
+    communities then become the nodes of the next level. Both go on for as long as they add more
+    modularity than ``tolerance``.
     """
+    if tolerance <= 0:
+        raise ValueError(f"The tolerance must be above 0, not {tolerance}.")
     members = links.select("node").distinct().withColumn("community", F.col("node"))
     graph = links
-    for level in range(MAX_LEVELS):
-        moved, on_offer = _move_nodes(graph, resolution, level)
+    while (moved := _move_nodes(graph, resolution, tolerance)) is not None:
         renamed = moved.selectExpr("node AS community", "community AS merged")
         members = lookup(members, renamed, "community").selectExpr("node", "merged AS community")
-        if on_offer < MIN_GAIN:
-            break
-        ends = _with_communities(graph, moved)
-        between = ends.groupBy("own", "other").agg(total("weight"))
+        between = _with_communities(graph, moved).groupBy("own", "other").agg(total("weight"))
+        members = materialize(members)
         graph = materialize(between.toDF("node", "neighbour", "weight"))
 
-    inside = _with_communities(links, materialize(members)).selectExpr(
+    inside = _with_communities(links, members).selectExpr(
         "node", "if(own = other, neighbour, node) AS neighbour"
     )
     return connected_components(inside.distinct()).toDF("node", "community")
@@ -45,8 +45,8 @@ def _with_communities(links: DataFrame, members: DataFrame) -> DataFrame:
     return links
 
 
-def _move_nodes(links: DataFrame, resolution: float, level: int) -> tuple[DataFrame, float]:
-    """Each node's ``community`` after it may have moved, and the modularity that was on offer."""
+def _move_nodes(links: DataFrame, resolution: float, tolerance: float) -> DataFrame | None:
+    """Each node's ``community`` once moving has stopped paying, or None if it never paid."""
     degrees = links.groupBy("node").agg(F.sum("weight").alias("degree"))
     state, graph = materialize_measured(
         degrees.withColumn("community", F.col("node")), volume=F.sum("degree")
@@ -57,21 +57,31 @@ def _move_nodes(links: DataFrame, resolution: float, level: int) -> tuple[DataFr
     outward = lookup(links.where("node != neighbour"), state, "node", "inner", hot=hot)
     paths = materialize(outward.drop("community").unionByName(staying))
 
-    # Moving only down a random order of the communities, and then only up, prevents swaps.
-    is_down = F.xxhash64("best", F.lit(level)) < F.xxhash64("own", F.lit(level))
-    volume, gains = graph["volume"] or 1, []
-    for may_move in (is_down, ~is_down):
-        choice = F.when((F.col("gain") > 0) & may_move, F.col("best")).otherwise(F.col("own"))
-        options = _best_options(paths, state, resolution / volume, hot)
-        state, offered = materialize_measured(
-            options.select("node", "degree", choice.alias("community"), "gain"), gain=F.sum("gain")
+    # Nodes that move at once can undo each other's gains, so each state's modularity is measured
+    # while its successor is made, and the best state wins.
+    volume, states, qualities = graph["volume"] or 1, [], []
+    for step in count():
+        # Moving only down a random order of the communities, and then only up, prevents swaps.
+        is_down = F.xxhash64("best", F.lit(step // 2)) < F.xxhash64("own", F.lit(step // 2))
+        moves = (F.col("gain") > 0) & (is_down == bool(step % 2))
+        choice = F.when(moves, F.col("best")).otherwise(F.col("own")).alias("community")
+        states.append(state)
+        state, measured = materialize_measured(
+            _best_options(paths, state, resolution / volume, hot).select(
+                "node", "degree", choice, "gain", "worth"
+            ),
+            on_offer=2 * F.sum("gain") / volume,
+            quality=F.sum("worth") / volume,
         )
-        gains.append(offered["gain"] or 0)
-    return state, 2 * max(gains) / volume
+        qualities.append(measured["quality"] or 0)
+        has_stalled = step > 1 and max(qualities[-2:]) <= max(qualities[:-2]) + tolerance
+        if has_stalled or (measured["on_offer"] or 0) <= tolerance:
+            best = max(qualities)
+            return states[qualities.index(best)] if best > qualities[0] + tolerance else None
 
 
 def _best_options(paths: DataFrame, state: DataFrame, crowding: float, hot: HotKeys) -> DataFrame:
-    """Per node, its ``own`` and its ``best`` community and the ``gain`` in weight of moving."""
+    """Per node, its ``own`` community's ``worth``, its ``best`` one and the ``gain`` of moving."""
     volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
     neighbours = state.selectExpr("node AS neighbour", "community")
     sized = lookup(neighbours, volumes, "community", "inner")
@@ -86,5 +96,6 @@ def _best_options(paths: DataFrame, state: DataFrame, crowding: float, hot: HotK
             F.expr("max(if(is_own, community, NULL)) AS own"),
             F.expr("max_by(community, struct(worth, community)) AS best"),
             F.expr("max(worth) - max(if(is_own, worth, NULL)) AS gain"),
+            F.expr("max(if(is_own, worth, NULL)) AS worth"),
         )
     )

@@ -1,13 +1,11 @@
 """Nearest neighbours by cosine: exactly among a few candidates, or approximately among all.
 
-The approximate search is an inverted-file index. Some of the vectors serve as pivots. Every vector
-is a member of its nearest pivot's cell and searches the few cells nearest to it. A crowded cell is
-dealt into hands of bounded size, of which a search sees one: where vectors lie that densely, any
-hand holds very close ones. So the work per vector is constant, and no task outgrows its memory even
-if a third of the vectors are equal.
+The approximate search merges equal vectors and sorts the rest into a tree of cells. A crowded cell
+is split among some of its members, the *pivots*, by similarity, until no cell is crowded. Each
+vector follows its few nearest pivots down the tree and searches all members of the cells that it
+reaches. So the work per vector grows with the logarithm of their number, and every task is bounded.
 """
 
-import math
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -17,11 +15,11 @@ from pyspark.sql import functions as F
 
 from tocsin.operators.kernels import best_matches
 from tocsin.operators.ranking import top_per_group
+from tocsin.operators.skew import lookup
 from tocsin.workspace import materialize, materialize_counted
 
-CELL_SIZE = 200
-MAX_CELLS = 4096
-MEMBERS_PER_TASK = 2000
+CELL_SIZE = 600
+PIVOTS_PER_SPLIT = 32
 SEARCHES_PER_TASK = 5000
 
 
@@ -56,66 +54,77 @@ def closest_candidates(
     return vectors.select("name", "vector").mapInPandas(rank, schema)
 
 
-def cosine_neighbours(vectors: DataFrame, k: int, cells_searched: int = 6) -> DataFrame:
+def cosine_neighbours(vectors: DataFrame, k: int, cells_searched: int = 8) -> DataFrame:
     """For each ``name``, up to ``k`` others as ``neighbour``, with ``similarity`` and ``rank``.
 
     ``vectors`` has one row per ``name``, a string, and a ``vector`` of length 1. Searching more
     cells brings the answer closer to the exact one.
     """
-    vectors, n_vectors = materialize_counted(vectors)
-    visits = materialize(_visits(vectors, n_vectors, cells_searched))
-    loads = visits.groupBy("cell").agg(
-        F.ceil(F.count_if("is_member") / MEMBERS_PER_TASK).alias("hands"),
-        F.ceil(F.count("*") / SEARCHES_PER_TASK).alias("tasks"),
+    point = F.sha2(F.expr("string(transform(vector, x -> round(x, 12)))"), 256)
+    named = materialize(vectors.withColumn("point", point))
+    # Equal vectors tie, so one name more than k of each is all that any answer needs.
+    delegates = materialize(top_per_group(named, ["point"], ["name"], k + 1))
+    visits = _visits(delegates.where("rank = 1").select("point", "vector"), cells_searched)
+    near = _best_in_cell(visits, visits.where("is_member"), k + 1)
+    near = materialize(top_per_group(near, ["point"], [F.desc("similarity"), "other"], k + 1))
+    names = delegates.selectExpr("point AS other", "name AS neighbour")
+    order = [F.desc("similarity"), "neighbour"]
+    offered = top_per_group(lookup(near, names, "other", "inner"), ["point"], order, k + 1)
+    found = lookup(named.select("name", "point"), offered, "point", "inner")
+    others = found.where("name != neighbour").select("name", "neighbour", "similarity")
+    return top_per_group(others, ["name"], order, k)
+
+
+def _visits(points: DataFrame, cells_searched: int) -> DataFrame:
+    """Each point once per ``cell`` that it searches. In one of them it ``is_member``."""
+    visits = points.selectExpr("*", "0L AS cell", "true AS is_member", "1d AS similarity")
+    while True:
+        members = visits.where("is_member")
+        sizes = members.groupBy("cell").count()
+        crowded, n_crowded = materialize_counted(sizes.where(F.col("count") > CELL_SIZE))
+        if not n_crowded:
+            return visits
+        moving = materialize(lookup(visits, crowded, "cell", "left_semi").drop("similarity"))
+        drawn = [F.xxhash64("cell", "point")]
+        pivots = top_per_group(moving.where("is_member"), ["cell"], drawn, PIVOTS_PER_SPLIT)
+        steps = _best_in_cell(moving, pivots, cells_searched).join(moving, ["point", "cell"])
+        deeper = steps.withColumns(
+            {"cell": F.xxhash64("cell", "other"), "is_member": F.expr("is_member AND is_best")}
+        )
+        options = lookup(visits, crowded, "cell", "left_anti").unionByName(
+            deeper.select(visits.columns)
+        )
+        order = [F.desc("is_member"), F.desc("similarity"), "cell"]
+        visits = materialize(top_per_group(options, ["point"], order, cells_searched).drop("rank"))
+
+
+def _best_in_cell(visits: DataFrame, held: DataFrame, k: int) -> DataFrame:
+    """Per visit, as ``other``, the ``k`` most similar of the few points ``held`` in its cell."""
+    loads = visits.groupBy("cell").agg(F.ceil(F.count("*") / SEARCHES_PER_TASK).alias("tasks"))
+    asking = lookup(visits, loads, "cell").selectExpr(
+        "cell", "pmod(xxhash64(point), tasks) AS task", "point", "vector"
     )
-    # There are at most MAX_CELLS loads.
-    loads = loads.where("hands > 0").withColumn("tasks", F.greatest("hands", "tasks"))
-    placed = visits.join(F.broadcast(loads), "cell")
-    searches = placed.selectExpr("cell", "pmod(xxhash64(name), tasks) AS task", "name", "vector")
-    members = placed.where("is_member").selectExpr(
+    offering = held.join(loads, "cell").selectExpr(
         "cell AS home_cell",
-        "explode(sequence(pmod(xxhash64(name), hands), tasks - 1, hands)) AS home_task",
-        "name AS neighbour",
-        "vector AS home_vector",
+        "explode(sequence(0L, tasks - 1)) AS home_task",
+        "point AS other",
+        "vector AS other_vector",
     )
 
-    def search(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        if asking.empty or held.empty:
+    def search(asked: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
+        if asked.empty or offered.empty:
             return pd.DataFrame()
-        scores = np.stack(asking["vector"]) @ np.stack(held["home_vector"]).T
-        rows, columns = best_matches(scores, k + 1)
-        return pd.DataFrame(
-            {
-                "name": asking["name"].to_numpy()[rows],
-                "neighbour": held["neighbour"].to_numpy()[columns],
-                "similarity": scores[rows, columns],
-            }
+        scores = np.stack(asked["vector"]) @ np.stack(offered["other_vector"]).T
+        # Lots decide between scores that only rounding tells apart, so every cell can be split.
+        hashes = (pd.util.hash_array(ids.to_numpy()) for ids in (asked["point"], offered["other"]))
+        decided = scores + np.multiply.outer(*hashes) * 1e-32
+        rows, columns = best_matches(decided, k)
+        return asked.iloc[rows][["point", "cell"]].assign(
+            other=offered["other"].to_numpy()[columns],
+            similarity=scores[rows, columns],
+            is_best=decided.argmax(axis=1)[rows] == columns,
         )
 
-    found = (
-        searches.groupBy("cell", "task")
-        .cogroup(members.groupBy("home_cell", "home_task"))
-        .applyInPandas(search, "name string, neighbour string, similarity double")
-        .where("name != neighbour")
-    )
-    return top_per_group(found, ["name"], [F.desc("similarity"), "neighbour"], k)
-
-
-def _visits(vectors: DataFrame, n_vectors: int, cells_searched: int) -> DataFrame:
-    """Each vector once per cell that it searches, as a member in the nearest."""
-    n_cells = min(math.ceil(n_vectors / CELL_SIZE), MAX_CELLS)
-    drawn = vectors.orderBy(F.hash("name"), "name").select("vector").take(n_cells)
-    pivots = np.array(sorted({tuple(row.vector) for row in drawn}), dtype=np.float32)
-
-    @F.pandas_udf("array<int>")
-    def nearest_cells(batch: pd.Series) -> pd.Series:
-        ranked = []
-        for chunk in np.array_split(np.stack(batch), math.ceil(len(batch) / 1000)):
-            scores = chunk @ pivots.T
-            cells = best_matches(scores, cells_searched)[1].reshape(len(chunk), -1)
-            order = np.argsort(-np.take_along_axis(scores, cells, axis=1), axis=1)
-            ranked.extend(np.take_along_axis(cells, order, axis=1))
-        return pd.Series(ranked)
-
-    listed = vectors.select("*", F.posexplode(nearest_cells("vector")).alias("choice", "cell"))
-    return listed.selectExpr("name", "vector", "cell", "choice = 0 AS is_member")
+    schema = "point string, cell bigint, other string, similarity double, is_best boolean"
+    tasks = asking.groupBy("cell", "task").cogroup(offering.groupBy("home_cell", "home_task"))
+    return tasks.applyInPandas(search, schema)
