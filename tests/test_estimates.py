@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, query_facts, sorted_rows
+from tests.tables import write_tables
 from tocsin.analytics.casualties import approx_severity_percentiles
 from tocsin.analytics.diversity import approx_group_diversity
 from tocsin.analytics.geography import group_median_centres
@@ -79,8 +80,11 @@ def test_similar_groups(spark, any_dir):
     )
 
 
-def test_neighbours_among_many_vectors_of_which_a_third_are_equal(as_if_large, monkeypatch):
-    monkeypatch.setattr(neighbours, "MEMBERS_PER_TASK", 600)
+@pytest.mark.parametrize("cell_size", [600, 100])
+def test_neighbours_among_many_vectors_of_which_a_third_are_equal(
+    as_if_large, monkeypatch, cell_size
+):
+    monkeypatch.setattr(neighbours, "CELL_SIZE", cell_size)
     monkeypatch.setattr(neighbours, "SEARCHES_PER_TASK", 900)
     vectors = np.random.default_rng(1).dirichlet(np.full(18, 0.2), size=6000)
     vectors[::3] = vectors[0]
@@ -91,6 +95,17 @@ def test_neighbours_among_many_vectors_of_which_a_third_are_equal(as_if_large, m
     assert_mostly_nearest(found.collect(), names, vectors, 5)
 
 
+def test_similar_groups_among_more_than_a_thousand_target_types(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        dim_group=[(0, "Red"), (1, "Blue")],
+        dim_target_type=[(target, f"Target {target}") for target in range(1200)],
+        fact_events=[(i, None, None, None, i // 2, i % 2) for i in range(2400)],
+    )
+    expected = [("Red", 1, "Blue", 1.0), ("Blue", 1, "Red", 1.0)]
+    assert_same_rows(approx_similar_groups(spark, data_dir), expected)
+
+
 def mean_distances(points, weights, centres):
     return np.abs(np.atleast_1d(centres)[:, None] - points) @ weights / weights.sum()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tocsin.functions.literals import small_table
 from tocsin.functions.measures import centre, severity, totals
 from tocsin.operators.ranking import ascending, top_rows
-from tocsin.operators.star import Star
+from tocsin.operators.star import Star, per_scope
 from tocsin.schemas import ATTACK_TYPE, COUNTS, DATE, FACT_EVENTS, LOCATION, PRIMARY_GROUP
 from tocsin.sources.sinks import publish_json
 from tocsin.sources.warehouse import open_star
@@ -43,7 +43,7 @@ def most_lethal_attack_types(
 def country_severity(star: Star, scope: Sequence[str] = ()) -> DataFrame:
     """Per country, the mean severity of its events that have both counts, and the centre of all.
 
-    Here and in other reports, ``scope`` names further location columns to keep results apart by.
+    Here and in other reports, ``scope`` keeps results apart as ``per_scope`` describes.
     """
     by_location = star.totals_by(
         LOCATION,
@@ -51,7 +51,7 @@ def country_severity(star: Star, scope: Sequence[str] = ()) -> DataFrame:
         F.sum(_fact_severity()).alias("severity"),
         F.count(_fact_severity()).alias("n_counted"),
     )
-    return by_location.groupBy(*scope, "country_txt").agg(
+    return per_scope(by_location, scope).groupBy(*scope, "country_txt").agg(
         F.expr("try_divide(sum(severity), sum(n_counted)) AS avg_severity"), *centre("n_rows")
     )
 

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tocsin.functions.measures import centre_from_parts, centre_parts, total
+from tocsin.functions.measures import centre_from_parts, centre_parts, total, totals
 from tocsin.operators.ranking import ascending, top_per_group, top_rows
 from tocsin.operators.skew import lookup
-from tocsin.operators.star import Star
+from tocsin.operators.star import Star, per_scope
 from tocsin.schemas import ATTACK_TYPE, DATE, DIM_DATE, DIM_LOCATION, LOCATION, PRIMARY_GROUP
 from tocsin.sources.sinks import publish_table
 from tocsin.sources.warehouse import open_star
@@ -33,6 +33,9 @@ def most_diverse(
         .groupBy(*keys, "primary_group_id")
         .agg(*centre_parts())
     )
+    if scope:
+        parts = by_id.drop(*keys, "primary_group_id").columns
+        by_id = per_scope(by_id, scope).groupBy(*keys, "primary_group_id").agg(*totals(*parts))
     members = materialize(star.label(by_id, PRIMARY_GROUP))
     sizes = members.groupBy(keys).count()
     winners = top_per_group(sizes, scope, [F.desc("count"), *ascending(*pair)], limit)

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tocsin.functions.measures import centre_from_parts, centre_parts, total, totals
+from tocsin.functions.text import is_known
 from tocsin.operators.ranking import ascending, top_per_group
-from tocsin.operators.star import Star
+from tocsin.operators.star import Star, per_scope
 from tocsin.schemas import (
     COUNTS,
     DATE,
+    DIM_DATE,
+    DIM_LOCATION,
     GROUP_ROLES,
     LOCATION,
     PRIMARY_GROUP,
@@ -32,7 +35,7 @@ def most_active_groups(star: Star, limit: int | None, scope: Sequence[str] = ())
         .agg(F.count("event_id").alias("event_count"), *centre_parts())
     )
     by_name = (
-        star.label(by_id, PRIMARY_GROUP)
+        per_scope(star.label(by_id, PRIMARY_GROUP), scope)
         .groupBy(*region, "group_name")
         .agg(total("event_count"), *centre_from_parts())
     )
@@ -132,3 +135,53 @@ def group_attack_waves(spark: SparkSession, data_dir: str, quiet_days: int = 30)
         )
         .drop("wave")
     )
+
+
+def group_spread_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per named group and active year, the countries that it entered, returned to and left.
+
+    An event in a known country counts once for each group in any of its roles. Each year is
+    compared with the group's previous active year, however long ago that was.
+    """
+    star = (
+        open_star(spark, data_dir)
+        .with_named_groups()
+        .where(DIM_DATE, "iyear IS NOT NULL")
+        .where(DIM_LOCATION, is_known("country_txt"))
+    )
+    line_ups = (
+        star.events(*ROLE_IDS, inner=[DATE, LOCATION])
+        .groupBy(*ROLE_IDS, "iyear", "country_txt")
+        .agg(F.count("*").alias("n_events"))
+    )
+    # From here on a group has at most one row per year and country.
+    visits = (
+        star.attach(line_ups, *GROUP_ROLES, how="left")
+        .withColumn("member", F.explode(F.array_distinct(F.array_compact(F.array(*ROLE_NAMES)))))
+        .groupBy(F.col("member").alias("group_name"), "iyear", "country_txt")
+        .agg(total("n_events"))
+        .repartition("group_name")
+    )
+    first_year = F.min("iyear").over(Window.partitionBy("group_name", "country_txt"))
+    history = Window.partitionBy("group_name").orderBy("iyear")
+    return (
+        visits.withColumn("is_first", F.col("iyear") == first_year)
+        .groupBy("group_name", "iyear")
+        .agg(
+            total("n_events"),
+            F.expr("sort_array(collect_list(country_txt)) AS countries"),
+            F.expr("sort_array(collect_list(country_txt) FILTER (WHERE is_first)) AS entered"),
+        )
+        .withColumn("previous_year", F.lag("iyear").over(history))
+        .withColumn("before", F.coalesce(F.lag("countries").over(history), F.array()))
+        .selectExpr(
+            "group_name",
+            "iyear",
+            "n_events",
+            "bigint(size(countries)) AS n_countries",
+            "previous_year",
+            "entered",
+            "array_except(countries, concat(entered, before)) AS returned",
+            "array_except(before, countries) AS departed",
+        )
+    )

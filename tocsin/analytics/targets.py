@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tocsin.functions.literals import constant
 from tocsin.functions.measures import centre_from_parts, centre_parts, total
 from tocsin.operators.neighbours import closest_candidates, cosine_neighbours
-from tocsin.operators.star import Star
+from tocsin.operators.star import Star, per_scope
 from tocsin.schemas import (
     DATE,
     DIM_DATE,
@@ -20,9 +20,8 @@ from tocsin.schemas import (
 )
 from tocsin.sources.sinks import publish_json
 from tocsin.sources.warehouse import open_star
-from tocsin.workspace import collect_at_most, materialize, output_path
+from tocsin.workspace import materialize, output_path
 
-MAX_TARGET_TYPES = 1000
 MAX_MAJOR_GROUPS = 1000
 
 
@@ -34,7 +33,8 @@ def regional_targets(star: Star, scope: Sequence[str] = ()) -> DataFrame:
         .groupBy(*keys, "primary_group_id")
         .agg(*centre_parts())
     )
-    return star.label(by_id, PRIMARY_GROUP).groupBy(*keys, "group_name").agg(*centre_from_parts())
+    named = per_scope(star.label(by_id, PRIMARY_GROUP), scope)
+    return named.groupBy(*keys, "group_name").agg(*centre_from_parts())
 
 
 def groups_with_same_targets_in_region(
@@ -90,15 +90,21 @@ def shared_targets_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_profiles(star: Star) -> tuple[list[str], DataFrame]:
     """The target names, and per named group its ``n_events`` and their ``counts`` by target."""
     star = _with_named_groups_and_targets(star)
-    listed = collect_at_most(star[DIM_TARGET_TYPE], MAX_TARGET_TYPES, "target types")
-    targets = sorted({row.targettype_name for row in listed})
-    position = F.array_position(constant(targets, "array<string>"), F.col("targettype_name"))
-    counts = ", ".join(f"sum(if(position = {i + 1}, n_events, 0))" for i in range(len(targets)))
+    # These are the axes of the profiles, and there are as many as there are kinds of target.
+    listed = star[DIM_TARGET_TYPE].select("targettype_name").distinct().collect()
+    targets = sorted(row.targettype_name for row in listed)
+    by_target = F.map_from_entries(F.collect_list(F.struct("targettype_name", "n_events")))
+    counts = F.transform(
+        constant(targets, "array<string>"),
+        lambda name: F.coalesce(F.try_element_at("by_target", name), F.lit(0.0)),
+    )
     profiles = (
         _per_group_and_target(star, F.count("*").alias("n_events"))
-        .withColumn("position", position)
+        .groupBy("group_name", "targettype_name")
+        .agg(total("n_events"))
         .groupBy("group_name")
-        .agg(total("n_events"), F.expr(f"cast(array({counts}) AS array<double>) AS counts"))
+        .agg(total("n_events"), by_target.alias("by_target"))
+        .select("group_name", "n_events", counts.alias("counts"))
     )
     return targets, profiles
 

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tocsin.functions.measures import centre, total
+from tocsin.functions.measures import centre_from_parts, centre_parts, total
 from tocsin.operators.ranking import ascending, top_rows
-from tocsin.operators.star import Star
+from tocsin.operators.star import Star, per_scope
 from tocsin.schemas import DATE, DIM_DATE, LOCATION
 from tocsin.sources.sinks import publish_json
 from tocsin.sources.warehouse import open_star
@@ -34,11 +34,16 @@ def yearly_changes(star: Star, scope: Sequence[str] = ()) -> DataFrame:
     region = [*scope, "region_txt"]
     history = Window.partitionBy(region).orderBy("iyear")
     change = "try_divide(100 * (n_events - previous_events), previous_events)"
-    return (
+    years = (
         star.where(DIM_DATE, "iyear IS NOT NULL")
         .events("event_id", inner=[DATE, LOCATION])
         .groupBy(*region, "iyear")
-        .agg(F.count("event_id").alias("n_events"), *centre())
+        .agg(F.count("event_id").alias("n_events"), *centre_parts())
+    )
+    return (
+        per_scope(years, scope)
+        .groupBy(*region, "iyear")
+        .agg(total("n_events"), *centre_from_parts())
         .withColumn("previous_year", F.lag("iyear").over(history))
         .withColumn("previous_events", F.lag("n_events").over(history))
         .withColumn("change_percent", F.expr(change))

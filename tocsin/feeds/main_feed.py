@@ -16,7 +16,7 @@ from tocsin.schemas import (
 )
 from tocsin.sources.csv_files import require_columns, write_csv
 from tocsin.sources.tables import read_feed, table_path
-from tocsin.workspace import output_path
+from tocsin.workspace import materialize, output_path
 
 NO_GROUP = "None"
 GROUP_COLUMNS = ("gname", "gname2", "gname3")
@@ -109,6 +109,6 @@ def as_incidents(cleaned: DataFrame) -> DataFrame:
 
 def clean_incidents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the main feed and write the result as headed CSV."""
-    cleaned = clean(read_records(spark, data_dir))
+    cleaned = materialize(clean(read_records(spark, data_dir)))
     write_csv(cleaned, output_path(spark, output_dir, "clean_incidents"))
     return cleaned

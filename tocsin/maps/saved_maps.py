@@ -6,34 +6,33 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tocsin.functions.literals import empty_table, passing_ids
+from tocsin.functions.literals import constant, empty_table, passing_ids
 from tocsin.maps.markers import LAYERS, MARKER_SCHEMA, Layer
 from tocsin.operators.ranking import checked_limit
-from tocsin.operators.skew import fits_broadcast
 from tocsin.operators.star import Star, place_filter
 from tocsin.schemas import DIM_LOCATION, MAP_REQUESTS
 from tocsin.sources.requests import in_chunks, report_refused
 from tocsin.sources.sinks import publish_table
 from tocsin.sources.tables import read_table
 from tocsin.sources.warehouse import open_star
-from tocsin.workspace import concurrently, fresh_folder, materialize, output_path
+from tocsin.workspace import concurrently, fresh_folder, output_path
 
 
 def answer_layer(star: Star, layer: Layer, requests: list[Row]) -> DataFrame:
-    """The markers of all requests for one layer, each made from the places that it asks for."""
-    wanted = passing_ids(
-        {
-            request.request_id: place_filter(
-                **{name: request[f"{name}_filter"] for name in layer.filters}
-            )
-            for request in requests
-        }
-    )
-    places = star[DIM_LOCATION].withColumn("request_id", F.explode(wanted))
-    if not fits_broadcast(places, fan_out=len(requests)):
-        # Requests may repeat every place or want hardly any; the join should know which.
-        places = materialize(places.drop("city"))
-    markers = layer.markers(star.replace({DIM_LOCATION: places}), scope=["request_id"])
+    """The markers of all requests for one layer, each made from the places that it asks for.
+
+    Requests with the same filters are one *form*, which is worked out once.
+    """
+    forms = defaultdict(list)
+    for request in requests:
+        filters = tuple(request[f"{name}_filter"] or None for name in layer.filters)
+        forms[filters].append(request.request_id)
+    tests = (place_filter(**dict(zip(layer.filters, filters))) for filters in forms)
+    wanted = passing_ids(dict(enumerate(tests)))
+    places = star[DIM_LOCATION].withColumn("form", wanted)
+    askers = constant(list(forms.values()), "array<array<bigint>>")[F.col("form").cast("int")]
+    markers = layer.markers(star.replace({DIM_LOCATION: places}), scope=["form"])
+    markers = markers.withColumn("request_id", F.explode(askers)).drop("form")
     beyond_limit = [
         f"request_id = {request.request_id} AND marker_no > {request.top_n}"
         for request in requests

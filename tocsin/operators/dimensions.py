@@ -21,6 +21,7 @@ from tocsin.schemas import (
     DIM_LOCATION,
     FACT_EVENTS,
     FOREIGN_KEYS,
+    FURTHER_ROLES,
     LOCATION,
     PLACE_NAMES,
     PRIMARY_GROUP,
@@ -53,7 +54,7 @@ BRIEF_RECORDS = FeedShape((DATE, LOCATION, ATTACK_TYPE, PRIMARY_GROUP), PLACE_NA
 def distinct_values(
     incidents: DataFrame, dimension: Table, shape: FeedShape = FULL_RECORDS
 ) -> DataFrame:
-    """The values that the incidents bring to a dimension, each with its first ``arrival``.
+    """The values that the incidents bring to a dimension, with first ``arrival`` and ``n_rows``.
 
     Values outside the identity come from that arrival. Where the dimension plays several roles,
     any arrival in an earlier role precedes all arrivals in a later one.
@@ -65,6 +66,7 @@ def distinct_values(
     carried = [name for name in dimension.values if name not in identity]
     return incidents.groupBy(*identity).agg(
         F.min("arrival").alias("arrival"),
+        F.count("*").alias("n_rows"),
         *(F.min_by(name, "arrival").alias(name) for name in carried),
     )
 
@@ -76,7 +78,7 @@ def _distinct_across_roles(incidents: DataFrame, roles: Sequence[str], name: str
         incidents.select("arrival", F.posexplode(F.array(*roles)).alias("role", name))
         .where(F.col(name).isNotNull())
         .groupBy(name)
-        .agg(first.alias("arrival"))
+        .agg(first.alias("arrival"), F.count("*").alias("n_rows"))
     )
 
 
@@ -87,22 +89,28 @@ def new_members(
     shape: FeedShape = FULL_RECORDS,
 ) -> DataFrame:
     """The rows that ``stored`` lacks, numbered on from its largest id by first arrival."""
+    return _counted_new_members(incidents, dimension, stored, shape).select(dimension.columns)
+
+
+def _counted_new_members(
+    incidents: DataFrame, dimension: Table, stored: DataFrame | None, shape: FeedShape
+) -> DataFrame:
     values = distinct_values(incidents, dimension, shape)
     if stored is None:
-        return number_rows(values, ["arrival"], dimension.key).select(dimension.columns)
+        return number_rows(values, ["arrival"], dimension.key)
     identity = shape.identity(dimension)
     known = stored.select(identity)
     if not fits_broadcast(known):
         known = known.distinct()
     unseen = lookup(values, known, identity, "left_anti", null_safe=True, balanced=True)
-    return number_after(unseen, ["arrival"], dimension.key, stored).select(dimension.columns)
+    return number_after(unseen, ["arrival"], dimension.key, stored)
 
 
 @dataclass(frozen=True)
 class DimensionUpdate:
     """The members that some incidents add to the stored dimensions, or to none in a first load."""
 
-    additions: dict[Table, DataFrame]
+    counted_members: dict[Table, DataFrame]
     stored: Star | None
     shape: FeedShape
 
@@ -113,10 +121,16 @@ class DimensionUpdate:
         """Find the ``new_members`` of each dimension, reading ``incidents`` once for each."""
 
         def members(dimension: Table) -> DataFrame:
-            return new_members(incidents, dimension, stored[dimension] if stored else None, shape)
+            known = stored[dimension] if stored else None
+            return _counted_new_members(incidents, dimension, known, shape)
 
-        additions = map_concurrently(incidents.sparkSession, members, shape.dimensions)
-        return cls(additions, stored, shape)
+        counted_members = map_concurrently(incidents.sparkSession, members, shape.dimensions)
+        return cls(counted_members, stored, shape)
+
+    @property
+    def additions(self) -> dict[Table, DataFrame]:
+        """The new rows of each dimension."""
+        return {table: rows.select(table.columns) for table, rows in self.counted_members.items()}
 
     def facts(self, incidents: DataFrame) -> DataFrame:
         """One fact per incident, with null in the columns that the feed does not fill.
@@ -125,14 +139,26 @@ class DimensionUpdate:
         gives a null key.
         """
         keyed = incidents
-        for key in self.shape.keys:
+        if rare := [key for key in self.shape.keys if key in FURTHER_ROLES]:
+            # Most incidents have no further group, and skip those joins.
+            is_joint = F.coalesce(*(key.values[0] for key in rare)).isNotNull()
+            joint = self._with_ids(incidents.where(is_joint), rare, incidents)
+            keyed = joint.unionByName(incidents.where(~is_joint), allowMissingColumns=True)
+        usual = [key for key in self.shape.keys if key not in rare]
+        return self._with_ids(keyed, usual, incidents).to(FACT_EVENTS.schema)
+
+    def _with_ids(self, rows: DataFrame, keys: list[ForeignKey], incidents: DataFrame) -> DataFrame:
+        keyed = rows
+        for key in keys:
             names = dict(zip(key.dimension.values, key.values))
             identity = [names[name] for name in self.shape.identity(key.dimension)]
-            ids = self._ids(key, identity, incidents)
-            hot = HotKeys(incidents, identity)
+            # In a first load every value is a new member, so their counts tell the hot keys.
+            is_counted = self.stored is None and key not in FURTHER_ROLES
+            counts = self.counted_members[key.dimension] if is_counted else None
+            ids, hot = self._ids(key, identity, incidents), HotKeys(rows, identity, counts=counts)
             keyed = lookup(keyed, ids, identity, null_safe=len(identity) > 1, hot=hot)
             keyed = keyed.drop(*key.values)
-        return keyed.to(FACT_EVENTS.schema)
+        return keyed
 
     def _ids(self, key: ForeignKey, identity: list[str], incidents: DataFrame) -> DataFrame:
         """One id per identity: a new member's, or the lowest among equal stored members."""

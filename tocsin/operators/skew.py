@@ -1,6 +1,7 @@
 """Joins and repartitioning that stay balanced when one key holds a large share of the rows."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -8,11 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tocsin.functions.literals import constant
-
 SAMPLE_FRACTION = 0.01
-MAX_HOT_KEYS = 200
-# A hot key is cut until each piece fills at most this share of an average shuffle partition.
+# A key is hot if it fills more than this share of an average shuffle partition, and is then cut
+# into pieces that do not. That also bounds how many keys can be hot.
 PIECE_SHARE = 0.125
 
 
@@ -40,10 +39,14 @@ class HotKeys:
     """The most frequent keys of a table, measured on a sample when first needed.
 
     Share one instance among joins on the same distribution to measure it only once. The sample
-    decides only how rows are spread, never which rows are joined.
+    decides only how rows are spread, never which rows are joined. If ``counts`` already holds each
+    key's number of rows as ``n_rows``, no sample is drawn.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str], fan_out: int = 1):
+    def __init__(
+        self, rows: DataFrame, on: Sequence[str], fan_out: int = 1, counts: DataFrame | None = None
+    ):
+        self._counts = counts
         self._rows = rows
         self._on = on
         self._fan_out = fan_out
@@ -58,18 +61,21 @@ class HotKeys:
         """Into how many pieces to cut each hot key, by the hash of the key."""
         if self.is_small:
             return {}
+        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        key = F.xxhash64(*self._on).alias("key")
+        if self._counts is None:
+            keys = self._rows.select(key, F.lit(1).alias("n_rows")).sample(SAMPLE_FRACTION, seed=1)
+        else:
+            keys = self._counts.select(key, "n_rows")
         counted = (
-            self._rows.select(F.xxhash64(*self._on).alias("key"))
-            .sample(SAMPLE_FRACTION, seed=1)
-            .rollup("key")
-            .count()
+            keys.rollup("key")
+            .agg(F.sum("n_rows").alias("count"))
             .orderBy(F.desc("count"), F.asc_nulls_first("key"))
-            .take(1 + MAX_HOT_KEYS)
+            .take(1 + math.ceil(partitions / PIECE_SHARE))
         )
         if not counted:
             return {}
         (_, sampled), *frequent = counted
-        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         piece = max(sampled / partitions * PIECE_SHARE, 1)
         return {key: math.ceil(count / piece) for key, count in frequent if count > piece}
 
@@ -109,17 +115,22 @@ def lookup(
     hot_pieces = {} if balanced else hot.pieces
     if not hot_pieces:
         return _join(rows, table, keys, how, null_safe)
-    by_hash = F.map_from_arrays(
-        constant(list(hot_pieces), "array<bigint>"),
-        constant(list(hot_pieces.values()), "array<bigint>"),
-    )
     typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
-    pieces = F.coalesce(F.try_element_at(by_hash, F.xxhash64(*typed_keys)), F.lit(1))
+    pieces = _pieces_of(F.xxhash64(*typed_keys), hot_pieces)
     salted = rows.withColumn("_salt", F.pmod(scatter(rows), pieces))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return _join(salted, repeated, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
+def _pieces_of(key: Column, hot_pieces: dict[int, int]) -> Column:
+    """A key's pieces. Spark searches a constant map entry by entry, but has hashed sets."""
+    keys_by_pieces = defaultdict(list)
+    for hot_key, n_pieces in hot_pieces.items():
+        keys_by_pieces[1 << (n_pieces - 1).bit_length()].append(hot_key)
+    cases = [F.when(key.isin(keys), n_pieces) for n_pieces, keys in keys_by_pieces.items()]
+    return F.coalesce(*cases, F.lit(1)).cast("bigint")
+
+
 def narrowed(
     table: DataFrame, rows: DataFrame, keys: Sequence[str], null_safe: bool = False
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from tocsin.schemas import (
     DIM_GROUP,
     DIM_LOCATION,
     FACT_EVENTS,
+    FURTHER_ROLES,
     PLACE_NAMES,
     STAR_TABLES,
     ForeignKey,
@@ -33,6 +34,17 @@ def place_filter(
     return passes
 
 
+def per_scope(summary: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Repeat each row of a summary for every value that its ``scope`` columns list.
+
+    A report's scope names further location columns, each a list of the results that the place
+    belongs to. Facts are aggregated by whole lists first, so it is not they that are repeated.
+    """
+    for name in scope:
+        summary = summary.withColumn(name, F.explode(name))
+    return summary
+
+
 class Star:
     """One fact table and five dimensions, each opened when first used.
 
@@ -105,7 +117,14 @@ class Star:
     ) -> DataFrame:
         """Some fact columns with dimension values. Only ``inner`` dimensions can drop a fact."""
         facts = self.facts.select(*columns, *(key.column for key in (*inner, *left)))
-        return self.attach(self.attach(facts, *inner), *left, how="left")
+        if rare := [key for key in left if key in FURTHER_ROLES]:
+            # Most facts have no further group, and skip those joins.
+            is_joint = F.coalesce(*(key.column for key in rare)).isNotNull()
+            joint_star = self.where(FACT_EVENTS, is_joint)
+            joint = joint_star.attach(facts.where(is_joint), *rare, how="left")
+            facts = joint.unionByName(facts.where(~is_joint), allowMissingColumns=True)
+        usual = [key for key in left if key not in rare]
+        return self.attach(self.attach(facts, *inner), *usual, how="left")
 
     def totals_by(self, key: ForeignKey, *aggregates: Column) -> DataFrame:
         """Aggregate the facts per row of one dimension, and only then join its values."""

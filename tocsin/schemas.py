@@ -157,7 +157,8 @@ PRIMARY_GROUP = ForeignKey("primary_group_id", DIM_GROUP, ("group_name",))
 SECONDARY_GROUP = ForeignKey("secondary_group_id", DIM_GROUP, ("secondary_group",))
 TERTIARY_GROUP = ForeignKey("tertiary_group_id", DIM_GROUP, ("tertiary_group",))
 
-GROUP_ROLES = (PRIMARY_GROUP, SECONDARY_GROUP, TERTIARY_GROUP)
+FURTHER_ROLES = (SECONDARY_GROUP, TERTIARY_GROUP)
+GROUP_ROLES = (PRIMARY_GROUP, *FURTHER_ROLES)
 ROLE_IDS = tuple(role.column for role in GROUP_ROLES)
 ROLE_NAMES = tuple(role.values[0] for role in GROUP_ROLES)
 FOREIGN_KEYS = (DATE, LOCATION, ATTACK_TYPE, TARGET_TYPE, *GROUP_ROLES)

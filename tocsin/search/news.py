@@ -58,12 +58,12 @@ def link_news_to_incidents(spark: SparkSession, data_dir: str, max_lag_days: int
         .agg(F.count("*").alias("n_linked"), F.min("event_id").alias("event_id"))
     )
     wanted = (
-        find_mentions(headlines, "title", city_days)
+        materialize(find_mentions(headlines, "title", city_days))
         .withColumn("lag_days", F.explode(F.sequence(F.lit(0), F.lit(max_lag_days))))
         .withColumn("event_date", F.date_sub("article_date", "lag_days"))
     )
     return (
-        lookup(wanted, city_days, ["phrase", "event_date"], "inner")
+        lookup(wanted, city_days, ["phrase", "event_date"], "inner", fan_out=max_lag_days + 1)
         .groupBy("article_id")
         .agg(total("n_linked"), F.min(F.struct("lag_days", "event_id")).alias("latest"))
         .select("article_id", "n_linked", "latest.event_id", "latest.lag_days")
