@@ -146,11 +146,10 @@ def test_many_wildcards_stay_fast_on_a_long_text(spark):
     assert evaluate(spark, column, ["b" + "a" * 100_000, "a" * 100_000 + "b"]) == [False, True]
 
 
-def test_two_decimals_print_as_python_does(spark):
-    numbers = [0.125, 0.375, 2.675, 12345.678, -0.001, 7.0]
-    check(
-        spark, text.two_decimals("cell"), {number: f"{number:.2f}" for number in numbers}, "double"
-    )
+def test_two_decimals_round_decimal_halves_to_even(spark):
+    halves = {0.125: "0.12", 0.375: "0.38", 107 / 40: "2.68", 1 / 40: "0.02", -2.675: "-2.68"}
+    others = {12345.678: "12345.68", -0.001: "-0.00", 7.0: "7.00"}
+    check(spark, text.two_decimals("cell"), halves | others, "double")
 
 
 def test_passing_ids(spark):

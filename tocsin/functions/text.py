@@ -97,5 +97,9 @@ def fill_template(template: str, *values: Column | str) -> Column:
 
 
 def two_decimals(name: str) -> Column:
-    """A number with exactly two decimals, halves to even and no thousands separator."""
-    return F.expr(f"format_number(`{name}`, '0.00')")
+    """A number with exactly two decimals and no thousands separator.
+
+    Halves go to the even digit as the number reads in decimal, so 2.675 gives 2.68.
+    """
+    digits = f"format_number(bround(abs(`{name}`), 2), '0.00')"
+    return F.expr(f"concat(if(`{name}` < 0, '-', ''), {digits})")

@@ -55,14 +55,15 @@ facts AS MATERIALIZED (
            lat, lon, 'circle' AS kind, 'red' AS color,
            greatest(5, least(20, severity / 10)) AS radius,
            printf('Region: %s, Avg Casualties: %.2f',
-                  coalesce(country_txt, 'None'), severity) AS popup
+                  coalesce(country_txt, 'None'), round_even(severity::DECIMAL(30, 12), 2)) AS popup
     FROM countries
     UNION ALL
     SELECT request_id,
            row_number() OVER (PARTITION BY request_id
                               ORDER BY abs(change) DESC, region_txt NULLS LAST),
            lat, lon, 'pin', if(change > 0, 'green', 'blue'), NULL,
-           printf('Region: %s<br>Avg change: %.2f%%', coalesce(region_txt, 'None'), change)
+           printf('Region: %s<br>Avg change: %s%.2f%%', coalesce(region_txt, 'None'),
+                  if(change < 0, '-', ''), round_even(abs(change)::DECIMAL(30, 12), 2))
     FROM changes
     UNION ALL
     SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY region_txt NULLS LAST),
