@@ -3,9 +3,12 @@
 import pytest
 
 from tests.comparison import assert_same_rows
+from tests.small_case import stored_files
 from tocsin.functions.literals import small_table
-from tocsin.schemas import BIGINT, DIM_GROUP, STRING, declare
-from tocsin.sources.deliveries import ConcurrentWriteError, SummaryTable, batch_name
+from tocsin.schemas import BIGINT, DIM_GROUP, STAR_TABLES, STRING, declare
+from tocsin.sources import deliveries
+from tocsin.sources.deliveries import ConcurrentWriteError, DeliveryLog, batch_name, step_name
+from tocsin.sources.summaries import SummaryTable
 from tocsin.sources.warehouse import Warehouse, copy_warehouse, open_star
 
 TALLY = declare("tally", name=STRING, n=BIGINT)
@@ -96,4 +99,62 @@ def test_a_summary_adds_each_delivery_once_in_bounded_space(spark, tmp_path):
     assert_same_rows(summary().read(), [("a", 6), (None, 12)])
     summary().upsert("6", spark.sql("VALUES ('b', 5), (NULL, 0) AS t(name, n)"))
     assert_same_rows(summary().read(), [("a", 6), ("b", 5), (None, 0)])
-    assert len(list(tmp_path.glob("tally/version-*"))) == SummaryTable.KEPT_VERSIONS
+    assert len(list(tmp_path.glob("tally/version=*"))) == SummaryTable.KEPT_VERSIONS
+
+
+def test_a_summary_rewrites_only_the_buckets_that_change(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tocsin.sources.summaries.ROLL_UP_EVERY", 1)
+    summary = SummaryTable(spark, tmp_path, TALLY, ["name"], n_buckets=4)
+    summary.add("all", spark.range(100).selectExpr("string(id) AS name", "1 AS n"))
+    before = stored_files(tmp_path)
+    for _ in range(2):
+        summary = SummaryTable(spark, tmp_path, TALLY, ["name"])
+        summary.add("one", spark.sql("VALUES ('7', 1) AS t(name, n)"))
+    assert before.items() <= stored_files(tmp_path).items()
+    assert (len(before), len(stored_files(tmp_path))) == (4, 5)
+    assert_same_rows(summary.read(), [(str(n), 1 + (n == 7)) for n in range(100)])
+
+
+def test_a_long_stream_leaves_few_files_to_open(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "ROLL_UP_EVERY", 4)
+    for number in range(13):
+        warehouse = Warehouse(spark, tmp_path)
+        warehouse.append(batch_name("news", number), groups(spark, number))
+        warehouse.compact_if_due(STAR_TABLES)
+    warehouse = Warehouse(spark, tmp_path)
+    stored = warehouse.read(DIM_GROUP, with_delivery=True)
+    assert_same_rows(stored, [(n, None, batch_name("news", n)) for n in range(13)])
+    assert (len(stored.inputFiles()), len(warehouse.deliveries.names)) == (2, 2)
+    assert warehouse.deliveries.count == 13
+    assert [n for n in range(15) if batch_name("news", n) not in warehouse.deliveries] == [13, 14]
+
+
+def test_the_rest_of_a_batch_still_loads_after_its_first_step_was_rolled_up(spark, tmp_path):
+    log, batch = DeliveryLog(spark, tmp_path), batch_name("news", 3)
+    log.complete(step_name(batch, 5))
+    log.roll_up({})
+    assert [step_name(batch, bound) in log for bound in (-7, 5, 10)] == [True, True, False]
+    assert batch not in log
+
+
+def test_compaction_spares_the_bulk_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.append("bulk", groups(spark, *range(2, 5000)))
+    for number in range(2):
+        warehouse.append(f"small-{number}", groups(spark, number))
+    warehouse.write("unfinished", groups(spark, -1))
+    before = stored_files(tmp_path)
+
+    def compact():
+        return Warehouse(spark, tmp_path).compact(STAR_TABLES, small_bytes=5000)
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(DeliveryLog, "roll_up", lambda *_: 1 / 0)
+        compact()
+    assert stored_ids(spark, tmp_path) == list(range(5000))
+    assert (compact(), compact()) == (2, 0)
+    assert stored_ids(spark, tmp_path) == list(range(5000))
+    assert before.items() <= stored_files(tmp_path).items()
+    assert Warehouse(spark, tmp_path).deliveries.names == {"bulk", "small-0", "small-1"}
+    with pytest.raises(ConcurrentWriteError):
+        warehouse.append("stale", groups(spark, -1))

@@ -2,6 +2,7 @@
 
 import json
 import random
+from contextlib import nullcontext
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -20,6 +21,7 @@ from tocsin.sources.csv_files import (
     read_secondary_csv,
     read_staged,
 )
+from tocsin.sources.csv_quotes import UnclosedQuoteError, require_closed_quotes
 from tocsin.sources.news_pages import list_articles, read_page_files
 from tocsin.sources.sinks import publish_json
 from tocsin.sources.tables import read_table, spread
@@ -150,3 +152,47 @@ def test_raw_page_files_take_their_order_from_their_names(spark, tmp_path):
         (tmp_path / f"2022-page-{number}.json").write_text(json.dumps(answer, indent=1))
     articles = list_articles(read_page_files(spark, str(tmp_path)))
     assert_same_rows(articles.select("fetch_id", "page_no", "uri"), [(9, 2, "9"), (10, 2, "10")])
+
+
+@pytest.fixture
+def small_splits(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    return session
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_line_ends_survive_in_files_with_either_kind(spark, tmp_path, line_end):
+    header = "Date,Fatalities,Injuries,Country,City"
+    lines = [header, ',,,"a\r\nb","c\nd\r"', ",,,e,f", ',,,g,"h"', ""]
+    (tmp_path / "a.csv").write_bytes(line_end.join(lines).encode())
+    records = read_secondary_csv(spark, str(tmp_path)).select("country", "city")
+    assert_same_rows(records, [("a\r\nb", "c\nd\r"), ("e", "f"), ("g", "h")])
+
+
+@pytest.mark.parametrize(
+    ("lines", "is_closed"),
+    [
+        (['a,5" pipe', '"é""x",""'], True),
+        (['a,"opens', 'goes ""on', 'ends","again', 'ends"'], True),
+        (['a,"opens', 'ends","again'], False),
+        (['"a","b"', 'c,"d""'], False),
+        (['"', '"', '"'], False),
+    ],
+)
+def test_quotes_are_followed_across_splits(small_splits, tmp_path, lines, is_closed):
+    path = tmp_path / "a.csv"
+    path.write_text(("\n" + "filler\n" * 100).join(lines), encoding="latin-1")
+    with nullcontext() if is_closed else pytest.raises(UnclosedQuoteError):
+        require_closed_quotes(small_splits, str(path))
+
+
+def test_many_tasks_can_read_one_file_in_order(small_splits, tmp_path):
+    rows = [[number, "é, x"] for number in range(1, 1000)]
+    path = write_feed_csv(tmp_path / "a.csv", INCIDENTS_RAW.values, rows)
+    records = read_incident_csv(small_splits, path, one_line_records=True)
+    assert len(records.inputFiles()) > 10
+    assert_same_rows(records.select("src_order", "eventid", "iyear"), [(n, n, x) for n, x in rows])
+    write_feed_csv(tmp_path / "a.csv", INCIDENTS_RAW.values, [[1, "two\nlines"]])
+    with pytest.raises(UnclosedQuoteError):
+        read_incident_csv(small_splits, path, one_line_records=True)

@@ -7,9 +7,11 @@ import pytest
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.small_case import stored_files
-from tests.tables import awkward_tables, write_feed_csv, write_file, write_tables
+from tests.tables import article, awkward_tables, page, write_feed_csv, write_file, write_tables
 from tocsin.plans.incremental import load_secondary_feed
+from tocsin.plans.wide_table import with_dimension_values
 from tocsin.schemas import FACT_EVENTS, NEWS_PAGES, SECONDARY_RAW, STAR_TABLES
+from tocsin.sources import deliveries
 from tocsin.sources.csv_files import SECONDARY_HEADERS, read_secondary_csv
 from tocsin.sources.warehouse import Warehouse, copy_warehouse, open_star
 from tocsin.sql_definitions import sql_definition
@@ -24,6 +26,11 @@ def in_arrival_order(table):
     return sorted(records, key=lambda page: page["fetch_id"]) if table == NEWS_PAGES else records
 
 
+def backdate(path):
+    """Stamp a file as a backfill does that keeps its times."""
+    os.utime(path, (1e9, 1e9))
+
+
 def thirds(records):
     size = len(records) // 3
     return records[:size], records[size : 2 * size], records[2 * size :]
@@ -52,6 +59,7 @@ def test_running_results_survive_stops(
     with stop_after_completing("1"):
         job(spark, data_dir, output_dir)
     write_file(landing / "2.parquet", table, third)
+    backdate(landing / "2.parquet")
     assert_same_rows(
         job(spark, data_dir, output_dir), run_sql(sql_definition(job.__name__), data_dir)
     )
@@ -66,7 +74,9 @@ def test_the_leaderboard_follows_a_warehouse_but_not_its_unfinished_deliveries(
 
     warehouse.write("again", again)
     assert_same_rows(stream_severity_leaderboard(spark, warehouse.folder, str(tmp_path)), expected)
+    warehouse.compact(STAR_TABLES)
     warehouse.append("again", again)
+    warehouse.compact(STAR_TABLES)
     doubled = stream_severity_leaderboard(spark, warehouse.folder, str(tmp_path))
     halved = doubled.selectExpr(
         "region_txt", "rank", "group_name", "n_events / 2 AS n_events", "severity / 2 AS severity"
@@ -83,6 +93,8 @@ def test_news_ingest_survives_stops_and_replays(
 
     def land_and_drain(name, landed):
         write_file(tmp_path / "landing" / f"{name}.parquet", NEWS_PAGES, landed)
+        if name == "third":
+            backdate(tmp_path / "landing" / "third.parquet")
         landing_dir = str(tmp_path / "landing")
         start_news_ingest(spark, landing_dir, warehouse_dir, awkward_dir, None).awaitTermination()
 
@@ -146,3 +158,42 @@ def test_dropped_files_load_once_and_as_in_one_batch(
     load_secondary_feed(batch, read_secondary_csv(spark, str(landing)), "all")
     for table in STAR_TABLES:
         assert_same_rows(open_star(spark, streamed.folder)[table], batch.read(table))
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_pages_count_in_the_order_of_fetching(spark, tmp_path, monkeypatch, files_per_batch):
+    monkeypatch.setattr(deliveries, "ROLL_UP_EVERY", 1)
+    data_dir = write_tables(tmp_path / "data", search_requests=[(1, "news", "ferry")])
+    landing, warehouse_dir = Path(data_dir, "news_pages.parquet"), str(tmp_path / "warehouse")
+    for fetch_id in (1, 9):
+        told = article("5", "2022-12-05", f"Outlet {fetch_id}", title="Ferry shut")
+        write_file(landing / f"{fetch_id}.parquet", NEWS_PAGES, [page(fetch_id, told)])
+    backdate(landing / "9.parquet")
+
+    alerts = stream_keyword_alerts(spark, data_dir, files_per_batch=files_per_batch)
+    assert_same_rows(alerts.select("event_id", "fetch_id"), [(5, 1)])
+    start_news_ingest(
+        spark, str(landing), warehouse_dir, data_dir, None, files_per_batch=files_per_batch
+    ).awaitTermination()
+    facts = with_dimension_values(open_star(spark, warehouse_dir))
+    assert_same_rows(facts.select("event_id", "city"), [(5, "Outlet 1")])
+
+
+def test_a_backdated_drop_loads_and_a_broken_one_stops_the_stream(spark, tmp_path):
+    landing, warehouse_dir = tmp_path / "landing", str(tmp_path / "warehouse")
+
+    def land(name):
+        return write_feed_csv(landing / name, list(SECONDARY_HEADERS.values()), [["5-Jan-00"]])
+
+    def drain():
+        start_secondary_ingest(spark, str(landing), warehouse_dir, None).awaitTermination()
+
+    land("new.csv")
+    drain()
+    backdate(land("old one.csv"))
+    drain()
+    with open(land("broken.csv"), "a") as broken:
+        broken.write('6-Jan-00,"open\n7-Jan-00\n')
+    with pytest.raises(Exception, match="quote is left open"):
+        drain()
+    assert open_star(spark, warehouse_dir).facts.count() == 2

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tocsin.functions.literals import constant
 from tocsin.operators.skew import lookup
-from tocsin.workspace import concurrently, materialize_measured
+from tocsin.workspace import concurrently, materialize, materialize_measured
 
 # monotonically_increasing_id holds the partition above this many bits and the row below them.
 _ROW_BITS = 33
@@ -36,6 +36,20 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return placed.withColumn(name, number).drop("_place")
 
 
+def number_as_read(rows: DataFrame, split: Sequence[str], name: str) -> DataFrame:
+    """Add the column ``name``, counting from 1 along the splits of a scan and within each as read.
+
+    The columns ``split`` must order stretches of rows that one task reads in one go. Only a table
+    with one row per split is sorted.
+    """
+    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
+    sizes = placed.groupBy(*split).agg(F.count("*").alias("size"), F.max("_place").alias("last"))
+    shift = F.sum("size").over(Window.orderBy(*split)) - F.col("last")
+    shifts = materialize(sizes.select(*split, shift.alias("_shift")))
+    numbered = lookup(placed, shifts, split, balanced=True)
+    return numbered.withColumn(name, F.col("_place") + F.col("_shift")).drop("_place", "_shift")
+
+
 def number_after(
     rows: DataFrame, order: Sequence[Column | str], name: str, stored: DataFrame
 ) -> DataFrame:

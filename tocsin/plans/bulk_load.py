@@ -14,6 +14,7 @@ from tocsin.schemas import (
     FACT_EVENTS,
     Table,
 )
+from tocsin.sources import files
 from tocsin.sources.csv_files import read_incident_csv
 from tocsin.sources.warehouse import Warehouse
 from tocsin.workspace import concurrently, intermediate_scope, materialize, materialize_counted
@@ -48,9 +49,20 @@ def load_main_feed(warehouse: Warehouse, records: DataFrame) -> LoadReport:
     return LoadReport(MAIN_DELIVERY, n_read, n_rejected, loaded).logged()
 
 
-def load_incident_csv(spark: SparkSession, csv_path: str, warehouse_dir: str) -> LoadReport:
-    """Read, clean and model the main incident CSV, and store it in an empty warehouse."""
-    return load_main_feed(Warehouse(spark, warehouse_dir), read_incident_csv(spark, csv_path))
+def load_incident_csv(
+    spark: SparkSession, csv_path: str, warehouse_dir: str, one_line_records: bool = False
+) -> LoadReport:
+    """Read, clean and model the main incident CSV, and store it in an empty warehouse.
+
+    A rerun with the same files does nothing, and one with other files is an error.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    records, _ = concurrently(
+        spark,
+        lambda: read_incident_csv(spark, csv_path, one_line_records),
+        lambda: warehouse.deliveries.claim(MAIN_DELIVERY, files.stamps(spark, csv_path)),
+    )
+    return load_main_feed(warehouse, records)
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:

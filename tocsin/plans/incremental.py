@@ -3,6 +3,8 @@
 The batch jobs and the streams share these functions; a stream calls them once per micro-batch.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,16 +52,26 @@ def load_secondary_feed(warehouse: Warehouse, records: DataFrame, delivery: str)
 
 
 def load_secondary_csv(
-    spark: SparkSession, csv_path: str, warehouse_dir: str, delivery: str | None = None
+    spark: SparkSession,
+    csv_path: str,
+    warehouse_dir: str,
+    delivery: str | None = None,
+    one_line_records: bool = False,
 ) -> LoadReport:
-    """Read a second-feed CSV file or folder and append it to a warehouse.
+    """Append to a warehouse the second-feed CSV files at a path that it has not loaded yet.
 
-    The records have no key by which to spot a repeat, so the files identify the delivery: loading
-    the same untouched files again does nothing. Name another ``delivery`` to force it.
+    The records have no key by which to spot a repeat, so each file is remembered. One that has
+    changed since it was loaded is an error. Name a new ``delivery`` to load all files regardless.
     """
-    records = read_secondary_csv(spark, csv_path)
-    delivery = delivery or f"secondary-{files.fingerprint(spark, csv_path)}"
-    return load_secondary_feed(Warehouse(spark, warehouse_dir), records, delivery)
+    warehouse, inputs = Warehouse(spark, warehouse_dir), files.stamps(spark, csv_path)
+    if delivery is None:
+        inputs = warehouse.deliveries.unseen(inputs)
+        delivery = f"secondary-{files.short_digest(inputs)}"
+    if not inputs:
+        return LoadReport(delivery, already_loaded=True).logged()
+    records = read_secondary_csv(spark, list(inputs), one_line_records)
+    warehouse.deliveries.claim(delivery, inputs)
+    return load_secondary_feed(warehouse, records, delivery)
 
 
 def load_news_pages(
@@ -107,8 +119,9 @@ def assign_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_new_facts(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Load a backlog of news pages into a copy of the warehouse, and return the added facts."""
+    """Load a backlog of news pages into a copy of the warehouse; list what backlogs have added."""
     warehouse = working_copy(spark, data_dir, target_dir or fresh_folder(spark, "warehouse"))
     pages = read_feed(spark, data_dir, NEWS_PAGES)
-    load_news_pages(warehouse, pages, read_table(spark, data_dir, GAZETTEER), "news-backlog")
+    delivery = f"news-backlog-{uuid.uuid4().hex}"
+    load_news_pages(warehouse, pages, read_table(spark, data_dir, GAZETTEER), delivery)
     return warehouse.added_by("news-backlog").facts

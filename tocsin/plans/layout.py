@@ -1,14 +1,20 @@
 """Arrange the warehouse's files so that lookups skip most of them."""
 
+import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tocsin.operators.skew import scatter
-from tocsin.schemas import DIM_LOCATION, FACT_EVENTS, LOCATION
-from tocsin.sources.warehouse import open_star
+from tocsin.schemas import DIM_LOCATION, FACT_EVENTS, LOCATION, STAR_TABLES
+from tocsin.sources.deliveries import SMALL_BYTES
+from tocsin.sources.warehouse import Warehouse, open_star
 from tocsin.workspace import fresh_folder
 
+log = logging.getLogger(__name__)
+
 
 def cluster_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Sort rows into even ranges of ``columns``, so that Parquet statistics can rule files out.
@@ -37,5 +43,26 @@ def cluster_warehouse_tables(
     tables[FACT_EVENTS] = cluster_by(source.facts, fact_columns)
     tables[DIM_LOCATION] = cluster_by(source[DIM_LOCATION], location_columns)
     target_dir = target_dir or fresh_folder(spark, "warehouse")
-    star = source.write_successor(target_dir, "layout", tables).star()
+    layout = list(fact_columns), list(location_columns)
+    star = source.write_successor(target_dir, "layout", tables, layout).star()
     return star.attach(star.facts, LOCATION, how="left").select(*FACT_EVENTS.columns, "region_txt")
+
+
+def compact_deliveries(
+    spark: SparkSession,
+    warehouse_dir: str,
+    small_bytes: int = SMALL_BYTES,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Merge a warehouse's small deliveries in place; list its facts and whether each is merged.
+
+    Larger deliveries and those named in ``keep`` stay as they are, and merged ones still count as
+    loaded. The streaming loads do this by themselves every few dozen batches.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    log.info("Merged %d deliveries", warehouse.compact(STAR_TABLES, small_bytes, keep))
+    facts = [
+        rows.drop("delivery").withColumn("compacted", F.lit(is_merged))
+        for is_merged, rows in warehouse.scans(FACT_EVENTS).items()
+    ]
+    return reduce(DataFrame.union, facts)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tocsin.feeds.secondary_feed import conform_secondary
+from tocsin.feeds import secondary_feed
 from tocsin.functions.measures import totals
 from tocsin.operators.star import Star
 from tocsin.schemas import BIGINT, COUNTS, DATE, INT, LOCATION, SECONDARY_RAW, STRING, declare
 from tocsin.sources import files
-from tocsin.sources.deliveries import SummaryTable
+from tocsin.sources.summaries import SummaryTable
 from tocsin.sources.tables import table_path
 from tocsin.sources.warehouse import open_star
 from tocsin.workspace import fresh_folder
@@ -45,14 +45,18 @@ def add_records(summary: SummaryTable, conformed: DataFrame, delivery: str) -> N
 
 
 def refresh_monthly_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the monthly summary up to date with the second feed, and return it.
+    """Count the second feed's new files into the monthly summary, and return it.
 
-    Without a name, the delivery is identified by the feed's files.
+    A file is counted once, whatever happens to its times. One that has changed since is an error.
     """
     folder = output_dir or fresh_folder(spark, "output")
     summary = open_monthly_summary(spark, folder, open_star(spark, data_dir))
-    delivery = delivery or files.fingerprint(spark, table_path(data_dir, SECONDARY_RAW))
-    add_records(summary, conform_secondary(spark, data_dir), delivery)
+    unseen = summary.deliveries.unseen(files.stamps(spark, table_path(data_dir, SECONDARY_RAW)))
+    if unseen:
+        delivery = f"secondary-after-{summary.deliveries.count}"
+        summary.deliveries.claim(delivery, unseen)
+        records = spark.read.schema(SECONDARY_RAW.schema).parquet(*map(files.literal, unseen))
+        add_records(summary, secondary_feed.accepted(secondary_feed.validate(records)), delivery)
     return summary.read()

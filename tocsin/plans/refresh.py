@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tocsin.feeds import main_feed
-from tocsin.plans.bulk_load import load_main_feed
+from tocsin.plans.bulk_load import MAIN_DELIVERY, load_main_feed
 from tocsin.plans.incremental import load_news_pages, load_secondary_feed
 from tocsin.plans.report import LoadReport
 from tocsin.plans.wide_table import with_dimension_values
 from tocsin.quality.integrity import require_no_orphans
-from tocsin.schemas import FACT_EVENTS, GAZETTEER, NEWS_PAGES, SECONDARY_RAW
-from tocsin.sources.tables import read_feed, read_table
+from tocsin.schemas import FACT_EVENTS, GAZETTEER, INCIDENTS_RAW, NEWS_PAGES, SECONDARY_RAW
+from tocsin.sources import files
+from tocsin.sources.tables import read_feed, read_table, table_path
 from tocsin.sources.warehouse import Warehouse
 from tocsin.workspace import fresh_folder
 
@@ -36,6 +37,9 @@ def refresh_all_feeds(
 ) -> DataFrame:
     """Build a warehouse from all three feeds, and list its facts with the feed each came from."""
     warehouse = Warehouse(spark, warehouse_dir or fresh_folder(spark, "warehouse"))
+    feeds = {MAIN_DELIVERY: INCIDENTS_RAW, "secondary": SECONDARY_RAW, "news": NEWS_PAGES}
+    for delivery, feed in feeds.items():
+        warehouse.deliveries.claim(delivery, files.stamps(spark, table_path(data_dir, feed)))
     load_all_feeds(
         warehouse,
         main_feed.read_records(spark, data_dir),

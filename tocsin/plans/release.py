@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.feeds import main_feed
+from tocsin.functions.measures import totals
 from tocsin.operators.dimensions import DimensionUpdate
 from tocsin.operators.ranking import first_per_key
 from tocsin.operators.skew import HotKeys, lookup
 from tocsin.operators.star import Star
 from tocsin.plans.wide_table import with_dimension_values
-from tocsin.schemas import FACT_EVENTS, Table
+from tocsin.schemas import COUNTS, FACT_EVENTS, FOREIGN_KEYS, INCIDENTS_RAW, Table
+from tocsin.sources import files
+from tocsin.sources.sinks import publish_table
+from tocsin.sources.tables import table_path
 from tocsin.sources.warehouse import open_star
-from tocsin.workspace import fresh_folder, intermediate_scope, materialize
+from tocsin.workspace import fresh_folder, intermediate_scope, materialize, output_path
 
 
 def latest_statements(records: DataFrame) -> DataFrame:
@@ -44,9 +48,10 @@ def upsert_incident_release(
     target_dir = target_dir or fresh_folder(spark, "warehouse")
     stored = open_star(spark, warehouse_dir or data_dir)
     release = materialize(latest_statements(main_feed.read_records(spark, data_dir)))
+    feed = sorted(files.stamps(spark, table_path(data_dir, INCIDENTS_RAW)).values())
     with intermediate_scope(spark):
         tables = merge_release(stored, release)
-        merged = stored.write_successor(target_dir, "release", tables).star()
+        merged = stored.write_successor(target_dir, "release", tables, feed).star()
 
     stored_ids = stored.facts.select("event_id").distinct().withColumn("action", F.lit("replaced"))
     actions = lookup(release.select("event_id"), stored_ids, "event_id", balanced=True)
@@ -61,3 +66,49 @@ def upsert_incident_release(
         .fillna("kept", ["action"])
         .select("event_id", "action", *listed.columns[1:])
     )
+
+
+def release_changes(stored: Star, release: DataFrame) -> DataFrame:
+    """For each of a release's ``latest_statements``, how it differs from the stored rows."""
+    fields = [*(name for key in FOREIGN_KEYS for name in key.values), *COUNTS]
+    ids = release.select("event_id")
+    restated = materialize(lookup(stored.facts, ids, "event_id", "left_semi"))
+    before = with_dimension_values(stored.replace({FACT_EVENTS: restated}), FOREIGN_KEYS)
+    statements = release.select("event_id", F.struct(*fields).alias("stated"))
+    shown = {name: "primary_group" if name == "group_name" else name for name in fields}
+    changed = [
+        F.when(F.bool_or(~F.col(name).eqNullSafe(F.col("stated")[name])), shown[name])
+        for name in sorted(fields, key=shown.get)
+    ]
+    compared = (
+        lookup(before, statements, "event_id", "inner", hot=HotKeys(restated, ["event_id"]))
+        .groupBy("event_id")
+        .agg(
+            F.count("*").alias("n_stored"),
+            F.array_compact(F.array(*changed)).alias("changed_fields"),
+            *totals(*COUNTS),
+        )
+    )
+    return statements.join(compared, "event_id", "left").selectExpr(
+        "event_id",
+        "CASE WHEN n_stored IS NULL THEN 'new' WHEN size(changed_fields) > 0 THEN 'revised'"
+        " ELSE 'unchanged' END AS status",
+        "coalesce(n_stored, 0) AS n_stored",
+        "coalesce(changed_fields, array()) AS changed_fields",
+        *(f"stated.{name} - coalesce({name}, 0) AS {name}_change" for name in COUNTS),
+    )
+
+
+def diff_incident_release(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Report which events a release would add or revise, in which fields, and by how many victims.
+
+    This is the dry run of ``upsert_incident_release``; the warehouse stays as it is.
+    """
+    release = materialize(latest_statements(main_feed.read_records(spark, data_dir)))
+    changes = release_changes(open_star(spark, warehouse_dir or data_dir), release)
+    return publish_table(changes, output_path(spark, output_dir, "release_changes"))

@@ -1,22 +1,29 @@
 """The two CSV feeds, and the CSV staging area between the transform and load jobs.
 
 Cells may hold quotes, backslashes, line breaks and edge white space, and all of these survive.
-Quoted line breaks make a file unsplittable, so a large delivery should come as many files.
+Quoted line breaks make a file unsplittable. If a feed has none, say so with ``one_line_records``
+and many tasks share each file. A quote that does not close where it must is an error.
 """
 
 import logging
+import re
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.functions.cells import as_id, present
-from tocsin.operators.numbering import number_rows
+from tocsin.functions.literals import empty_table
+from tocsin.operators.numbering import number_as_read
 from tocsin.schemas import INCIDENTS_RAW, SECONDARY_RAW, STRING, Table
 from tocsin.sources import files
+from tocsin.sources.csv_quotes import require_closed_quotes
 from tocsin.sources.sinks import save_table, write_counted
 from tocsin.sources.tables import file_stream, read_table, table_path
-from tocsin.workspace import fresh_folder
+from tocsin.workspace import concurrently, fresh_folder
 
 log = logging.getLogger(__name__)
 
@@ -67,40 +74,81 @@ def write_csv(rows: DataFrame, path: str, encoding: str = "UTF-8") -> int:
     )
 
 
-def read_incident_csv(spark: SparkSession, path: str) -> DataFrame:
+def _line_end(spark: SparkSession, file: str) -> str:
+    first = re.search(rb"\r\n|\r|\n", files.read_head(spark, file))
+    return first[0].decode() if first else "\n"
+
+
+def _read_cells(
+    spark: SparkSession, source: str | list[str], one_line_records: bool, schema: str | None = None
+) -> DataFrame:
+    """The cells at a path or in a list of files, with the file and split that they come from."""
+    listed = source if isinstance(source, list) else files.data_files(spark, source)
+    if not listed:
+        raise FileNotFoundError(f"There is no CSV file at {source}.")
+    # Unless it is told a file's line end, Spark rewrites those inside cells.
+    by_line_end = defaultdict(list)
+    with ThreadPoolExecutor() as pool:
+        for file, line_end in zip(listed, pool.map(partial(_line_end, spark), listed)):
+            by_line_end[line_end].append(files.literal(file))
+
+    def read(line_end: str) -> DataFrame:
+        how = {"multiLine": False} if one_line_records else {"lineSep": line_end}
+        reader = spark.read.options(**_READ_OPTIONS | how)
+        cells = reader.csv(by_line_end[line_end], schema, encoding=FEED_ENCODING)
+        return cells.selectExpr(
+            "*", "_metadata.file_path AS _file", "_metadata.file_block_start AS _split"
+        )
+
+    paths = list(map(files.literal, listed))
+    check = partial(require_closed_quotes, spark, paths, one_line_records)
+    _, *parts = concurrently(spark, check, *(partial(read, line_end) for line_end in by_line_end))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def read_incident_csv(spark: SparkSession, path: str, one_line_records: bool = False) -> DataFrame:
     """Read the needed columns of the main feed by header name; missing cells become null."""
-    cells = spark.read.options(**_READ_OPTIONS).csv(str(path), encoding=FEED_ENCODING)
-    records = _as_records(_with_position(cells), INCIDENTS_RAW, {}, optional=())
-    return _without_markers(records)
+    cells = _read_cells(spark, path, one_line_records)
+    return _without_markers(_as_records(cells, INCIDENTS_RAW, {}, optional=()))
 
 
-def extract_incidents(spark: SparkSession, csv_path: str, data_dir: str | None = None) -> DataFrame:
+def extract_incidents(
+    spark: SparkSession, csv_path: str, data_dir: str | None = None, one_line_records: bool = False
+) -> DataFrame:
     """Store the main incident CSV as the raw table of a data folder, and log its record count."""
     data_dir = data_dir or fresh_folder(spark, "extract")
-    n_records = save_table(read_incident_csv(spark, csv_path), table_path(data_dir, INCIDENTS_RAW))
+    records = read_incident_csv(spark, csv_path, one_line_records)
+    n_records = save_table(records, table_path(data_dir, INCIDENTS_RAW))
     log.info("Extracted %d records from %s", n_records, csv_path)
     return read_table(spark, data_dir, INCIDENTS_RAW)
 
 
-def read_secondary_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_secondary_csv(
+    spark: SparkSession, path: str | list[str], one_line_records: bool = False
+) -> DataFrame:
     """Read the second feed by header name. Markers stay, so that rejects can be shown as sent."""
-    cells = spark.read.options(**_READ_OPTIONS).csv(str(path), encoding=FEED_ENCODING)
-    return secondary_records(_with_position(cells))
+    return _secondary_records(_read_cells(spark, path, one_line_records))
 
 
-def stream_secondary_csv(
-    spark: SparkSession, folder: str, headers: Iterable[str], files_per_batch: int | None = None
+def stream_landed_files(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow second-feed files with the declared ``headers``, oldest first.
+    """Follow the ``path`` of each file that lands below a folder, oldest first."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    landed = file_stream(spark, files_per_batch).load(str(folder), "binaryFile", schema)
+    return landed.select("path")
 
-    Pass each batch through ``secondary_records``.
-    """
-    reader = file_stream(spark, files_per_batch).options(**_READ_OPTIONS)
+
+def read_secondary_drops(landed: DataFrame, headers: Iterable[str]) -> DataFrame:
+    """The second-feed records in one batch of ``stream_landed_files``, with declared headers."""
+    spark, listed = landed.sparkSession, [row.path for row in landed.collect()]
+    if not listed:
+        return empty_table(spark, SECONDARY_RAW.schema)
     schema = ", ".join(f"`{header}` string" for header in headers)
-    return _with_position(reader.csv(str(folder), schema=schema, encoding=FEED_ENCODING))
+    return _secondary_records(_read_cells(spark, listed, False, schema))
 
 
-def secondary_records(cells: DataFrame) -> DataFrame:
+def _secondary_records(cells: DataFrame) -> DataFrame:
     """Second-feed cells, named by their headers, as records; absent optional columns are null."""
     return _as_records(cells, SECONDARY_RAW, SECONDARY_HEADERS, OPTIONAL_SECONDARY_COLUMNS)
 
@@ -117,13 +165,6 @@ def _without_markers(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: present(name) for name in texts})
 
 
-def _with_position(cells: DataFrame) -> DataFrame:
-    """Where the files do not number their records, note each record's file and place in it."""
-    if "src_order" in cells.columns:
-        return cells
-    return cells.withColumn("_file", F.col("_metadata.file_path"))
-
-
 def _as_records(
     cells: DataFrame, table: Table, headers: Mapping[str, str], optional: Collection[str]
 ) -> DataFrame:
@@ -138,6 +179,5 @@ def _as_records(
             picked.append(value.alias(field.name))
     if "src_order" in cells.columns:
         return cells.select(picked).to(table.schema)
-    # One task reads a whole file from top to bottom, so this id rises along each file.
-    placed = cells.select(*picked, "_file", F.monotonically_increasing_id().alias("_line"))
-    return number_rows(placed, ["_file", "_line"], "src_order").to(table.schema)
+    placed = cells.select(*picked, "_file", "_split")
+    return number_as_read(placed, ["_file", "_split"], "src_order").to(table.schema)

@@ -4,62 +4,99 @@ A *delivery* is a named unit of loading: a file, a feed or a micro-batch. Its ro
 first and a marker file last, and readers pass over whatever has no marker. So a job that stops
 midway shows nothing, and its rerun simply writes the same folders again. Each folder takes one
 writer at a time.
+
+A stream delivers for ever, so now and then one small file, a *roll-up*, sums up all markers so far.
+Readers open the last roll-up and the few markers since, and never list the rest.
 """
 
+import json
 import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tocsin.functions.literals import empty_table, is_known_empty
-from tocsin.functions.measures import totals
 from tocsin.schemas import STRING, Table
 from tocsin.sources import files
 from tocsin.sources.sinks import save_table
 from tocsin.sources.tables import file_stream, table_path
 from tocsin.workspace import map_concurrently
 
+# Streams roll up after this many deliveries. Spark lists up to 32 folders without starting a job.
+ROLL_UP_EVERY = 24
+SMALL_BYTES = 64 << 20
+
 _BATCH = ".batch-"
+_MERGED = "merged/"
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another job completed a delivery while this one was being prepared."""
 
 
+class ChangedInputError(ValueError):
+    """An input differs from the one that was loaded under the same name."""
+
+
 def batch_name(stream: str, batch_id: int) -> str:
     """The delivery name of a stream's micro-batch."""
     return f"{stream}{_BATCH}{batch_id:010d}"
 
 
+def step_name(batch: str, bound: int) -> str:
+    """The delivery name of the rows of a micro-batch up to some 64-bit ``bound``."""
+    return f"{batch}.{bound + (1 << 63):020d}"
+
+
+def _stream_of(delivery: str) -> str:
+    return "".join(delivery.partition(_BATCH)[:2])
+
+
+def _turn(delivery: str) -> str:
+    """Orders a stream's deliveries, with a micro-batch after its steps."""
+    return delivery + "~"
+
+
 class DeliveryLog:
-    """The markers of a folder's complete deliveries."""
+    """A folder's complete deliveries, as they were when it was opened."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._markers = files.join(folder, "_deliveries")
-        self._names: set[str] | None = None
-        self.count = files.count_files(spark, self._markers)
+        self._all_markers = files.join(folder, "_deliveries")
+        self._roll_ups = files.join(folder, "_roll-ups")
+        self._open()
+
+    def _open(self) -> None:
+        self.n_roll_ups = files.count_files(self._spark, self._roll_ups)
+        self._markers, rolled = self._all_markers, {"count": 0, "names": [], "contents": {}}
+        if self.n_roll_ups:
+            self._markers = files.join(self._all_markers, f"since+{self.n_roll_ups}")
+            rolled = self._read(files.join(self._roll_ups, str(self.n_roll_ups)))
+        self._latest = {_stream_of(name): name for name in rolled["names"]}
+        self.contents = rolled["contents"]
+        self.recent = set(files.list_names(self._spark, self._markers))
+        self.count = rolled["count"] + len(self.recent)
 
     def __contains__(self, delivery: str) -> bool:
-        return files.exists(self._spark, self._marker(delivery))
+        latest = self._latest.get(_stream_of(_checked(delivery)))
+        return delivery in self.recent or (latest is not None and _turn(delivery) <= _turn(latest))
 
     @property
     def names(self) -> set[str]:
-        """The complete deliveries. They are listed once, so all tables show the same ones."""
-        if self._names is None:
-            self._names = set(files.list_names(self._spark, self._markers))
-        return self._names
+        """The deliveries; of a stream's rolled-up batches, the last stands for all."""
+        return self.recent.union(self._latest.values())
 
     def repeatable_names(self) -> set[str]:
         """The deliveries that might be offered again. A stream repeats only its last batch."""
-        return set({name.partition(_BATCH)[0]: name for name in sorted(self.names)}.values())
+        return set({_stream_of(name): name for name in sorted(self.names, key=_turn)}.values())
 
     def exists(self) -> bool:
         """Whether a delivery was ever begun here."""
-        return self.count > 0 or files.exists(self._spark, self._markers)
+        return self.count > 0 or files.exists(self._spark, self._all_markers)
 
     def begin(self, delivery: str) -> None:
         """Check that the delivery is new, before any of its rows are written."""
@@ -71,22 +108,66 @@ class DeliveryLog:
     def complete(self, delivery: str) -> None:
         """Make a delivery visible to readers."""
         self._check_unchanged()
-        files.publish_text(self._spark, self._marker(delivery), delivery, self._folder)
+        marker = files.join(self._markers, _checked(delivery))
+        files.publish_text(self._spark, marker, delivery, self._folder)
+        self.recent.add(delivery)
         self.count += 1
-        self._names = None
+
+    def roll_up(self, contents: Mapping[str, Any]) -> None:
+        """Sum up all markers so far, together with what the caller keeps of their ``contents``."""
+        self._check_unchanged()
+        names = sorted(self.repeatable_names())
+        text = json.dumps({"count": self.count, "names": names, "contents": contents})
+        path = files.join(self._roll_ups, str(self.n_roll_ups + 1))
+        files.publish_text(self._spark, path, text, self._folder)
+        self._open()
 
     def follow(self, per_batch: int | None = None) -> DataFrame:
         """A stream with one row, ``delivery``, for each delivery as it is completed."""
-        return file_stream(self._spark, per_batch).text(self._markers).toDF("delivery")
-
-    def _marker(self, delivery: str) -> str:
-        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", delivery):
-            raise ValueError(f"{delivery!r} is no delivery name: use letters, digits and . _ -")
-        return files.join(self._markers, delivery)
+        return file_stream(self._spark, per_batch).text(self._all_markers).toDF("delivery")
+
+    def inputs(self, delivery: str) -> dict[str, str]:
+        """What ``claim`` recorded for a delivery, if anything."""
+        path = self._inputs_path(delivery)
+        return self._read(path) if files.exists(self._spark, path) else {}
+
+    def claim(self, delivery: str, inputs: Mapping[str, str]) -> None:
+        """Record the stamps of a delivery's inputs, or fail if it was loaded from other ones."""
+        if delivery not in self:
+            files.write_text(self._spark, self._inputs_path(delivery), json.dumps(inputs))
+        elif sorted((self.inputs(delivery) or inputs).values()) != sorted(inputs.values()):
+            raise ChangedInputError(
+                f"{self._folder} already holds a delivery {delivery!r}, made from other input."
+            )
+
+    def unseen(self, inputs: Mapping[str, str]) -> dict[str, str]:
+        """The stamped files that no delivery has loaded. A loaded one that has changed fails."""
+        loaded = {path: stamp for name in self.names for path, stamp in self.inputs(name).items()}
+        changed = [path for path, stamp in inputs.items() if loaded.get(path, stamp) != stamp]
+        if changed:
+            raise ChangedInputError(f"These files changed after they were loaded: {changed}")
+        return {path: stamp for path, stamp in inputs.items() if path not in loaded}
+
+    def _inputs_path(self, delivery: str) -> str:
+        return files.join(self._folder, "_inputs", _checked(delivery))
+
+    def _read(self, path: str) -> Any:
+        return json.loads(files.read_text(self._spark, path))
 
     def _check_unchanged(self) -> None:
-        if files.count_files(self._spark, self._markers) != self.count:
-            raise ConcurrentWriteError(f"Another job wrote to {self._markers}; run this one again.")
+        counts = [files.count_files(self._spark, at) for at in (self._roll_ups, self._markers)]
+        if counts != [self.n_roll_ups, len(self.recent)]:
+            raise ConcurrentWriteError(f"Another job wrote to {self._folder}; run this one again.")
+
+
+def _checked(delivery: str) -> str:
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", delivery):
+        raise ValueError(f"{delivery!r} is no delivery name: use letters, digits and . _ -")
+    return delivery
+
+
+def _is_merger(part: str) -> bool:
+    return part.startswith(_MERGED)
 
 
 class AppendedTables:
@@ -99,22 +180,22 @@ class AppendedTables:
 
     def read(self, table: Table, with_delivery: bool = False) -> DataFrame:
         """The rows of all complete deliveries, optionally with the column ``delivery``."""
-        path = table_path(self.folder, table)
-        schema = T.StructType([*table.schema, T.StructField("delivery", STRING)])
-        if self.deliveries.names and files.exists(self.spark, path):
-            complete = ", ".join(f"'{name}'" for name in sorted(self.deliveries.names))
-            rows = self.spark.read.schema(schema).parquet(path).where(f"delivery IN ({complete})")
-        else:
-            rows = empty_table(self.spark, schema)
+        rows = reduce(DataFrame.union, self.scans(table).values())
         return rows if with_delivery else rows.drop("delivery")
 
+    def scans(self, table: Table) -> dict[bool, DataFrame]:
+        """The rows with their ``delivery``, apart by whether ``compact`` has merged them."""
+        parts = [part for part, sizes in self.deliveries.contents.items() if table.name in sizes]
+        recent = sorted(self.deliveries.recent)
+        parts += [name for name in recent if files.exists(self.spark, self._path(table, name))]
+        return self._scans(table, parts)
+
     def write(self, delivery: str, tables: Mapping[Table, DataFrame]) -> dict[str, int]:
         """Write some of a delivery's tables, still unseen by readers, and count their rows."""
         self.deliveries.begin(delivery)
 
         def write_one(table: Table) -> int:
-            partition = files.join(table_path(self.folder, table), f"delivery={delivery}")
-            rows = tables[table].select(table.columns)
+            partition, rows = self._path(table, delivery), tables[table].select(table.columns)
             # Most batches add nothing to most dimensions; that is not worth a folder each time.
             if is_known_empty(rows) and not files.exists(self.spark, partition):
                 return 0
@@ -129,50 +210,55 @@ class AppendedTables:
         self.deliveries.complete(delivery)
         return counts
 
-
-class SummaryTable:
-    """An aggregate, far smaller than its input, of which each delivery writes a new version.
-
-    Versions take turns in a few folders, so the table never grows beyond that many copies and a
-    reader's version outlasts the next deliveries. A delivery seen before changes nothing.
-    """
-
-    KEPT_VERSIONS = 4
-
-    def __init__(self, spark: SparkSession, folder: str, table: Table, keys: Sequence[str]):
-        self._spark = spark
-        self._folder = files.join(folder, table.name)
-        self._table = table
-        self._keys = list(keys)
-        self._measures = [name for name in table.columns if name not in keys]
-        self.deliveries = DeliveryLog(spark, self._folder)
-
-    def read(self) -> DataFrame:
-        """The current version."""
-        if not self.deliveries.count:
-            return empty_table(self._spark, self._table.schema)
-        return self._spark.read.schema(self._table.schema).parquet(self._version_path(0))
-
-    def replace(self, delivery: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        if delivery in self.deliveries:
-            return
-        self.deliveries.begin(delivery)
-        rows.to(self._table.schema).write.parquet(self._version_path(1), mode="overwrite")
-        self.deliveries.complete(delivery)
-
-    def add(self, delivery: str, increments: DataFrame) -> None:
-        """Add the measures of ``increments`` to the rows with their keys, inserting new keys."""
-        both = self.read().unionByName(increments)
-        self.replace(delivery, both.groupBy(self._keys).agg(*totals(*self._measures)))
-
-    def upsert(self, delivery: str, changed: DataFrame) -> None:
-        """Put ``changed`` in place of the rows with their keys, inserting new keys."""
-        both = self.read().withColumn("_age", F.lit(1))
-        both = both.unionByName(changed.withColumn("_age", F.lit(0)))
-        newest = [F.min_by(name, "_age").alias(name) for name in self._measures]
-        self.replace(delivery, both.groupBy(self._keys).agg(*newest))
-
-    def _version_path(self, ahead: int) -> str:
-        slot = (self.deliveries.count + ahead) % self.KEPT_VERSIONS
-        return files.join(self._folder, f"version-{slot}")
+    def compact(
+        self, tables: Sequence[Table], small_bytes: int = SMALL_BYTES, keep: Sequence[str] = ()
+    ) -> int:
+        """Merge the deliveries of up to ``small_bytes``, sorted by key, and say how many they were.
+
+        ``tables`` must be all tables of the folder. An earlier merger counts as one delivery.
+        Readers switch over with the closing roll-up; the old files stay for those who began before.
+        """
+        sizes = self.deliveries.contents | {
+            name: self._sizes(tables, name) for name in self.deliveries.recent
+        }
+        small = {part for part, by_table in sizes.items() if sum(by_table.values()) <= small_bytes}
+        small -= set(keep)
+        if len(small) < 2 and all(map(_is_merger, small)):
+            return 0
+        merger = f"{_MERGED}{self.deliveries.n_roll_ups + 1}"
+
+        def merge(table: Table) -> None:
+            parts = [part for part in small if table.name in sizes[part]]
+            rows = reduce(DataFrame.union, self._scans(table, parts).values())
+            key = "event_id" if "event_id" in table.columns else table.key
+            save_table(rows.orderBy(key), self._path(table, merger))
+
+        filled = [table for table in tables if any(table.name in sizes[part] for part in small)]
+        map_concurrently(self.spark, merge, filled)
+        large = {part: by_table for part, by_table in sizes.items() if part not in small}
+        self.deliveries.roll_up(large | {merger: self._sizes(filled, merger)})
+        return len(small)
+
+    def compact_if_due(self, tables: Sequence[Table]) -> None:
+        """``compact`` once enough deliveries have come, which keeps the cost of a batch flat."""
+        if len(self.deliveries.recent) >= ROLL_UP_EVERY:
+            self.compact(tables)
+
+    def _scans(self, table: Table, parts: Sequence[str]) -> dict[bool, DataFrame]:
+        schema = T.StructType([*table.schema, T.StructField("delivery", STRING)])
+        merged = [self._path(table, part) for part in parts if _is_merger(part)]
+        single = [self._path(table, part) for part in parts if not _is_merger(part)]
+        scans = {True: self.spark.read.schema(schema).parquet(*merged)} if merged else {}
+        if single:
+            partitions = self.spark.read.option("basePath", table_path(self.folder, table))
+            scans[False] = partitions.schema(schema).parquet(*single)
+        return scans or {False: empty_table(self.spark, schema)}
+
+    def _path(self, table: Table, part: str) -> str:
+        if _is_merger(part):
+            return table_path(files.join(self.folder, part), table)
+        return files.join(table_path(self.folder, table), f"delivery={part}")
+
+    def _sizes(self, tables: Sequence[Table], part: str) -> dict[str, int]:
+        sizes = {table.name: files.size(self.spark, self._path(table, part)) for table in tables}
+        return {name: size for name, size in sizes.items() if size}

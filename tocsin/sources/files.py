@@ -1,13 +1,17 @@
 """Path helpers that work on every file system Spark can reach."""
 
 import hashlib
+import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+_HEAD_BYTES = 16 << 10
+
 
 def join(folder: str, *names: str) -> str:
     """A path below ``folder``, which may be a URI."""
@@ -16,7 +20,7 @@ def join(folder: str, *names: str) -> str:
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -46,6 +50,12 @@ def count_files(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getFileCount() if system.exists(location) else 0
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below ``folder``; 0 if it is absent."""
+    system, location = locate(spark, folder)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
 def count_row_groups(spark: SparkSession, uri: str) -> int:
     """The row groups of a Parquet file, which is the most tasks that can share its scan."""
     parquet = spark._jvm.org.apache.parquet.hadoop
@@ -64,23 +74,67 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 def publish_text(spark: SparkSession, path: str, text: str, draft_dir: str) -> None:
     """Make a small file appear at ``path`` whole, by writing it in ``draft_dir`` and moving it."""
     system, location = locate(spark, path)
-    _, draft = locate(spark, join(draft_dir, f"_draft-{uuid.uuid4().hex}"))
-    with closing(system.create(draft)) as output:
-        output.write(text.encode())
+    draft = join(draft_dir, f"_draft-{uuid.uuid4().hex}")
+    write_text(spark, draft, text)
     system.mkdirs(location.getParent())
-    if not system.rename(draft, location):
+    if not system.rename(locate(spark, draft)[1], location):
         raise FileExistsError(path)
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A short digest of the names, sizes and change times of a file or of a folder's entries."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small UTF-8 file."""
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as source:
+        return source.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file."""
+    system, location = locate(spark, path)
+    with closing(system.create(location)) as output:
+        output.write(text.encode())
+
+
+def read_head(spark: SparkSession, path: str) -> bytes:
+    """The first kilobytes of a file, unpacked if its name says that it is compressed."""
     system, location = locate(spark, path)
-    entries = sorted(
-        (status.getPath().toString(), status.getLen(), status.getModificationTime())
-        for match in system.globStatus(location) or []
-        for status in system.listStatus(match.getPath())
-    )
-    return hashlib.sha256(repr(entries).encode()).hexdigest()[:16]
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(system.getConf()).getCodec(location)
+    source = system.open(location)
+    with closing(codec.createInputStream(source) if codec else source) as unpacked:
+        return unpacked.readNBytes(_HEAD_BYTES)
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that Spark reads for a file, folder or pattern."""
+    listing = spark.read.option("recursiveFileLookup", True).text(str(path))
+    return sorted(map(unquote, listing.inputFiles()))
+
+
+def literal(path: str) -> str:
+    """A path that Spark's readers do not take for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def stamps(spark: SparkSession, path: str) -> dict[str, str]:
+    """Each of the ``data_files`` with a digest of its size and both its ends, not of its times."""
+
+    def stamp(file: str) -> str:
+        system, location = locate(spark, file)
+        length = system.getFileStatus(location).getLen()
+        with closing(system.open(location)) as source:
+            head = source.readNBytes(_HEAD_BYTES)
+            source.seek(max(length - _HEAD_BYTES, 0))
+            return short_digest(length, head, source.readNBytes(_HEAD_BYTES))
+
+    listed = data_files(spark, path)
+    with ThreadPoolExecutor() as pool:
+        return dict(zip(listed, pool.map(stamp, listed)))
+
+
+def short_digest(*values: object) -> str:
+    """Sixteen hexadecimal digits that stand for some plain values."""
+    return hashlib.sha256(repr(values).encode()).hexdigest()[:16]
 
 
 def same_path(spark: SparkSession, first: str, second: str) -> bool:

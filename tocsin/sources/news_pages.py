@@ -75,25 +75,21 @@ def unreadable_pages(pages: DataFrame) -> DataFrame:
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read raw answers, one per file, as pages. See ``stream_pages`` for the file names."""
-    return _files_as_pages(spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True))
+    texts = spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True)
+    return _files_as_pages(texts).drop("file")
 
 
-def stream_pages(
-    spark: SparkSession,
-    path: str,
-    page_format: str = "parquet",
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """Follow the pages that land at ``path``, oldest first.
+def stream_pages(spark: SparkSession, path: str, page_format: str = "parquet") -> DataFrame:
+    """Follow the pages that land at ``path``, with the ``file`` of each.
 
     With the format "parquet" they land as rows of the page table. With "json" each file is one
     raw answer, and the last number in its name, as in ``page-000017.json``, is its ``fetch_id``.
     """
     if page_format == "parquet":
-        return stream_parquet(spark, path, NEWS_PAGES, files_per_batch)
+        return stream_parquet(spark, path, NEWS_PAGES)
     if page_format != "json":
         raise ValueError(f"Pages land as 'parquet' or 'json', not as {page_format!r}.")
-    return _files_as_pages(file_stream(spark, files_per_batch).text(str(path), wholetext=True))
+    return _files_as_pages(file_stream(spark, None).text(str(path), wholetext=True))
 
 
 def _files_as_pages(texts: DataFrame) -> DataFrame:
@@ -104,4 +100,5 @@ def _files_as_pages(texts: DataFrame) -> DataFrame:
         F.get_json_object("value", "$.articles.page").try_cast("int").alias("page_no"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.col("value").alias("payload"),
+        F.col("_metadata.file_path").alias("file"),
     )

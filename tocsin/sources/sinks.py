@@ -5,6 +5,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+# A Bloom filter, sized to its row group, lets a lookup by event id skip unsorted data as well.
+_ID_FILTER = {
+    "parquet.bloom.filter.enabled#event_id": True,
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.candidates.number#event_id": 12,
+    "parquet.bloom.filter.max.bytes": 4 << 20,
+}
+
 
 def write_counted(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
     """Pass ``rows`` to ``write`` and return how many were written, without a second pass."""
@@ -15,7 +23,9 @@ def write_counted(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
 
 def save_table(rows: DataFrame, path: str) -> int:
     """Write a Parquet table that the job does not need again, and return its row count."""
-    return write_counted(rows, lambda counted: counted.write.parquet(path, mode="overwrite"))
+    return write_counted(
+        rows, lambda counted: counted.write.options(**_ID_FILTER).parquet(path, mode="overwrite")
+    )
 
 
 def publish_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -24,13 +34,14 @@ def publish_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
-def publish_json(rows: DataFrame, path: str, order: Sequence[Column] = ()) -> DataFrame:
+def publish_json(
+    rows: DataFrame, path: str, order: Sequence[Column] = (), partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Write one UTF-8 JSON record per line, nulls spelt out, and return a scan of them.
 
     With ``order``, both the files and the returned rows are sorted.
     """
-    (rows.orderBy(*order) if order else rows).write.json(
-        path, mode="overwrite", ignoreNullFields=False
-    )
+    writer = (rows.orderBy(*order) if order else rows).write.partitionBy(*partition_by)
+    writer.json(path, mode="overwrite", ignoreNullFields=False)
     stored = rows.sparkSession.read.json(path, schema=rows.schema, mode="FAILFAST")
-    return stored.orderBy(*order) if order else stored
+    return (stored.orderBy(*order) if order else stored).select(rows.columns)

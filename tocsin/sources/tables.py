@@ -1,6 +1,7 @@
 """Parquet tables in a data folder, one ``<name>.parquet`` file or folder each."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tocsin.operators.skew import estimated_bytes
@@ -9,6 +10,8 @@ from tocsin.sources import files
 
 # Less compressed input than this is not worth a task of its own.
 _SMALLEST_SHARE = 96 << 10
+# By default a stream passes over files stamped a week before the newest one, as backfills are.
+_FOR_EVER = "1000000d"
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -48,7 +51,7 @@ def _tasks_to_spread_over(scan: DataFrame) -> int | None:
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A reader for the files that land anywhere below a folder, all at once or so many a time."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_FOR_EVER)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
@@ -56,18 +59,19 @@ def stream_table(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a table as files are added to it."""
-    return stream_parquet(spark, table_path(data_dir, table), table, files_per_batch)
+    return stream_parquet(spark, table_path(data_dir, table), table, files_per_batch).drop("file")
 
 
 def stream_parquet(
     spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a Parquet file, or the files that land in a folder, oldest first."""
+    """Follow a Parquet file, or the files that land in a folder, with each row's ``file``."""
+    file = F.col("_metadata.file_path").alias("file")
     reader = file_stream(spark, files_per_batch).schema(table.schema)
     if not files.is_file(spark, path):
-        return reader.parquet(str(path))
+        return reader.parquet(str(path)).select("*", file)
     # A file stream takes a folder or a pattern, so one file is named by a pattern.
     folder, separator, name = str(path).rpartition("/")
-    rows = reader.parquet(f"{folder}{separator}{{{name}}}")
+    rows = reader.parquet(f"{folder}{separator}{{{name}}}").select("*", file)
     tasks = _tasks_to_spread_over(spark.read.schema(table.schema).parquet(str(path)))
     return rows.repartition(tasks, table.key) if tasks else rows

@@ -69,22 +69,27 @@ class StoredStar(Star):
         return self.replace({FACT_EVENTS: spread(self.facts, "event_id")})
 
     def write_successor(
-        self, target_dir: str, job: str, tables: Mapping[Table, DataFrame]
+        self, target_dir: str, job: str, tables: Mapping[Table, DataFrame], *made_with: object
     ) -> Warehouse:
-        """Store ``tables``, made from this star, as a new warehouse.
+        """Store ``tables``, made from this star and the values ``made_with``, as a new warehouse.
 
         Jobs that change stored rows work this way and leave their source alone. The successor knows
-        this star's deliveries, so it will not load them again. A finished job's rerun does nothing.
+        this star's deliveries, so it will not load them again. A finished job's rerun does nothing,
+        and fails if its input is not the same.
         """
-        spark = self._source.spark
-        inherited = self._source.deliveries.repeatable_names()
+        spark, log = self._source.spark, self._source.deliveries
+        inherited = {name: log.inputs(name) for name in sorted(log.repeatable_names())}
         delivery = f"{job}-after-{len(inherited)}"
         target = Warehouse(spark, target_dir)
-        foreign = target.deliveries.names - inherited - {delivery}
+        foreign = target.deliveries.names - {delivery, *inherited}
         if foreign or files.same_path(spark, self._source.folder, target_dir):
             raise ValueError(f"{target_dir} already holds a warehouse; name a new folder.")
+        plain = () if log.exists() else (table_path(self._source.folder, name) for name in tables)
+        sizes = [files.size(spark, path) for path in plain]
+        target.deliveries.claim(delivery, {job: files.short_digest(inherited, sizes, made_with)})
         if delivery not in target.deliveries:
-            for earlier in inherited - target.deliveries.names:
+            for earlier in inherited.keys() - target.deliveries.names:
+                target.deliveries.claim(earlier, inherited[earlier])
                 target.deliveries.complete(earlier)
             target.append(delivery, tables)
         return target

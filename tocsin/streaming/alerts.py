@@ -10,14 +10,14 @@ from tocsin.feeds.news_feed import ARRIVAL_ORDER, accepted_articles
 from tocsin.functions.literals import passing_ids
 from tocsin.functions.text import contains_phrase, fold_case
 from tocsin.operators.ranking import first_per_key
-from tocsin.operators.skew import lookup
 from tocsin.schemas import BIGINT, DAY, NEWS_PAGES, SEARCH_REQUESTS, STRING, declare
 from tocsin.sources import files
 from tocsin.sources.deliveries import AppendedTables
+from tocsin.sources.news_pages import stream_pages
 from tocsin.sources.requests import in_chunks
-from tocsin.sources.tables import read_table, stream_table
-from tocsin.streaming.runner import run_deliveries
-from tocsin.workspace import fresh_folder, materialize
+from tocsin.sources.tables import read_table, table_path
+from tocsin.streaming.runner import in_fetch_order, not_yet_stored, run_deliveries
+from tocsin.workspace import fresh_folder
 
 ALERTS = declare(
     "alerts", request_id=BIGINT, event_id=BIGINT, fetch_id=BIGINT, title=STRING, article_date=DAY
@@ -53,16 +53,16 @@ def stream_keyword_alerts(
     """
     folder = files.join(output_dir or fresh_folder(spark, "output"), ALERTS.name)
 
-    def raise_alerts(pages: DataFrame, delivery: str) -> None:
-        store = AppendedTables(pages.sparkSession, folder)
-        if delivery not in store.deliveries:
-            requests = read_table(pages.sparkSession, data_dir, SEARCH_REQUESTS)
-            watches = requests.where("endpoint = 'news' AND keywords != ''")
-            matches = materialize(first_matches(pages, watches))
-            raised = store.read(ALERTS).select(_ALERT_KEY)
-            fresh = lookup(matches, raised, _ALERT_KEY, "left_anti", balanced=True)
-            store.append(delivery, {ALERTS: fresh})
+    def raise_alerts(batch: DataFrame, delivery: str) -> None:
+        store = AppendedTables(batch.sparkSession, folder)
+        requests = read_table(batch.sparkSession, data_dir, SEARCH_REQUESTS)
+        watches = requests.where("endpoint = 'news' AND keywords != ''")
+        for pages, name in in_fetch_order(batch, delivery, files_per_batch):
+            if name not in store.deliveries:
+                matches, raised = first_matches(pages, watches), store.read(ALERTS)
+                store.append(name, {ALERTS: not_yet_stored(matches, raised, _ALERT_KEY)})
+                store.compact_if_due([ALERTS])
 
-    pages = stream_table(spark, data_dir, NEWS_PAGES, files_per_batch)
+    pages = stream_pages(spark, table_path(data_dir, NEWS_PAGES))
     run_deliveries(pages, folder, ALERTS.name, raise_alerts, poll_seconds)
     return AppendedTables(spark, folder).read(ALERTS)

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tocsin.plans.incremental import load_news_pages, load_secondary_feed
-from tocsin.schemas import GAZETTEER
-from tocsin.sources.csv_files import SECONDARY_HEADERS, secondary_records, stream_secondary_csv
+from tocsin.schemas import GAZETTEER, STAR_TABLES
+from tocsin.sources.csv_files import SECONDARY_HEADERS, read_secondary_drops, stream_landed_files
 from tocsin.sources.news_pages import stream_pages
 from tocsin.sources.tables import read_table
 from tocsin.sources.warehouse import Warehouse
-from tocsin.streaming.runner import POLL_SECONDS, checkpoint_path, start_deliveries
+from tocsin.streaming.runner import POLL_SECONDS, checkpoint_path, in_fetch_order, start_deliveries
 
 NEWS_STREAM = "news-stream"
 SECONDARY_STREAM = "secondary-stream"
@@ -26,13 +26,17 @@ def ingest_pages(
     gazetteer_dir: str,
     checkpoint_dir: str,
     poll_seconds: int | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Load a stream of pages from any source. Each batch opens warehouse and gazetteer anew."""
 
     def load(batch: DataFrame, delivery: str) -> None:
         session = batch.sparkSession
         gazetteer = read_table(session, gazetteer_dir, GAZETTEER)
-        load_news_pages(open_warehouse(session), batch, gazetteer, delivery)
+        warehouse = open_warehouse(session)
+        for step, name in in_fetch_order(batch, delivery, files_per_batch):
+            load_news_pages(warehouse, step, gazetteer, name)
+            warehouse.compact_if_due(STAR_TABLES)
 
     return start_deliveries(pages, checkpoint_dir, NEWS_STREAM, load, poll_seconds)
 
@@ -52,11 +56,12 @@ def start_news_ingest(
     With ``poll_seconds`` of None or 0, the stream drains the landed pages and ends.
     """
     return ingest_pages(
-        stream_pages(spark, landing_dir, page_format, files_per_batch),
+        stream_pages(spark, landing_dir, page_format),
         lambda session: Warehouse(session, warehouse_dir),
         gazetteer_dir,
         checkpoint_dir or checkpoint_path(warehouse_dir, NEWS_STREAM),
         poll_seconds,
+        files_per_batch,
     )
 
 
@@ -75,10 +80,11 @@ def start_secondary_ingest(
     when moving to a successor of the warehouse.
     """
 
-    def load(cells: DataFrame, delivery: str) -> None:
-        warehouse = Warehouse(cells.sparkSession, warehouse_dir)
-        load_secondary_feed(warehouse, secondary_records(cells), delivery)
+    def load(landed: DataFrame, delivery: str) -> None:
+        warehouse = Warehouse(landed.sparkSession, warehouse_dir)
+        load_secondary_feed(warehouse, read_secondary_drops(landed, headers), delivery)
+        warehouse.compact_if_due(STAR_TABLES)
 
-    cells = stream_secondary_csv(spark, landing_dir, headers, files_per_batch)
+    drops = stream_landed_files(spark, landing_dir, files_per_batch)
     checkpoint_dir = checkpoint_dir or checkpoint_path(warehouse_dir, SECONDARY_STREAM)
-    return start_deliveries(cells, checkpoint_dir, SECONDARY_STREAM, load, poll_seconds)
+    return start_deliveries(drops, checkpoint_dir, SECONDARY_STREAM, load, poll_seconds)

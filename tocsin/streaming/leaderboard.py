@@ -7,7 +7,7 @@ from tocsin.functions.measures import severity, totals
 from tocsin.operators.ranking import ascending, top_per_group
 from tocsin.operators.star import Star
 from tocsin.schemas import BIGINT, COUNTS, INT, LOCATION, PRIMARY_GROUP, STRING, declare
-from tocsin.sources.deliveries import SummaryTable
+from tocsin.sources.summaries import SummaryTable
 from tocsin.sources.warehouse import arrived_star, stream_arrivals
 from tocsin.streaming.runner import run_deliveries
 from tocsin.workspace import fresh_folder
@@ -50,11 +50,11 @@ def stream_severity_leaderboard(
     order = [F.desc("severity"), *ascending("group_name")]
 
     def board(session: SparkSession) -> SummaryTable:
-        return SummaryTable(session, folder, LEADERBOARD, ["region_txt", "rank"])
+        return SummaryTable(session, folder, LEADERBOARD, ["region_txt", "rank"], n_buckets=1)
 
     def update(batch: DataFrame, delivery: str) -> None:
         session = batch.sparkSession
-        harm = SummaryTable(session, folder, GROUP_HARM, ["region_txt", "group_name"])
+        harm = SummaryTable(session, folder, GROUP_HARM, ["group_name", "region_txt"])
         harm.add(delivery, group_harm(arrived_star(batch, data_dir)))
         board(session).replace(delivery, top_per_group(harm.read(), ["region_txt"], order, limit))
 

@@ -6,23 +6,36 @@ watermark, because records arrive years late and all of them count.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.feeds import news_feed, secondary_feed
 from tocsin.functions.dates import real_date, utc_date, utc_hour
-from tocsin.functions.measures import total, totals
-from tocsin.schemas import NEWS_PAGES, SECONDARY_RAW, Table
-from tocsin.sources.deliveries import SummaryTable
+from tocsin.functions.measures import total
+from tocsin.schemas import BIGINT, DAY, NEWS_PAGES, SECONDARY_RAW, STRING, Table, declare
+from tocsin.sources import files
+from tocsin.sources.deliveries import AppendedTables
 from tocsin.sources.news_pages import list_articles
+from tocsin.sources.summaries import SummaryTable
 from tocsin.sources.tables import stream_table
-from tocsin.streaming.runner import run_deliveries
-from tocsin.workspace import fresh_folder
+from tocsin.streaming.runner import not_yet_stored, run_deliveries
+from tocsin.workspace import fresh_folder, materialize
 
 LATE_AFTER_DAYS = 2
 SPAN_DAYS = 7
 
+SIGHTINGS = declare("article_sightings", event_id=BIGINT, article_date=DAY, outlet=STRING)
+DAILY_COUNTS = declare(
+    "daily_outlet_counts",
+    article_date=DAY,
+    outlet=STRING,
+    n_arrivals=BIGINT,
+    n_articles=BIGINT,
+    n_late=BIGINT,
+)
+
 
 def keep_current(
     running: DataFrame,
@@ -48,19 +61,25 @@ def keep_current(
     return SummaryTable(spark, folder, table, keys).read()
 
 
-def daily_outlet_counts(pages: DataFrame) -> DataFrame:
-    """Arrivals, distinct articles and late arrivals per article date and outlet."""
-    keys = ["article_date", "outlet"]
-    articles = news_feed.accepted_articles(pages)
+def count_articles(pages: DataFrame, delivery: str, folder: str) -> None:
+    """Add a batch of pages to the daily counts. The ids seen so far are a stored table."""
+    spark, keys = pages.sparkSession, SIGHTINGS.values
+    seen = AppendedTables(spark, files.join(folder, SIGHTINGS.name))
+    if delivery in seen.deliveries:
+        return
     is_late = F.datediff(utc_date("fetched_at"), "article_date") > LATE_AFTER_DAYS
-    arrivals = articles.withColumns({"n_arrivals": F.lit(1), "n_late": is_late.cast("int")})
-    # A stream cannot count distinct values, so each id's first sighting joins in as a row.
-    sightings = articles.select(*keys, "event_id").distinct().withColumn("n_articles", F.lit(1))
-    return (
-        arrivals.unionByName(sightings, allowMissingColumns=True)
-        .groupBy(keys)
-        .agg(*totals("n_arrivals", "n_articles", "n_late"))
+    arrivals = materialize(
+        news_feed.accepted_articles(pages)
+        .groupBy(SIGHTINGS.columns)
+        .agg(F.count("*").alias("n_arrivals"), F.count_if(is_late).alias("n_late"))
     )
+    sighted = arrivals.select(SIGHTINGS.columns)
+    firsts = materialize(not_yet_stored(sighted, seen.read(SIGHTINGS), SIGHTINGS.columns))
+    increments = arrivals.unionByName(firsts.withColumn("n_articles", F.lit(1)), True)
+    # The counts go first: were the ids stored first, a rerun would find nothing new to count.
+    SummaryTable(spark, folder, DAILY_COUNTS, keys).add(delivery, increments)
+    seen.append(delivery, {SIGHTINGS: firsts})
+    seen.compact_if_due([SIGHTINGS])
 
 
 def feed_health(pages: DataFrame) -> DataFrame:
@@ -100,9 +119,11 @@ def stream_daily_outlet_counts(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep daily article counts per outlet current, late and repeated articles included."""
-    counts = daily_outlet_counts(stream_table(spark, data_dir, NEWS_PAGES, files_per_batch))
-    keys = ["article_date", "outlet"]
-    return keep_current(counts, "daily_outlet_counts", keys, output_dir, poll_seconds)
+    folder = output_dir or fresh_folder(spark, "output")
+    pages = stream_table(spark, data_dir, NEWS_PAGES, files_per_batch)
+    count = partial(count_articles, folder=folder)
+    run_deliveries(pages, folder, DAILY_COUNTS.name, count, poll_seconds)
+    return SummaryTable(spark, folder, DAILY_COUNTS, SIGHTINGS.values).read()
 
 
 def stream_feed_health(
@@ -126,5 +147,5 @@ def stream_rolling_country_counts(
 ) -> DataFrame:
     """Keep seven-day counts of incidents and deaths per country current as records arrive."""
     counts = rolling_country_counts(stream_table(spark, data_dir, SECONDARY_RAW, files_per_batch))
-    keys = ["country_txt", "last_day"]
+    keys = ["last_day", "country_txt"]
     return keep_current(counts, "rolling_country_counts", keys, output_dir, poll_seconds)

@@ -1,13 +1,15 @@
-"""Start a stream whose micro-batches are deliveries."""
+"""Run streams whose micro-batches are deliveries."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tocsin.operators.skew import lookup
 from tocsin.sources import files
-from tocsin.sources.deliveries import batch_name
-from tocsin.workspace import intermediate_scope
+from tocsin.sources.deliveries import batch_name, step_name
+from tocsin.workspace import intermediate_scope, materialize, materialize_measured
 
 POLL_SECONDS = 120
 
@@ -59,3 +61,27 @@ def run_deliveries(
     checkpoint_dir = checkpoint_path(folder, label)
     query = start_deliveries(stream, checkpoint_dir, label, deliver, poll_seconds, output_mode)
     query.awaitTermination()
+
+
+def in_fetch_order(
+    pages: DataFrame, delivery: str, files_per_step: int | None
+) -> Iterator[tuple[DataFrame, str]]:
+    """Cut a micro-batch of pages into ascending ranges of ``fetch_id``, each a delivery of its own.
+
+    Spark would take files by their change times, which need not follow the order of fetching. A new
+    range starts with the first page of every ``files_per_step``-th ``file``.
+    """
+    if files_per_step:
+        landed = pages = materialize(pages)
+        firsts = sorted(first for _, first in pages.groupBy("file").min("fetch_id").collect())
+        for bound in firsts[files_per_step::files_per_step]:
+            yield pages.where(F.col("fetch_id") < bound), step_name(delivery, bound)
+            pages = landed.where(F.col("fetch_id") >= bound)
+    yield pages, delivery
+
+
+def not_yet_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows, unique by ``key``, that ``stored`` lacks. It is read only in their range of ids."""
+    rows, ids = materialize_measured(rows, lowest=F.min("event_id"), highest=F.max("event_id"))
+    near = stored.where(F.col("event_id").between(ids["lowest"], ids["highest"])).select(*key)
+    return lookup(rows, near, key, "left_anti", balanced=True)
