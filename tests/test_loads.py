@@ -1,10 +1,13 @@
 """The load and maintenance jobs: what they store, and that rerunning them is safe."""
 
+import os
+from pathlib import Path
+
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.small_case import ROWS_PER_TABLE, stored_files, write_incident_csv
-from tests.tables import write_feed_csv
+from tests.tables import article, page, write_feed_csv, write_file, write_tables
 from tocsin.feeds.main_feed import clean_incidents
 from tocsin.feeds.news_feed import conform_articles
 from tocsin.plans.bulk_load import load_incident_csv
@@ -17,8 +20,19 @@ from tocsin.plans.refresh import refresh_all_feeds
 from tocsin.plans.release import upsert_incident_release
 from tocsin.plans.staging import load_staged_tables, stage_incident_csv
 from tocsin.plans.wide_table import with_dimension_values
+from tocsin.quality.constraints import enforce_warehouse_constraints
 from tocsin.quality.integrity import IntegrityError, audit, require_no_orphans
-from tocsin.schemas import DIMENSIONS, DIM_GROUP, DIM_LOCATION, STAR_TABLES
+from tocsin.schemas import (
+    DIM_GROUP,
+    DIM_LOCATION,
+    DIMENSIONS,
+    INCIDENTS_RAW,
+    NEWS_PAGES,
+    SECONDARY_RAW,
+    STAR_TABLES,
+)
+from tocsin.sources.csv_quotes import UnclosedQuoteError
+from tocsin.sources.deliveries import ChangedInputError
 from tocsin.sources.warehouse import Warehouse, copy_warehouse, open_star
 from tocsin.sql_definitions import sql_definition
 
@@ -188,3 +202,83 @@ def test_bad_articles_are_quarantined_and_undated_ones_are_not(spark, awkward_di
         quarantined.select("fetch_id", "article_pos", "reason"),
         articles.where("status LIKE 'bad%'").select("fetch_id", "article_pos", "status"),
     )
+
+
+SECONDARY_HEADER = "Date,City,Country,Fatalities,Injuries\n"
+SECONDARY_LINE = "5-Jan-00,Alpha,Aland,1,1\n"
+
+
+def test_the_summary_counts_a_touched_file_once_and_a_new_file_too(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "a b", secondary_raw=[(1, "5-Jan-00"), (2, "6-Jan-00")])
+    feed = Path(data_dir, "secondary_raw.parquet")
+
+    def n_events():
+        return refresh_monthly_summary(spark, data_dir, str(tmp_path)).first().n_events
+
+    assert n_events() == 2
+    os.utime(feed / "0.parquet", (1e9, 1e9))
+    assert n_events() == 2
+    write_file(feed / "[1].parquet", SECONDARY_RAW, [(3, "7-Jan-00")])
+    assert n_events() == 3
+    write_file(feed / "[1].parquet", SECONDARY_RAW, [(4, "8-Jan-00")])
+    with pytest.raises(ChangedInputError):
+        n_events()
+
+
+def test_a_growing_folder_loads_only_its_new_files(spark, tmp_path):
+    landing, warehouse_dir = tmp_path / "landing", str(tmp_path / "warehouse")
+    landing.mkdir()
+    for name, n_records in (("a.csv", 2), ("b.csv", 1)):
+        (landing / name).write_text(SECONDARY_HEADER + SECONDARY_LINE * n_records)
+        assert load_secondary_csv(spark, str(landing), warehouse_dir).n_read == n_records
+        os.utime(landing / name, (1e9, 1e9))
+        assert load_secondary_csv(spark, str(landing), warehouse_dir).already_loaded
+    assert open_star(spark, warehouse_dir).facts.count() == 3
+
+
+def test_an_unclosed_quote_fails_and_leaves_nothing(spark, tmp_path):
+    path = tmp_path / "second.csv"
+    path.write_text(SECONDARY_HEADER + '5-Jan-00,"Alpha,Aland,1,1\n' + SECONDARY_LINE * 50)
+    with pytest.raises(UnclosedQuoteError, match="second.csv"):
+        load_secondary_csv(spark, str(path), str(tmp_path / "warehouse"))
+    assert list(tmp_path.iterdir()) == [path]
+
+
+def test_a_second_backlog_loads(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data")
+    for uris in (["1"], ["1", "2"]):
+        pages = [page(1, *(article(uri, "2022-12-05") for uri in uris))]
+        write_file(Path(data_dir, "news_pages.parquet", "0.parquet"), NEWS_PAGES, pages)
+        added = insert_new_facts(spark, data_dir, str(tmp_path / "warehouse"))
+        assert sorted(str(row.event_id) for row in added.collect()) == uris
+
+
+def test_other_input_under_a_used_name_fails(spark, small_warehouse, tmp_path):
+    other_csv = write_feed_csv(tmp_path / "other.csv", INCIDENTS_RAW.values, [[1]])
+    with pytest.raises(ChangedInputError):
+        load_incident_csv(spark, other_csv, small_warehouse)
+
+    cluster_warehouse_tables(spark, small_warehouse, str(tmp_path / "sorted"))
+    with pytest.raises(ChangedInputError):
+        cluster_warehouse_tables(spark, small_warehouse, str(tmp_path / "sorted"), ["date_id"])
+
+    def merge(event_id):
+        release_dir = write_tables(tmp_path / "release", incidents_raw=[(1, event_id)])
+        upsert_incident_release(spark, release_dir, small_warehouse, str(tmp_path / "merged"))
+
+    merge(1)
+    with pytest.raises(ChangedInputError):
+        merge(2)
+
+
+def test_enforced_constraints_pass_the_audit_and_need_no_second_run(spark, awkward_dir, tmp_path):
+    once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
+    enforce_warehouse_constraints(spark, awkward_dir, once)
+    assert audit(open_star(spark, once)).where("violations > 0").isEmpty()
+    set_aside = spark.read.parquet(Warehouse(spark, once).quarantine_path(DIM_LOCATION.name))
+    assert_same_rows(
+        set_aside.drop("reason").union(open_star(spark, once)[DIM_LOCATION]),
+        open_star(spark, awkward_dir)[DIM_LOCATION],
+    )
+    enforce_warehouse_constraints(spark, once, twice)
+    assert_same_tables(spark, once, twice)

@@ -61,5 +61,5 @@ def test_filters_on_articles_do_not_parse_pages_again(spark, sample_dir):
 def test_word_lookups_reach_the_index_files(spark, awkward_dir, tmp_path):
     build_keyword_index(spark, awkward_dir, str(tmp_path))
     assert "PushedFilters: [In(term" in plan_of(
-        events_with_words(spark, str(tmp_path), "old bridge")
+        events_with_words(spark, "unread", ["old", "bridge"], str(tmp_path))
     )

@@ -95,7 +95,8 @@ def test_the_index_finds_events_with_all_words(spark, awkward_dir, tmp_path):
         awkward_dir,
     )
     assert expected.num_rows
-    assert_same_rows(events_with_words(spark, str(tmp_path), "CAFÉ, Aland, café"), expected)
+    found = events_with_words(spark, "unread", ["CAFÉ, Aland", "café"], str(tmp_path))
+    assert_same_rows(found.drop("request_id"), expected)
 
 
 def test_only_an_articles_first_arrival_is_searched(spark, tmp_path):

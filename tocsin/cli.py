@@ -48,7 +48,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     if kind is bool:
         how = {"action": argparse.BooleanOptionalAction}
     elif typing.get_origin(kind) is Sequence:
-        how = {"nargs": "+"}
+        how = {"nargs": "+", "type": typing.get_args(kind)[0]}
     else:
         how = {"type": kind}
     if parameter.default is parameter.empty:

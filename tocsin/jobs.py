@@ -33,8 +33,8 @@ from tocsin.plans import (
     staging,
     wide_table,
 )
-from tocsin.quality import duplicates, integrity, profiles
-from tocsin.search import events, keyword_index, news, relevance, saved_searches
+from tocsin.quality import constraints, duplicates, integrity, profiles
+from tocsin.search import by_id, events, keyword_index, news, relevance, saved_searches
 from tocsin.sources import csv_files, database, warehouse
 from tocsin.streaming import alerts, ingest, leaderboard, monitors
 
@@ -65,6 +65,7 @@ JOBS_BY_TOPIC = {
         incremental.load_secondary_csv,
         incremental.assign_event_ids,
         incremental.insert_new_facts,
+        release.diff_incident_release,
         release.upsert_incident_release,
         dimension_merges.merge_dim_date,
         dimension_merges.merge_dim_location,
@@ -76,6 +77,7 @@ JOBS_BY_TOPIC = {
         database.import_database,
         database.export_database,
         layout.cluster_warehouse_tables,
+        layout.compact_deliveries,
         wide_table.denormalize_events,
         location_repair.backfill_location_gaps,
         location_repair.locate_unknown_countries,
@@ -107,6 +109,7 @@ JOBS_BY_TOPIC = {
         groups.groups_in_same_attack,
         groups.group_profiles,
         groups.group_attack_waves,
+        groups.group_spread_by_year,
         diversity.regions_with_most_unique_groups,
         diversity.regions_with_high_group_diversity,
         diversity.approx_group_diversity,
@@ -143,7 +146,9 @@ JOBS_BY_TOPIC = {
         events.search_events_by_date_parts,
         events.search_events_in_date_range,
         events.export_event_documents,
+        by_id.lookup_events_by_id,
         saved_searches.answer_search_requests,
+        saved_searches.saved_search_documents,
         relevance.rank_search_results,
         keyword_index.build_keyword_index,
         keyword_index.events_with_words,
@@ -152,6 +157,7 @@ JOBS_BY_TOPIC = {
     ),
     "Quality": (
         integrity.audit_warehouse_integrity,
+        constraints.enforce_warehouse_constraints,
         profiles.table_row_counts,
         profiles.profile_raw_incidents,
         profiles.reconcile_feed_counts,

@@ -3,11 +3,12 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tocsin.maps.markers import LAYERS
-from tocsin.sources.sinks import publish_json
+from tocsin.maps.markers import LAYERS, Layer
+from tocsin.sources import files
 from tocsin.sources.warehouse import open_star
-from tocsin.workspace import map_concurrently, output_path
+from tocsin.workspace import map_concurrently, materialize, output_path
 
 
 def as_features(markers: DataFrame) -> DataFrame:
@@ -20,11 +21,25 @@ def as_features(markers: DataFrame) -> DataFrame:
     )
 
 
+def write_feature_collection(features: DataFrame, path: str) -> None:
+    """Write the features of one layer, which has one per country at most, as a single document."""
+    encoded = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    ordered = sorted(features.select("properties.marker_no", encoded).collect())
+    members = ",\n".join(feature for _, feature in ordered)
+    document = '{"type": "FeatureCollection", "features": [\n' + members + "\n]}\n"
+    files.write_text(features.sparkSession, path, document)
+
+
 def export_marker_features(
     spark: SparkSession, data_dir: str, region: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Write all six map layers of the matching regions as GeoJSON features, one per line."""
+    """Write each of the six map layers of the matching regions as a file ``<layer>.geojson``."""
     star = open_star(spark, data_dir).in_places(region=region)
-    layers = map_concurrently(spark, lambda layer: layer.markers(star), LAYERS.values())
-    features = as_features(reduce(DataFrame.union, layers.values()))
-    return publish_json(features, output_path(spark, output_dir, "marker_features"))
+    folder = output_path(spark, output_dir, "marker_features")
+
+    def export(layer: Layer) -> DataFrame:
+        features = materialize(as_features(layer.markers(star)))
+        write_feature_collection(features, files.join(folder, f"{layer.name}.geojson"))
+        return features
+
+    return reduce(DataFrame.union, map_concurrently(spark, export, LAYERS.values()).values())

@@ -1,5 +1,6 @@
 """Find events by a phrase in their description or place, and by date."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 from operator import and_
@@ -83,8 +84,8 @@ def search_events(
     return top_rows(documents, ascending(*documents.columns), limit)
 
 
-def event_documents(star: Star) -> DataFrame:
-    """Every fact that has a date and a location, in the shape of a search hit.
+def event_documents(star: Star, leading: Sequence[str] = ()) -> DataFrame:
+    """Every fact that has a date and a location as a search hit, after its ``leading`` columns.
 
     Attack type and group are unknown if they have no dimension row; a stored null name stays null.
     """
@@ -95,13 +96,10 @@ def event_documents(star: Star) -> DataFrame:
             DIM_GROUP: star[DIM_GROUP].withColumn("has_group", F.lit(True)),
         }
     )
-    events = star.events(
-        "event_id", *COUNTS, "description", inner=[DATE, LOCATION], left=[
-            ATTACK_TYPE,
-            PRIMARY_GROUP,
-        ]
-    )
+    columns = [*leading, "event_id", *COUNTS, "description"]
+    events = star.events(*columns, inner=[DATE, LOCATION], left=[ATTACK_TYPE, PRIMARY_GROUP])
     return events.selectExpr(
+        *leading,
         "event_id",
         "date",
         "struct(city, country_txt AS country, latitude, longitude) AS location",
@@ -113,12 +111,13 @@ def event_documents(star: Star) -> DataFrame:
     )
 
 
-def _as_table(documents: DataFrame) -> DataFrame:
+def as_table(documents: DataFrame) -> DataFrame:
+    """Documents with column names that are no SQL keywords."""
     return documents.withColumnsRenamed({"date": "event_date", "group": "group_name"})
 
 
 def _flattened(documents: DataFrame) -> DataFrame:
-    table = _as_table(documents)
+    table = as_table(documents)
     return table.select(["location.*" if name == "location" else name for name in table.columns])
 
 
@@ -127,7 +126,7 @@ def export_event_documents(
 ) -> DataFrame:
     """Write every event as a nested JSON document, and return the documents as read back."""
     documents = event_documents(open_star(spark, data_dir).with_spread_facts())
-    return _as_table(publish_json(documents, output_path(spark, output_dir, "event_documents")))
+    return as_table(publish_json(documents, output_path(spark, output_dir, "event_documents")))
 
 
 def search_events_by_keyword(

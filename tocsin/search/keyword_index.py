@@ -1,22 +1,40 @@
 """A stored index from words to events, so that a word search need not read the facts."""
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tocsin.functions.literals import small_table
 from tocsin.functions.measures import total
 from tocsin.functions.text import query_words, words
 from tocsin.operators.star import Star
-from tocsin.schemas import BIGINT, DIM_LOCATION, FACT_EVENTS, LOCATION, STRING, declare
+from tocsin.schemas import (
+    BIGINT,
+    DIM_LOCATION,
+    FACT_EVENTS,
+    LOCATION,
+    SEARCH_REQUESTS,
+    STRING,
+    declare,
+)
+from tocsin.search.saved_searches import EVENT_ENDPOINTS
 from tocsin.sources import files
+from tocsin.sources.requests import in_chunks
 from tocsin.sources.sinks import publish_table
+from tocsin.sources.tables import read_table
 from tocsin.sources.warehouse import open_star
-from tocsin.workspace import output_path
+from tocsin.workspace import fresh_folder, output_path
 
 KEYWORD_INDEX = declare("keyword_index", term=STRING, event_id=BIGINT, n_occurrences=BIGINT)
 
 
 def postings(star: Star) -> DataFrame:
-    """How often each word occurs in the description, city and country of each event id."""
+    """How often each word occurs in the description, city and country of each event id.
+
+    The rows are sorted into ranges of term and event id, and counted where that puts them.
+    """
     place_words = words(F.concat_ws(" ", "city", "country_txt"))
     star = star.where(FACT_EVENTS, "event_id IS NOT NULL").replace(
         {DIM_LOCATION: star[DIM_LOCATION].withColumn("place_words", place_words)}
@@ -25,8 +43,10 @@ def postings(star: Star) -> DataFrame:
     return (
         star.events("event_id", "description", left=[LOCATION])
         .select(F.explode(F.concat(*fields)).alias("term"), "event_id")
+        .repartitionByRange("term", "event_id")
         .groupBy("term", "event_id")
         .agg(F.count("*").alias("n_occurrences"))
+        .sortWithinPartitions("term", "event_id")
     )
 
 
@@ -38,10 +58,8 @@ def build_keyword_index(
     The index is sorted into ranges of term and event id: a lookup opens few files, and a word as
     common as "the" fills many files instead of one.
     """
-    key = ["term", "event_id"]
     star = open_star(spark, data_dir).with_spread_facts()
-    arranged = postings(star).repartitionByRange(*key).sortWithinPartitions(key)
-    index = publish_table(arranged, output_path(spark, output_dir, KEYWORD_INDEX.name))
+    index = publish_table(postings(star), output_path(spark, output_dir, KEYWORD_INDEX.name))
     return index.groupBy("term").agg(
         F.count("*").alias("n_events"),
         total("n_occurrences"),
@@ -50,18 +68,45 @@ def build_keyword_index(
     )
 
 
-def events_with_words(spark: SparkSession, index_dir: str, query: str) -> DataFrame:
-    """The ids of the events that hold all words of the query, read from the index alone.
+def search_index(spark: SparkSession, index_dir: str, queries: Mapping[int, str]) -> DataFrame:
+    """For each query by its ``request_id``, the events that hold all its words, and how often.
 
-    ``index_dir`` is the output folder of ``build_keyword_index``.
+    Only the index is read. ``index_dir`` is the output folder of ``build_keyword_index``.
     """
-    terms = query_words(query)
+    terms = {request_id: query_words(query) for request_id, query in queries.items()}
+    wanted = [
+        {"request_id": request_id, "term": term, "n_wanted": len(own)}
+        for request_id, own in terms.items()
+        for term in own
+    ]
+    # The wanted terms are a list in memory, and so fit a broadcast.
+    asking = F.broadcast(small_table(spark, wanted, "request_id bigint, term string, n_wanted int"))
     return (
         spark.read.schema(KEYWORD_INDEX.schema)
         .parquet(files.join(index_dir, KEYWORD_INDEX.name))
-        .where(F.col("term").isin(terms))
-        .groupBy("event_id")
-        .agg(F.count("*").alias("n_terms"), total("n_occurrences"))
-        .where(F.col("n_terms") == len(terms))
-        .drop("n_terms")
+        .where(F.col("term").isin(sorted({entry["term"] for entry in wanted})))
+        .join(asking, "term")
+        .groupBy("request_id", "event_id", "n_wanted")
+        .agg(F.count("*").alias("n_found"), total("n_occurrences"))
+        .where("n_found = n_wanted")
+        .select("request_id", "event_id", "n_occurrences")
     )
+
+
+def events_with_words(
+    spark: SparkSession, data_dir: str, terms: Sequence[str] = (), index_dir: str | None = None
+) -> DataFrame:
+    """The events that hold all words of each saved event search, or of ``terms`` as request 0.
+
+    The word index in ``index_dir`` is used as it is; without a complete one, it is built first.
+    """
+    index_dir = index_dir or fresh_folder(spark, "output")
+    if not files.exists(spark, files.join(index_dir, KEYWORD_INDEX.name, "_SUCCESS")):
+        build_keyword_index(spark, data_dir, index_dir)
+    if terms:
+        return search_index(spark, index_dir, {0: " ".join(terms)})
+    requests = read_table(spark, data_dir, SEARCH_REQUESTS)
+    saved = requests.where(F.col("endpoint").isin(*EVENT_ENDPOINTS))
+    chunks = in_chunks(saved.select("request_id", "keywords").dropna())
+    answers = (search_index(spark, index_dir, dict(chunk)) for chunk in chunks)
+    return reduce(DataFrame.union, answers)

@@ -1,5 +1,6 @@
 """Answer all saved event searches with one pass over the facts."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -13,7 +14,7 @@ from tocsin.functions.text import contains_phrase, fold_case
 from tocsin.operators.ranking import SMALL_LIMIT, ascending, checked_limit, top_per_group
 from tocsin.operators.star import Star
 from tocsin.schemas import DATE, DIM_DATE, DIM_LOCATION, FACT_EVENTS, LOCATION, SEARCH_REQUESTS
-from tocsin.search.events import within_range
+from tocsin.search.events import as_table, event_documents, within_range
 from tocsin.sources.requests import in_chunks, report_refused
 from tocsin.sources.sinks import publish_json
 from tocsin.sources.tables import read_table
@@ -55,7 +56,7 @@ def _tagged(rows: DataFrame, searches: list[EventSearch], name: str, *texts: str
     return tagged.drop(*folded)
 
 
-def _matches(star: Star, searches: list[EventSearch]) -> DataFrame:
+def _matches(star: Star, searches: list[EventSearch], columns: Sequence[str]) -> DataFrame:
     """Each fact that is a hit at all, with the ids of the searches that find it."""
     on_time = passing_ids({search.request_id: search.date_test() for search in searches})
     star = star.replace(
@@ -66,22 +67,25 @@ def _matches(star: Star, searches: list[EventSearch]) -> DataFrame:
         }
     )
     found = "array_intersect(concat(by_text, by_place), by_date) AS request_ids"
-    hits = star.events("event_id", "by_text", inner=[DATE, LOCATION]).selectExpr("event_id", found)
+    hits = star.events(*columns, "by_text", inner=[DATE, LOCATION]).selectExpr(*columns, found)
     return hits.where("size(request_ids) > 0")
 
 
-def answer_searches(star: Star, searches: list[EventSearch]) -> DataFrame:
-    """Each search's hits up to its limit, numbered by event id, with its total before the limit."""
+def answer_searches(star: Star, searches: list[EventSearch], columns: Sequence[str]) -> DataFrame:
+    """Each search's hits up to its limit, with its total before the limit.
+
+    A hit shows the given fact ``columns``, and is numbered along them.
+    """
     spark = star.facts.sparkSession
-    matches = materialize(_matches(star, searches))
+    matches = materialize(_matches(star, searches, columns))
 
     def hits_of(wanted: list[EventSearch]) -> DataFrame:
         ids = constant([search.request_id for search in wanted], "array<bigint>")
         found = F.explode(F.array_intersect("request_ids", ids))
-        return matches.select(found.alias("request_id"), "event_id")
+        return matches.select(found.alias("request_id"), *columns)
 
     def numbered(wanted: list[EventSearch], limit: int | None) -> DataFrame:
-        order = ascending("event_id")
+        order = ascending(*columns)
         return top_per_group(hits_of(wanted), ["request_id"], order, limit, "hit_no")
 
     # A search that matches everything but wants a few rows must not cause a sort of everything.
@@ -99,16 +103,13 @@ def answer_searches(star: Star, searches: list[EventSearch]) -> DataFrame:
     return (
         hits.join(F.broadcast(counts.join(limits, "request_id")), "request_id")
         .where("max_rows IS NULL OR hit_no <= max_rows")
-        .select("request_id", "hit_no", "event_id", "total_hits")
+        .select("request_id", "hit_no", *columns, "total_hits")
     )
 
 
-def answer_search_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Answer every valid saved event search as JSON records, and report the void ones."""
-    output_dir = output_dir or fresh_folder(spark, "output")
-    star = open_star(spark, data_dir).with_spread_facts()
+def _answer_all(star: Star, data_dir: str, output_dir: str, columns: Sequence[str]) -> DataFrame:
+    """``answer_searches`` for all valid saved event searches. The void ones are reported."""
+    spark = star.facts.sparkSession
     requests = read_table(spark, data_dir, SEARCH_REQUESTS)
     answers, refused = [], {}
     for chunk in in_chunks(requests.where(F.col("endpoint").isin(*EVENT_ENDPOINTS))):
@@ -118,7 +119,28 @@ def answer_search_requests(
                 searches.append(EventSearch.from_request(request))
             except ValueError as error:
                 refused[request.request_id] = str(error)
-        answers.append(answer_searches(star, searches))
+        answers.append(answer_searches(star, searches, columns))
     report_refused(spark, refused, output_path(spark, output_dir, "void_search_requests"))
-    hits = reduce(DataFrame.union, answers)
+    return reduce(DataFrame.union, answers)
+
+
+def answer_search_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Answer every valid saved event search with event ids as JSON, and report the void ones."""
+    output_dir = output_dir or fresh_folder(spark, "output")
+    star = open_star(spark, data_dir).with_spread_facts()
+    hits = _answer_all(star, data_dir, output_dir, ["event_id"])
     return publish_json(hits, output_path(spark, output_dir, "search_answers"))
+
+
+def saved_search_documents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write each valid saved event search's hits as full JSON documents, in a folder of its own."""
+    output_dir = output_dir or fresh_folder(spark, "output")
+    star = open_star(spark, data_dir).with_spread_facts()
+    hits = materialize(_answer_all(star, data_dir, output_dir, FACT_EVENTS.columns))
+    documents = event_documents(star.replace({FACT_EVENTS: hits}), ["request_id", "hit_no"])
+    path = output_path(spark, output_dir, "search_documents")
+    return as_table(publish_json(documents, path, partition_by=["request_id"]))
