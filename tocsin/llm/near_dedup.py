@@ -1,7 +1,7 @@
 """Group near-duplicate documents by banding circulant MinHash signatures.
 
-Documents with equal shingle sets become one *node*. Nodes that agree in a band share a *bucket*, and
-every link is confirmed on the two full sets. No bucket is capped, and none is expanded into pairs:
+Documents with equal shingle sets become one *node*. Nodes that agree in a band share a *bucket*,
+and every link is confirmed on the two full sets. No bucket is capped or expanded into pairs:
 
 1. Each node is compared with the first nodes of its buckets. That connects a group of near copies,
    however large, with a few comparisons per member.
@@ -98,7 +98,7 @@ def _by_tile(members: DataFrame, similarity: Similarity, step, schema) -> DataFr
 
 
 def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``node`` in each ``bucket`` that it shares, with its ``band`` and first node, ``hub``."""
+    """Each ``node`` in each shared ``bucket``, with its ``band`` and first node, ``hub``."""
     width = similarity.band_rows
     keys = (
         f"xxhash64({band}, substring(signature, {band * width + 1}, {width}))"
@@ -136,8 +136,8 @@ def _hub_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> D
     hub_sets = sets.selectExpr("node AS partner", "shingles AS hub_shingles")
     hot = HotKeys(pairs, ["partner"], fan_out=_CHUNK_NODES)
     loaded = lookup(pairs, hub_sets, "partner", hot=hot).join(sets, "node")
-    checked = loaded.withColumn("is_link", is_similar("shingles", "hub_shingles"))
-    return materialize(checked.select("node", "partner", "is_link")).where("is_link").drop("is_link")
+    is_link = is_similar("shingles", "hub_shingles").alias("is_link")
+    return materialize(loaded.select("node", "partner", is_link)).where("is_link").drop("is_link")
 
 
 def _open_tiles(members: DataFrame) -> DataFrame:
@@ -171,14 +171,14 @@ def _open_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _components(docs: DataFrame, nodes: DataFrame, hot: HotKeys, similarity: Similarity):
+def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Each linked ``node`` with its ``component``."""
     members = _shared_buckets(nodes, similarity)
     sharing = materialize(nodes.join(members.select("node").distinct(), "node", "left_semi"))
-    texts = docs.select(document_key().alias("document"), "text")
     sets = materialize(
-        lookup(texts, sharing.select("document", "node"), "document", "inner", hot=hot)
-        .dropDuplicates(["node"])
+        docs.select(document_key().alias("document"), "text")
+        .dropDuplicates(["document"])
+        .join(sharing.select("document", "node"), "document")
         .select("node", per_text(similarity.packed_sets, "binary", F.col("text")).alias("shingles"))
     )
     links = _hub_links(members, sets, similarity)
@@ -213,9 +213,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.min(seniority).alias("first"))
         .select("*", "first.document", F.monotonically_increasing_id().alias("node"))
     )
-    hot = HotKeys(sketches, ["document"], fan_out=_CHUNK_NODES)
     placed = materialize(
-        nodes.join(_components(docs, nodes, hot, similarity), "node", "left").select(
+        nodes.join(_components(docs, nodes, similarity), "node", "left").select(
             "content", "first", F.coalesce("component", "node").alias("component")
         )
     )
