@@ -27,7 +27,10 @@ from tocsin.llm.texts import per_text
 from tocsin.operators.skew import HotKeys, lookup
 from tocsin.workspace import materialize, materialize_counted
 
-_HUBS_PER_NODE = 3
+# A node tries this many hubs, among those with which it shares this many bands. These two only
+# decide how much is left for the tiles.
+_HUBS_PER_NODE = 2
+_BANDS_WITH_HUB = 3
 # One side of a tile holds about this many nodes, or fewer if they have this many shingles.
 _CHUNK_NODES = 1024
 _CHUNK_SHINGLES = 1 << 21
@@ -129,6 +132,7 @@ def _hub_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> D
         .repartition("node")
         .groupBy("node", F.col("hub").alias("partner"))
         .count()
+        .where(F.col("count") >= min(_BANDS_WITH_HUB, similarity.n_bands))
         .withColumn("place", F.row_number().over(closest_first))
         .where(F.col("place") <= _HUBS_PER_NODE)
         .select("node", "partner")
