@@ -42,7 +42,8 @@ def hard_documents():
         texts.append(" ".join(edited))
     texts += [" ".join(river[start : start + 100]) for start in range(0, 300, 6)]
     texts += [" ".join(edge), " ".join(edge[:19]), " ".join(edge[4:])]
-    texts += [None, None, "", " \n", "Two words", "two\tWORDS ", "É", "é", "a a a", "a a a a", "a a"]
+    texts += [None, None, "", " \n", "Two words", "two\tWORDS ", "É", "é"]
+    texts += ["a a a", "a a a a", "a a"]
     long_text = " ".join(made_up_words(rng, 30_000))
     texts += [long_text, long_text + " more", long_text[:100_000]]
     rng.shuffle(texts)
@@ -50,7 +51,7 @@ def hard_documents():
     return [*docs, docs[0], (docs[1][0], "same id"), (None, " ".join(edge)), (None, "no id")]
 
 
-@pytest.mark.parametrize(("hubs", "chunk_nodes"), [(3, 1024), (0, 8)])
+@pytest.mark.parametrize(("hubs", "chunk_nodes"), [(2, 512), (0, 8)])
 def test_groups_are_exact_with_and_without_hubs(table, monkeypatch, hubs, chunk_nodes):
     monkeypatch.setattr(near_dedup, "_HUBS_PER_NODE", hubs)
     monkeypatch.setattr(near_dedup, "_CHUNK_NODES", chunk_nodes)

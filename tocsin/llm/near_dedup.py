@@ -32,7 +32,7 @@ from tocsin.workspace import materialize, materialize_counted
 _HUBS_PER_NODE = 2
 _BANDS_WITH_HUB = 3
 # One side of a tile holds about this many nodes, or fewer if they have this many shingles.
-_CHUNK_NODES = 1024
+_CHUNK_NODES = 512
 _CHUNK_SHINGLES = 1 << 21
 _TILE = ("bucket", "left", "right")
 
