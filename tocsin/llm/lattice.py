@@ -1,13 +1,14 @@
 """Segment words into pieces on a relational lattice.
 
 Every substring up to the length of the longest piece is joined to the piece table. The matches are
-the edges of the word's lattice; they are grouped by word, and a Viterbi fold keeps the cheapest path
-to each position.
-
-For a unigram model a path costs the sum of its negative scores. A BPE model has ranks rather than
-probabilities, and summing those would give other ids than the model was made for. There a path costs
-the sorted list of all merges that build its pieces, and lists compare like words in a dictionary.
-BPE always makes the best merge that is possible, so its result is exactly the cheapest such path.
+the edges of the word's lattice; they are grouped by word, and a Viterbi fold keeps the cheapest
+path to each position. A path is a list of numbers, its cost followed by its pieces, and paths
+compare like words in a dictionary.
+
+For a unigram model the cost is one number, the sum of the negative scores. A BPE model has ranks
+rather than probabilities, and summing those would give other ids than the model was made for. Its
+cost is the sorted list of all merges that build the path's pieces. BPE always makes the best merge
+that is possible, so its result is exactly the cheapest such path.
 """
 
 import pyarrow.compute as pc
@@ -15,60 +16,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions.literals import constant
-from tocsin.llm.piece_model import MERGE_FIELD_BITS, PieceModel
-
-# SentencePiece makes an unknown character this much dearer than the dearest piece.
-_UNKNOWN_PENALTY = 10.0
-# Closes every list of merges, so that making one more merge is better than making none.
-_NO_MERGE = (1 << 63) - 1
-
+from tocsin.llm.piece_model import NO_ID, PIECE_FLAG, POSITION_UNIT, PieceModel
 
-def _summed(cost: Column, edge: Column) -> Column:
-    return cost + edge["cost"]
 
+def _extended(path: Column, edge: Column, is_unigram: bool) -> Column:
+    """A path with one more edge. Inside a fold, ``flatten`` is much faster than ``concat``."""
+    marks, shift = edge["marks"], edge["start"] * POSITION_UNIT
+    if is_unigram:
+        newest = F.array(path[0] + marks[0], marks[1] + shift)
+        return F.flatten(F.array(newest, F.slice(path, 2, F.size(path))))
+    return F.sort_array(F.flatten(F.array(path, F.transform(marks, lambda mark: mark + shift))))
 
-def _merged(cost: Column, edge: Column) -> Column:
-    shift = F.shiftleft(edge["start"].cast("bigint"), MERGE_FIELD_BITS)
-    merges = F.transform(edge["cost"], lambda merge: merge + shift)
-    return F.when(F.size(edge["cost"]) == 0, cost).otherwise(F.sort_array(F.concat(cost, merges)))
 
+def _cheapest_path(is_unigram: bool) -> Column:
+    """The Viterbi fold over a word's ``edges``."""
 
-def _cheapest_path(edges: Column, model: PieceModel) -> Column:
-    """The Viterbi fold over edges in the order of their ends; its state is one path per position."""
-    extend, free = (_summed, 0.0) if model.is_unigram else (_merged, [_NO_MERGE])
+    def advance(paths: Column, end: Column) -> Column:
+        arriving = F.filter("edges", lambda edge: edge["end"] == end)
+        offers = F.transform(arriving, lambda edge: _extended(paths[edge["start"]], edge, is_unigram))
+        return F.array_append(paths, F.array_min(offers))
 
-    def relax(paths: Column, edge: Column) -> Column:
-        before = paths[edge["start"]]
-        offer = F.struct(
-            extend(before["cost"], edge).alias("cost"),
-            edge["start"].alias("start"),
-            F.concat(before["ids"], F.array(edge["id"])).alias("ids"),
-        )
-        best = F.least(F.get(paths, edge["end"]), offer)
-        return F.concat(F.slice(paths, 1, edge["end"]), F.array(best))
-
-    cost_type = "double" if model.is_unigram else "array<bigint>"
-    origin = constant(
-        [{"cost": free, "start": 0, "ids": []}],
-        f"array<struct<cost: {cost_type}, start: int, ids: array<int>>>",
-    )
-    return F.aggregate(edges, origin, relax, lambda paths: F.element_at(paths, -1)["ids"])
+    origin = constant([[0] if is_unigram else []], "array<array<bigint>>")
+    return F.element_at(F.aggregate(F.sequence(F.lit(1), F.length("word")), origin, advance), -1)
 
 
-def _with_byte_fallback(ids: Column, model: PieceModel) -> Column:
-    """Spell in bytes each character without a piece. Its id is minus its position in the word."""
+def _ids(path: Column, model: PieceModel) -> Column:
+    """The ids of a path's pieces. A character without a piece is spelled in bytes."""
     byte_ids = constant(model.byte_ids, "array<int>")
 
-    def spelled(number: Column) -> Column:
-        digits = F.regexp_extract_all(F.hex(F.substring("word", -number, 1)), F.lit(".."), 0)
+    def spelled(mark: Column) -> Column:
+        number, start = mark % POSITION_UNIT, F.floor((mark - PIECE_FLAG) / POSITION_UNIT)
+        character = F.substring("word", start.cast("int") + 1, 1)
+        digits = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
         in_bytes = F.transform(digits, lambda pair: byte_ids[F.conv(pair, 16, 10).cast("int")])
-        return F.when(number >= 0, F.array(number)).otherwise(in_bytes)
+        return F.when(number == NO_ID, in_bytes).otherwise(F.array(number.cast("int")))
 
-    return F.flatten(F.transform(ids, spelled))
+    pieces = F.sort_array(F.filter(path, lambda mark: mark >= PIECE_FLAG))
+    return F.flatten(F.transform(pieces, spelled))
 
 
 def segment(words: DataFrame, model: PieceModel, carried: str) -> DataFrame:
-    """Add the ``ids`` of each non-empty ``word``.
+    """Add the ``ids`` of each ``word``, which has 1 to ``LONGEST_WORD`` characters.
 
     The columns other than ``carried`` must identify a row. If the rows are partitioned by some of
     them, the edges are grouped where they arise. The broadcast is no larger than the model.
@@ -76,30 +64,21 @@ def segment(words: DataFrame, model: PieceModel, carried: str) -> DataFrame:
     table = model.piece_table()
     pieces = F.broadcast(words.sparkSession.createDataFrame(table))
     longest = pc.max(pc.utf8_length(table["piece"])).as_py()
-    if model.is_unigram:
-        unknown_cost = F.lit(pc.max(table["cost"]).as_py() + _UNKNOWN_PENALTY)
-    else:
-        unknown_cost = F.array()
 
     start, length = F.col("start"), F.col("length")
-    edge = F.struct(
-        (start + length).alias("end"),
-        start,
-        F.coalesce("id", -start - 1).alias("id"),
-        F.coalesce("cost", unknown_cost).alias("cost"),
-    )
+    marks = F.coalesce("marks", constant(model.unknown_marks, "array<bigint>"))
+    edge = F.struct(start, (start + length).alias("end"), marks.alias("marks"))
     keys = [name for name in words.columns if name != carried]
     on_first_edge = F.when(start + length == 1, F.col(carried)).alias(carried)
-    ids = _with_byte_fallback(_cheapest_path(F.sort_array("edges"), model), model)
     return (
         words.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("word") - 1)))
         .withColumn("rest", F.substring("word", start + 1, longest))
         .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("rest"))))
         .withColumn("piece", F.substring("rest", 1, length))
         .join(pieces, "piece", "left")
-        .where(F.col("id").isNotNull() | (length == 1))
+        .where(F.col("marks").isNotNull() | (length == 1))
         .select(*keys, edge.alias("edge"), on_first_edge)
         .groupBy(*keys)
         .agg(F.collect_list("edge").alias("edges"), F.first(carried, True).alias(carried))
-        .select(*words.columns, ids.alias("ids"))
+        .select(*words.columns, _ids(_cheapest_path(model.is_unigram), model).alias("ids"))
     )

@@ -12,8 +12,18 @@ from tocsin.llm.texts import Words, running_total
 
 # How SentencePiece writes a space. Here pieces and words hold plain spaces instead.
 _SPACE_MARK = "▁"
-# A merge is one number: its rank, where it ends, and its length, in fields of this many bits.
-MERGE_FIELD_BITS = 16
+# The work of a Viterbi fold grows faster than the word, so longer words take another way.
+LONGEST_WORD = 128
+# A *mark* packs three fields into a number. That of a merge holds its rank, end and length. That of
+# a piece holds a flag above all ranks, its start and its id.
+POSITION_UNIT = 1 << 32
+_RANK_UNIT = POSITION_UNIT << LONGEST_WORD.bit_length()
+PIECE_FLAG = 1 << 62
+NO_ID = POSITION_UNIT - 1
+# Unigram scores are summed as whole numbers, of which this many make 1.
+_SCORE_STEPS = 1 << 32
+# SentencePiece scores an unknown character this far below the rarest piece.
+_UNKNOWN_PENALTY = 10
 # Appended to a model file, this protobuf field turns its normaliser off: an empty character map,
 # no added space and no removal of spaces.
 _VERBATIM = bytes.fromhex("1a06 1200 1800 2000")
@@ -67,15 +77,19 @@ class PieceModel:
         pieces = (piece.replace(_SPACE_MARK, " ") for piece in library.id_to_piece(ids))
         return {piece: number for number, piece in enumerate(pieces) if not is_special[number]}
 
+    @cached_property
+    def _scores(self) -> dict[str, float]:
+        return dict(zip(self._pieces, self._library.get_score(list(self._pieces.values()))))
+
     def piece_table(self) -> pa.Table:
-        """Each ``piece`` with its ``id`` and its ``cost`` as an edge of the lattice.
+        """Each ``piece`` with its ``marks`` as an edge at position 0: its cost, then its own mark.
 
-        For a unigram model the cost is the negative score. For BPE it is the ascending list of the
-        merges that build the piece; a piece that no merges lead to is left out.
+        For a unigram model the cost is the negative score. For BPE it is the marks of the merges
+        that build the piece; a piece that no merges lead to is left out.
         """
-        scores = dict(zip(self._pieces, self._library.get_score(list(self._pieces.values()))))
+        scores = self._scores
         if self.is_unigram:
-            costs = {piece: -score for piece, score in scores.items()}
+            costs = {piece: [round(-score * _SCORE_STEPS)] for piece, score in scores.items()}
         else:
             places = {score: rank for rank, score in enumerate(sorted(set(scores.values()))[::-1])}
             ranks = {piece: places[score] for piece, score in scores.items()}
@@ -83,8 +97,14 @@ class PieceModel:
             costs = {piece: own for piece, own in merges.items() if len(own) == len(piece) - 1}
             if any(own != sorted(own) for own in costs.values()):
                 raise ValueError("The model ranks a piece above its parts, unlike trained BPE.")
-        ids = pa.array([self._pieces[piece] for piece in costs], pa.int32())
-        return pa.table({"piece": list(costs), "id": ids, "cost": list(costs.values())})
+        marks = [[*cost, PIECE_FLAG + self._pieces[piece]] for piece, cost in costs.items()]
+        return pa.table({"piece": list(costs), "marks": marks})
+
+    @property
+    def unknown_marks(self) -> list[int]:
+        """The marks of a character that has no piece."""
+        cost = round((_UNKNOWN_PENALTY - min(self._scores.values())) * _SCORE_STEPS)
+        return [cost] * self.is_unigram + [PIECE_FLAG + NO_ID]
 
     @cached_property
     def _is_break(self) -> np.ndarray:
@@ -160,4 +180,4 @@ def _merges(piece: str, ranks: dict[str, int]) -> Iterator[int]:
     ]:
         rank, end, length, middle = min(options)
         cuts.remove(middle)
-        yield (rank << MERGE_FIELD_BITS | end) << MERGE_FIELD_BITS | length
+        yield rank * _RANK_UNIT + end * POSITION_UNIT + length

@@ -17,13 +17,11 @@ from pyspark.sql import functions as F
 
 from tocsin.llm.buckets import read_buckets, shuffle_partitions, write_buckets
 from tocsin.llm.lattice import segment
-from tocsin.llm.piece_model import PieceModel
+from tocsin.llm.piece_model import LONGEST_WORD, PieceModel
 from tocsin.llm.rows import boxed, text_or_empty, unboxed
 from tocsin.llm.texts import slices
 from tocsin.workspace import intermediate_folder
 
-# A fold's state grows with the square of a word's length, so longer words take another way.
-_LONGEST_LATTICE_WORD = 256
 # Blocks share their words within cohorts of this many input partitions. That bounds how many
 # blocks can ask for one word, however common it is.
 _COHORT_PARTITIONS = 1024
@@ -57,7 +55,7 @@ def _texts(block: pa.Table) -> pa.Array:
 
 
 def _fits_lattice(words: pa.Array) -> pa.Array:
-    return pc.less_equal(pc.utf8_length(words), _LONGEST_LATTICE_WORD)
+    return pc.less_equal(pc.utf8_length(words), LONGEST_WORD)
 
 
 def _requests(model: PieceModel, block: pa.Table) -> pa.Table:
