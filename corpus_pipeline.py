@@ -17,7 +17,7 @@ from tocsin.llm.queries import LINE_BATCHES, MIX, load_piece_model, read_corpus_
 from tocsin.llm.rows import boxed, unboxed
 from tocsin.llm.tokenization import encode
 from tocsin.sources import files
-from tocsin.workspace import fresh_folder
+from tocsin.workspace import fresh_folder, intermediate_scope
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take shared lines out of the texts and recount ``n_chars``. Every row stays, even if empty."""
+    """Take shared lines out of the texts and recount ``n_chars``. Emptied rows stay."""
     rows = boxed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     rows = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
     cleaned = LineIndex(spark, fresh_folder(spark, "lines")).deduplicate(rows, LINE_BATCHES)
@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its ``ids``, with ``n_tokens`` and whether it ``round_trips``."""
     encoded = encode(docs, load_piece_model(), verify=True)
-    return encoded.drop("text").withColumn("n_tokens", F.size("ids"))
+    return encoded.withColumn("n_tokens", F.size("ids"))
 
 
 STAGES = [
@@ -67,6 +67,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     folder = output_dir or fresh_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(files.join(folder, name))
+        with intermediate_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(files.join(folder, name))
         docs = spark.read.parquet(files.join(folder, name))
     return docs

@@ -39,8 +39,9 @@ def assert_like_the_library(table, model_file, texts):
     library = SentencePieceProcessor(model_proto=model_file)
     ids = [library.encode(text or "") for text in texts]
     restored = [library.decode(own) == (text or "") for own, text in zip(ids, texts)]
-    encoded = encode(table(enumerate(texts)), PieceModel(model_file), verify=True, block_bytes=30_000)
-    assert_same_rows(encoded, list(zip(range(len(texts)), texts, ids, restored)))
+    model = PieceModel(model_file)
+    encoded = encode(table(enumerate(texts)), model, verify=True, block_bytes=30_000)
+    assert_same_rows(encoded, list(zip(range(len(texts)), ids, restored)))
 
 
 def test_bpe_ids_on_random_and_odd_texts(table, bpe_file):
@@ -49,7 +50,8 @@ def test_bpe_ids_on_random_and_odd_texts(table, bpe_file):
     texts = ["".join(rng.choices(pieces, k=12)) for _ in range(1000)]
     texts += ["".join(rng.choices("aab   =-\r\n\té😀𓀀", k=40)) for _ in range(300)]
     texts += [unit * count for unit in (" ", "a", "=", "ab") for count in (*range(1, 40), 128, 257)]
-    texts += [None, "", "<s> <unk> <0x0A>", "\0", "a▁b", "x " + "ab" * 50_000, "some words " * 50_000]
+    texts += [None, "", "<s> <unk> <0x0A>", "\0", "a▁b"]
+    texts += ["x " + "ab" * 50_000, "some words " * 50_000]
     assert_like_the_library(table, bpe_file, texts)
 
 

@@ -32,8 +32,8 @@ def _cheapest_path(is_unigram: bool) -> Column:
     """The Viterbi fold over a word's ``edges``."""
 
     def advance(paths: Column, end: Column) -> Column:
-        arriving = F.filter("edges", lambda edge: edge["end"] == end)
-        offers = F.transform(arriving, lambda edge: _extended(paths[edge["start"]], edge, is_unigram))
+        last = F.filter("edges", lambda edge: edge["end"] == end)
+        offers = F.transform(last, lambda edge: _extended(paths[edge["start"]], edge, is_unigram))
         return F.array_append(paths, F.array_min(offers))
 
     origin = constant([[0] if is_unigram else []], "array<array<bigint>>")

@@ -123,8 +123,8 @@ class PieceModel:
         punctuation and most ideographs end them, so they are short and they repeat.
         """
         normalized = (self._library.normalize(text) for text in texts.to_pylist())
-        spaced = pa.array([text.replace(_SPACE_MARK, " ") for text in normalized], pa.large_string())
-        data, offsets = _bytes_and_offsets(spaced)
+        spaced = [text.replace(_SPACE_MARK, " ") for text in normalized]
+        data, offsets = _bytes_and_offsets(pa.array(spaced, pa.large_string()))
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = self._is_break.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[offsets] = True
@@ -138,10 +138,9 @@ class PieceModel:
         library = SentencePieceProcessor(model_proto=self._content + _VERBATIM)
         return [library.encode(word) for word in words]
 
-    def join(self, words: Words, ids_by_word: pa.ListArray) -> pa.ListArray:
-        """Each text's ids, given those of its distinct words. Unknown ids in a row become one."""
-        lists = ids_by_word.take(words.index)
-        ids, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()[words.bounds]
+    def join(self, word_ids: pa.ListArray, word_bounds: np.ndarray) -> pa.ListArray:
+        """The ids of the texts whose words lie between the bounds. Unknowns in a row become one."""
+        ids, bounds = word_ids.values.to_numpy(), word_ids.offsets.to_numpy()[word_bounds]
         unknown = np.flatnonzero(ids == self._library.unk_id())
         repeats = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], bounds)
         bounds = bounds - np.searchsorted(repeats, bounds)

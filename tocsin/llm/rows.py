@@ -20,6 +20,11 @@ def unboxed(rows: DataFrame, *results: str) -> DataFrame:
     return rows.select(*(column.alias(name) for name, column in columns.items()))
 
 
+def row_without_text(result: str) -> Column:
+    """The boxed row with a placeholder for the column ``result`` instead of its text."""
+    return F.col("row").withField(result, F.lit(0)).dropFields("text")
+
+
 def text_or_empty(name: str = "text") -> Column:
     """A text column with the empty text for null."""
     return F.coalesce(F.col(name).cast("string"), F.lit(""))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tocsin.functions.literals import constant, empty_table
-from tocsin.llm.rows import SPANS, boxed, text_or_empty, unboxed
+from tocsin.llm.rows import SPANS, boxed, row_without_text, text_or_empty, unboxed
 from tocsin.operators.skew import lookup, narrowed
 from tocsin.sources import files
 from tocsin.workspace import materialize, materialize_counted
@@ -66,7 +66,7 @@ RULES = GENERAL_RULES + FORMAT_RULES
 
 
 def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    """One row for each scan of a ``blob``, with the ``rule_versions`` used and their ``findings``."""
+    """One row per scan of a ``blob``, with the ``rule_versions`` used and their ``findings``."""
     if not files.exists(spark, ledger_dir):
         return empty_table(spark, _LEDGER_SCHEMA)
     return spark.read.schema(_LEDGER_SCHEMA).parquet(ledger_dir)
@@ -83,8 +83,7 @@ def scan_secrets(versions: DataFrame, ledger_dir: str, rules: Sequence[Rule] = R
     spark = versions.sparkSession
     text = text_or_empty()
     contents = boxed(versions, blob=F.unhex(F.sha2(text, 256)), text=text)
-    without_text = F.col("row").withField("spans", F.lit(0)).dropFields("text")
-    places = materialize(contents.select(without_text.alias("row"), "blob"))
+    places = materialize(contents.select(row_without_text("spans").alias("row"), "blob"))
     rule_versions = constant([rule.version for rule in rules], "array<string>")
 
     blobs = places.select("blob").distinct()
@@ -110,7 +109,7 @@ def scan_secrets(versions: DataFrame, ledger_dir: str, rules: Sequence[Rule] = R
 
 
 def _matches(rule: Rule) -> Column:
-    """For each match, its ``length`` and the ``stride`` from the end of the previous one to its own."""
+    """Each match's ``length``, and the ``stride`` from the end of the previous one to its own."""
     pattern = F.lit(rule.pattern)
     pieces = F.arrays_zip(
         F.split("text", pattern).alias("gap"),

@@ -1,12 +1,16 @@
 """SentencePiece encoding and decoding of whole tables, with the ids of the SentencePiece library.
 
 Shuffling a row per word would move several times the corpus. So the documents are stored once, in
-*blocks* of bounded size, and stay where they are. Each block asks for its distinct words, the
-lattice segments each word once for all who ask, and the answers travel back to the blocks.
+*blocks* of bounded size, and stay where they are. A block numbers its distinct words and holds its
+texts as lists of those *slots*. The lattice segments each word once for all blocks that ask for it,
+and the answers travel back to the blocks in compressed parcels.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,103 +22,155 @@ from pyspark.sql import functions as F
 from tocsin.llm.buckets import read_buckets, shuffle_partitions, write_buckets
 from tocsin.llm.lattice import segment
 from tocsin.llm.piece_model import LONGEST_WORD, PieceModel
-from tocsin.llm.rows import boxed, text_or_empty, unboxed
-from tocsin.llm.texts import slices
+from tocsin.llm.rows import boxed, row_without_text, text_or_empty, unboxed
+from tocsin.llm.texts import hash_strings, running_total, slices
 from tocsin.workspace import intermediate_folder
 
+# A block's number is its input partition's, followed by this many bits that count within it.
+_BLOCK_BITS = 20
 # Blocks share their words within cohorts of this many input partitions. That bounds how many
 # blocks can ask for one word, however common it is.
 _COHORT_PARTITIONS = 1024
-_BLOCK_BITS = 24
+# The edges of this many words fit into a task's memory.
+_WORDS_PER_TASK = 60_000
+_BATCHES_PER_PARCEL = 8
 _ROW_OVERHEAD = 64
-# The words of this much text have as many edges as one task can sort in memory.
-_TEXT_BYTES_PER_LATTICE_TASK = 12 << 20
-
-
-def _stored_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """The boxed documents in a table that is bucketed by ``block``, and the size of their texts."""
-
-    @F.arrow_udf("bigint")
-    def block_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        first_block, filled = TaskContext.get().partitionId() << _BLOCK_BITS, 0
-        for sizes in batches:
-            ends = filled + np.cumsum(sizes.to_numpy() + _ROW_OVERHEAD, dtype=np.int64)
-            filled = ends.max(initial=filled)
-            yield pa.array(first_block + ends // block_bytes)
-
-    spark, size, observation = docs.sparkSession, F.octet_length(text_or_empty()), Observation()
-    rows = boxed(docs.observe(observation, F.sum(size).alias("n_bytes")), block=block_of(size))
+_DOCUMENT_COLUMNS = {"slots": pa.binary(), "text_hash": pa.int64()}
+_WORD_COLUMNS = {"first_slot": pa.int32(), "words": pa.list_(pa.string())}
+
+
+def _cut_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[tuple]:
+    """A partition in slices, each as its block's number, its rows and their texts."""
+    first_block, filled = TaskContext.get().partitionId() << _BLOCK_BITS, 0
+    for batch in batches:
+        rows = batch["row"]
+        for texts in slices(batch["text"]):
+            yield first_block + filled // block_bytes, rows[: len(texts)], texts
+            rows, filled = rows[len(texts) :], filled + texts.nbytes + len(texts) * _ROW_OVERHEAD
+
+
+def _packed(
+    model: PieceModel, block_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each slice, a row per document, and one row with the words that are new to the block."""
+
+    def batch(block: int, rows: pa.Array, **given) -> pa.RecordBatch:
+        kinds, nulls = _DOCUMENT_COLUMNS | _WORD_COLUMNS, [None] * len(rows)
+        columns = {name: pa.array(given.get(name, nulls), kind) for name, kind in kinds.items()}
+        return pa.record_batch({"row": rows, "block": pa.repeat(block, len(rows)), **columns})
+
+    for block, parts in groupby(_cut_blocks(batches, block_bytes), itemgetter(0)):
+        slot_of: dict[str, int] = {}
+        for _, rows, texts in parts:
+            words, first_slot = model.words(texts), len(slot_of)
+            listed = words.distinct.to_numpy(zero_copy_only=False)
+            slots = np.array([slot_of.setdefault(word, len(slot_of)) for word in listed], np.int32)
+            lists = [own.tobytes() for own in np.split(slots[words.index], words.bounds[1:])[:-1]]
+            yield batch(block, rows, slots=lists, text_hash=hash_strings(texts).view(np.int64))
+            new_words = listed[slots >= first_slot]
+            yield batch(block, rows[:1], first_slot=[first_slot], words=[new_words])
+
+
+def _stored_blocks(docs: DataFrame, model: PieceModel, block_bytes: int) -> tuple[DataFrame, int]:
+    """The ``_packed`` rows in a table that is bucketed by ``block``, and their number of words."""
+    spark, observation = docs.sparkSession, Observation()
+    rows = boxed(docs, text=text_or_empty()).withColumn("row", row_without_text("ids"))
+    schema = (
+        f"{rows.select('row').schema.toNullable().toDDL()}, block bigint, "
+        "slots binary, text_hash bigint, first_slot int, words array<string>"
+    )
+    packed = rows.mapInArrow(partial(_packed, model, block_bytes), schema)
+    n_words = F.coalesce(F.sum(F.array_size("words")), F.lit(0)).alias("n_words")
     folder, n_buckets = intermediate_folder(spark), shuffle_partitions(spark)
-    write_buckets(rows, folder, "block", n_buckets)
-    blocks = read_buckets(spark, folder, rows.schema.toDDL(), "block", n_buckets)
-    return blocks, observation.get["n_bytes"] or 0
-
-
-def _texts(block: pa.Table) -> pa.Array:
-    return pc.struct_field(block["row"], "text").cast(pa.large_string()).combine_chunks()
-
-
-def _fits_lattice(words: pa.Array) -> pa.Array:
-    return pc.less_equal(pc.utf8_length(words), LONGEST_WORD)
-
-
-def _requests(model: PieceModel, block: pa.Table) -> pa.Table:
-    words = pa.chunked_array([model.words(part).distinct for part in slices(_texts(block))]).unique()
-    words = words.filter(_fits_lattice(words)).sort()
-    return pa.table({"block": pa.repeat(block["block"][0], len(words)), "word": words})
+    write_buckets(packed.observe(observation, n_words), folder, "block", n_buckets)
+    return read_buckets(spark, folder, schema, "block", n_buckets), observation.get["n_words"]
 
 
-def _assembled(model: PieceModel, verify: bool, block: pa.Table, answers: pa.Table) -> pa.Table:
-    texts = _texts(block)
-    parts = [model.words(part) for part in slices(texts)]
-    wanted = pa.chunked_array([words.distinct for words in parts])
-    outsized = wanted.filter(pc.invert(_fits_lattice(wanted))).unique()
-    outsized_ids = pa.array(model.encode_outsized(outsized.to_pylist()), answers["ids"].type)
-    known_ids = pa.concat_arrays([*answers["ids"].chunks, outsized_ids])
-    places = pc.index_in(wanted, pa.concat_arrays([*answers["word"].chunks, outsized]))
+def _parcels(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block that asked, a compressed table of ``slot`` and ``ids``.
 
-    encoded, agreements, first_word, first_text = [], [], 0, 0
-    for words in parts:
-        own_places = places.slice(first_word, len(words.distinct)).combine_chunks()
-        encoded.append(ids := model.join(words, known_ids.take(own_places)))
-        if verify:
-            originals = texts.slice(first_text, len(ids)).fill_null("")
-            agreements.append(pc.equal(model.decode(ids), originals))
-        first_word, first_text = first_word + len(words.distinct), first_text + len(ids)
+    Words that come without ids are those too long for the lattice, and are encoded here.
+    """
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    while parts := list(islice(batches, _BATCHES_PER_PARCEL)):
+        words = pa.concat_batches(parts)
+        ids, askers = words["ids"], words["askers"]
+        if ids.null_count:
+            ids = pa.array(model.encode_outsized(words["word"].to_pylist()), ids.type)
+        blocks, slots = askers.flatten().flatten()
+        asked = ids.take(askers.value_parent_indices())
+        answers = pa.table({"block": blocks, "slot": slots, "ids": asked}).sort_by("block")
+        numbers, counts = np.unique(blocks.to_numpy(), return_counts=True)
+        parcels = []
+        for start, count in zip(running_total(counts), counts):
+            own, sink = answers.slice(start, count).drop_columns("block"), pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, own.schema, options=options) as writer:
+                writer.write_table(own)
+            parcels.append(sink.getvalue().to_pybytes())
+        yield pa.record_batch({"block": numbers, "parcel": parcels})
+
+
+def _answers(blocks: DataFrame, n_words: int, model: PieceModel) -> DataFrame:
+    """The ``_parcels`` for all words of all blocks."""
+    spark = blocks.sparkSession
+    n_tasks = min(math.ceil(n_words / _WORDS_PER_TASK), 8 * shuffle_partitions(spark))
+    asker = F.struct("block", (F.col("first_slot") + F.col("pos")).alias("slot")).alias("asker")
+    cohort = F.expr(f"block div {_COHORT_PARTITIONS << _BLOCK_BITS} AS cohort")
+    requests = blocks.select("block", "first_slot", F.posexplode("words").alias("pos", "word"))
+    is_short = F.length("word") <= LONGEST_WORD
+    words = (
+        requests.where(is_short)
+        .select("word", cohort, asker)
+        .repartition(max(n_tasks, spark.sparkContext.defaultParallelism), "word", "cohort")
+        .groupBy("word", "cohort")
+        .agg(F.collect_list("asker").alias("askers"))
+    )
+    outsized = requests.where(~is_short).select(
+        "word", F.array(asker).alias("askers"), F.lit(None).cast("array<int>").alias("ids")
+    )
+    short, long = (
+        rows.mapInArrow(partial(_parcels, model), "block bigint, parcel binary")
+        for rows in (segment(words, model, "askers").select("askers", "ids"), outsized)
+    )
+    return short.union(long)
+
+
+def _assembled(model: PieceModel, verify: bool, block: pa.Table, parcels: pa.Table) -> pa.Table:
+    ids_by_slot = pa.array([], pa.list_(pa.int32()))
+    if len(parcels):
+        opened = (pa.ipc.open_stream(parcel.as_buffer()).read_all() for parcel in parcels["parcel"])
+        ids_by_slot = pa.concat_tables(opened).combine_chunks().sort_by("slot")["ids"].chunk(0)
+    encoded = []
+    for lists in (part for chunk in block["slots"].chunks for part in slices(chunk)):
+        slots = np.frombuffer(b"".join(lists.to_pylist()), np.int32)
+        bounds = running_total(pc.binary_length(lists).to_numpy()) // slots.itemsize
+        encoded.append(model.join(ids_by_slot.take(slots), bounds))
     result = pa.table({"row": block["row"], "ids": pa.chunked_array(encoded)})
-    return result.append_column("round_trips", pa.chunked_array(agreements)) if verify else result
+    if not verify:
+        return result
+    restored = np.concatenate([hash_strings(model.decode(ids)) for ids in encoded]).view(np.int64)
+    return result.append_column("round_trips", pc.equal(block["text_hash"], restored))
 
 
 def encode(
-    docs: DataFrame, model: PieceModel, *, verify: bool = False, block_bytes: int = 48 << 20
+    docs: DataFrame, model: PieceModel, *, verify: bool = False, block_bytes: int = 36 << 20
 ) -> DataFrame:
-    """Add the piece ``ids`` of each whole ``text``, without marks for its start or end.
+    """Replace each whole ``text`` by its piece ``ids``, without marks for its start or end.
 
     Null and empty texts have no ids, and no other column is read. Of two equally good encodings,
     the one that SentencePiece prefers wins. With ``verify`` the ids are decoded again on the spot,
-    and ``round_trips`` says if that restores the text. It cannot where the model normalises the
-    text, lacks a character, or meets U+2581, which SentencePiece takes for a space.
+    and ``round_trips`` says if that restores the text's hash. It cannot where the model normalises
+    the text, lacks a character, or meets U+2581, which SentencePiece takes for a space.
     """
-    blocks, n_bytes = _stored_blocks(docs, block_bytes)
-    n_tasks = math.ceil(n_bytes / _TEXT_BYTES_PER_LATTICE_TASK)
-    n_tasks = max(n_tasks, docs.sparkSession.sparkContext.defaultParallelism)
-    words = (
-        blocks.groupBy("block")
-        .applyInArrow(lambda block: _requests(model, block), "block bigint, word string")
-        .withColumn("cohort", F.expr(f"block div {_COHORT_PARTITIONS << _BLOCK_BITS}"))
-        .repartition(n_tasks, "word", "cohort")
-        .groupBy("word", "cohort")
-        .agg(F.collect_list("block").alias("askers"))
-    )
-    answers = segment(words, model, "askers").select(
-        F.explode_outer("askers").alias("block"), "word", "ids"
-    )
+    blocks, n_words = _stored_blocks(docs, model, block_bytes)
     results = {"ids": "array<int>"} | ({"round_trips": "boolean"} if verify else {})
     schema = ", ".join([blocks.select("row").schema.toDDL(), *map(" ".join, results.items())])
     encoded = (
-        blocks.groupBy("block")
-        .cogroup(answers.groupBy("block"))
-        .applyInArrow(lambda block, answers: _assembled(model, verify, block, answers), schema)
+        blocks.select("block", "row", *_DOCUMENT_COLUMNS)
+        .where("slots IS NOT NULL")
+        .groupBy("block")
+        .cogroup(_answers(blocks, n_words, model).groupBy("block"))
+        .applyInArrow(lambda block, parcels: _assembled(model, verify, block, parcels), schema)
     )
     return unboxed(encoded, *results)
 
