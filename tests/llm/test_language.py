@@ -33,7 +33,7 @@ def filters(table):
 
 
 def test_held_out_texts(table, filters):
-    rows = [(language, prose(seed, language).upper()) for language in ALPHABETS for seed in (-1, -2)]
+    rows = [(lang, prose(seed, lang).upper()) for lang in ALPHABETS for seed in (100, 101)]
     rows.append(("l5", prose(0, "l1", 10_000) + " " + prose(0, "l5", 400_000)))
     identified = identify_language(table(rows, "lang string, text string"), filters)
     assert sorted(filters.languages) == sorted(ALPHABETS)

@@ -50,7 +50,8 @@ def test_random_and_odd_documents(table, as_if_large, tmp_path, n_batches):
     docs += [(300 + number, "\n".join([FOOTER, *lines[-8:], FOOTER])) for number in range(3)]
     index = LineIndex(as_if_large, str(tmp_path), fan_out=2)
     assert_same_rows(index.deduplicate(table(docs), n_batches), list(by_counting(docs)))
-    assert [run[:3] for run in index.runs()] == {1: [(0, 0, 0)], 5: [(2, 0, 3), (0, 4, 4)]}[n_batches]
+    assert [run.level for run in index.runs()] == {1: [0], 5: [2, 0]}[n_batches]
+    assert [run.last for run in index.runs()] == {1: [0], 5: [3, 4]}[n_batches]
     assert len(index.merged_folders()) == {1: 0, 5: 6}[n_batches]
     for path in tmp_path.glob("run-*/*.parquet"):
         hashes = pq.read_table(path)["hash"].to_pylist()

@@ -20,7 +20,7 @@ def test_the_excess_is_reshared_until_no_target_is_too_high(table):
     expected = {"B": 20, "a": 80, "é": 500 / 3, "😀": 0, None: 1000 / 3}
     assert_same_rows(
         source_rates(docs, (5, 2, 1), budget=1.5, max_epochs=2),
-        [(name, size, expected[name], expected[name] / (size or 1)) for name, size in sizes.items()],
+        [(name, n, expected[name], expected[name] / (n or 1)) for name, n in sizes.items()],
     )
 
 

@@ -21,8 +21,9 @@ SCHEMA = """doc_id bigint, text string, lang string, source string, n_chars bigi
 REPEATED = (1, "the", "en", "web", 3, 0, 1, [1.0])
 ROWS = [REPEATED, REPEATED, (None,) * 8]
 # Names that the operators use inside, and one that needs quoting.
-CLASHING = """row blob block bucket component content count document dropped group hash keeper leader
-    lines lot node place rate sketch vector verdict weight word col pos _salt Label a.b""".split()
+CLASHING = """row blob block bucket component content count document dropped group hash keeper
+    leader lines lot node place rate sketch vector verdict weight word col pos _salt Label a.b
+""".split()
 
 
 def scratch(rows):

@@ -17,11 +17,17 @@ import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tocsin.llm.texts import hash_strings, positions_in, running_total, sorted_distinct, split_words
+from tocsin.llm.texts import (
+    ROLL,
+    hash_strings,
+    positions_in,
+    running_total,
+    sorted_distinct,
+    split_words,
+)
 
 _UNIVERSE_BITS = 20
 _SHINGLES_PER_STEP = 1024
-_ROLL = np.uint64(0xD6E8FEB86659FD93)
 _MILLION = 1_000_000
 
 
@@ -75,7 +81,7 @@ class Similarity:
         for start, stop in pairwise(words.bounds):
             width = max(min(self.shingle_words, stop - start), 1)
             columns = (hashes[start + shift : stop - width + shift + 1] for shift in range(width))
-            sets.append(sorted_distinct(reduce(lambda head, word: head * _ROLL + word, columns)))
+            sets.append(sorted_distinct(reduce(lambda head, word: head * ROLL + word, columns)))
         return sets
 
     def signature(self, shingles: np.ndarray) -> bytes:

@@ -76,10 +76,8 @@ def _grid_order(vectors: DataFrame, axes: np.ndarray, reach: float) -> DataFrame
     return number_rows(located, ["group", "cell", "content"], "node")
 
 
-def near_blocks(
-    sequence: DataFrame, n_blocks: int, n_axes: int, reach: float
-) -> DataFrame:
-    """The blocks ``left <= right`` of each ``group`` whose boxes' squared gap is within ``reach``."""
+def near_blocks(sequence: DataFrame, n_blocks: int, n_axes: int, reach: float) -> DataFrame:
+    """The blocks ``left <= right`` of each ``group`` whose squared gap is within ``reach``."""
 
     def box(lows: str, highs: str) -> list[Column]:
         return [
@@ -163,7 +161,8 @@ def _join_blocks(threshold: float, reach: float, tile: pa.Table) -> pa.Table:
         np.add.at(n_links, first, copies[second])
         np.add.at(n_links, second, copies[first])
         _unite(roots, first, second)
-    return pa.table({"node": nodes, "n_links": n_links, "partner": nodes[roots]}).filter(n_links > 0)
+    found = pa.table({"node": nodes, "n_links": n_links, "partner": nodes[roots]})
+    return found.filter(n_links > 0)
 
 
 def _linked(vectors: DataFrame, threshold: float, n_axes: int, block_rows: int) -> DataFrame:

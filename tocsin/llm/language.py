@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tocsin.functions.literals import constant
 from tocsin.llm.rows import boxed, lot, unboxed
-from tocsin.llm.texts import per_text, slices, split_words
+from tocsin.llm.texts import ROLL, per_text, slices, split_words
 from tocsin.workspace import collect_at_most, intermediate_scope, materialize
 
 UNDETERMINED = "und"
@@ -26,8 +26,7 @@ UNDETERMINED = "und"
 # More distinct labels than ISO 639-3 has codes means that the column does not hold languages.
 _MOST_LANGUAGES = 8000
 _SLOTS_PER_GRAM = 12
-# Odd 64-bit multipliers: one rolls characters into an n-gram, the others are the filter's hashes.
-_ROLL = np.uint64(0xD6E8FEB86659FD93)
+# The filters' hash functions, as odd 64-bit multipliers.
 _PROBES = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
@@ -51,7 +50,7 @@ def _grams(words: pa.Array, orders: Sequence[int]) -> tuple[np.ndarray, np.ndarr
         letters = [is_letter[shift : shift + len(owners)] for shift in range(order)]
         starts = np.flatnonzero(np.all([*letters[1:-1], np.any(letters, axis=0)], axis=0))
         characters = (codes[starts + shift] for shift in range(order))
-        hashes.append(reduce(lambda gram, code: (gram + code) * _ROLL, characters, order))
+        hashes.append(reduce(lambda gram, code: (gram + code) * ROLL, characters, order))
         sources.append(owners[starts])
     return np.concatenate(hashes), np.concatenate(sources)
 

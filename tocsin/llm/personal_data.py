@@ -205,6 +205,6 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """Replace each span in ``text`` by ``<kind>``; overlapping spans become one. Null stays null."""
+    """Replace each span in ``text`` by ``<kind>``; overlapping ones merge. Null stays null."""
     masked = per_text(partial(_scan, _masked, pa.string()), "string", F.col("text"))
     return docs.withColumn("text", F.when(F.col("text").isNotNull(), masked))

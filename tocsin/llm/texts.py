@@ -11,11 +11,14 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# An odd 64-bit multiplier that rolls a sequence of numbers into one hash.
+ROLL = np.uint64(0xD6E8FEB86659FD93)
+
 _SLICE_BYTES = 2 << 20
 
 
 class Words(NamedTuple):
-    """The words of several texts: those of text i are ``distinct[index[bounds[i]:bounds[i+1]]]``."""
+    """The words of several texts. Text i has ``distinct[index[bounds[i]:bounds[i+1]]]``."""
 
     distinct: pa.Array
     index: np.ndarray
@@ -77,6 +80,6 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
 def positions_in(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The position of each value in the sorted array ``known``, or -1."""
     if not len(known):
-        return np.full(len(values), -1)
+        return np.full(values.shape, -1)
     positions = np.searchsorted(known, values).clip(max=len(known) - 1)
     return np.where(known[positions] == values, positions, -1)

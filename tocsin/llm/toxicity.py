@@ -167,7 +167,7 @@ def _training_rows(
     )
     bias_place = len(known)
 
-    @F.udf(VectorUDT())
+    @F.udf(VectorUDT(), useArrow=False)
     def as_vector(plus: list[int], minus: list[int], is_text: bool) -> SparseVector:
         entries = dict(zip(plus, trust[plus])) | dict(zip(minus, -trust[minus]))
         return SparseVector(bias_place + 1, entries | {bias_place: _BIAS * is_text})
