@@ -4,6 +4,7 @@ All sentences are made up for the test.
 """
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -57,9 +58,11 @@ def test_without_both_classes_all_texts_score_alike(table, labels, score):
     assert_same_rows(scored.select("score"), [(score,), (score,)])
 
 
-def test_held_out_accuracy_on_the_sample(spark, sample_dir):
-    truth = dict(sample_rows(sample_dir, "labels", "doc_id", "toxic"))
-    held_out = toxicity_scores(spark, sample_dir).where("held_out").collect()
+def test_held_out_accuracy_on_the_larger_sample(spark, sample_dir):
+    # The usual sample holds out only six toxic texts, and teaches few insults of most languages.
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    truth = dict(sample_rows(data_dir, "labels", "doc_id", "toxic"))
+    held_out = toxicity_scores(spark, data_dir).where("held_out").collect()
     outcomes = [(truth[row.doc_id], row.predicted) for row in held_out if row.doc_id in truth]
     assert np.mean([label == predicted for label, predicted in outcomes]) > 0.95
     assert np.mean([predicted for label, predicted in outcomes if label]) > 0.8
