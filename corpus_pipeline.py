@@ -2,7 +2,8 @@
 
 A stage takes a session, the documents that the stage before it kept, and the data folder. All but
 the last return the columns that they were given, extra ones included. Any value may be null, and
-an empty table stays empty.
+an empty table stays empty. Texts are read whole, however long. Repeated rows are treated alike,
+except that the near dedup keeps one of them; ties go as each operator's docstring says.
 """
 
 from pyspark.sql import DataFrame, SparkSession

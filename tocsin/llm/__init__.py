@@ -1,7 +1,8 @@
 """Operators that turn raw documents and embeddings into training data for language models.
 
 Unless it says otherwise, an operator returns one row for each row that it is given, repeated rows
-included. It keeps the given columns and adds its own, which replace any of the same name.
+included, and so none for an empty table. It keeps the given columns and adds its own, which replace
+any of the same name. No other name can clash.
 """
 
 import sys

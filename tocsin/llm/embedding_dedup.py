@@ -215,6 +215,7 @@ def group_near_embeddings(
     The result is exact for any ``n_axes`` and ``block_rows``. Vectors that are null, empty, zero or
     not finite link with nothing, and those of different lengths not with each other. Repeated rows
     link with each other and get equal results. A row without an id is linked but never kept.
+    An empty table stays empty. Other columns pass unread unless a result has their name.
     """
     if not -1 <= threshold <= 1:
         raise ValueError(f"A cosine lies between -1 and 1, unlike {threshold}.")

@@ -172,6 +172,7 @@ def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     Only ``text`` is read, and all of it. A text that is null or has no letter is ``und`` with a
     score of 0, and so is every text if no language was learned. Ties go to the first name.
+    Repeated rows agree, an empty table stays empty, and columns of the same names are replaced.
     """
     return unboxed(_with_verdicts(docs, filters), "lang_pred", "score")
 

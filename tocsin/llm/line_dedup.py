@@ -77,6 +77,7 @@ class LineIndex:
         ``n_lines`` and ``n_dropped`` are added. A null or empty text is one empty line and stays as
         it is; a long one is read whole. Rows that share an id count as one document, but each is
         cleaned by its own text. A row without an id counts for nothing and keeps no repeated line.
+        An empty table stays empty. Other columns pass unread unless a result has their name.
         """
         lines = materialize(self._hashed_lines(docs))
         batch = F.floor(lot("doc_id") * n_batches)

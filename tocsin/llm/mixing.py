@@ -91,7 +91,8 @@ def allot_copies(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     A document gets the whole part of its source's rate, and one more copy with the fraction as
     probability. The draw is a hash of ``seed``, ``doc_id``, ``source`` and ``text``, any of which
     may be null, so reruns, retries and repeated rows agree. A null or blank text has size 0, a
-    long one is counted whole, and a source that ``rates`` lacks gets no copies.
+    long one is counted whole, and a source that ``rates`` lacks gets no copies. An empty table
+    stays empty. Other columns pass unread unless a result has their name.
     """
     return unboxed(_allotted(docs, rates, seed), "size", "source_size", "target", "n_copies")
 

@@ -235,7 +235,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     ``component_id`` is the smallest id within reach of links, and ``kept`` says that it is the
     row's own. Whole texts are compared. One that is null or has no word links with nothing. Rows
     that share an id are each judged by their own text, so repeated rows get equal results. A row
-    without an id is linked but not kept. Columns other than ``doc_id`` and ``text`` are ignored.
+    without an id is linked but not kept. Columns other than ``doc_id`` and ``text`` are ignored,
+    a pair right on the threshold is linked, and an empty table gives no rows.
     """
     component_id = F.col("leader.doc_id")
     kept = F.coalesce(F.col("doc_id") == component_id, F.lit(False))
@@ -245,7 +246,11 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one unchanged row of each group: that with the smallest id, if any has one."""
+    """Exactly one unchanged row of each group: that with the smallest id, if any has one.
+
+    The groups are those of ``group_near_duplicates``. Among rows with one id the choice is
+    arbitrary, but the same on every run. All columns are kept, whatever their names.
+    """
     leaders = materialize(
         _grouped(docs, similarity).where("document = leader.document").select("document")
     )

@@ -198,7 +198,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Positions count code points from 0 and the end is exclusive. Spans are ordered by start and
     then as in ``KINDS``; those of one kind never overlap, while those of different kinds may. A
     value that fails its check is skipped whole. Null and empty texts have no spans, and long ones
-    are read to their end. No other column is read.
+    are read to their end. Repeated rows get equal spans and an empty table stays empty. Other
+    columns pass unread, except that one named ``spans`` is replaced.
     """
     step = partial(_scan, _spans, _ARROW_SPANS)
     return docs.withColumn("spans", per_text(step, SPANS, F.col("text")))

@@ -79,6 +79,7 @@ def scan_secrets(versions: DataFrame, ledger_dir: str, rules: Sequence[Rule] = R
     rows. Positions count code points from 0 and the end is exclusive. Spans are ordered by start
     and then as the ``rules`` are. Null and empty texts have none, and long ones are read to their
     end. Findings of rules that are no longer given stay in the ledger, but are not reported.
+    An empty table stays empty, and a column already named ``spans`` is replaced.
     """
     spark = versions.sparkSession
     text = text_or_empty()

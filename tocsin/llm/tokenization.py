@@ -161,6 +161,7 @@ def encode(
     the one that SentencePiece prefers wins. With ``verify`` the ids are decoded again on the spot,
     and ``round_trips`` says if that restores the text's hash. It cannot where the model normalises
     the text, lacks a character, or meets U+2581, which SentencePiece takes for a space.
+    Repeated rows agree, an empty table stays empty, and columns of the same names are replaced.
     """
     blocks, n_words = _stored_blocks(docs, model, block_bytes)
     results = {"ids": "array<int>"} | ({"round_trips": "boolean"} if verify else {})

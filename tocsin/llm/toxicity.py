@@ -236,6 +236,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability from 0 to 1 that ``text`` is toxic.
 
     Only the text is read, and all of it, so abuse counts as much at the end of a long text as in a
-    short one. Null and empty texts get the score of a text with no telling word.
+    short one. Null and empty texts get the score of a text with no telling word. Repeated rows
+    score alike, an empty table stays empty, and a column already named ``score`` is replaced.
     """
     return docs.withColumn("score", per_text(model.scores, "double", F.col("text")))
