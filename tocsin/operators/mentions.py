@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tocsin.functions.text import words
 from tocsin.operators.skew import lookup
+from tocsin.workspace import materialize
 
 # Only used to choose a join method; longer texts are searched whole.
 _WORDS_PER_TEXT = 20
@@ -28,7 +29,7 @@ def find_mentions(rows: DataFrame, text: str, dictionary: DataFrame) -> DataFram
     )
     split = rows.select(*identity, words(text).alias("words"))
     starts = split.select("*", F.posexplode_outer("words").alias("start", "word"))
-    runs = (
+    runs = materialize(
         lookup(starts, openings, "word", "inner", fan_out=_WORDS_PER_TEXT)
         .selectExpr("*", "explode(lengths) AS length")
         .selectExpr(*identity, "array_join(slice(words, start + 1, length), ' ') AS phrase")
