@@ -63,9 +63,12 @@ def _packed(
         slot_of: dict[str, int] = {}
         for _, rows, texts in parts:
             words, first_slot = model.words(texts), len(slot_of)
-            listed = words.distinct.to_numpy(zero_copy_only=False)
+            # Sorted words compress better.
+            order = pc.sort_indices(words.distinct).to_numpy()
+            listed = words.distinct.take(order).to_numpy(zero_copy_only=False)
             slots = np.array([slot_of.setdefault(word, len(slot_of)) for word in listed], np.int32)
-            lists = [own.tobytes() for own in np.split(slots[words.index], words.bounds[1:])[:-1]]
+            in_texts = slots[np.argsort(order)][words.index]
+            lists = [own.tobytes() for own in np.split(in_texts, words.bounds[1:])[:-1]]
             yield batch(block, rows, slots=lists, text_hash=hash_strings(texts).view(np.int64))
             new_words = listed[slots >= first_slot]
             yield batch(block, rows[:1], first_slot=[first_slot], words=[new_words])
@@ -114,16 +117,17 @@ def _answers(blocks: DataFrame, n_words: int, model: PieceModel) -> DataFrame:
     """The ``_parcels`` for all words of all blocks."""
     spark = blocks.sparkSession
     n_tasks = min(math.ceil(n_words / _WORDS_PER_TASK), 8 * shuffle_partitions(spark))
-    asker = F.struct("block", (F.col("first_slot") + F.col("pos")).alias("slot")).alias("asker")
+    asker = F.struct("block", "slot")
     cohort = F.expr(f"block div {_COHORT_PARTITIONS << _BLOCK_BITS} AS cohort")
     requests = blocks.select("block", "first_slot", F.posexplode("words").alias("pos", "word"))
+    requests = requests.selectExpr("block", "first_slot + pos AS slot", "word")
     is_short = F.length("word") <= LONGEST_WORD
     words = (
         requests.where(is_short)
-        .select("word", cohort, asker)
+        .select(cohort, "*")
         .repartition(max(n_tasks, spark.sparkContext.defaultParallelism), "word", "cohort")
         .groupBy("word", "cohort")
-        .agg(F.collect_list("asker").alias("askers"))
+        .agg(F.collect_list(asker).alias("askers"))
     )
     outsized = requests.where(~is_short).select(
         "word", F.array(asker).alias("askers"), F.lit(None).cast("array<int>").alias("ids")
