@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # An odd 64-bit multiplier that rolls a sequence of numbers into one hash.
 ROLL = np.uint64(0xD6E8FEB86659FD93)
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 512 << 10
 
 
 class Words(NamedTuple):
@@ -39,7 +39,7 @@ def running_total(counts: np.ndarray) -> np.ndarray:
 
 
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Whole texts, a few megabytes at a time to bound the working memory. Null becomes empty."""
+    """Whole texts, half a megabyte at a time to bound the working memory. Null becomes empty."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1
     for start, stop in pairwise([0, *cuts, len(texts)]):
