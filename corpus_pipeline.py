@@ -28,6 +28,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take shared lines out of the texts and recount ``n_chars``. Emptied rows stay."""
+    # Boxing keeps the operator's own counts from replacing columns of the same names.
     rows = boxed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     rows = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
     cleaned = LineIndex(spark, fresh_folder(spark, "lines")).deduplicate(rows, LINE_BATCHES)
