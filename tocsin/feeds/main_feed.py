@@ -14,9 +14,9 @@ from tocsin.schemas import (
     ROLE_NAMES,
     UNKNOWN,
 )
-from tocsin.sources.csv_files import require_columns, write_csv
+from tocsin.sources.csv_files import publish_csv, require_columns
 from tocsin.sources.tables import read_feed, table_path
-from tocsin.workspace import materialize, output_path
+from tocsin.workspace import output_path
 
 NO_GROUP = "None"
 GROUP_COLUMNS = ("gname", "gname2", "gname3")
@@ -109,6 +109,7 @@ def as_incidents(cleaned: DataFrame) -> DataFrame:
 
 def clean_incidents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the main feed and write the result as headed CSV."""
-    cleaned = materialize(clean(read_records(spark, data_dir)))
-    write_csv(cleaned, output_path(spark, output_dir, "clean_incidents"))
-    return cleaned
+    cleaned = clean(read_records(spark, data_dir))
+    stored = publish_csv(cleaned, output_path(spark, output_dir, "clean_incidents"))
+    # Clean text is never null, so an empty cell was an empty text.
+    return stored.fillna("", list(TEXT_DEFAULTS))

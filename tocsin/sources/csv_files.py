@@ -74,6 +74,13 @@ def write_csv(rows: DataFrame, path: str, encoding: str = "UTF-8") -> int:
     )
 
 
+def publish_csv(rows: DataFrame, path: str) -> DataFrame:
+    """``write_csv``, returning a typed scan of the files in which empty texts are null."""
+    write_csv(rows, path)
+    reader = rows.sparkSession.read.options(**_READ_OPTIONS)
+    return reader.csv(path, rows.schema, mode="FAILFAST", lineSep="\n")
+
+
 def _line_end(spark: SparkSession, file: str) -> str:
     first = re.search(rb"\r\n|\r|\n", files.read_head(spark, file))
     return first[0].decode() if first else "\n"
