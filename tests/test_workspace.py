@@ -5,8 +5,10 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tocsin.workspace import (
+    IterationState,
     collect_at_most,
     concurrently,
     intermediate_scope,
@@ -39,6 +41,17 @@ def test_a_scope_removes_only_the_tables_made_inside_it(spark):
     assert not any(folder.exists() for folder in folders)
 
 
+def test_an_iteration_keeps_its_state_until_the_next_is_stored(spark):
+    state = IterationState()
+    first, _ = state.advance(spark.range(3), total=F.sum("id"))
+    first_folder = folder_of(first)
+    with pytest.raises(Exception, match="The step fails"):
+        state.advance(first.where("raise_error('The step fails') IS NULL"), total=F.sum("id"))
+    second, measured = state.advance(first.selectExpr("id + 1 AS id"), total=F.sum("id"))
+    assert (measured, second.count()) == ({"total": 6}, 3)
+    assert not first_folder.exists()
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tocsin.operators.kernels import local_roots, local_routes
 from tocsin.operators.skew import HotKeys, lookup
-from tocsin.workspace import concurrently, materialize, materialize_measured
+from tocsin.workspace import IterationState, concurrently, materialize, materialize_measured
 
 _LINKS_PER_PIECE = 1_000_000
 _RANK_STEPS_PER_CHECK = 6
@@ -85,7 +85,7 @@ def hops_from(links: DataFrame, origins: DataFrame) -> DataFrame:
         lambda: materialize(links.select("node", "neighbour")),
         lambda: materialize(origins.selectExpr("node", "0 AS hops", "node AS origin")),
     )
-    hot = HotKeys(links, ["node"])
+    hot, routes = HotKeys(links, ["node"]), IterationState()
     for settled_hops in count():
         unsettled = (
             lookup(links, best, "node", hot=hot)
@@ -93,7 +93,7 @@ def hops_from(links: DataFrame, origins: DataFrame) -> DataFrame:
             .withColumn("origin", F.coalesce("origin", "node"))
         )
         offers = unsettled.mapInPandas(local_routes, best.schema.toNullable())
-        best, progress = materialize_measured(
+        best, progress = routes.advance(
             best.withColumn("is_new", F.lit(False))
             .union(offers.withColumn("is_new", F.lit(True)))
             .groupBy("node")
@@ -123,7 +123,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
     paths, sizes = materialize_measured(
         links.unionByName(loops), n_nodes=F.count_if(F.col("weight") == 0)
     )
-    hot = HotKeys(paths, ["node"])
+    hot, scores = HotKeys(paths, ["node"]), IterationState()
     own = [F.expr(f"max(if(weight = 0, {name}, NULL)) AS {name}") for name in _RANK_STATE]
     inflow = F.sum(F.col("score") * F.col("weight") / F.col("total_weight"))
     walked = (inflow * damping + (1 - damping)).alias("walked")
@@ -137,7 +137,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
             .agg(*own, walked)
         )
         if step % _RANK_STEPS_PER_CHECK == 0:
-            state, error = materialize_measured(state, residual=F.expr("max(abs(walked - score))"))
+            state, error = scores.advance(state, residual=F.expr("max(abs(walked - score))"))
             if (error["residual"] or 0) <= tolerance * (1 - damping):
                 score = F.col("walked") / max(sizes["n_nodes"], 1)
                 return state.select("node", "total_weight", score.alias("score"))

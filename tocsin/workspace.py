@@ -60,22 +60,35 @@ def intermediate_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _store_measured(
+    rows: DataFrame, folder: str, measures: dict[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return _store(rows.observe(observation, *named), folder), observation.get
+
+
+def _remove_intermediate(spark: SparkSession, folder: str) -> None:
+    system, location = files.locate(spark, folder)
+    system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into an ``intermediate_folder`` and return a scan of it.
 
     This cuts the lineage, and gives later joins the true size of the table to plan with.
     """
-    spark = rows.sparkSession
-    folder = intermediate_folder(spark)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, intermediate_folder(rows.sparkSession))
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, computing the given aggregates in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return _store_measured(rows, intermediate_folder(rows.sparkSession), measures)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -84,6 +97,22 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return table if measured["n_rows"] else table.limit(0), measured["n_rows"]
 
 
+class IterationState:
+    """Stores the states of an iteration, of which no more than two are on disk at any time."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def advance(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """``materialize_measured``, and then remove the table that the last call returned."""
+        folder = intermediate_folder(rows.sparkSession)
+        stored = _store_measured(rows, folder, measures)
+        if self._folder:
+            _remove_intermediate(rows.sparkSession, self._folder)
+        self._folder = folder
+        return stored
+
+
 @contextmanager
 def intermediate_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, on leaving, the intermediate tables that ``materialize`` made inside the block."""
@@ -93,9 +122,8 @@ def intermediate_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scoped_tables.reset(token)
-        for path in made:
-            system, location = files.locate(spark, path)
-            system.delete(location, True)
+        for folder in made:
+            _remove_intermediate(spark, folder)
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
