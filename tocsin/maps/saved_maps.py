@@ -15,7 +15,13 @@ from tocsin.sources.requests import in_chunks, report_refused
 from tocsin.sources.sinks import publish_table
 from tocsin.sources.tables import read_table
 from tocsin.sources.warehouse import open_star
-from tocsin.workspace import concurrently, fresh_folder, output_path
+from tocsin.workspace import (
+    concurrently,
+    fresh_folder,
+    intermediate_scope,
+    materialize,
+    output_path,
+)
 
 
 def answer_layer(star: Star, layer: Layer, requests: list[Row]) -> DataFrame:
@@ -51,6 +57,11 @@ def requested_layer(request: Row) -> Layer:
     return layer
 
 
+def _stored_answers(star: Star, layer: Layer, requests: list[Row]) -> DataFrame:
+    """Spark replans a whole query after each stage, so each layer runs as a query of its own."""
+    return materialize(answer_layer(star, layer, requests))
+
+
 def answer_map_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -58,15 +69,16 @@ def answer_map_requests(
     output_dir = output_dir or fresh_folder(spark, "output")
     star = open_star(spark, data_dir)
     answers, refused = [empty_table(spark, f"request_id bigint, {MARKER_SCHEMA}")], {}
-    for chunk in in_chunks(read_table(spark, data_dir, MAP_REQUESTS)):
-        asked = defaultdict(list)
-        for request in chunk:
-            try:
-                asked[requested_layer(request)].append(request)
-            except ValueError as error:
-                refused[request.request_id] = str(error)
-        jobs = [partial(answer_layer, star, layer, requests) for layer, requests in asked.items()]
-        answers += concurrently(spark, *jobs)
-    report_refused(spark, refused, output_path(spark, output_dir, "invalid_map_requests"))
-    markers = reduce(DataFrame.unionByName, answers)
-    return publish_table(markers, output_path(spark, output_dir, "map_answers"), ["request_id"])
+    with intermediate_scope(spark):
+        for chunk in in_chunks(read_table(spark, data_dir, MAP_REQUESTS)):
+            asked = defaultdict(list)
+            for request in chunk:
+                try:
+                    asked[requested_layer(request)].append(request)
+                except ValueError as error:
+                    refused[request.request_id] = str(error)
+            jobs = [partial(_stored_answers, star, *layer) for layer in asked.items()]
+            answers += concurrently(spark, *jobs)
+        report_refused(spark, refused, output_path(spark, output_dir, "invalid_map_requests"))
+        markers = reduce(DataFrame.unionByName, answers)
+        return publish_table(markers, output_path(spark, output_dir, "map_answers"), ["request_id"])
