@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.functions.literals import constant, empty_table
@@ -47,6 +47,15 @@ class SummaryTable:
         """The current rows."""
         return self._read(range(len(self._versions)))
 
+    def ahead_of(self, follower: "SummaryTable") -> DataFrame:
+        """The rows, with their ``bucket``, of the buckets that ``follower`` has yet to ``replace``.
+
+        A follower has the same first key and buckets, and keeps some rows of each bucket.
+        """
+        versions = enumerate(zip(self._versions, follower._versions, strict=True))
+        newer = (bucket for bucket, (own, followed) in versions if own > followed)
+        return self._read(newer).withColumn("bucket", self._bucket())
+
     def replace(self, delivery: str, rows: DataFrame) -> None:
         """Put ``rows`` in place of the buckets that they fall into."""
         self._update(delivery, rows, lambda _, new: new)
@@ -75,7 +84,7 @@ class SummaryTable:
         if delivery in self.deliveries:
             return
         self.deliveries.begin(delivery)
-        bucket = F.pmod(F.hash(self._keys[0]), F.lit(len(self._versions)))
+        bucket = self._bucket()
         typed = rows.to(self._table.schema)
         rows, seen = materialize_measured(typed, touched=F.collect_set(bucket))
         touched = set(seen["touched"])
@@ -90,6 +99,9 @@ class SummaryTable:
         if len(self.deliveries.recent) >= ROLL_UP_EVERY:
             self.deliveries.roll_up({})
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self._keys[0]), F.lit(len(self._versions)))
+
     def _read(self, buckets: Iterable[int]) -> DataFrame:
         paths = [
             files.join(self._folder, f"version={version % self.KEPT_VERSIONS}", f"bucket={bucket}")

@@ -7,6 +7,7 @@ from tocsin.functions.measures import severity, totals
 from tocsin.operators.ranking import ascending, top_per_group
 from tocsin.operators.star import Star
 from tocsin.schemas import BIGINT, COUNTS, INT, LOCATION, PRIMARY_GROUP, STRING, declare
+from tocsin.sources import files
 from tocsin.sources.summaries import SummaryTable
 from tocsin.sources.warehouse import arrived_star, stream_arrivals
 from tocsin.streaming.runner import run_deliveries
@@ -43,20 +44,25 @@ def stream_severity_leaderboard(
     """Follow the fact table and keep each region's most harmful groups in a table.
 
     Each batch is joined to the dimensions as they are then, so new places and groups count. Totals
-    are kept for all groups, since any may yet rise. Call again with the same ``output_dir`` to
-    resume.
+    are kept for all groups, since any may yet rise. Each bucket of totals has its own leaders, so a
+    batch ranks only the buckets that it changed. Call again with the same ``output_dir`` to resume.
     """
     folder = output_dir or fresh_folder(spark, "output")
     order = [F.desc("severity"), *ascending("group_name")]
 
+    def top(harm: DataFrame, *within: str) -> DataFrame:
+        return top_per_group(harm, [*within, "region_txt"], order, limit)
+
     def board(session: SparkSession) -> SummaryTable:
         return SummaryTable(session, folder, LEADERBOARD, ["region_txt", "rank"], n_buckets=1)
 
     def update(batch: DataFrame, delivery: str) -> None:
-        session = batch.sparkSession
-        harm = SummaryTable(session, folder, GROUP_HARM, ["group_name", "region_txt"])
+        session, keys = batch.sparkSession, ["group_name", "region_txt"]
+        harm = SummaryTable(session, folder, GROUP_HARM, keys)
+        leaders = SummaryTable(session, files.join(folder, f"top-{limit}"), GROUP_HARM, keys)
         harm.add(delivery, group_harm(arrived_star(batch, data_dir)))
-        board(session).replace(delivery, top_per_group(harm.read(), ["region_txt"], order, limit))
+        leaders.replace(delivery, top(harm.ahead_of(leaders), "bucket"))
+        board(session).replace(delivery, top(leaders.read()))
 
     needed = ["event_id", LOCATION.column, PRIMARY_GROUP.column, *COUNTS]
     arrivals = stream_arrivals(spark, data_dir, needed, files_per_batch)
