@@ -41,6 +41,16 @@ def test_sparse_rows_with_many_ties(table, k, entries_per_part):
     assert_same_rows(search_top_k(asked, held, k, entries_per_part), expected)
 
 
+@pytest.mark.parametrize(
+    ("asked", "held"), [(23_000, 23_000), (2**15, 2**15), (2**31, 2**31), (2**40, 0), (0, 2**40)]
+)
+def test_scores_are_exact_at_the_edges_of_each_integer_width(table, asked, held):
+    queries = [(0, [1, 2], [asked, asked])]
+    rows = [(1, [1, 2], [-held, -held]), (2, [1, 2], [held, -held]), (3, [1, 2], [held, held])]
+    found = search_top_k(table(queries, SPARSE), table(rows, SPARSE), 3)
+    assert sorted(map(tuple, found.collect())) == list(by_all_pairs(queries, rows, 3))
+
+
 def test_quantizing_rounds_down_and_leaves_out_broken_vectors(table):
     vectors = [[0.5, 0.0001, -0.0001], [], None, [1.0, None], [math.nan], [-math.inf], [1e30]]
     sparse = quantize(table(enumerate(vectors), "vec_id bigint, embedding array<float>"))

@@ -50,7 +50,15 @@ def _entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _longest_norm(rows: pa.Table) -> float:
     owners, _, weights = _entries(rows)
-    return math.sqrt(np.bincount(owners, weights.astype(float) ** 2).max(initial=0))
+    return math.sqrt(np.bincount(owners, weights.astype(float) ** 2).max(initial=1))
+
+
+def _score_type(block: pa.Table, shard: pa.Table) -> type:
+    """The narrowest integers that hold every partial sum: none exceeds the product of two norms."""
+    bound = _longest_norm(block) * _longest_norm(shard)
+    if bound < 2.0**30:
+        return np.int32
+    return np.int64 if bound < 2.0**62 else object
 
 
 def _postings(shard: pa.Table, number_type: type) -> Postings:
@@ -79,8 +87,7 @@ def _best(scores: np.ndarray, k: int) -> np.ndarray:
 def _search_shard(k: int, block: pa.Table, shard: pa.Table) -> pa.Table:
     shard = shard.sort_by("vec_id")
     ids = shard["vec_id"].to_numpy()
-    # Python's own integers take over where a sum could overflow.
-    number_type = np.int64 if _longest_norm(block) * _longest_norm(shard) < 2.0**62 else object
+    number_type = _score_type(block, shard)
     postings = _postings(shard, number_type)
     owners, terms, weights = _entries(block)
     bounds = np.searchsorted(owners, np.arange(len(block) + 1))
@@ -92,8 +99,10 @@ def _search_shard(k: int, block: pa.Table, shard: pa.Table) -> pa.Table:
             if term in postings:
                 rows, row_weights = postings[term]
                 scores[rows] += weight * row_weights
+        if number_type is object:
+            scores = scores.clip(_LONG.min, _LONG.max).astype(np.int64)
         others = np.flatnonzero(ids != query_id)
-        scores = scores[others].clip(_LONG.min, _LONG.max).astype(np.int64)
+        scores = scores[others]
         best = _best(scores, k)
         hits.append(np.stack([np.full(len(best), query_id), ids[others[best]], scores[best]]))
     return pa.table(list(np.hstack(hits)), names=["query_id", "vec_id", "score"])
