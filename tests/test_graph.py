@@ -108,6 +108,17 @@ def test_communities_are_the_cliques_of_a_ring(as_if_large):
     assert as_sets(found) == set(map(frozenset, cliques))
 
 
+def test_communities_go_on_until_no_merger_pays(spark):
+    # Each level merges only a few neighbours of a ring, so this one needs several levels.
+    edges = [(node, (node + 1) % 100, 1) for node in range(100)]
+    links = as_links(spark, edges)
+    found, weighted = as_sets(modularity_communities(links).collect()), links.collect()
+    for pair in combinations(found, 2):
+        assert modularity(weighted, [pair[0] | pair[1]]) <= modularity(weighted, pair) + 0.001
+    # At best there are ten arcs of ten nodes, with a modularity of 0.9 - 0.1.
+    assert modularity(weighted, found) > 0.78
+
+
 def test_group_influence_rank(spark, any_dir):
     links = sorted_rows(run_sql(sql_definition("alliance_links"), any_dir))
     ranks = group_influence_rank(spark, any_dir).collect()
