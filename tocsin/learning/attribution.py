@@ -9,18 +9,19 @@ among attack types, targets and years, and reweigh the groups as in naive Bayes.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.learning.evaluation import accuracy, report_quality, subset
+from tocsin.learning.kernels import best_groups
 from tocsin.operators.ranking import first_per_key
-from tocsin.operators.skew import HotKeys, lookup
+from tocsin.operators.skew import HotKeys, lookup, tasks_for
 from tocsin.operators.star import Star
 from tocsin.schemas import DATE, LOCATION, PRIMARY_GROUP
 from tocsin.sources import files
 from tocsin.sources.sinks import publish_table
 from tocsin.sources.warehouse import open_star
-from tocsin.workspace import concurrently, materialize, output_path
+from tocsin.workspace import concurrently, materialize, materialize_measured, output_path
 
 HELD_OUT_DAYS = (5, 10, 15, 20, 25, 30)
 
@@ -41,6 +42,11 @@ CONTEXTS = {
 HABITS = {"attacktype_id": 10, "targettype_id": 15, "iyear": 25}
 
 _CONTEXT_KEYS = [f"xxhash64({number}, {columns})" for number, columns in enumerate(CONTEXTS)]
+_QUESTION = ["place", *HABITS]
+# A place's groups are cut into pieces, and pieces with their questions are gathered into tiles.
+_GROUPS_PER_PIECE = 2048
+_ROWS_PER_TILE = 20_000
+_TILES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -72,39 +78,66 @@ class AttributionModel:
         Events are scored once per *question*: place, year, attack type and target. However busy a
         place is, it has a bounded number of those.
         """
-        asking = materialize(self._questions(events))
-        questions = materialize(asking.drop("event_id").distinct())
-        activity = " + ".join(
-            f"{weight}d * coalesce(counts[{key}], 0)"
-            for key, weight in zip(_CONTEXT_KEYS, CONTEXTS.values())
+        places, model = materialize_measured(
+            self.presence.groupBy("place")
+            .count()
+            .withColumn("n_pieces", F.ceil(F.col("count") / _GROUPS_PER_PIECE)),
+            n_rows=F.sum("count"),
         )
-        likelihood = " * ".join(
-            f"if({name} IS NULL, 1, (coalesce({name}_counts[{name}], 0) + 0.5d)"
-            f" / (n_events + {n_values} * 0.5d))"
-            for name, n_values in HABITS.items()
-        )
-        candidates = lookup(self.presence, self.habits, "group_name", "inner")
+        asking = materialize(_questions(events, places))
         answers = (
-            lookup(candidates, questions, "place", "inner", hot=HotKeys(self.presence, ["place"]))
-            .withColumn("score", F.expr(f"({activity}) * {likelihood}"))
-            .groupBy("question")
+            self._partial_answers(asking.drop("event_id").distinct(), places, model["n_rows"] or 0)
+            .groupBy(_QUESTION)
             .agg(
                 F.expr("max_by(group_name, struct(score, group_name)) AS predicted_group"),
-                F.expr("max(score) / sum(score) AS confidence"),
+                F.expr("max(score) / sum(total) AS confidence"),
             )
         )
-        answered = lookup(asking, answers, "question", "inner")
+        answered = lookup(asking, materialize(answers), _QUESTION, "inner", null_safe=True)
         return answered.select("event_id", "predicted_group", "confidence")
 
-    def _questions(self, events: DataFrame) -> DataFrame:
-        known = self.presence.select("place").distinct()
-        placed = located = events.withColumns({name: F.expr(key) for name, key in PLACES.items()})
-        for name in ("in_city", "in_country"):
-            marks = known.selectExpr(f"place AS {name}", f"place AS known_{name}")
-            placed = lookup(placed, marks, name, hot=HotKeys(located, [name]))
-        place = F.coalesce("known_in_city", "known_in_country", "anywhere").alias("place")
-        question = F.to_json(F.struct(place, *HABITS)).alias("question")
-        return placed.select("event_id", place, *HABITS, question)
+    def _partial_answers(
+        self, questions: DataFrame, places: DataFrame, n_candidates: int
+    ) -> DataFrame:
+        """``best_groups`` of all tiles. The pairs of question and group never become rows."""
+        questions, asked = materialize_measured(questions, n_rows=F.sum("n_pieces"))
+        n_rows = n_candidates + (asked["n_rows"] or 0)
+        n_tasks = tasks_for(questions.sparkSession, n_rows, _ROWS_PER_TILE * _TILES_PER_TASK)
+        n_tiles = n_tasks * _TILES_PER_TASK
+
+        def tiled(rows: DataFrame) -> GroupedData:
+            tile = F.expr(f"(pmod(xxhash64(place), {n_tiles}) + piece) % {n_tiles}")
+            tiles = rows.withColumn("tile", tile).drop("piece", "n_pieces")
+            return tiles.repartition(n_tasks, "tile").groupBy("tile")
+
+        crowded = materialize(places.where("n_pieces > 1").select("place", "n_pieces"))
+        candidates = lookup(self.presence, self.habits, "group_name", "inner")
+        candidates = lookup(candidates, crowded, "place", hot=HotKeys(self.presence, ["place"]))
+        own_piece = F.expr("pmod(xxhash64(group_name), coalesce(n_pieces, 1))")
+        # A place's pieces lie in successive tiles, and a question goes to each of these only once.
+        every_piece = F.expr(f"explode(sequence(0L, least(n_pieces, {n_tiles}) - 1))")
+        weights = {f"context_{number}": weight for number, weight in enumerate(CONTEXTS.values())}
+        questions = questions.withColumns(dict(zip(weights, map(F.expr, _CONTEXT_KEYS))))
+        answer = ["string(NULL) AS group_name", "double(NULL) AS score", "double(NULL) AS total"]
+        schema = questions.selectExpr(*_QUESTION, *answer).schema
+        return (
+            tiled(questions.withColumn("piece", every_piece))
+            .cogroup(tiled(candidates.withColumn("piece", own_piece)))
+            .applyInArrow(lambda left, right: best_groups(left, right, weights, HABITS), schema)
+        )
+
+
+def _questions(events: DataFrame, places: DataFrame) -> DataFrame:
+    """Each event with the narrowest known ``place``, that place's ``n_pieces`` and its habits."""
+    placed = located = events.withColumns({name: F.expr(key) for name, key in PLACES.items()})
+    for name in ("in_city", "in_country"):
+        marks = places.selectExpr(f"place AS {name}", f"n_pieces AS pieces_{name}")
+        placed = lookup(placed, marks, name, hot=HotKeys(located, [name]))
+    world = places.where(f"place = {PLACES['anywhere']}").agg(F.max("n_pieces")).first()[0]
+    placed = placed.withColumn("pieces_anywhere", F.lit(world or 1))
+    place = F.coalesce(*(F.when(F.isnotnull(f"pieces_{name}"), F.col(name)) for name in PLACES))
+    n_pieces = F.coalesce(*(f"pieces_{name}" for name in PLACES))
+    return placed.select("event_id", place.alias("place"), n_pieces.alias("n_pieces"), *HABITS)
 
 
 def _presence(training: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,6 +13,8 @@ SAMPLE_FRACTION = 0.01
 # A key is hot if it fills more than this share of an average shuffle partition, and is then cut
 # into pieces that do not. That also bounds how many keys can be hot.
 PIECE_SHARE = 0.125
+# So many narrow rows take a few hundred MB when a task both aggregates and sorts them.
+ROWS_PER_TASK = 1_000_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -29,6 +31,15 @@ def fits_broadcast(rows: DataFrame, fan_out: int = 1) -> bool:
     return estimated_bytes(rows) * fan_out <= settings.autoBroadcastJoinThreshold()
 
 
+def tasks_for(spark: SparkSession, n_rows: int, rows_per_task: int | None = None) -> int:
+    """Enough tasks to use all cores and to keep each one's share of ``n_rows`` bounded.
+
+    The session's shuffle partitions are a fixed number, so each of them grows with the input.
+    """
+    needed = math.ceil(n_rows / (rows_per_task or ROWS_PER_TASK))
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
 def scatter(rows: DataFrame) -> Column:
     """A hash of a row's partition and whole numbers. Unlike a random salt, a retry repeats it."""
     numbers = [field.name for field in rows.schema if isinstance(field.dataType, T.IntegralType)]
