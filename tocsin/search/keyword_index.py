@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tocsin.functions.literals import small_table
 from tocsin.functions.measures import total
 from tocsin.functions.text import query_words, words
+from tocsin.operators.skew import tasks_for
 from tocsin.operators.star import Star
 from tocsin.schemas import (
     BIGINT,
@@ -25,7 +26,7 @@ from tocsin.sources.requests import in_chunks
 from tocsin.sources.sinks import publish_table
 from tocsin.sources.tables import read_table
 from tocsin.sources.warehouse import open_star
-from tocsin.workspace import fresh_folder, output_path
+from tocsin.workspace import fresh_folder, intermediate_scope, materialize_measured, output_path
 
 KEYWORD_INDEX = declare("keyword_index", term=STRING, event_id=BIGINT, n_occurrences=BIGINT)
 
@@ -33,17 +34,22 @@ KEYWORD_INDEX = declare("keyword_index", term=STRING, event_id=BIGINT, n_occurre
 def postings(star: Star) -> DataFrame:
     """How often each word occurs in the description, city and country of each event id.
 
-    The rows are sorted into ranges of term and event id, and counted where that puts them.
+    The rows are sorted into ranges of term and event id, and counted where that puts them. The
+    number of ranges follows the number of words, so that a range does not grow with the facts.
     """
     place_words = words(F.concat_ws(" ", "city", "country_txt"))
     star = star.where(FACT_EVENTS, "event_id IS NOT NULL").replace(
         {DIM_LOCATION: star[DIM_LOCATION].withColumn("place_words", place_words)}
     )
     fields = [F.coalesce(field, F.array()) for field in (words("description"), "place_words")]
+    events = star.events("event_id", "description", left=[LOCATION])
+    split, measured = materialize_measured(
+        events.select("event_id", F.concat(*fields).alias("terms")), n_words=F.sum(F.size("terms"))
+    )
+    n_ranges = tasks_for(split.sparkSession, measured["n_words"] or 0)
     return (
-        star.events("event_id", "description", left=[LOCATION])
-        .select(F.explode(F.concat(*fields)).alias("term"), "event_id")
-        .repartitionByRange("term", "event_id")
+        split.select(F.explode("terms").alias("term"), "event_id")
+        .repartitionByRange(n_ranges, "term", "event_id")
         .groupBy("term", "event_id")
         .agg(F.count("*").alias("n_occurrences"))
         .sortWithinPartitions("term", "event_id")
@@ -59,7 +65,8 @@ def build_keyword_index(
     common as "the" fills many files instead of one.
     """
     star = open_star(spark, data_dir).with_spread_facts()
-    index = publish_table(postings(star), output_path(spark, output_dir, KEYWORD_INDEX.name))
+    with intermediate_scope(spark):
+        index = publish_table(postings(star), output_path(spark, output_dir, KEYWORD_INDEX.name))
     return index.groupBy("term").agg(
         F.count("*").alias("n_events"),
         total("n_occurrences"),
