@@ -3,9 +3,11 @@
 import pyarrow.parquet as pq
 import pytest
 
+from tests.comparison import assert_same_rows
+from tests.plan_metrics import fullest_partition
 from tests.tables import write_tables
 from tocsin.operators import skew
-from tocsin.search.keyword_index import build_keyword_index
+from tocsin.search.keyword_index import build_keyword_index, events_with_words
 
 N_EVENTS = 6000
 ROWS_PER_TASK = 250
@@ -24,3 +26,9 @@ def test_no_task_sorts_more_than_its_share_of_the_postings(spark, data_dir, tmp_
     sizes = [pq.read_metadata(part).num_rows for part in tmp_path.glob("keyword_index/*.parquet")]
     assert sum(sizes) == 2 * N_EVENTS
     assert max(sizes) <= 2 * ROWS_PER_TASK
+
+
+def test_no_task_sums_more_than_its_share_of_a_common_words_hits(spark, data_dir):
+    found = events_with_words(spark, data_dir, ["the"])
+    assert_same_rows(found, [(0, i, 2) for i in range(N_EVENTS)])
+    assert fullest_partition(found) <= 2 * ROWS_PER_TASK

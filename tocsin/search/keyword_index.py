@@ -88,11 +88,15 @@ def search_index(spark: SparkSession, index_dir: str, queries: Mapping[int, str]
     ]
     # The wanted terms are a list in memory, and so fit a broadcast.
     asking = F.broadcast(small_table(spark, wanted, "request_id bigint, term string, n_wanted int"))
-    return (
+    hits = (
         spark.read.schema(KEYWORD_INDEX.schema)
         .parquet(files.join(index_dir, KEYWORD_INDEX.name))
         .where(F.col("term").isin(sorted({entry["term"] for entry in wanted})))
         .join(asking, "term")
+    )
+    # A common word has a hit for most events, so the tasks that sum them grow in number, not size.
+    return (
+        hits.repartition(tasks_for(spark, hits.count()), "request_id", "event_id")
         .groupBy("request_id", "event_id", "n_wanted")
         .agg(F.count("*").alias("n_found"), total("n_occurrences"))
         .where("n_found = n_wanted")
