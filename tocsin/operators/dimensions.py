@@ -148,7 +148,7 @@ class DimensionUpdate:
         return self._with_ids(keyed, usual, incidents).to(FACT_EVENTS.schema)
 
     def _with_ids(self, rows: DataFrame, keys: list[ForeignKey], incidents: DataFrame) -> DataFrame:
-        keyed = rows
+        joins = []
         for key in keys:
             names = dict(zip(key.dimension.values, key.values))
             identity = [names[name] for name in self.shape.identity(key.dimension)]
@@ -156,6 +156,10 @@ class DimensionUpdate:
             is_counted = self.stored is None and key not in FURTHER_ROLES
             counts = self.counted_members[key.dimension] if is_counted else None
             ids, hot = self._ids(key, identity, incidents), HotKeys(rows, identity, counts=counts)
+            joins.append((key, identity, ids, hot))
+        # Broadcast joins go first, so that the shuffles of the others carry ids instead of names.
+        keyed = rows
+        for key, identity, ids, hot in sorted(joins, key=lambda join: not fits_broadcast(join[2])):
             keyed = lookup(keyed, ids, identity, null_safe=len(identity) > 1, hot=hot)
             keyed = keyed.drop(*key.values)
         return keyed

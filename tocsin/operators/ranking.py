@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tocsin.operators.numbering import number_rows, number_within
+from tocsin.operators.skew import fits_broadcast, lookup
+from tocsin.workspace import materialize
 
 # Up to this limit Spark trims every group before the shuffle, so a hot group costs nothing.
 SMALL_LIMIT = 1000
@@ -54,3 +56,18 @@ def top_per_group(
 def first_per_key(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key along ``order``."""
     return top_per_group(rows, by, order, 1, "_rank").drop("_rank")
+
+
+def split_off_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows known to be the only one of their ``key``, and all the others.
+
+    Only the others need the shuffle of ``first_per_key``; finding them shuffles just the keys. If
+    the keys that repeat are too many to broadcast, all rows count among the others.
+    """
+    repeats = materialize(rows.groupBy(key).count().where("count > 1").select(key))
+    if not fits_broadcast(repeats):
+        return rows.limit(0), rows
+    return (
+        lookup(rows, repeats, key, "left_anti", null_safe=True),
+        lookup(rows, repeats, key, "left_semi", null_safe=True),
+    )

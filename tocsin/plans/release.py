@@ -6,32 +6,60 @@ from pyspark.sql import functions as F
 from tocsin.feeds import main_feed
 from tocsin.functions.measures import totals
 from tocsin.operators.dimensions import DimensionUpdate
-from tocsin.operators.ranking import first_per_key
+from tocsin.operators.ranking import first_per_key, split_off_repeats
 from tocsin.operators.skew import HotKeys, lookup
 from tocsin.operators.star import Star
 from tocsin.plans.wide_table import with_dimension_values
-from tocsin.schemas import COUNTS, FACT_EVENTS, FOREIGN_KEYS, INCIDENTS_RAW, Table
+from tocsin.schemas import (
+    ATTACK_TYPE,
+    COUNTS,
+    DATE,
+    FACT_EVENTS,
+    FOREIGN_KEYS,
+    INCIDENTS_RAW,
+    LOCATION,
+    PRIMARY_GROUP,
+    TARGET_TYPE,
+    Table,
+)
 from tocsin.sources import files
 from tocsin.sources.sinks import publish_table
 from tocsin.sources.tables import table_path
 from tocsin.sources.warehouse import open_star
 from tocsin.workspace import fresh_folder, intermediate_scope, materialize, output_path
 
+_LISTED_KEYS = (DATE, LOCATION, ATTACK_TYPE, TARGET_TYPE, PRIMARY_GROUP)
+# The dimensions that grow with the facts need a shuffle, so they are joined to the narrowest rows.
+_WIDENING_ORDER = (PRIMARY_GROUP, LOCATION, DATE, ATTACK_TYPE, TARGET_TYPE)
+
 
 def latest_statements(records: DataFrame) -> DataFrame:
     """The last clean record of each event id in a release, in the incident shape."""
-    incidents = main_feed.as_incidents(main_feed.clean(records)).where("event_id IS NOT NULL")
-    return first_per_key(incidents, ["event_id"], [F.desc("arrival")])
+    single, repeated = (
+        main_feed.as_incidents(main_feed.clean(part)).where("event_id IS NOT NULL")
+        for part in split_off_repeats(main_feed.project_columns(records), "eventid")
+    )
+    return single.unionByName(first_per_key(repeated, ["event_id"], [F.desc("arrival")]))
+
 
+def restated_ids(stored: Star, release: DataFrame) -> DataFrame:
+    """The ids among a release's ``latest_statements`` that are stored already, once each."""
+    ids, stored_ids = release.select("event_id"), stored.facts.select("event_id").distinct()
+    return materialize(lookup(ids, stored_ids, "event_id", "left_semi", balanced=True))
 
-def merge_release(stored: Star, release: DataFrame) -> dict[Table, DataFrame]:
+
+def merge_release(
+    stored: Star, release: DataFrame, restated: DataFrame | None = None
+) -> dict[Table, DataFrame]:
     """The six tables after the ``latest_statements`` of a release replace or join the facts.
 
     Stored dimension rows keep their ids, so merging the same release again changes nothing.
+    Pass ``restated`` if the ``restated_ids`` are at hand.
     """
+    restated = restated_ids(stored, release) if restated is None else restated
     update = DimensionUpdate.of(release, stored)
     dimensions = {table: stored[table].unionByName(new) for table, new in update.additions.items()}
-    kept = lookup(stored.facts, release.select("event_id"), "event_id", "left_anti")
+    kept = lookup(stored.facts, restated, "event_id", "left_anti")
     return {**dimensions, FACT_EVENTS: kept.unionByName(update.facts(release))}
 
 
@@ -49,22 +77,21 @@ def upsert_incident_release(
     stored = open_star(spark, warehouse_dir or data_dir)
     release = materialize(latest_statements(main_feed.read_records(spark, data_dir)))
     feed = sorted(files.stamps(spark, table_path(data_dir, INCIDENTS_RAW)).values())
+    restated = restated_ids(stored, release)
     with intermediate_scope(spark):
-        tables = merge_release(stored, release)
+        tables = merge_release(stored, release, restated)
         merged = stored.write_successor(target_dir, "release", tables, feed).star()
 
-    stored_ids = stored.facts.select("event_id").distinct().withColumn("action", F.lit("replaced"))
-    actions = lookup(release.select("event_id"), stored_ids, "event_id", balanced=True)
-    listed = with_dimension_values(merged)
-    return (
-        lookup(
-            listed,
-            actions.fillna("inserted", ["action"]),
-            "event_id",
-            hot=HotKeys(merged.facts, ["event_id"]),
-        )
-        .fillna("kept", ["action"])
-        .select("event_id", "action", *listed.columns[1:])
+    marked = restated.withColumn("is_restated", F.lit(True))
+    stated = lookup(release.select("event_id"), marked, "event_id", balanced=True)
+    # The facts meet the release's ids while they are still narrow, before any dimension's values.
+    facts = lookup(merged.facts, stated.fillna(False, ["is_restated"]), "event_id")
+    return merged.attach(facts, *_WIDENING_ORDER, how="left").selectExpr(
+        "event_id",
+        "CASE WHEN is_restated THEN 'replaced' WHEN NOT is_restated THEN 'inserted'"
+        " ELSE 'kept' END AS action",
+        *(name for key in _LISTED_KEYS for name in key.values),
+        *COUNTS,
     )
 
 
