@@ -9,15 +9,19 @@ from tocsin.functions.cells import is_missing, present
 from tocsin.functions.text import words
 from tocsin.learning.evaluation import accuracy, report_quality, subset_by_position
 from tocsin.operators.ranking import first_per_key
-from tocsin.operators.skew import lookup
+from tocsin.operators.skew import lookup, tasks_for
 from tocsin.schemas import SECONDARY_RAW, UNKNOWN
 from tocsin.sources import files
 from tocsin.sources.sinks import publish_table
 from tocsin.sources.tables import read_feed
-from tocsin.workspace import materialize, output_path
+from tocsin.workspace import materialize, materialize_measured, output_path
 
 # Most words never occur with most weapons, so the usual count of 1 would swamp the rarer weapons.
 SMOOTHING = 0.05
+# At most so many weights are sent to every task; all others are joined by their word.
+BROADCAST_WEIGHTS = 200_000
+# A task sums and ranks about so many scores, each of one record and one weapon.
+SCORES_PER_TASK = 250_000
 
 
 def _terms() -> Column:
@@ -72,10 +76,9 @@ class WeaponModel:
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Per ``src_order``, the likeliest weapon that shares a word, or else the commonest."""
-        terms = materialize(records.select("src_order", F.explode_outer(_terms()).alias("term")))
         n_known = F.sum("share").over(Window.partitionBy("src_order"))
         scored = (
-            lookup(terms, self.weights, "term")
+            self._matches(records)
             .groupBy("src_order", "weapon", "prior", "floor")
             .agg(F.sum("lift").alias("lift"), F.sum("share").alias("share"))
             .withColumn("score", F.round(F.expr("prior + lift") + F.col("floor") * n_known, 9))
@@ -84,6 +87,42 @@ class WeaponModel:
         predicted = F.coalesce("weapon", self.commonest()).alias("predicted_weapon")
         return best.select("src_order", predicted)
 
+    def _matches(self, records: DataFrame) -> DataFrame:
+        """The weights of each record's words, null for an unknown word, in bounded partitions.
+
+        A common word has a weight for nearly every weapon. Such words meet their weights only once
+        each record is in its task, so that those many matches are never shuffled.
+        """
+        terms, asked = materialize_measured(
+            records.select("src_order", F.posexplode_outer(_terms()).alias("position", "term")),
+            n_records=F.expr("count_if(coalesce(position, 0) = 0)"),
+        )
+        spans = self.weights.groupBy("term").agg(F.count("*").alias("n_weapons"))
+        loads, load = materialize_measured(
+            terms.groupBy("term")
+            .count()
+            .join(spans, "term")
+            .selectExpr("term", "n_weapons", "count * n_weapons AS n_matches"),
+            n_matches=F.sum("n_matches"),
+            widest=F.max("n_weapons"),
+        )
+        n_common = BROADCAST_WEIGHTS // (load["widest"] or 1)
+        heaviest = loads.orderBy(F.desc("n_matches"), "term").limit(n_common)
+        common_terms = F.broadcast(materialize(heaviest.select("term")))
+        weight = F.struct(*self.weights.drop("term").columns)
+        common = self.weights.join(common_terms, "term", "left_semi")
+        rare = self.weights.join(common_terms, "term", "left_anti")
+
+        n_records = asked["n_records"]
+        n_scores = n_records + min(load["n_matches"] or 0, n_records * self.weapons.count())
+        return (
+            lookup(terms, rare.select("term", weight.alias("rare")), "term")
+            .repartition(tasks_for(records.sparkSession, n_scores, SCORES_PER_TASK), "src_order")
+            .join(F.broadcast(common.select("term", weight.alias("common"))), "term", "left")
+            .select("src_order", F.coalesce("common", "rare").alias("weight"))
+            .select("src_order", "weight.*")
+        )
+
 
 def classify_weapon_from_description(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
