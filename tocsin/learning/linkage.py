@@ -18,7 +18,7 @@ from tocsin.functions.cells import is_missing
 from tocsin.functions.dates import real_date
 from tocsin.functions.text import is_known, name_key
 from tocsin.operators.mentions import find_mentions, phrase_key
-from tocsin.operators.ranking import first_per_key
+from tocsin.operators.ranking import first_per_key, split_off_repeats
 from tocsin.operators.skew import lookup
 from tocsin.schemas import INCIDENTS_RAW, NEWS_PAGES
 from tocsin.sources import files
@@ -32,6 +32,8 @@ DETAILS = ("group_key", "nkill", "nwound")
 SECONDARY_GAPS = (-2, -1, 0, 1, 2)
 NEWS_GAPS = (0, 1, 2, 3)
 DECOY_GAPS = (-9, -8, -7, 7, 8, 9)
+# The days of a year, one bit each, fill so many 64-bit numbers.
+_CALENDAR_PARTS = 6
 
 
 def link_reports(
@@ -71,22 +73,18 @@ def _candidates(
 ) -> DataFrame:
     """Per report and gap, the incidents of that day which agree in the most details."""
     place_day = ["phrase", "day"]
-    gap = F.explode(F.lit(gaps)).alias("gap")
-    shifted = reports.select("record_id", "country", *place_day, *details, gap)
-    shifted = shifted.withColumn("day", F.date_sub("day", "gap"))
-    first_year, last_year = shifted.agg(F.year(F.min("day")), F.year(F.max("day"))).first()
-    incidents = incidents.where(F.year("day").between(first_year, last_year))
-
-    that_year = F.sum("count").over(Window.partitionBy("phrase", F.year("day")))
-    active_days = incidents.groupBy(place_day).count()
-    active_days = active_days.select(*place_day, F.floor(F.log2(that_year)).alias("busyness"))
-    visits = materialize(lookup(shifted, active_days, place_day, "inner", fan_out=len(gaps)))
+    visits = materialize(_visits(reports, incidents, gaps, details))
 
     # An incident is filed under its country, or "" without one, and under "*" for any country.
-    filed = F.expr("explode(array(coalesce(country, ''), '*'))")
-    sought = F.expr("explode(if(country IS NULL, array('*'), array(country, '')))")
+    # Each of the two is left out on the days on which the other side has no use for it.
+    filed = F.expr("explode(array_compact(array(coalesce(country, ''), if(seeks_any, '*', NULL))))")
+    sought = F.expr(
+        "explode(CASE WHEN country IS NULL THEN array('*')"
+        " WHEN has_stateless THEN array(country, '') ELSE array(country) END)"
+    )
     key = [*place_day, "country", "agreement", "signature"]
-    visited = lookup(incidents, visits.select(place_day).distinct(), place_day, "left_semi")
+    visited_days = visits.groupBy(place_day).agg(F.expr("bool_or(country IS NULL) AS seeks_any"))
+    visited = lookup(incidents, materialize(visited_days), place_day, "inner")
     index = (
         _by_agreement(visited.withColumn("country", filed), details)
         .groupBy(key)
@@ -100,6 +98,50 @@ def _candidates(
     )
 
 
+def _visits(
+    reports: DataFrame, incidents: DataFrame, gaps: Sequence[int], details: Sequence[str]
+) -> DataFrame:
+    """Each report once per ``gap`` that leads back to a ``day`` with incidents in its city.
+
+    A report fetches its city's calendar of the year, and is repeated for the gaps only after that.
+    ``has_stateless`` says that an incident of that day has no country.
+    """
+    years = F.array_distinct(F.array(*(F.year(F.date_sub("day", gap)) for gap in gaps)))
+    carried = ["record_id", "country", "phrase", "day", *details]
+    yearly = reports.select(*carried, F.explode(years).alias("year"))
+    first_year, last_year = yearly.agg(F.min("year"), F.max("year")).first()
+    calendars = (
+        incidents.withColumns({"year": F.year("day"), "nth": F.dayofyear("day")})
+        .where(F.col("year").between(first_year, last_year))
+        .groupBy("phrase", "year")
+        .agg(
+            F.floor(F.log2(F.count("*"))).alias("busyness"),
+            _calendar("true").alias("active"),
+            _calendar("coalesce(country, '') = ''").alias("stateless"),
+        )
+    )
+    return (
+        lookup(yearly, calendars, ["phrase", "year"], "inner", fan_out=2)
+        .withColumn("gap", F.explode(F.lit(gaps)))
+        .withColumn("day", F.date_sub("day", "gap"))
+        .where((F.year("day") == F.col("year")) & _is_marked("active"))
+        .select(*carried, "gap", "busyness", _is_marked("stateless").alias("has_stateless"))
+    )
+
+
+def _calendar(condition: str) -> Column:
+    """An aggregate with one bit for each ``nth`` day of the year on which the condition holds."""
+    parts = (
+        f"bit_or(if({condition} AND nth div 64 = {part}, shiftleft(1L, nth % 64), 0L))"
+        for part in range(_CALENDAR_PARTS)
+    )
+    return F.array(*map(F.expr, parts))
+
+
+def _is_marked(calendar: str) -> Column:
+    return F.expr(f"getbit({calendar}[int(dayofyear(day) div 64)], dayofyear(day) % 64) = 1")
+
+
 def _by_agreement(rows: DataFrame, details: Sequence[str]) -> DataFrame:
     """Each row once per subset of its known details: a bit mask and a hash of those values."""
     subsets = []
@@ -157,7 +199,8 @@ def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def _incidents(records: DataFrame) -> DataFrame:
     """The last dated and placed record of each master id."""
     usable = records.where("phrase != '' AND day IS NOT NULL")
-    return first_per_key(usable, ["master_id"], [F.desc("record_id")])
+    single, repeated = split_off_repeats(usable, "master_id")
+    return single.unionByName(first_per_key(repeated, ["master_id"], [F.desc("record_id")]))
 
 
 def _resolved(records: DataFrame, links: DataFrame, min_confidence: float) -> DataFrame:

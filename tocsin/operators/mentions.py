@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tocsin.functions.text import words
 from tocsin.operators.skew import lookup
-from tocsin.workspace import materialize
+from tocsin.workspace import materialize, materialize_measured
 
 # Only used to choose a join method; longer texts are searched whole.
 _WORDS_PER_TEXT = 20
@@ -23,15 +23,20 @@ def find_mentions(rows: DataFrame, text: str, dictionary: DataFrame) -> DataFram
     begins some phrase are runs of words cut out, and only in the lengths of those phrases.
     """
     identity = [name for name in rows.columns if name != text]
-    phrases = dictionary.select("phrase").distinct()
-    openings = dictionary.groupBy(F.substring_index("phrase", " ", 1).alias("word")).agg(
+    phrases, measured = materialize_measured(
+        dictionary.select("phrase").distinct(), longest=F.expr("max(size(split(phrase, ' ')))")
+    )
+    openings = phrases.groupBy(F.substring_index("phrase", " ", 1).alias("word")).agg(
         F.expr("collect_set(size(split(phrase, ' '))) AS lengths")
     )
     split = rows.select(*identity, words(text).alias("words"))
+    # A word takes along no more of its text than the longest phrase could need.
+    ahead = f"array_join(slice(words, start + 1, {max(measured['longest'] or 1, 1)}), ' ') AS ahead"
     starts = split.select("*", F.posexplode_outer("words").alias("start", "word"))
+    starts = starts.selectExpr(*identity, "word", ahead)
     runs = materialize(
-        lookup(starts, openings, "word", "inner", fan_out=_WORDS_PER_TEXT)
+        lookup(starts, materialize(openings), "word", "inner", fan_out=_WORDS_PER_TEXT)
         .selectExpr("*", "explode(lengths) AS length")
-        .selectExpr(*identity, "array_join(slice(words, start + 1, length), ' ') AS phrase")
+        .selectExpr(*identity, "substring_index(ahead, ' ', length) AS phrase")
     )
     return lookup(runs, phrases, "phrase", "left_semi").distinct()
